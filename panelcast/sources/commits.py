@@ -1,0 +1,66 @@
+"""Writing to a folder without ever overwriting it.
+
+Each write goes to a new numbered subfolder, a *commit*, and counts once Spark has put its
+``_SUCCESS`` marker there. A job that stops half way therefore leaves the earlier data readable,
+and a job may read the very table it is about to replace. A folder takes one writer at a time.
+
+Nothing is deleted here. :meth:`CommitFolder.superseded` lists what a retention job may remove.
+"""
+
+from __future__ import annotations
+
+import re
+from typing import NamedTuple
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from panelcast.sources import filesystem
+
+FULL = "full"
+DELTA = "delta"
+
+_COMMIT_PATH = re.compile(rf"(.*/commit_no=(\d+)/commit_kind=({FULL}|{DELTA}))(?:/_SUCCESS)?")
+
+
+class Commit(NamedTuple):
+    """A whole new version of the data (``full``), or changes to the last one (``delta``)."""
+
+    number: int
+    kind: str
+    path: str
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, since they take every path for a glob."""
+        return filesystem.escape(self.path)
+
+
+class CommitFolder:
+    """The commits under one path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def live(self) -> list[Commit]:
+        """The last finished full commit and the finished deltas after it, oldest first."""
+        finished = self._list("/_SUCCESS")
+        starts = [index for index, commit in enumerate(finished) if commit.kind == FULL]
+        return finished[starts[-1] :] if starts else []
+
+    def superseded(self) -> list[Commit]:
+        """The commits, finished or not, that no new reader will need."""
+        live = self.live()
+        return [commit for commit in self._list() if live and commit.number < live[0].number]
+
+    def write(self, writer: DataFrameWriter, kind: str = FULL) -> Commit:
+        """Run ``writer`` into the next commit."""
+        number = 1 + max((commit.number for commit in self._list()), default=0)
+        path = f"{self.path}/commit_no={number}/commit_kind={kind}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return Commit(number, kind, path)
+
+    def _list(self, suffix: str = "") -> list[Commit]:
+        pattern = f"{filesystem.escape(self.path)}/commit_no=*/commit_kind=*{suffix}"
+        matches = map(_COMMIT_PATH.fullmatch, filesystem.glob(self.spark, pattern))
+        return sorted(Commit(int(found[2]), found[3], found[1]) for found in matches if found)

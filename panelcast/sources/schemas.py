@@ -1,0 +1,108 @@
+"""Declared schemas of the input tables. ``TIMESTAMP_NTZ`` columns hold UTC."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from panelcast.functions.expressions import quoted
+from panelcast.functions.text import safe_name
+from panelcast.settings import TARGETS, Targets
+
+# Column name -> Spark SQL type, in column order.
+Schema = Mapping[str, str]
+
+_PRICES = dict.fromkeys(("open", "high", "low", "close"), "DOUBLE")
+_DELIVERY = {"date": "DATE", **_PRICES, "volume": "BIGINT", "fetched_at": "TIMESTAMP_NTZ"}
+
+DAILY_BARS: Schema = {"series_id": "STRING", **_DELIVERY}
+UNADJUSTED_BARS: Schema = {**DAILY_BARS, "adj_close": "DOUBLE"}
+CONTEXT_BARS: Schema = {"symbol": "STRING", **_DELIVERY}
+EARNINGS_DATES: Schema = {"series_id": "STRING", "event_ts": "TIMESTAMP", "event_zone": "STRING"}
+WATCHLIST: Schema = {"series_id": "STRING", "display_name": "STRING"}
+LOG_FILES: Schema = {"file_path": "STRING", "series_id": "STRING", "content": "STRING"}
+
+RUN_REQUESTS: Schema = {
+    "request_id": "BIGINT",
+    "series_id": "STRING",
+    "run_at": "TIMESTAMP_NTZ",
+    "start_date": "DATE",
+    "end_date": "DATE",
+    "end_policy": "STRING",
+    "retrain": "STRING",
+    "window_years": "INT",
+    "cv": "BOOLEAN",
+}
+
+MODEL_FILES: Schema = {
+    "series_id": "STRING",
+    "file_name": "STRING",
+    "saved_at": "TIMESTAMP_NTZ",
+    "size_bytes": "BIGINT",
+    "trained_through": "DATE",
+    "feature_cols": "ARRAY<STRING>",
+}
+
+MODEL_SCORES: Schema = {
+    "series_id": "STRING",
+    "run_seq": "BIGINT",
+    "scored_at": "TIMESTAMP_NTZ",
+    "as_of_date": "DATE",
+    "last_close": "DOUBLE",
+    "horizon": "STRING",
+    "ret": "DOUBLE",
+    "bands": "ARRAY<STRUCT<q: DOUBLE, ret: DOUBLE>>",
+}
+
+FOLD_PREDICTIONS: Schema = {
+    "series_id": "STRING",
+    "date": "DATE",
+    "horizon": "STRING",
+    "fold": "INT",
+    **dict.fromkeys(("actual", "pred", *TARGETS.bands), "DOUBLE"),
+}
+
+
+def log_csv_schema(targets: Targets = TARGETS) -> Schema:
+    """The columns of a forecast log as they are spelled in CSV, such as ``q_ret_t1_0.1``."""
+    schema = {"date_generated": "TIMESTAMP_NTZ", "as_of_close_date": "DATE", "last_close": "DOUBLE"}
+    kinds = ("ret", "price")
+    for horizon in targets.horizons:
+        numbers = [
+            *(f"pred_{kind}_{horizon}" for kind in kinds),
+            *(f"q_{kind}_{horizon}_{level}" for level in targets.quantiles for kind in kinds),
+            f"actual_close_{horizon}",
+            f"actual_ret_{horizon}",
+        ]
+        schema |= {f"pred_for_{horizon}": "DATE", **dict.fromkeys(numbers, "DOUBLE")}
+    return schema
+
+
+def log_schema(targets: Targets = TARGETS) -> Schema:
+    """The stored forecast log: series and run number, then the CSV columns under safe names."""
+    values = {safe_name(name): kind for name, kind in log_csv_schema(targets).items()}
+    return {"series_id": "STRING", "run_seq": "BIGINT", **values}
+
+
+def band_column(kind: str, horizon: str, level: float) -> str:
+    """The stored log's column for a band's ``ret`` or ``price``."""
+    return f"q_{kind}_{horizon}_{safe_name(str(level))}"
+
+
+def ddl(schema: Schema) -> str:
+    """``schema`` in the form that Spark's readers take."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
+
+
+TABLES: Mapping[str, Schema] = {
+    "daily_bars": DAILY_BARS,
+    "unadjusted_bars": UNADJUSTED_BARS,
+    "context_bars": CONTEXT_BARS,
+    "earnings_dates": EARNINGS_DATES,
+    "watchlist": WATCHLIST,
+    "run_requests": RUN_REQUESTS,
+    "model_files": MODEL_FILES,
+    "model_scores": MODEL_SCORES,
+    "forecast_log": log_schema(),
+    "log_files": LOG_FILES,
+    "fold_predictions": FOLD_PREDICTIONS,
+}
