@@ -30,6 +30,11 @@ def week_start(day: str) -> str:
     return f"date_sub({day}, weekday({day}))"
 
 
+def hour_number(time: str) -> str:
+    """A number shared by the zone-less times of one hour, which ascends with them."""
+    return f"(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '1' HOUR)"
+
+
 def add_business_days(day: str, count: int) -> str:
     """The ``count``-th weekday after ``day``, or before it if ``count`` is negative.
 

@@ -11,6 +11,9 @@ SERIES = "series_id"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# Of a sum of squares, less than this share is what subtraction leaves when all values are equal.
+_ROUNDING_NOISE = "4e-15"
+
 
 def over(call: str, frame: str = "", by: str = SERIES) -> str:
     """Evaluate the window function ``call`` per ``by`` in date order."""
@@ -63,12 +66,23 @@ def forward_return(price: str, rows: int, by: str = SERIES) -> str:
 
 def rolling_mean(value: str, rows: int, by: str = SERIES) -> str:
     """The mean of the last ``rows`` values; null unless all of them are present."""
-    return _full_span("avg", value, rows, by)
+    return f"({_full_span(f'sum(DOUBLE({value}))', value, rows, by)} / {rows})"
 
 
 def rolling_volatility(value: str, rows: int, by: str = SERIES) -> str:
     """The sample deviation of the last ``rows`` values; null unless all of them are present."""
-    return _full_span("stddev_samp", value, rows, by)
+    return _full_span(f"stddev_samp({value})", value, rows, by)
+
+
+def return_volatility(price: str, ret: str, rows: int, by: str = SERIES) -> str:
+    """:func:`rolling_volatility` of ``ret``, the log returns of a gap-free ``price``.
+
+    Spark aggregates a sliding span afresh for every row. The mean is known without that, which
+    leaves a plain sum of squares and halves the cost of building the features.
+    """
+    squares = over(f"sum({ret} * {ret})", _span(rows), by)
+    variation = f"({squares} - {rows} * pow({mean_log_return(price, rows, by)}, 2))"
+    return f"IF({variation} <= {_ROUNDING_NOISE} * {squares}, 0, sqrt({variation} / {rows - 1}))"
 
 
 def ratio_to_rolling_mean(value: str, rows: int, by: str = SERIES) -> str:
@@ -76,7 +90,10 @@ def ratio_to_rolling_mean(value: str, rows: int, by: str = SERIES) -> str:
     return f"try_divide({value}, {rolling_mean(value, rows, by)})"
 
 
-def _full_span(function: str, value: str, rows: int, by: str) -> str:
-    span = f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
-    present = over(f"count({value})", span, by)
-    return f"IF({present} = {rows}, {over(f'{function}({value})', span, by)}, NULL)"
+def _span(rows: int) -> str:
+    return f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
+
+
+def _full_span(call: str, value: str, rows: int, by: str) -> str:
+    present = over(f"count({value})", _span(rows), by)
+    return f"IF({present} = {rows}, {over(call, _span(rows), by)}, NULL)"

@@ -19,7 +19,7 @@ def run_alerts(
     market: Market, alert_path: str, settings: RunSettings, confidence: float = ALERT_CONFIDENCE
 ) -> DataFrame:
     """Call the direction of every ready series, and record the confident calls as alerts."""
-    panel = with_training_window(market.panel(settings.targets), settings.window_years)
+    panel = with_training_window(market.model_panel(settings.targets), settings.window_years)
     with cached(panel):
         training, latest = panel.where("in_window"), ready_series(series_summary(panel))
         calls = materialize(

@@ -28,7 +28,6 @@ from panelcast.operators.retraining import retrain_reason
 from panelcast.operators.training_sets import training_window, with_training_window
 from panelcast.settings import (
     DEFAULT_RETRAIN_POLICY,
-    FEATURES,
     RETRAIN_POLICIES,
     TARGETS,
     WINDOW_YEARS,
@@ -85,7 +84,7 @@ def run_daily(market: Market, model_dir: str, log: ForecastLog, settings: RunSet
     spark, targets = market.deliveries.sparkSession, settings.targets
     require_bars(market.in_view())
     bundle = None if settings.retrain == "always" else load_models(spark, model_dir, targets)
-    panel = with_training_window(market.panel(targets), settings.window_years)
+    panel = with_training_window(market.model_panel(targets), settings.window_years)
     read_once = bundle is not None and settings.retrain == "never" and not settings.evaluate
 
     with nullcontext() if read_once else cached(panel):
@@ -109,8 +108,8 @@ def run_daily(market: Market, model_dir: str, log: ForecastLog, settings: RunSet
 
 def train_and_save(market: Market, model_dir: str, settings: RunSettings) -> Bundle:
     """Only the training half of a run: fit the bundle on the training window and save it."""
-    panel = market.panel(settings.targets)
-    with cached(training_window(panel, settings.window_years, settings.targets)) as training:
+    panel = market.model_panel(settings.targets)
+    with cached(training_window(panel, settings.window_years)) as training:
         bundle = train_models(training, settings.targets, settings.boosting)
     save_models(panel.sparkSession, bundle, model_dir)
     return bundle
@@ -120,7 +119,7 @@ def run_per_series(market: Market, model_dir: str, settings: RunSettings) -> Dat
     """Train, save and apply a separate set of models for every ready series."""
     targets = settings.targets
     require_bars(market.in_view())
-    with cached(with_training_window(market.panel(targets), settings.window_years)) as panel:
+    with cached(with_training_window(market.model_panel(targets), settings.window_years)) as panel:
         latest, _ = select_series(panel)
         trained = train_per_series(panel.where("in_window"), targets, settings.boosting)
         models = save_series_models(trained, model_dir)
@@ -136,11 +135,11 @@ def catch_up(market: Market, model_dir: str, log: ForecastLog, settings: RunSett
     """
     targets = settings.targets
     bundle = require_models(market.deliveries.sparkSession, model_dir, targets)
-    panel = with_training_window(market.panel(targets), settings.window_years)
+    panel = with_training_window(market.model_panel(targets), settings.window_years)
     missed = select(
         unlogged_rows(panel, log.read()),
         *AS_OF_COLUMNS,
-        *FEATURES,
+        "features",
         in_sample=f"in_window AND date <= {literal(bundle.trained_through)}",
     )
     forecasts = materialize(forecast_next(bundle, missed, targets, details=["in_sample"]))

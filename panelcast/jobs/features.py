@@ -8,6 +8,7 @@ from panelcast.market import Market
 from panelcast.operators.alignment import BASE_VALUES, fill_gaps, split_base
 from panelcast.operators.bars import require_bars, scan_bars
 from panelcast.operators.features import feature_table
+from panelcast.operators.relational import only_keys
 from panelcast.settings import TARGETS, Targets
 from panelcast.sources.stored import GroupTable
 from panelcast.workspace import materialize, report
@@ -42,8 +43,8 @@ class FeatureStore:
         if not self.table.exists():
             return self.rebuild(market)
         in_view = scan_bars(update, market.backdrop.history)
-        touched = in_view.select("series_id").distinct()
-        bars = market.bars().join(touched, "series_id", "left_semi")
+        touched = materialize(in_view.select("series_id").distinct())
+        bars = only_keys(market.bars(), touched, touched.count())
         features = feature_table(market.backdrop.panel(bars, self.targets), self.targets)
         self.table.put(features, groups=touched)
         return self.table.read()

@@ -13,6 +13,7 @@ from panelcast.operators.alignment import join_context, scan_context
 from panelcast.operators.bars import current_bars, project_ohlcv, scan_bars
 from panelcast.operators.events import recent_events
 from panelcast.operators.features import feature_panel
+from panelcast.operators.training_sets import assemble_features
 from panelcast.settings import CONTEXT_SYMBOLS, TARGETS, History, Targets
 
 
@@ -44,6 +45,10 @@ class Backdrop:
         """The :func:`~panelcast.operators.features.feature_panel` of current ``bars``."""
         return feature_panel(self.with_context(bars), self.events, targets)
 
+    def model_panel(self, bars: DataFrame, targets: Targets = TARGETS) -> DataFrame:
+        """The panel as training and scoring take it, with the features in one array."""
+        return assemble_features(self.panel(bars, targets).drop("known_from"))
+
 
 @dataclass(frozen=True)
 class Market:
@@ -64,6 +69,10 @@ class Market:
         """Features, targets and bookkeeping for every bar."""
         return self.backdrop.panel(self.bars(), targets)
 
+    def model_panel(self, targets: Targets = TARGETS) -> DataFrame:
+        """The panel as training and scoring take it, with the features in one array."""
+        return self.backdrop.model_panel(self.bars(), targets)
+
     def until(self, end: date) -> Market:
         """The same market as if no bar or context were dated ``end`` or later."""
         history = replace(self.backdrop.history, end=end)

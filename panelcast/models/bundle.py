@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from panelcast.models.params import POINT, Objective
 from panelcast.models.trees import Trees, predict
@@ -101,3 +102,9 @@ def quantile_levels(objectives: Sequence[Objective]) -> np.ndarray:
 def as_columns(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """The named numeric columns as one array of columns by rows."""
     return np.array([rows[name].to_numpy(zero_copy_only=False) for name in names], np.float64)
+
+
+def unpack_features(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of feature arrays as one array of features by rows."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(vectors), width).T)

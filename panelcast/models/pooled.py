@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from panelcast.errors import NoTrainingRowsError
 from panelcast.functions.expressions import struct_of
 from panelcast.functions.numeric import is_finite
-from panelcast.models.bundle import Bundle, as_columns, quantile_levels
+from panelcast.models.bundle import Bundle, as_columns, quantile_levels, unpack_features
 from panelcast.models.params import PRODUCTION, BoostingParams, Objective, objectives_for
 from panelcast.models.totals import Parts, total_by_key
 from panelcast.models.trees import (
@@ -84,7 +84,7 @@ def fit_cohorts(
 ) -> dict[int, Bundle]:
     """Fit one bundle per cohort on the rows that meet its condition; empty cohorts get none.
 
-    ``rows`` needs a ``date``, the features and the objectives' targets. It is read three times,
+    ``rows`` needs ``date``, ``features`` and the objectives' targets. It is read three times,
     so it should be cached. Not even a bundle's bin edges depend on rows outside its cohort.
     """
     if not cohorts:
@@ -95,7 +95,7 @@ def fit_cohorts(
         flags[key]: f"coalesce(({condition}) AND {is_finite(*labels)}, false)"
         for key, condition in cohorts.items()
     }
-    rows = select(rows, "date", *features, *labels, **membership).where(" OR ".join(membership))
+    rows = select(rows, "date", "features", *labels, **membership).where(" OR ".join(membership))
 
     facts = _describe(rows, flags, labels)
     if not facts:
@@ -106,12 +106,12 @@ def fit_cohorts(
 
     edges, starts = {}, {}
     edge_levels = np.arange(1, params.max_bins) / params.max_bins
-    for key, counts in _value_counts(rows, tasks, flags, [*features, *labels]).items():
+    for key, counts in _value_counts(rows, tasks, flags, len(features), labels).items():
         of = dict(zip([*features, *labels], counts))
         edges[key] = np.array([VALUE_GRID.quantile(of[name], edge_levels) for name in features])
         starts[key] = np.array([_best_constant(o, facts[key], of[o.horizon]) for o in objectives])
 
-    blocks = _bin_rows(rows, flags, features, objectives, edges, starts)
+    blocks = _bin_rows(rows, flags, len(features), objectives, edges, starts)
     with closing(_Residuals(blocks, tasks, len(features))) as residuals:
         boosted = list(_boost(residuals, list(facts), quantile_levels(objectives), params))
     return {
@@ -146,15 +146,16 @@ def _task_count(rows: DataFrame, row_count: int) -> int:
 
 
 def _value_counts(
-    rows: DataFrame, tasks: int, flags: Mapping[int, str], columns: Sequence[str]
+    rows: DataFrame, tasks: int, flags: Mapping[int, str], width: int, labels: Sequence[str]
 ) -> ByCohort:
-    """Per cohort, how the values of each column are distributed over :data:`VALUE_GRID`."""
-    shape = (len(columns), VALUE_GRID.size)
+    """Per cohort, how each feature and then each label is distributed over :data:`VALUE_GRID`."""
+    shape = (width + len(labels), VALUE_GRID.size)
 
     def count(batch: pa.RecordBatch) -> Parts:
-        cells = VALUE_GRID.cells(as_columns(batch, columns)).T + shape[1] * np.arange(shape[0])
+        values = np.vstack([unpack_features(batch["features"], width), as_columns(batch, labels)])
+        cells = VALUE_GRID.cells(values) + shape[1] * np.arange(shape[0])[:, None]
         for key, members in _members(batch, flags):
-            counts = np.bincount(cells[members].ravel(), minlength=math.prod(shape))
+            counts = np.bincount(cells.compress(members, axis=1).ravel(), minlength=math.prod(shape))
             yield key, counts.reshape(shape)
 
     return total_by_key(rows, tasks, count)
@@ -175,7 +176,7 @@ def _best_constant(objective: Objective, means: Row, label_counts: np.ndarray) -
 def _bin_rows(
     rows: DataFrame,
     flags: Mapping[int, str],
-    features: Sequence[str],
+    width: int,
     objectives: Sequence[Objective],
     edges: ByCohort,
     starts: ByCohort,
@@ -185,7 +186,7 @@ def _bin_rows(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, labels = as_columns(batch, features), as_columns(batch, targets)
+            columns, labels = unpack_features(batch["features"], width), as_columns(batch, targets)
             for key, members in _members(batch, flags):
                 bins = to_bins(columns[:, members], edges[key])
                 yield _block(key, bins, labels[:, members] - starts[key][:, None])
@@ -216,7 +217,7 @@ class _Residuals:
     """The binned training rows on the executors, with what the models so far leave unexplained."""
 
     def __init__(self, blocks: DataFrame, tasks: int, feature_count: int) -> None:
-        self._blocks = blocks.persist()
+        self._blocks = materialize(blocks).persist()
         self._tasks = tasks
         self._feature_count = feature_count
         self._newest: list[Mapping[int, Trees]] = []

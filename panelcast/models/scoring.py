@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import literal, literals, rows_of
-from panelcast.models.bundle import Bundle, as_columns, quantile_levels
+from panelcast.models.bundle import Bundle, as_columns, quantile_levels, unpack_features
 from panelcast.models.params import POINT, Objective
 from panelcast.operators.relational import aggregate, select
-from panelcast.settings import FEATURES
 
 
 def prediction_column(objective: Objective) -> str:
@@ -24,17 +23,13 @@ def prediction_column(objective: Objective) -> str:
 def predict(rows: DataFrame, bundle: Bundle) -> DataFrame:
     """One row per input row and ``horizon``, with a column for each model of that horizon.
 
-    The rows must have all features. If they also have target columns, ``actual`` is added.
+    The rows need complete ``features``. If they also have target columns, ``actual`` is added.
     """
-    return predict_cohorts(rows, {0: bundle}, "0", bundle.objectives, bundle.features)
+    return predict_cohorts(rows, {0: bundle}, "0", bundle.objectives)
 
 
 def predict_cohorts(
-    rows: DataFrame,
-    bundles: Mapping[int, Bundle],
-    cohort: str,
-    objectives: Sequence[Objective],
-    features: Sequence[str] = FEATURES,
+    rows: DataFrame, bundles: Mapping[int, Bundle], cohort: str, objectives: Sequence[Objective]
 ) -> DataFrame:
     """Like :func:`predict`, with the bundle chosen per row by the expression ``cohort``.
 
@@ -43,17 +38,16 @@ def predict_cohorts(
 
     @F.arrow_udf("array<double>")
     def apply_models(keys: pa.Array, vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, len(features))
-        predicted = np.empty((len(matrix), len(objectives)))
+        predicted = np.empty((len(keys), len(objectives)))
         for key in keys.unique().to_pylist():
-            chosen = keys.to_numpy() == key
-            predicted[chosen] = bundles[key].predict(np.ascontiguousarray(matrix[chosen].T)).T
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(objectives)
+            bundle, chosen = bundles[key], keys.to_numpy() == key
+            columns = unpack_features(vectors.filter(chosen), len(bundle.features))
+            predicted[chosen] = bundle.predict(columns).T
+        offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(objectives)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 
-    vector = f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"
     served = rows.where(f"{cohort} IN ({literals(bundles)})" if bundles else "false")
-    scored = served.withColumn("_predicted", apply_models(F.expr(cohort), F.expr(vector)))
+    scored = served.withColumn("_predicted", apply_models(F.expr(cohort), "features"))
 
     by_horizon: dict[str, dict[str, str]] = {}
     for index, objective in enumerate(objectives):
@@ -80,7 +74,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, subsets: Mapping[str, str]) -
         for batch in batches:
             for name in subsets:
                 chosen = batch.filter(batch[name])
-                columns = as_columns(chosen, bundle.features)
+                columns = unpack_features(chosen["features"], len(bundle.features))
                 error = as_columns(chosen, targets) - bundle.start[:, None]
                 sums = [loss(error).sum(axis=1)]
                 for trees in bundle.boosted:
@@ -97,7 +91,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, subsets: Mapping[str, str]) -
                     }
                 )
 
-    sums = select(rows, *bundle.features, *dict.fromkeys(targets), **subsets).mapInArrow(
+    sums = select(rows, "features", *dict.fromkeys(targets), **subsets).mapInArrow(
         add_up, "horizon STRING, model STRING, round_no INT, subset STRING, n BIGINT, loss DOUBLE"
     )
     filters = {name: f"FILTER (WHERE subset = {literal(name)})" for name in subsets}

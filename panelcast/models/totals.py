@@ -16,6 +16,7 @@ FAN_IN = 32
 
 Parts = Iterable[tuple[int, np.ndarray]]
 
+_CODEC = "zstd"
 _PARTIAL = StructType([StructField("totals", BinaryType())])
 
 
@@ -31,7 +32,7 @@ def total_by_key(
     def per_task(parts_of: Callable[[pa.RecordBatch], Parts]) -> Callable:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = _add(part for batch in batches for part in parts_of(batch))
-            yield pa.record_batch({"totals": [pickle.dumps(totals)]})
+            yield pa.record_batch({"totals": [_pack(totals)]})
 
         return add_up
 
@@ -43,9 +44,18 @@ def total_by_key(
     return _add(_unpack(row.totals for row in partial.collect()))
 
 
+def _pack(totals: dict[int, np.ndarray]) -> bytes:
+    """Histograms are mostly zeros, so they travel compressed."""
+    packed = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(packed, _CODEC) as stream:
+        stream.write(pickle.dumps(totals))
+    return packed.getvalue().to_pybytes()
+
+
 def _unpack(partials: Iterable[bytes]) -> Parts:
     for partial in partials:
-        yield from pickle.loads(partial).items()
+        with pa.CompressedInputStream(pa.BufferReader(partial), _CODEC) as stream:
+            yield from pickle.loads(stream.read()).items()
 
 
 def _add(parts: Parts) -> dict[int, np.ndarray]:

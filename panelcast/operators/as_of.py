@@ -1,7 +1,7 @@
 """Looking back in time within a key, without pairing up the key's rows.
 
 Both operators sort instead of joining, so their work is linear in the rows. Both cut a key's
-timeline into days, so that a very busy key is spread over many tasks.
+timeline into hours, so that a very busy key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from panelcast.functions.dates import hour_number
 from panelcast.functions.windows import SO_FAR
 from panelcast.operators.relational import (
     add_columns,
@@ -26,7 +27,7 @@ def as_of_join(
     keys: Sequence[str],
     probe_time: str,
     change_time: str,
-    split_by_day: bool = True,
+    split_by_hour: bool = True,
 ) -> DataFrame:
     """Give each probe the state of its key at ``probe_time``.
 
@@ -34,34 +35,36 @@ def as_of_join(
     probe gets its last non-null value at or before the probe's time, or null. Wrap columns in a
     struct to make them change together.
 
-    ``split_by_day`` reads both inputs twice. Switch it off where the keys are already fine
+    ``split_by_hour`` reads both inputs twice. Switch it off where the keys are already fine
     enough to spread the rows.
     """
     state = [name for name in changes.columns if name not in (*keys, change_time)]
+    events = union_all(
+        [
+            add_columns(probes, _time=probe_time, _probe="true"),
+            select(changes, *keys, *state, _time=change_time),
+        ]
+    )
     by = ", ".join(keys)
-    parts = [
-        add_columns(probes, _time=probe_time, _day=f"date({probe_time})", _probe="true"),
-        select(changes, *keys, *state, _time=change_time, _day=f"date({change_time})"),
-    ]
-    if split_by_day:
-        parts.append(_opening_states(union_all(parts), keys, state))
-        by += ", _day"
+    if split_by_hour:
+        events = add_columns(events, _hour=hour_number("_time"))
+        events = union_all([events, _opening_states(events, keys, state)])
+        by += ", _hour"
     timeline = f"(PARTITION BY {by} ORDER BY _time NULLS FIRST, _probe NULLS FIRST {SO_FAR})"
     current = {name: f"last({name}, true) OVER {timeline}" for name in state}
-    answered = select(union_all(parts), *probes.columns, "_probe", **current)
-    return answered.where("_probe").drop("_probe")
+    return select(events, *probes.columns, "_probe", **current).where("_probe").drop("_probe")
 
 
 def _opening_states(events: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
-    """The state with which each probed day of a key begins, from one summary row per day."""
+    """The state with which each probed hour of a key begins, from one summary row per hour."""
     closing = {name: f"max_by({name}, IF({name} IS NULL, NULL, _time))" for name in state}
-    days = aggregate(events, [*keys, "_day"], _probed="bool_or(_probe)", **closing)
-    earlier_days = (
-        f"(PARTITION BY {', '.join(keys)} ORDER BY _day"
+    hours = aggregate(events, [*keys, "_hour"], _probed="bool_or(_probe)", **closing)
+    earlier_hours = (
+        f"(PARTITION BY {', '.join(keys)} ORDER BY _hour"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    opening = {name: f"last({name}, true) OVER {earlier_days}" for name in state}
-    return replace_columns(days, **opening).where("_probed").drop("_probed")
+    opening = {name: f"last({name}, true) OVER {earlier_hours}" for name in state}
+    return replace_columns(hours, **opening).where("_probed").drop("_probed")
 
 
 def with_previous(
@@ -69,21 +72,20 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, and ``is_last``.
 
-    ``time`` must be unique within a key. Rows find their neighbours within their own day first;
-    only the first and last row of each day then meet the key's other days.
+    ``time`` must be unique within a key. Rows find their neighbours within their own hour first;
+    only the first and last row of each hour then meet the key's other hours.
     """
     by, values = ", ".join(keys), f"struct({', '.join(columns)})"
-    in_day = f"(PARTITION BY {by}, _day ORDER BY {time})"
+    in_hour = f"(PARTITION BY {by}, _hour ORDER BY {time})"
     linked = add_columns(
-        add_columns(versions, _day=f"date({time})"),
-        _before=f"lag({values}) OVER {in_day}",
-        _after=f"lead({time}) OVER {in_day}",
+        add_columns(versions, _hour=hour_number(time)),
+        _before=f"lag({values}) OVER {in_hour}",
+        _after=f"lead({time}) OVER {in_hour}",
     )
-    inner_day = "IF(_before IS NULL OR _after IS NULL, NULL, _day)"
-    across_days = f"(PARTITION BY {by}, _inner_day ORDER BY {time})"
+    across_hours = f"(PARTITION BY {by}, _inside_hour ORDER BY {time})"
     return select(
-        add_columns(linked, _inner_day=inner_day),
+        add_columns(linked, _inside_hour="IF(_before IS NULL OR _after IS NULL, NULL, _hour)"),
         *versions.columns,
-        previous=f"coalesce(_before, lag({values}) OVER {across_days})",
-        is_last=f"coalesce(_after, lead({time}) OVER {across_days}) IS NULL",
+        previous=f"coalesce(_before, lag({values}) OVER {across_hours})",
+        is_last=f"coalesce(_after, lead({time}) OVER {across_hours}) IS NULL",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from panelcast.functions.dates import local_event_date
+from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import add_columns, aggregate, select
 from panelcast.session import known_time_zones
 from panelcast.settings import EVENT_LIMIT, EVENT_RADIUS_DAYS
@@ -26,19 +27,17 @@ def event_proximity_flag(
     """Add ``er_flag``, 1 within ``radius_days`` calendar days of an event, and ``event_date``.
 
     ``event_date`` is the nearest such event, and the earlier one of two that are equally near.
-    ``events`` comes from :func:`recent_events`, so a series' days fit into one short array.
-    Joining that array on the series alone never multiplies rows, and rows that are already
-    partitioned by series stay where they are.
+    Each event is spread over its few days, which turns the range test into a join on the bar key.
     """
-    calendars = aggregate(events, ["series_id"], _events="collect_list(event_date)")
-    nearest_first = sorted(range(-radius_days, radius_days + 1), key=abs)
-    days = (f"date_add(date, {offset})" for offset in nearest_first)
-    candidates = ", ".join(f"IF(array_contains(_events, {day}), {day}, NULL)" for day in days)
-    matched = select(
-        rows.join(calendars, "series_id", "left"),
-        "* EXCEPT (_events)",
-        _nearest=f"coalesce({candidates})",
+    offsets = add_columns(events, offset=f"explode(sequence({-radius_days}, {radius_days}))")
+    nearest = aggregate(
+        add_columns(offsets, date="date_add(event_date, offset)"),
+        BAR_KEY,
+        event_date="min_by(event_date, 2 * abs(offset) + IF(offset < 0, 1, 0))",
     )
     return select(
-        matched, "* EXCEPT (_nearest)", er_flag="INT(_nearest IS NOT NULL)", event_date="_nearest"
+        rows.join(nearest, BAR_KEY, "left"),
+        "* EXCEPT (event_date)",
+        er_flag="INT(event_date IS NOT NULL)",
+        event_date="event_date",
     )

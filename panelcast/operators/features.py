@@ -21,6 +21,7 @@ from panelcast.functions.windows import (
     over,
     pct_change,
     ratio_to_rolling_mean,
+    return_volatility,
     rolling_volatility,
 )
 from panelcast.operators.alignment import (
@@ -55,7 +56,7 @@ def return_features(close: str, ret: str, by: str = SERIES) -> dict[str, str]:
     return {
         **lagged_returns(ret, by=by),
         **{f"r{rows}": mean_log_return(close, rows, by) for rows in (3, 5, 10, 21)},
-        **{f"vol{rows}": rolling_volatility(ret, rows, by) for rows in (5, 10, 21)},
+        **{f"vol{rows}": return_volatility(close, ret, rows, by) for rows in (5, 10, 21)},
     }
 
 
@@ -72,7 +73,7 @@ def market_features(market: str, market_ret: str, by: str = SERIES) -> dict[str,
     """Momentum and volatility of the market. They differ by series, because calendars do."""
     return {
         **{f"spy_r{rows}": mean_log_return(market, rows, by) for rows in (5, 21)},
-        "spy_vol10": rolling_volatility(market_ret, 10, by),
+        "spy_vol10": return_volatility(market, market_ret, 10, by),
     }
 
 
@@ -87,15 +88,15 @@ def calendar_features(day: str = "date") -> dict[str, str]:
     return dict(zip(names, (*weekday_cycle(day), *month_cycle(day), month_end_flag(day))))
 
 
-def with_features(base: DataFrame, events: DataFrame, by: str = SERIES) -> DataFrame:
-    """Add all features to filled bars. ``by`` names the column that separates histories."""
+def with_features(base: DataFrame, by: str = SERIES) -> DataFrame:
+    """Add all features but the event flag to filled bars. ``by`` separates the histories."""
     returns = add_columns(
         base,
         ret=log_return("close", by),
         spy_ret=log_return("spy", by),
         vix_chg=pct_change("vix", by),
     )
-    featured = add_columns(
+    return add_columns(
         returns,
         **return_features("close", "ret", by),
         **trading_features(by),
@@ -103,7 +104,6 @@ def with_features(base: DataFrame, events: DataFrame, by: str = SERIES) -> DataF
         **volatility_index_features("vix_chg", by),
         **calendar_features(),
     )
-    return event_proximity_flag(featured, events)
 
 
 def feature_panel(
@@ -127,7 +127,7 @@ def feature_panel(
         The first date by which every input column of the series has had a value.
     """
     first_seen = ", ".join(earliest_value(date_if_present(name)) for name in FEATURE_INPUTS)
-    dated = add_columns(bars, known_from=f"greatest({first_seen})")
+    dated = add_columns(event_proximity_flag(bars, events), known_from=f"greatest({first_seen})")
     base = add_columns(
         (fill_gaps if backfill else forward_fill)(dated, FEATURE_INPUTS),
         left_out=LEFT_OUT_REASON,
@@ -136,7 +136,7 @@ def feature_panel(
         **{name: forward_return("close", rows) for name, rows in targets.horizons.items()},
     )
     return select(
-        with_features(base, events),
+        with_features(base),
         *feature_columns(targets),
         "left_out",
         "is_newest",
@@ -186,8 +186,9 @@ def newest_feature_rows(bars: DataFrame, events: DataFrame, by: str = SERIES) ->
         fill_gaps(bars, FEATURE_INPUTS, by),
         _later=f"{over('count(*)', WHOLE, by)} - {over('row_number()', by=by)}",
     )
-    featured = with_features(counted.where(f"_later < {FEATURE_SPAN_BARS}"), events, by)
-    return select(featured.where("_later = 0"), "* EXCEPT (_later)", left_out=LEFT_OUT_REASON)
+    featured = with_features(counted.where(f"_later < {FEATURE_SPAN_BARS}"), by)
+    newest = event_proximity_flag(featured.where("_later = 0"), events)
+    return select(newest, "* EXCEPT (_later)", left_out=LEFT_OUT_REASON)
 
 
 def rolling_return_stats(closes: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ def with_realised_close(rows: DataFrame, closes: DataFrame, day: str, name: str)
     return rows.join(realised, ["series_id", day], "left")
 
 
-def backfill_actuals(log: DataFrame, closes: DataFrame, targets: Targets = TARGETS) -> DataFrame:
+def backfill_actuals(
+    log: DataFrame, closes: DataFrame, targets: Targets = TARGETS, changed_only: bool = False
+) -> DataFrame:
     """Fill a current log's actuals wherever the target day has a close; leave the rest alone."""
     settled, actuals = log, {}
     for horizon in targets.horizons:
@@ -81,6 +83,9 @@ def backfill_actuals(log: DataFrame, closes: DataFrame, targets: Targets = TARGE
         actuals[f"actual_ret_{horizon}"] = (
             f"IF({close} IS NULL, actual_ret_{horizon}, {realised_return(close)})"
         )
+    if changed_only:
+        changes = (f"{new} IS DISTINCT FROM {name}" for name, new in actuals.items())
+        settled = settled.where(" OR ".join(changes))
     return select(replace_columns(settled, **actuals), *map(quoted, log.columns))
 
 

@@ -23,7 +23,14 @@ from panelcast.operators.alignment import date_if_present
 from panelcast.operators.as_of import as_of_join
 from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, clean_values, distinct_deliveries
 from panelcast.operators.features import AS_OF_COLUMNS, FEATURE_INPUTS, newest_feature_rows
-from panelcast.operators.relational import add_columns, aggregate, salted_join, select
+from panelcast.operators.relational import (
+    MAX_BROADCAST_KEYS,
+    add_columns,
+    aggregate,
+    only_keys,
+    salted_join,
+    select,
+)
 from panelcast.settings import CONTEXT_SYMBOLS, FEATURE_SPAN_BARS, FEATURES
 from panelcast.workspace import materialize
 
@@ -102,12 +109,13 @@ def _replay(
     """Summarize each run's newest ``depth`` bars, or all its bars if that is not ``conclusive``."""
     deliveries = select(deliveries, *DELIVERY_KEY, *values)
     answers = materialize(summarize(_bars_as_seen(requests, deliveries, values, depth)))
-    undecided = select(answers.where("NOT conclusive"), *_RUN)
-    if not undecided.isEmpty():
-        again = _bars_as_seen(
-            requests.join(undecided, "request_id", "left_semi"), deliveries, values, depth=None
-        )
-        answers = answers.where("conclusive").unionByName(summarize(again))
+    undecided = answers.where("NOT conclusive")
+    if count := undecided.count():
+        requests = only_keys(requests, undecided.select("request_id"), count)
+        if count <= MAX_BROADCAST_KEYS:
+            deliveries = only_keys(deliveries, undecided.select("series_id"), count)
+        again = summarize(_bars_as_seen(requests, deliveries, values, depth=None))
+        answers = answers.where("conclusive").unionByName(again)
     return answers.drop("conclusive")
 
 
@@ -156,7 +164,7 @@ def _bars_as_seen(
     versions = select(
         distinct_deliveries(deliveries), *DELIVERY_KEY, bar=f"struct({', '.join(values)})"
     )
-    seen = as_of_join(probes, versions, BAR_KEY, "run_at", "fetched_at", split_by_day=False)
+    seen = as_of_join(probes, versions, BAR_KEY, "run_at", "fetched_at", split_by_hour=False)
     return select(seen, "* EXCEPT (bar)", "bar.*")
 
 

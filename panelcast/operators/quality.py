@@ -12,7 +12,7 @@ from panelcast.functions.expressions import count_true, first_match, literal, ro
 from panelcast.functions.windows import ahead
 from panelcast.operators.alignment import join_context
 from panelcast.operators.relational import add_columns, aggregate, select, union_all
-from panelcast.settings import FEATURES, History
+from panelcast.settings import History
 
 _UNREADY = {
     "no_training_rows": "NOT bool_or(labelled)",
@@ -27,12 +27,12 @@ _STATUS = first_match(
 
 
 def series_summary(panel: DataFrame, /, **measures: str) -> DataFrame:
-    """One row per series: its ``status``, its newest row's features, and any other ``measures``.
+    """One row per series of a model panel: its ``status``, newest row and other ``measures``.
 
     The rows with the status ``ok`` are the ones to score.
     """
-    newest = {"as_of_date": "date", "last_close": "close", **{name: name for name in FEATURES}}
-    values = {name: f"max(IF(is_newest, {column}, NULL))" for name, column in newest.items()}
+    newest = {"as_of_date": "date", "last_close": "close", "features": "features"}
+    values = {name: f"first({column}) FILTER (WHERE is_newest)" for name, column in newest.items()}
     return aggregate(panel, ["series_id"], status=_STATUS, **measures, **values)
 
 

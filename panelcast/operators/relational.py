@@ -13,6 +13,7 @@ from panelcast.functions.expressions import named, quoted
 from panelcast.functions.text import safe_name
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 200_000
 
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
@@ -66,6 +67,12 @@ def keep_latest(
     return select(latest, *columns, *measures)
 
 
+def only_keys(frame: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match ``keys`` on all its columns; few enough keys spare the shuffle."""
+    few = key_count <= MAX_BROADCAST_KEYS
+    return frame.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, row_id: str, rows_per_salt: int
 ) -> DataFrame:

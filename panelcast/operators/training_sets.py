@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import all_present, literal, rows_of
+from panelcast.functions.expressions import all_present, literal, quoted, rows_of
 from panelcast.functions.windows import WHOLE, over
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import add_columns, select
@@ -41,6 +41,13 @@ def by_horizon(targets: Targets, /, **templates: str) -> str:
     )
 
 
+def assemble_features(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace the feature columns with ``features``, the array that models take as input."""
+    others = (quoted(name) for name in frame.columns if name not in features)
+    vector = f"array({', '.join(f'DOUBLE({name})' for name in features)})"
+    return select(frame, *others, features=vector)
+
+
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in each of ``columns``."""
     return frame.where(all_present(columns))
@@ -72,13 +79,10 @@ def with_training_window(panel: DataFrame, years: float | None = WINDOW_YEARS) -
     return add_columns(panel, in_window=in_trailing_window("labelled", years))
 
 
-def training_window(
-    panel: DataFrame, years: float | None = WINDOW_YEARS, targets: Targets = TARGETS
-) -> DataFrame:
+def training_window(panel: DataFrame, years: float | None = WINDOW_YEARS) -> DataFrame:
     """The labelled rows from each series' ``cutoff`` on. Their features still see all history."""
     dated = add_columns(panel.where("labelled"), cutoff=window_cutoff("true", years))
-    kept = dated.where("cutoff IS NULL OR date >= cutoff")
-    return select(kept, *BAR_KEY, "cutoff", *FEATURES, *targets.horizons)
+    return dated.where("cutoff IS NULL OR date >= cutoff")
 
 
 def labels_in_window(labels: DataFrame, window: DataFrame) -> DataFrame:

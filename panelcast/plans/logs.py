@@ -45,8 +45,8 @@ def backfill_actuals(
 ) -> DataFrame:
     """Fill the stored log's actuals with the realised close and return of each target date."""
     log = open_log(spark, data_dir, log_path)
-    closes = current_closes(load_deliveries(spark, data_dir, history))
-    return log.table.replace(forecast_log.backfill_actuals(log.read(), closes))
+    log.settle(current_closes(load_deliveries(spark, data_dir, history)))
+    return log.read()
 
 
 def export_log_csv(

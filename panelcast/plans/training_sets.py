@@ -8,7 +8,7 @@ from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import select
 from panelcast.plans.features import build_features
 from panelcast.plans.inputs import SNAPSHOT, load_market
-from panelcast.settings import EMBARGO_ROWS, FOLD_COUNT, WINDOW_YEARS, History
+from panelcast.settings import EMBARGO_ROWS, FEATURES, FOLD_COUNT, TARGETS, WINDOW_YEARS, History
 from panelcast.workspace import materialize, report
 
 
@@ -21,7 +21,8 @@ def training_window(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, years: int = WINDOW_YEARS
 ) -> DataFrame:
     """Each series' last ``years`` of labelled rows, the set that the nightly job trains on."""
-    return training_sets.training_window(load_market(spark, data_dir, history).panel(), years)
+    window = training_sets.training_window(load_market(spark, data_dir, history).panel(), years)
+    return select(window, *BAR_KEY, "cutoff", *FEATURES, *TARGETS.horizons)
 
 
 def walk_forward_folds(

@@ -11,6 +11,7 @@ from panelcast.operators.forecast_log import (
     LOG_KEY,
     RUN_ORDER,
     append_forecasts,
+    backfill_actuals,
     keep_last_forecast,
 )
 from panelcast.operators.relational import empty_table, keep_latest, select
@@ -33,6 +34,7 @@ class ForecastLog:
         targets: Targets = TARGETS,
     ) -> None:
         self.table = GroupTable(spark, path, LOG_KEY)
+        self._targets = targets
         self._schema = log_schema(targets)
         self._seed = empty_table(spark, self._schema) if seed is None else self._conform(seed)
 
@@ -63,6 +65,10 @@ class ForecastLog:
         else:
             self._start(rows, ["is_new", *RUN_ORDER])
 
+    def settle(self, closes: DataFrame) -> None:
+        """Fill in the actuals that the current ``closes`` give. Only changed rows are written."""
+        self.table.put(backfill_actuals(self.read(), closes, self._targets, self.table.exists()))
+
     def _start(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         winners = keep_latest(append_forecasts(self._seed, rows), LOG_KEY, order_by)
         self.table.replace(winners.drop("is_new"))

@@ -8,10 +8,11 @@ from panelcast.functions.expressions import literal
 from panelcast.functions.numeric import finite
 from panelcast.functions.text import safe_name
 from panelcast.operators.forecast_log import RUN_ORDER
-from panelcast.operators.relational import add_columns, select
+from panelcast.operators.relational import add_columns, empty_table, select
 from panelcast.settings import TARGETS, Targets
+from panelcast.sources import filesystem
 from panelcast.sources.commits import CommitFolder
-from panelcast.sources.schemas import log_csv_schema
+from panelcast.sources.schemas import LOG_FILES, log_csv_schema
 
 _CSV_OPTIONS = {
     "header": True,
@@ -43,6 +44,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     commits = CommitFolder(spark, path).live()
     if not commits:
         raise FileNotFoundError(f"nothing has been exported to {path}")
+    if not filesystem.exists(spark, f"{commits[-1].pattern}/series=*"):
+        return empty_table(spark, LOG_FILES)
     reader = spark.read.schema("value STRING, series STRING")
     return select(
         reader.text(commits[-1].pattern, wholetext=True),

@@ -17,6 +17,16 @@ OPTIONAL_TABLES = ("earnings_dates", "forecast_log")
 # A log written with other horizons or quantiles lacks some columns; they read as null.
 _REQUIRED_COLUMNS = {"forecast_log": ("series_id", "as_of_close_date", "date_generated")}
 
+# Non-finite numbers may be spelled as Python prints them. Any other unreadable field is an error.
+_CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
+
 
 def read_table(
     spark: SparkSession, name: str, path: str | None, file_format: str = "parquet"
@@ -39,9 +49,7 @@ def read_table(
 
     # A CSV schema applies by position, so it follows the header, which all files must share.
     layout = {column: schema.get(column, "STRING") for column in found.columns}
-    typed = spark.read.csv(
-        path, ddl(layout), header=True, enforceSchema=False, positiveInf="inf", negativeInf="-inf"
-    )
+    typed = spark.read.csv(path, ddl(layout), **_CSV_OPTIONS)
     columns = {n: quoted(n) if n in layout else f"CAST(NULL AS {t})" for n, t in schema.items()}
     return select(typed, **columns)
 
