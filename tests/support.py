@@ -1,17 +1,21 @@
-"""Helpers for comparing Spark results with DuckDB and with each other."""
+"""Helpers for building small inputs and comparing results."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from panelcast.sources.schemas import TABLES
+from panelcast.sources.schemas import TABLES, ddl
+from tests.odd_tables import arrow_table
 
 
 def data_folder(name: str) -> str:
@@ -29,6 +33,27 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of ``rows``. Going through Arrow spares the Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """``rows`` as the input table ``name``."""
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
+
+
+def values(rows: DataFrame, *expressions: str, order_by: str | None = None) -> list:
+    """The expressions' values row by row, as tuples if there are several; sorted by default."""
+    ordered = rows.orderBy(order_by) if order_by else rows
+    found = [tuple(row) for row in ordered.selectExpr(*expressions).collect()]
+    if not order_by:
+        found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(expressions) > 1 else [row[0] for row in found]
+
+
 def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
     """Rows as a pandas frame whose dates are ``datetime.date`` objects."""
     return _as_table(rows).to_pandas()
