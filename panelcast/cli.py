@@ -16,7 +16,7 @@ from panelcast.jobs import daily, ingest
 from panelcast.jobs.research import run_research
 from panelcast.market import Backdrop, Market
 from panelcast.models.params import PRODUCTION, QUICK
-from panelcast.operators.bars import current_closes, scan_bars
+from panelcast.operators.bars import scan_bars
 from panelcast.session import build_session
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.log_csv import export_log, read_log_files
@@ -121,8 +121,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the log's actuals with the closes of the target days."""
-    closes = current_closes(scan_bars(_deliveries(spark, args), _history(args)))
-    ForecastLog(spark, args.log).settle(closes)
+    ForecastLog(spark, args.log).settle(scan_bars(_deliveries(spark, args), _history(args)))
 
 
 def _import_log(spark: SparkSession, args: argparse.Namespace) -> None:

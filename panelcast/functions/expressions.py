@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
@@ -25,7 +26,7 @@ def literal(value: str | float | date | None) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):
-        return f"CAST('{float(value)!r}' AS DOUBLE)"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
     return str(value)
 
 

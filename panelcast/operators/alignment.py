@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import first_match, literal, literals, rows_of
 from panelcast.functions.windows import SERIES, SO_FAR, earliest_value, latest_value
-from panelcast.operators.bars import BAR_KEY, BAR_VALUES, current_bars, scan_bars
+from panelcast.operators.bars import BAR_KEY, BAR_VALUES, clean_values, scan_bars
 from panelcast.operators.relational import add_columns, aggregate, replace_columns, select
 from panelcast.settings import CONTEXT_SYMBOLS, History
 
@@ -30,9 +30,11 @@ def scan_context(
 ) -> DataFrame:
     """One row per date, with a column for the current close of each context symbol."""
     wanted = scan_bars(deliveries, history).where(f"symbol IN ({literals(symbols.values())})")
-    closes = current_bars(select(wanted, "symbol", "date", "close", "fetched_at"), key="symbol")
-    columns = {n: f"max(IF(symbol = {literal(s)}, close, NULL))" for n, s in symbols.items()}
-    return aggregate(closes, ["date"], **columns)
+    last_fetched = {
+        name: f"max_by(close, fetched_at) FILTER (WHERE symbol = {literal(symbol)})"
+        for name, symbol in symbols.items()
+    }
+    return aggregate(clean_values(wanted), ["date"], **last_fetched)
 
 
 def join_context(rows: DataFrame, context: DataFrame, history: History) -> DataFrame:

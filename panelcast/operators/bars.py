@@ -68,9 +68,9 @@ def distinct_deliveries(deliveries: DataFrame, key: str = "series_id") -> DataFr
     return clean_values(deliveries.dropDuplicates([key, "date", "fetched_at"]))
 
 
-def current_bars(deliveries: DataFrame, key: str = "series_id") -> DataFrame:
+def current_bars(deliveries: DataFrame) -> DataFrame:
     """The last delivery of each bar, cleaned. It wins even if an earlier one looked better."""
-    return clean_values(keep_latest(deliveries, [key, "date"], ["fetched_at"]))
+    return clean_values(keep_latest(deliveries, BAR_KEY, ["fetched_at"]))
 
 
 def current_closes(deliveries: DataFrame) -> DataFrame:
@@ -85,10 +85,11 @@ def bar_dates(deliveries: DataFrame) -> DataFrame:
 
 
 def audited_bars(deliveries: DataFrame) -> DataFrame:
-    """Current bars with ``deliveries``, the times each was fetched, and ``bad_values`` blanked."""
-    latest = keep_latest(
-        deliveries.dropDuplicates(DELIVERY_KEY), BAR_KEY, ["fetched_at"], deliveries="count(*)"
-    )
+    """Current bars with counts of their ``deliveries`` and of the ``bad_values`` blanked.
+
+    The input must be free of copies, and not yet cleaned.
+    """
+    latest = keep_latest(deliveries, BAR_KEY, ["fetched_at"], deliveries="count(*)")
     blanked = (f"{name} IS NOT NULL AND {_CLEANED[name]} IS NULL" for name in BAR_VALUES)
     return clean_values(add_columns(latest, bad_values=count_true(blanked)))
 

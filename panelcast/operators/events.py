@@ -17,8 +17,11 @@ def recent_events(earnings: DataFrame, limit: int = EVENT_LIMIT) -> DataFrame:
         "series_id",
         event_date=local_event_date("event_ts", "event_zone", zones),
     )
-    recency = "row_number() OVER (PARTITION BY series_id ORDER BY event_date DESC)"
-    return add_columns(days.distinct(), recency=recency).where(f"recency <= {limit}")
+    # A set of days is bounded by the calendar, and it absorbs repeats before the shuffle.
+    newest = f"slice(sort_array(collect_set(event_date), false), 1, {limit})"
+    calendars = aggregate(days, ["series_id"], days=newest)
+    ranked = select(calendars, "series_id", "posexplode(days) AS (newer, event_date)")
+    return select(ranked, "series_id", "event_date", recency="newer + 1")
 
 
 def event_proximity_flag(
@@ -35,8 +38,10 @@ def event_proximity_flag(
         BAR_KEY,
         event_date="min_by(event_date, 2 * abs(offset) + IF(offset < 0, 1, 0))",
     )
+    # Spark's size estimate misses the explode, and would broadcast a table that grows with the
+    # panel. Bars are partitioned by this key already, so only the event days are shuffled.
     return select(
-        rows.join(nearest, BAR_KEY, "left"),
+        rows.join(nearest.hint("shuffle_hash"), BAR_KEY, "left"),
         "* EXCEPT (event_date)",
         er_flag="INT(event_date IS NOT NULL)",
         event_date="event_date",

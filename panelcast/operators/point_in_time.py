@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import literal
+from panelcast.functions.expressions import literal, struct_of
 from panelcast.functions.windows import WHOLE, over
 from panelcast.operators.alignment import date_if_present
 from panelcast.operators.as_of import as_of_join
@@ -28,6 +28,7 @@ from panelcast.operators.relational import (
     add_columns,
     aggregate,
     only_keys,
+    replace_columns,
     salted_join,
     select,
 )
@@ -36,6 +37,7 @@ from panelcast.workspace import materialize
 
 # Bars looked at beyond those strictly needed, so that short gaps can be filled at once.
 SPARE_BARS = 6
+PAGE_BARS = 64
 RUNS_PER_TASK = 1_000
 
 _RUN = ["request_id", "series_id"]
@@ -60,7 +62,8 @@ def requested_history(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def as_of_dates(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per valid request that saw any bar, the date of the newest."""
-    return select(_with_visible_dates(requests, deliveries, []), *_RUN, as_of_date="dates[0]")
+    runs = _with_visible_dates(requests, _calendars(deliveries))
+    return select(runs, *_RUN, as_of_date="dates[0]")
 
 
 def point_in_time_features(
@@ -108,21 +111,17 @@ def _replay(
 ) -> DataFrame:
     """Summarize each run's newest ``depth`` bars, or all its bars if that is not ``conclusive``."""
     deliveries = select(deliveries, *DELIVERY_KEY, *values)
-    answers = materialize(summarize(_bars_as_seen(requests, deliveries, values, depth)))
-    undecided = answers.where("NOT conclusive")
+    calendars = materialize(_calendars(deliveries, values))
+    answers = materialize(summarize(_bars_as_seen(requests, calendars, deliveries, depth)))
+    undecided = answers.where("NOT conclusive").select("request_id")
     if count := undecided.count():
-        requests = only_keys(requests, undecided.select("request_id"), count)
-        if count <= MAX_BROADCAST_KEYS:
-            deliveries = only_keys(deliveries, undecided.select("series_id"), count)
-        again = summarize(_bars_as_seen(requests, deliveries, values, depth=None))
-        answers = answers.where("conclusive").unionByName(again)
+        again = _bars_as_seen(only_keys(requests, undecided, count), calendars, deliveries, None)
+        answers = answers.where("conclusive").unionByName(summarize(again))
     return answers.drop("conclusive")
 
 
-def _with_visible_dates(
-    requests: DataFrame, deliveries: DataFrame, values: Sequence[str]
-) -> DataFrame:
-    """Runs that saw any bar, with the ``dates`` of these bars, newest first.
+def _calendars(deliveries: DataFrame, values: Sequence[str] = ()) -> DataFrame:
+    """Per series, its dates and their first arrivals, newest first and cut into ``pages``.
 
     ``first_<value>`` is the earliest date on which any delivery of the series had that value.
     """
@@ -135,39 +134,76 @@ def _with_visible_dates(
     calendars = aggregate(
         arrivals,
         ["series_id"],
-        calendar="sort_array(collect_list(struct(date, arrived)), false)",
+        bars="sort_array(collect_list(struct(date, arrived)), false)",
         **{f"first_{name}": f"min({date_if_present(name)})" for name in values},
     )
+    slices = f"transform(sequence(1, size(bars), {PAGE_BARS}), n -> slice(bars, n, {PAGE_BARS}))"
+    page = struct_of(
+        {
+            "dates": "part.date",
+            "arrivals": "part.arrived",
+            "oldest": "array_min(part.date)",
+            "newest": "array_max(part.date)",
+            "begun": "array_min(part.arrived)",
+            "finished": "array_max(part.arrived)",
+        }
+    )
+    return select(calendars, "* EXCEPT (bars)", pages=f"transform({slices}, part -> {page})")
+
+
+def _with_visible_dates(requests: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The runs that saw any bar, with the ``dates`` of these bars, newest first.
+
+    Most pages are wholly visible or wholly hidden, and only the others are read bar by bar.
+    """
+    visible = """flatten(transform(pages, page -> CASE
+        WHEN page.finished <= run_at AND page.oldest >= start_date AND page.newest < history_end
+            THEN page.dates
+        WHEN page.begun > run_at OR page.newest < start_date OR page.oldest >= history_end
+            THEN array()
+        ELSE filter(page.dates, (day, n) ->
+            page.arrivals[n] <= run_at AND day >= start_date AND day < history_end)
+    END))"""
     runs = select(requests, *_RUN, "run_at", "start_date", "history_end")
-    visible = "bar.arrived <= run_at AND bar.date >= start_date AND bar.date < history_end"
     return select(
         salted_join(runs, calendars, "series_id", "request_id", RUNS_PER_TASK),
-        *_RUN,
-        "run_at",
-        *(f"first_{name}" for name in values),
+        "* EXCEPT (pages, start_date, history_end)",
         # A generator drops the empty lists, because a filter would compute each list twice.
-        dates=f"explode(filter(array(filter(calendar, bar -> {visible}).date), d -> size(d) > 0))",
+        dates=f"explode(filter(array({visible}), found -> size(found) > 0))",
     )
 
 
 def _bars_as_seen(
-    requests: DataFrame, deliveries: DataFrame, values: Sequence[str], depth: int | None
+    requests: DataFrame, calendars: DataFrame, deliveries: DataFrame, depth: int | None
 ) -> DataFrame:
     """One row per run and each of its newest ``depth`` bars; ``age`` is 0 for the newest."""
-    wanted = "dates" if depth is None else f"slice(dates, 1, {depth})"
-    sized = add_columns(
-        _with_visible_dates(requests, deliveries, values),
-        n_bars="BIGINT(size(dates))",
-        first_date="element_at(dates, -1)",
+    runs = materialize(
+        replace_columns(
+            _with_visible_dates(requests, calendars),
+            n_bars="BIGINT(size(dates))",
+            first_date="element_at(dates, -1)",
+            dates="dates" if depth is None else f"slice(dates, 1, {depth})",
+        )
     )
-    probes = select(sized, "* EXCEPT (dates)", f"posexplode({wanted}) AS (age, date)")
+    probes = select(runs, "* EXCEPT (dates)", "posexplode(dates) AS (age, date)")
+    values = [name for name in deliveries.columns if name not in DELIVERY_KEY]
     versions = select(
-        distinct_deliveries(deliveries), *DELIVERY_KEY, bar=f"struct({', '.join(values)})"
+        distinct_deliveries(_within_reach(deliveries, runs)),
+        *DELIVERY_KEY,
+        bar=f"struct({', '.join(values)})",
     )
     seen = as_of_join(probes, versions, BAR_KEY, "run_at", "fetched_at", split_by_hour=False)
     return select(seen, "* EXCEPT (bar)", "bar.*")
 
 
+def _within_reach(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Drop deliveries older than any bar that ``runs`` ask for, if that takes no shuffle."""
+    reach = aggregate(runs, ["series_id"], _oldest="min(element_at(dates, -1))")
+    if reach.count() > MAX_BROADCAST_KEYS:
+        return deliveries
+    return deliveries.join(F.broadcast(reach), "series_id").where("date >= _oldest").drop("_oldest")
+
+
 def _with_context_close(
     bars: DataFrame, context_bars: DataFrame, name: str, symbol: str
 ) -> DataFrame:

@@ -92,7 +92,10 @@ def salted_join(
         "* EXCEPT (_salts)",
         _salt=f"explode(sequence(0, {salts} - 1))",
     )
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    # A fixed partition count keeps Spark from merging the salts again because they look small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salted.repartition(partitions, key, "_salt")
+    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.market import Backdrop, Market
 from panelcast.operators.bars import scan_bars
-from panelcast.operators.forecast_log import keep_last_forecast
 from panelcast.settings import History
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.tables import load_table
@@ -43,10 +42,3 @@ def open_log(spark: SparkSession, data_dir: str, log_path: str | None = None) ->
     """The stored log at ``log_path``, or in a new place. It starts as the data folder's log."""
     seed = load_table(spark, data_dir, "forecast_log")
     return ForecastLog(spark, log_path or new_folder(spark, "forecast-log"), seed)
-
-
-def load_current_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """The last forecast per series and as-of date, from ``log_path`` or the data folder."""
-    if log_path is None:
-        return keep_last_forecast(load_table(spark, data_dir, "forecast_log"))
-    return open_log(spark, data_dir, log_path).read()

@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import log_audit
 from panelcast.operators.bars import bar_dates, current_bars, current_closes
-from panelcast.plans.inputs import SNAPSHOT, load_current_log, load_deliveries
+from panelcast.plans.inputs import SNAPSHOT, load_deliveries, open_log
 from panelcast.settings import History
 from panelcast.sources.tables import load_table
 
 
+def _log_and_deliveries(
+    spark: SparkSession, data_dir: str, history: History, log_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    log = open_log(spark, data_dir, log_path)
+    return log.read(), log.relevant(load_deliveries(spark, data_dir, history))
+
+
 def logged_forecast_accuracy(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
     """The live track record: the metrics of logged forecasts whose target day has closed."""
-    closes = current_closes(load_deliveries(spark, data_dir, history))
-    return log_audit.track_record(load_current_log(spark, data_dir, log_path), closes)
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    return log_audit.track_record(log, current_closes(deliveries))
 
 
 def target_date_mismatches(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
     """Logged forecasts whose weekday target date is not the trading day that was predicted."""
-    calendar = bar_dates(load_deliveries(spark, data_dir, history))
-    return log_audit.target_date_mismatches(load_current_log(spark, data_dir, log_path), calendar)
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    return log_audit.target_date_mismatches(log, bar_dates(deliveries))
 
 
 def missing_forecast_days(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
     """Stretches of trading days for which the scheduled job logged no forecast."""
-    deliveries = load_deliveries(spark, data_dir, history)
-    return log_audit.missing_forecast_days(deliveries, load_current_log(spark, data_dir, log_path))
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    return log_audit.missing_forecast_days(deliveries, log)
 
 
 def stale_forecasts(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Logged forecasts that rest on a close the source has since revised or withdrawn."""
-    bars = current_bars(load_table(spark, data_dir, "daily_bars"))
-    return log_audit.stale_forecasts(load_current_log(spark, data_dir, log_path), bars)
+    log = open_log(spark, data_dir, log_path)
+    bars = current_bars(log.relevant(load_table(spark, data_dir, "daily_bars")))
+    return log_audit.stale_forecasts(log.read(), bars)
 
 
 def crossed_bands(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Logged forecasts whose quantiles cross, or whose point lies outside its own band."""
-    return log_audit.crossed_bands(load_current_log(spark, data_dir, log_path))
+    return log_audit.crossed_bands(open_log(spark, data_dir, log_path).read())
 
 
 def recent_forecast_bands(
@@ -54,9 +62,6 @@ def recent_forecast_bands(
     days: int = log_audit.CHART_DAYS,
 ) -> DataFrame:
     """The chart table: the watched series' latest price bands and the closes that followed."""
-    return log_audit.recent_forecast_bands(
-        load_current_log(spark, data_dir, log_path),
-        load_table(spark, data_dir, "watchlist"),
-        current_closes(load_deliveries(spark, data_dir, history)),
-        days,
-    )
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    watchlist = load_table(spark, data_dir, "watchlist")
+    return log_audit.recent_forecast_bands(log, watchlist, current_closes(deliveries), days)

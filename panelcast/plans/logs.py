@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.ingest import import_logs
 from panelcast.operators import forecast_log, forecasts, log_text
-from panelcast.operators.bars import current_closes
 from panelcast.plans.inputs import SNAPSHOT, load_deliveries, open_log
 from panelcast.settings import History
 from panelcast.sources.log_csv import export_log, read_export
@@ -45,7 +44,7 @@ def backfill_actuals(
 ) -> DataFrame:
     """Fill the stored log's actuals with the realised close and return of each target date."""
     log = open_log(spark, data_dir, log_path)
-    log.settle(current_closes(load_deliveries(spark, data_dir, history)))
+    log.settle(load_deliveries(spark, data_dir, history))
     return log.read()
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import quoted
+from panelcast.operators.bars import current_closes
 from panelcast.operators.forecast_log import (
     LOG_KEY,
     RUN_ORDER,
@@ -40,14 +42,17 @@ class ForecastLog:
 
     def read(self) -> DataFrame:
         """The current row of every series and as-of date."""
-        if self.table.exists():
-            return self._conform(self.table.read())
-        return keep_last_forecast(self._seed)
+        return self._rows() if self.table.exists() else keep_last_forecast(self._seed)
 
     def next_run_seq(self) -> int:
         """A run number above all logged ones."""
-        logged = self.table.read() if self.table.exists() else self._seed
-        return select(logged, next="coalesce(max(run_seq), 0) + 1").first().next
+        return select(self._rows(), next="coalesce(max(run_seq), 0) + 1").first().next
+
+    def relevant(self, deliveries: DataFrame) -> DataFrame:
+        """``deliveries`` without the years of bars before the first day that the log mentions."""
+        days = ["as_of_close_date", *(f"pred_for_{h}" for h in self._targets.horizons)]
+        first_day = select(self._rows(), first_day=f"min(least({', '.join(days)}))")
+        return deliveries.where(F.col("date") >= first_day.scalar())
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, each replacing a logged row unless that one stems from a later run."""
@@ -65,10 +70,14 @@ class ForecastLog:
         else:
             self._start(rows, ["is_new", *RUN_ORDER])
 
-    def settle(self, closes: DataFrame) -> None:
-        """Fill in the actuals that the current ``closes`` give. Only changed rows are written."""
+    def settle(self, deliveries: DataFrame) -> None:
+        """Fill in the actuals that the price feed now gives. Only changed rows are written."""
+        closes = current_closes(self.relevant(deliveries))
         self.table.put(backfill_actuals(self.read(), closes, self._targets, self.table.exists()))
 
+    def _rows(self) -> DataFrame:
+        return self._conform(self.table.read()) if self.table.exists() else self._seed
+
     def _start(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         winners = keep_latest(append_forecasts(self._seed, rows), LOG_KEY, order_by)
         self.table.replace(winners.drop("is_new"))

@@ -75,7 +75,9 @@ class StoredTable(ABC):
         return written
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        commit = self.folder.write(rows.write.format("parquet"), kind)
+        # Prices and returns hardly repeat, so building a dictionary for them is wasted work.
+        plain = {f"parquet.enable.dictionary#{n}": False for n, t in rows.dtypes if t == "double"}
+        commit = self.folder.write(rows.write.format("parquet").options(**plain), kind)
         self._schemas[commit.number] = rows.schema
         written = self._scan([commit])
         return select(written.where("cleared IS NULL"), *_data_columns(written))

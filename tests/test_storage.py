@@ -13,11 +13,11 @@ from panelcast import workspace
 from panelcast.errors import MissingColumnsError, NoBarsError
 from panelcast.functions.numeric import finite
 from panelcast.jobs import ingest
-from panelcast.operators.bars import audited_bars, current_closes, scan_bars
+from panelcast.operators.bars import audited_bars, scan_bars
 from panelcast.operators.log_text import accepted_rows, parse_lines
 from panelcast.operators.relational import select
 from panelcast.plans import logs
-from panelcast.plans.inputs import SNAPSHOT, load_current_log
+from panelcast.plans.inputs import SNAPSHOT, open_log
 from panelcast.settings import Targets
 from panelcast.sources import stored
 from panelcast.sources.forecast_log import ForecastLog
@@ -115,7 +115,7 @@ def test_ingesting_in_overlapping_pieces_equals_ingesting_once(spark, odd_dir, t
     deliveries = load_table(spark, odd_dir, "daily_bars")
     for piece in ("minute(fetched_at) > 1", "minute(fetched_at) < 4", "minute(fetched_at) < 4"):
         merged = ingest.ingest_bars(deliveries.where(piece), str(tmp_path), SNAPSHOT)
-    assert_same_rows(merged, audited_bars(scan_bars(deliveries, SNAPSHOT)))
+    assert_same_rows(merged, audited_bars(scan_bars(deliveries, SNAPSHOT).distinct()))
     with pytest.raises(NoBarsError):
         ingest.ingest_bars(deliveries, str(tmp_path), SNAPSHOT, series=["EARLY", "busy"])
 
@@ -141,16 +141,16 @@ def test_a_log_keeps_the_columns_of_other_horizons(spark, tmp_path):
 def test_settling_writes_only_what_changes(spark, tmp_path):
     log = ForecastLog(spark, str(tmp_path))
     log.merge(log_rows(spark, (2, 2, 1), (3, 3, 2)))
-    closes = current_closes(table(spark, "daily_bars", odd_tables.bars("S", [date(2025, 6, 3)])))
+    deliveries = table(spark, "daily_bars", odd_tables.bars("S", [date(2025, 6, 3)]))
     for rows_written in (1, 0):
-        log.settle(closes)
+        log.settle(deliveries)
         assert spark.read.parquet(log.table.folder.live()[-1].path).count() == rows_written
         assert values(log.read(), "run_seq", "actual_close_t1") == [(1, 100.0), (2, None)]
 
 
 def test_an_exported_log_reads_back_exactly(spark, odd_dir, tmp_path):
     lines = to_pandas(logs.export_log_csv(spark, odd_dir, store=str(tmp_path)))
-    log = load_current_log(spark, odd_dir)
+    log = open_log(spark, odd_dir).read()
     written = {n: finite(n) if t == "DOUBLE" else n for n, t in log_schema().items()}
     order = "PARTITION BY series_id ORDER BY date_generated, run_seq, as_of_close_date"
     expected = select(log, line_no=f"row_number() OVER ({order}) + 1", **written).drop("run_seq")
