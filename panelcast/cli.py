@@ -53,6 +53,7 @@ _OPTIONS = {
     "series": {"nargs": "+", "help": "load only these series"},
     "files": {"required": True, "help": "a CSV log, or a folder of them"},
     "series-id": {"help": "whose logs they are, if the files are not named after their series"},
+    "quarantine": {"help": "new folder for the damaged lines"},
     "store": {"required": True, "help": "folder to write to"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
@@ -127,7 +128,8 @@ def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge forecast logs kept as CSV into the stored log."""
     files = read_log_files(spark, args.files, args.series_id)
-    merged = ingest.import_logs(files, args.log, merge_with=ForecastLog(spark, args.log).read())
+    logged = ForecastLog(spark, args.log).read()
+    merged = ingest.import_logs(files, args.log, logged, args.quarantine)
     print(f"The log holds {merged.count()} rows")
 
 
@@ -146,7 +148,7 @@ _COMMANDS = {
     "stream": (_stream, (*_FEEDS, "start", *_MODELS_AND_LOG, "store", "every")),
     "ingest": (_ingest, ("bars", "format", *_HISTORY, "series", "store")),
     "settle": (_settle, ("bars", "format", *_HISTORY, "log")),
-    "import-log": (_import_log, ("files", "series-id", "log")),
+    "import-log": (_import_log, ("files", "series-id", "log", "quarantine")),
     "export-log": (_export_log, ("log", "store")),
 }
 

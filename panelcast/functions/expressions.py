@@ -35,6 +35,12 @@ def literals(values: Iterable[str | float | date]) -> str:
     return ", ".join(map(literal, values))
 
 
+def one_of(value: str, candidates: Iterable[str | float | date]) -> str:
+    """Whether ``value`` is among the constants ``candidates``, of which there may be none."""
+    listed = literals(candidates)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def named(columns: Mapping[str, str]) -> list[str]:
     """``expression AS name`` for each entry."""
     return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]

@@ -19,12 +19,16 @@ from panelcast.settings import CONTEXT_SYMBOLS, TARGETS, History, Targets
 
 @dataclass(frozen=True)
 class Backdrop:
-    """What a series is seen against: the context feed, the earnings feed and the dates in view."""
+    """What a series is seen against: the context feed, the earnings feed and the dates in view.
+
+    Without ``backfill``, a series' leading gaps are not filled with values from their future.
+    """
 
     context_bars: DataFrame
     earnings_dates: DataFrame
     history: History
     symbols: Mapping[str, str] = field(default_factory=CONTEXT_SYMBOLS.copy)
+    backfill: bool = True
 
     @cached_property
     def context(self) -> DataFrame:
@@ -43,7 +47,7 @@ class Backdrop:
 
     def panel(self, bars: DataFrame, targets: Targets = TARGETS) -> DataFrame:
         """The :func:`~panelcast.operators.features.feature_panel` of current ``bars``."""
-        return feature_panel(self.with_context(bars), self.events, targets)
+        return feature_panel(self.with_context(bars), self.events, targets, self.backfill)
 
     def model_panel(self, bars: DataFrame, targets: Targets = TARGETS) -> DataFrame:
         """The panel as training and scoring take it, with the features in one array."""

@@ -33,6 +33,7 @@ from panelcast.models.trees import (
     split_leaves,
     split_sums,
     to_bins,
+    withheld_features,
 )
 from panelcast.operators.relational import select
 from panelcast.settings import FEATURES, TARGETS, Targets
@@ -155,8 +156,8 @@ def _value_counts(
         values = np.vstack([unpack_features(batch["features"], width), as_columns(batch, labels)])
         cells = VALUE_GRID.cells(values) + shape[1] * np.arange(shape[0])[:, None]
         for key, members in _members(batch, flags):
-            counts = np.bincount(cells.compress(members, axis=1).ravel(), minlength=math.prod(shape))
-            yield key, counts.reshape(shape)
+            inside = cells.compress(members, axis=1).ravel()
+            yield key, np.bincount(inside, minlength=math.prod(shape)).reshape(shape)
 
     return total_by_key(rows, tasks, count)
 
@@ -219,7 +220,7 @@ class _Residuals:
     def __init__(self, blocks: DataFrame, tasks: int, feature_count: int) -> None:
         self._blocks = materialize(blocks).persist()
         self._tasks = tasks
-        self._feature_count = feature_count
+        self.feature_count = feature_count
         self._newest: list[Mapping[int, Trees]] = []
         self._refreshes = 0
 
@@ -243,7 +244,7 @@ class _Residuals:
         self._blocks.unpersist()
 
     def _current(self) -> Callable:
-        return partial(_replay, feature_count=self._feature_count, newest=tuple(self._newest))
+        return partial(_replay, feature_count=self.feature_count, newest=tuple(self._newest))
 
     def _refresh(self) -> None:
         current = self._current()
@@ -264,11 +265,11 @@ def _boost(
 ) -> Iterator[dict[int, Trees]]:
     """Yield the trees of all cohorts, one boosting step at a time."""
     histograms = partial(split_sums, levels=levels, max_bins=params.max_bins)
-    for tree_no in range(params.rounds):
+    for withheld in withheld_features(residuals.feature_count, params):
         trees = dict.fromkeys(cohorts, Trees.roots(len(levels)))
         for _ in range(params.depth):
             for key, sums in residuals.total(histograms, trees).items():
-                trees[key] = split_leaves(trees[key], sums, levels, params, tree_no)
+                trees[key] = split_leaves(trees[key], sums, levels, params, withheld)
         if not np.isnan(levels).all():
             for key, counts in residuals.total(partial(leaf_counts, levels=levels), trees).items():
                 trees[key] = fit_quantile_leaves(trees[key], counts, levels, params.learning_rate)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import literal, literals, rows_of
+from panelcast.functions.expressions import literal, one_of, rows_of
 from panelcast.models.bundle import Bundle, as_columns, quantile_levels, unpack_features
 from panelcast.models.params import POINT, Objective
 from panelcast.operators.relational import aggregate, select
@@ -46,7 +46,7 @@ def predict_cohorts(
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(objectives)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 
-    served = rows.where(f"{cohort} IN ({literals(bundles)})" if bundles else "false")
+    served = rows.where(one_of(cohort, bundles))
     scored = served.withColumn("_predicted", apply_models(F.expr(cohort), "features"))
 
     by_horizon: dict[str, dict[str, str]] = {}

@@ -127,17 +127,20 @@ def split_sums(
 
 
 def split_leaves(
-    trees: Trees, sums: np.ndarray, levels: np.ndarray, params: BoostingParams, tree_no: int
+    trees: Trees, sums: np.ndarray, levels: np.ndarray, params: BoostingParams, withheld: np.ndarray
 ) -> Trees:
-    """Grow the trees by one level, spending the leaves that are left on the largest gains."""
+    """Grow the trees by one level, spending the leaves that are left on the largest gains.
+
+    The new leaves hold their penalised mean gradient, which is final for squared loss.
+    """
     rows, gradient = sums.cumsum(axis=-1)
-    gradient -= np.nan_to_num(1 - levels)[:, None, None, None] * rows
-    rows = np.stack([rows, rows[..., -1:] - rows])
-    gradient = np.stack([gradient, gradient[..., -1:] - gradient])
+    gradient -= np.fmax(1 - levels, 0)[:, None, None, None] * rows
+    rows = np.array([rows, rows[..., -1:] - rows])
+    gradient = np.array([gradient, gradient[..., -1:] - gradient])
     step = gradient / np.maximum(rows + params.l2_penalty, 1)
     fit = (step * gradient).sum(axis=0)
     gain = (fit - fit[..., -1:]) * (rows.min(axis=0) >= params.min_leaf_rows)
-    gain[:, :, _withheld_features(gain.shape[2], params, tree_no)] = 0
+    gain[:, :, withheld] = 0
 
     # Single precision hides the rounding noise of the sums, so equal gains stay tied.
     gain = gain.reshape(*gain.shape[:2], -1).astype(np.float32)
@@ -157,9 +160,11 @@ def split_leaves(
     )
 
 
-def _withheld_features(count: int, params: BoostingParams, tree_no: int) -> np.ndarray:
+def withheld_features(count: int, params: BoostingParams) -> np.ndarray:
+    """For each tree of a fit, the random few of ``count`` features that it may not split on."""
     offered = max(1, round(count * params.feature_share))
-    return np.random.default_rng([params.seed, tree_no]).permutation(count)[offered:]
+    draws = np.random.default_rng(params.seed).random((params.rounds, count))
+    return draws.argsort(axis=1)[:, offered:]
 
 
 def leaf_counts(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import first_match, literal, literals, rows_of
+from panelcast.functions.expressions import first_match, literal, one_of, rows_of
 from panelcast.functions.windows import SERIES, SO_FAR, earliest_value, latest_value
 from panelcast.operators.bars import BAR_KEY, BAR_VALUES, clean_values, scan_bars
 from panelcast.operators.relational import add_columns, aggregate, replace_columns, select
@@ -29,7 +29,7 @@ def scan_context(
     deliveries: DataFrame, history: History, symbols: Mapping[str, str] = CONTEXT_SYMBOLS
 ) -> DataFrame:
     """One row per date, with a column for the current close of each context symbol."""
-    wanted = scan_bars(deliveries, history).where(f"symbol IN ({literals(symbols.values())})")
+    wanted = scan_bars(deliveries, history).where(one_of("symbol", symbols.values()))
     last_fetched = {
         name: f"max_by(close, fetched_at) FILTER (WHERE symbol = {literal(symbol)})"
         for name, symbol in symbols.items()

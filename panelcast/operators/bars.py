@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.errors import NoBarsError
 from panelcast.functions.dates import weekdays_between, within
-from panelcast.functions.expressions import count_true, literal
+from panelcast.functions.expressions import count_true, literal, one_of
 from panelcast.functions.numeric import usable_price, usable_volume
 from panelcast.operators.as_of import with_previous
 from panelcast.operators.relational import (
@@ -43,7 +42,7 @@ def scan_bars(
 ) -> DataFrame:
     """The deliveries dated within ``history``, of all series or of the listed ones."""
     dated = deliveries.where(within(history))
-    return dated if series is None else dated.where(F.col("series_id").isin(list(series)))
+    return dated if series is None else dated.where(one_of("series_id", series))
 
 
 def require_bars(deliveries: DataFrame) -> DataFrame:

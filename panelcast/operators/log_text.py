@@ -20,7 +20,7 @@ _LINE_END = literal(r"\r?\n")
 _HEADER = f"split(content, {_LINE_END}, 2)[0]"
 _ORIGIN = ("file_path", "line_no", "series_id")
 
-# Spark's casts forgive padding, partial dates and words such as "inf", so the form is checked first.
+# Spark's casts forgive padding, partial dates and words like "inf", so the form is checked first.
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _FIELD_FORMS = {
     "DATE": _DAY,

@@ -14,14 +14,14 @@ from panelcast.operators.alignment import join_context
 from panelcast.operators.relational import add_columns, aggregate, select, union_all
 from panelcast.settings import History
 
-_UNREADY = {
-    "no_training_rows": "NOT bool_or(labelled)",
-    "latest_incomplete": "NOT bool_or(is_newest AND complete)",
-}
-
-# A series' status as an aggregate over its rows in the panel.
+# A series' status, as an aggregate over its rows in the panel.
 _STATUS = first_match(
-    {**{why: f"bool_or(left_out = '{why}')" for why in ("no_close", "no_context")}, **_UNREADY},
+    {
+        "no_close": "bool_or(is_newest AND left_out = 'no_close')",
+        "no_context": "bool_or(is_newest AND left_out = 'no_context')",
+        "no_training_rows": "NOT bool_or(labelled)",
+        "latest_incomplete": "bool_or(is_newest AND NOT complete)",
+    },
     "ok",
 )
 

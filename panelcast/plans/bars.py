@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.expressions import literal
 from panelcast.jobs import features as feature_jobs
 from panelcast.jobs import ingest
-from panelcast.operators import alignment, bars, prices, quality
+from panelcast.operators import alignment, bars, incidents, prices, quality
 from panelcast.plans.inputs import SNAPSHOT, load_deliveries, load_market
 from panelcast.settings import CONTEXT_SYMBOLS, History
 from panelcast.sources.tables import load_table
@@ -53,6 +53,17 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bar_revisions(load_table(spark, data_dir, "daily_bars"))
 
 
+def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads that rescaled a series' history, which outdates its earlier logged prices."""
+    return incidents.split_restatements(bar_revisions(spark, data_dir))
+
+
+def trading_halts(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
+    """Stretches of flat prices without volume, and the return with which trading resumed."""
+    current = bars.current_bars(load_deliveries(spark, data_dir, history))
+    return incidents.trading_halts(alignment.fill_gaps(current, ["close", "volume"]))
+
+
 def scan_context(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
     """The closes of the market proxy and the volatility index, one row per date."""
     return alignment.scan_context(load_table(spark, data_dir, "context_bars"), history)

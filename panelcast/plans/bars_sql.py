@@ -93,6 +93,27 @@ WINDOW w AS (PARTITION BY series_id, date ORDER BY fetched_at)
 QUALIFY previous_fetched_at IS NOT NULL AND changed_values > 0
 """
 
+SPLIT_RESTATEMENTS_SQL = f"""
+SELECT series_id, fetched_at, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+       median(ratio) AS factor
+FROM (SELECT *, new_close / old_close AS ratio FROM ({BAR_REVISIONS_SQL}))
+WHERE new_close <> old_close GROUP BY series_id, fetched_at
+HAVING n_bars >= 10 AND factor NOT BETWEEN 0.99 AND 1.01
+   AND quantile_cont(ratio, 0.9) <= 1.01 * quantile_cont(ratio, 0.1)
+"""
+
+TRADING_HALTS_SQL = f"""
+WITH halted AS (
+    SELECT series_id, date, row_number() OVER w AS bar_no, ln(lead(close) OVER w / close) AS ret
+    FROM (SELECT series_id, date, {nearest("close")} AS close, {nearest("volume")} AS volume
+          FROM ({BARS_IN_HISTORY_SQL}))
+    WINDOW w AS ({SERIES_ORDER}) QUALIFY volume = 0 AND close = lag(close) OVER w)
+SELECT series_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars,
+       last(ret ORDER BY date) AS reopen_ret
+FROM (SELECT *, bar_no - row_number() OVER ({SERIES_ORDER}) AS run FROM halted)
+GROUP BY series_id, run HAVING n_bars >= 2
+"""
+
 CONTEXT_SQL = f"""
 SELECT date, max({usable("close")}) FILTER (symbol = 'MARKET') AS spy,
        max({usable("close")}) FILTER (symbol = '^VOLIDX') AS vix

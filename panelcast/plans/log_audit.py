@@ -65,3 +65,8 @@ def recent_forecast_bands(
     log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
     watchlist = load_table(spark, data_dir, "watchlist")
     return log_audit.recent_forecast_bands(log, watchlist, current_closes(deliveries), days)
+
+
+def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts that were made more than once, and how much the runs disagree."""
+    return log_audit.rerun_differences(load_table(spark, data_dir, "forecast_log"))

@@ -81,3 +81,12 @@ SELECT series_id, as_of_close_date, horizon, display_name,
        {finite("q90_price")} AS high_price, close AS realised_close
 FROM ({FORECAST_OUTCOMES_SQL}) JOIN watchlist USING (series_id) QUALIFY recency <= 20
 """
+
+RERUN_DIFFERENCES_SQL = """
+SELECT series_id, as_of_close_date, horizon, count(DISTINCT run_seq) AS runs,
+       max(ret) - min(ret) AS ret_spread, count(DISTINCT sign(ret)) > 1 AS direction_changed,
+       count(DISTINCT last_close) > 1 AS close_changed
+FROM (SELECT *, unnest(['t1', 't5']) AS horizon, unnest([pred_ret_t1, pred_ret_t5]) AS ret
+      FROM forecast_log)
+WHERE isfinite(ret) GROUP BY series_id, as_of_close_date, horizon HAVING runs > 1
+"""

@@ -107,6 +107,7 @@ def _typed(name: str, kind: str) -> str:
 
 
 _CSV_COLUMNS = log_csv_schema()
+_TYPED = ", ".join(f"{_typed(n, kind)} AS {safe_name(n)}" for n, kind in _CSV_COLUMNS.items())
 
 IMPORTED_LOG_SQL = f"""
 WITH split_lines AS (
@@ -114,7 +115,7 @@ WITH split_lines AS (
            string_split(unnest(lines), ',') AS fields
     FROM ({_FILES})),
 typed AS (
-    SELECT *, {", ".join(f"{_typed(n, kind)} AS {safe_name(n)}" for n, kind in _CSV_COLUMNS.items())}
+    SELECT *, {_TYPED}
     FROM split_lines WHERE line_no > 1 AND len(fields) = len(head))
 SELECT * EXCLUDE (head, fields) FROM typed
 WHERE date_generated IS NOT NULL AND as_of_close_date IS NOT NULL

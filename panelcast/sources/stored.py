@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from panelcast.functions.expressions import quoted
+from panelcast.functions.expressions import one_of, quoted
 from panelcast.operators.relational import (
     add_columns,
     aggregate,
@@ -24,6 +24,7 @@ from panelcast.operators.relational import (
 from panelcast.sources.commits import DELTA, FULL, Commit, CommitFolder
 
 MAX_DELTAS = 16
+MAX_LISTED_SERIES = 1_000
 
 _BOOKKEEPING = [StructField("cleared", BooleanType()), StructField("commit_no", IntegerType())]
 
@@ -55,13 +56,24 @@ class StoredTable(ABC):
             rows = rows.join(touching.distinct(), touching.columns, "left_semi")
         return select(self._combine(rows) if len(commits) > 1 else rows, *columns)
 
+    def read_series(self, series: DataFrame) -> DataFrame:
+        """All rows of the ``series_id`` values in ``series``.
+
+        A short list becomes a filter on the scan, which then skips most of a compacted table.
+        """
+        series = series.select("series_id")
+        listed = series.distinct().limit(MAX_LISTED_SERIES + 1).collect()
+        if len(listed) > MAX_LISTED_SERIES:
+            return self.read(touching=series)
+        return self.read().where(one_of("series_id", [row.series_id for row in listed]))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""
         return self._write(rows, FULL)
 
     def compact(self) -> DataFrame:
-        """Fold all updates into one commit."""
-        return self.replace(self.read())
+        """Fold all updates into one commit, sorted by the keys."""
+        return self.replace(self.read().orderBy(*self.keys))
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:

@@ -104,8 +104,11 @@ def daily_bars() -> list[dict]:
     empty = dict.fromkeys(("open", "high", "low", "close", "volume"))
     busy = bars("BUSY", weekdays(170, date(2025, 7, 1)))
     withdrawn = bars("WITHDRAWN", weekdays(2, date(2025, 6, 20)))
+    split = bars("SPLIT", weekdays(35))
     return [
         *bars("CLEAN", weekdays(260)),
+        *split,
+        *({**row, "close": row["close"] / 3, "fetched_at": evening(LAST_DAY, 1)} for row in split),
         *busy,
         *busy[::3],
         *_refetched(busy, 8),
@@ -118,7 +121,8 @@ def daily_bars() -> list[dict]:
         *bars("EARLY", weekdays(5, date(2014, 12, 31))),
         *bars("DOUBLING", weekdays(30), [2.0**n for n in range(30)]),
         *bars("STEADY", weekdays(30), [100 * 1.01**n for n in range(30)]),
-        *bars("FLAT", weekdays(45), [7.0] * 45),
+        *_spoil(bars("FLAT", weekdays(45), [7.0] * 45), slice(-3, None), volume=0),
+        *_spoil(bars("REOPENED", weekdays(7), [5.0, 5, 5, 5, 4, 4, 3]), slice(6), volume=0),
         *_spoil(bars("NO_CLOSE", weekdays(40)), slice(None), close=-1.0),
         *_spoil(bars("NO_VOLUME", weekdays(60)), slice(None), volume=None),
         *_spoil(bars("LATE_VOLUME", weekdays(80)), slice(-8), volume=None),

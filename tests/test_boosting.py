@@ -48,7 +48,7 @@ def bundle(rows):
 
 
 def assert_same_models(one, other):
-    np.testing.assert_allclose(one.predict(UNSEEN_COLUMNS), other.predict(UNSEEN_COLUMNS), atol=1e-9)
+    assert one.predict(UNSEEN_COLUMNS) == pytest.approx(other.predict(UNSEEN_COLUMNS), abs=1e-9)
 
 
 def test_models_recover_the_mean_and_the_spread(spark, bundle):
@@ -70,6 +70,17 @@ def test_partitioning_merging_and_checkpoints_do_not_change_the_models(rows, mon
     assert_same_models(pooled.train_models(rows.repartition(5), NEXT_DAY, BRIEF), plain)
 
 
+def test_training_survives_the_loss_of_everything_cached(spark, rows, monkeypatch):
+    def total_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return totals.total_by_key(*arguments)
+
+    undisturbed = pooled.train_models(rows, NEXT_DAY, BRIEF)
+    monkeypatch.setattr(pooled, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(pooled, "total_by_key", total_after_loss)
+    assert_same_models(pooled.train_models(rows, NEXT_DAY, BRIEF), undisturbed)
+
+
 def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows):
     early = "date < DATE '2013-01-01'"
     bundles = pooled.fit_cohorts(rows, {7: early, 8: "true", 9: "false"}, OBJECTIVES, BRIEF)
@@ -88,7 +99,9 @@ def test_losses_match_brute_force_and_never_rise(rows, bundle):
 
     def loss(pred, level):
         error = label - pred
-        return np.mean(error**2 if level is None else np.maximum(level * error, (level - 1) * error))
+        if level is None:
+            return np.mean(error**2)
+        return np.mean(np.maximum(level * error, (level - 1) * error))
 
     curve = to_pandas(staged_losses(rows, bundle, {"loss": "true"})).sort_values("round_no")
     constants = dict(values(inspection.constant_losses(rows, OBJECTIVES), "model", "constant_loss"))

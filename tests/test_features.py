@@ -48,7 +48,8 @@ def test_filling_in_one_sort_equals_forward_then_backward(market):
 
 def test_event_dates_are_local_and_only_iana_names_count(spark):
     night = datetime(2025, 10, 23, 1, tzinfo=timezone.utc)
-    expected = {"America/New_York": 22, "EST": 22, "Asia/Tokyo": 23, "PST": 23, "-05:00": 23, "": 23}
+    expected = {"America/New_York": 22, "EST": 22, "Asia/Tokyo": 23}
+    expected |= dict.fromkeys(["PST", "-05:00", "america/new_york", ""], 23)
     rows = [{"series_id": zone, "event_ts": night, "event_zone": zone} for zone in expected]
     found = events.recent_events(table(spark, "earnings_dates", rows))
     assert dict(values(found, "series_id", "day(event_date)")) == expected
@@ -105,7 +106,8 @@ def test_every_status_is_told_apart(spark, odd_dir):
 def test_the_base_job_reports_series_left_out(spark, market, tmp_path, caplog):
     build_base(market, str(tmp_path / "left-out"))
     reported = values(spark.read.parquet(str(tmp_path / "left-out")), "series_id", "reason")
-    assert dict(reported) == {"NO_CLOSE": "no_close", "WITHDRAWN": "no_close", "SUNDAYS": "no_context"}
+    expected = {"NO_CLOSE": "no_close", "WITHDRAWN": "no_close", "SUNDAYS": "no_context"}
+    assert dict(reported) == expected
     assert "3 series" in caplog.text
     with pytest.raises(NoBarsError):
         build_base(market.until(date(2016, 1, 1)))

@@ -117,9 +117,9 @@ def test_window_expressions_match_pandas(spark):
 )
 def test_return_shortcuts_equal_the_general_statistics(spark, prices):
     returns = series_of(spark, prices).selectExpr("*", f"{windows.log_return('x')} AS ret")
-    short = floats(returns, windows.mean_log_return("x", 5), windows.return_volatility("x", "ret", 5))
-    general = floats(returns, windows.rolling_mean("ret", 5), windows.rolling_volatility("ret", 5))
-    np.testing.assert_allclose(short, general, atol=3e-9)
+    short = windows.mean_log_return("x", 5), windows.return_volatility("x", "ret", 5)
+    general = windows.rolling_mean("ret", 5), windows.rolling_volatility("ret", 5)
+    np.testing.assert_allclose(floats(returns, *short), floats(returns, *general), atol=3e-9)
 
 
 def test_a_zero_mean_gives_null_instead_of_an_error(spark):

@@ -62,7 +62,8 @@ def test_a_rerun_loads_the_models_and_replaces_its_log_rows(spark, market, model
     assert ("HALTED", "latest_incomplete") in values(first.skipped, "series_id", "reason")
 
     logged = values(log.read(), "series_id", "run_seq", "pred_price_t5", "q_ret_t5_0_9")
-    assert logged == values(again.forecasts.where("horizon = 't5'"), "series_id", "2", "price", "q90")
+    five_days = again.forecasts.where("horizon = 't5'")
+    assert logged == values(five_days, "series_id", "2", "price", "q90")
 
 
 def test_the_weekly_policy_follows_the_data_and_warns_of_look_ahead(market, model_dir, log, caplog):
@@ -122,8 +123,8 @@ def test_jobs_say_why_they_cannot_run(market, model_dir, log):
 def test_an_alert_is_raised_only_once(spark, tmp_path):
     def raised(**alerts):
         rows = [(series, MONDAY, "t1", alert) for series, alert in alerts.items()]
-        calls = frame(spark, "series_id STRING, as_of_date DATE, horizon STRING, alert STRING", rows)
-        return values(record_alerts(calls, str(tmp_path)), "series_id")
+        schema = "series_id STRING, as_of_date DATE, horizon STRING, alert STRING"
+        return values(record_alerts(frame(spark, schema, rows), str(tmp_path)), "series_id")
 
     assert raised(A="up", B="none") == ["A"]
     assert raised(A="down", B="down") == ["B"]

@@ -117,8 +117,8 @@ def test_the_bundle_beats_every_constant_and_survives_saving(run, window):
     assert len(result) == 8
     for row in result.itertuples():
         assert (row.train_rows, row.trained_through) == (len(window), window["date"].max())
-        assert row.constant_loss == pytest.approx(best_constant_loss(window[row.horizon], row.model))
-        assert row.reloaded_loss == row.train_loss < row.constant_loss
+        best = pytest.approx(best_constant_loss(window[row.horizon], row.model))
+        assert row.reloaded_loss == row.train_loss < row.constant_loss == best
 
 
 def test_every_model_ranks_every_feature(run):
@@ -189,7 +189,8 @@ def test_the_nightly_job_forecasts_every_ready_series(run, ready, window):
     sizes = window["series_id"].value_counts()
     for row in result.itertuples():
         ahead = pd.offsets.BDay(TARGETS.horizons[row.horizon])
-        assert (row.pred_for, row.train_rows) == ((row.as_of_date + ahead).date(), sizes[row.series_id])
+        assert row.pred_for == (row.as_of_date + ahead).date()
+        assert row.train_rows == sizes[row.series_id]
 
 
 def test_inference_uses_last_weeks_models(run, ready, labelled):
@@ -220,7 +221,8 @@ def test_the_research_run_pairs_forecasts_with_metrics(run, ready, labelled):
     tested = labelled[labelled["date"] >= sql(PANEL_FOLDS_SQL)["test_start"].min()]
     assert_starts_from(result, ready)
     assert_sound_forecasts(result)
-    assert list(result["n"]) == [(tested["series_id"] == s).sum() for s in result["series_id"]]
+    sizes = tested["series_id"].value_counts()
+    assert list(result["n"]) == [sizes.get(series, 0) for series in result["series_id"]]
     assert 0.58 < (result["direction_acc"] * result["n"]).sum() / result["n"].sum() < 0.8
 
 

@@ -54,8 +54,9 @@ def test_feature_quantiles(spark, data_dir):
 
 
 def test_error_percentiles(spark, data_dir):
-    exact = """SELECT horizon, date_trunc('month', date)::DATE AS month_start, abs(actual - pred) AS x
-               FROM (SELECT DISTINCT * FROM fold_predictions) WHERE isfinite(actual - pred)"""
+    exact = """
+        SELECT horizon, date_trunc('month', date)::DATE AS month_start, abs(actual - pred) AS x
+        FROM (SELECT DISTINCT * FROM fold_predictions) WHERE isfinite(actual - pred)"""
     assert_quantiles(
         quality.approx_error_percentiles(spark, data_dir),
         run_sql(data_dir, exact),
@@ -67,9 +68,10 @@ def test_error_percentiles(spark, data_dir):
 
 def test_feed_coverage_is_close_and_ignores_repeats(spark):
     data_dir = data_folder("sf0.1")
-    statement = """SELECT date_trunc('week', fetched_at)::DATE AS week_start, count(*) AS n_rows,
-                          count(DISTINCT series_id) AS series, count(DISTINCT (series_id, date)) AS bars
-                   FROM daily_bars GROUP BY 1 ORDER BY 1"""
+    statement = """
+        SELECT date_trunc('week', fetched_at)::DATE AS week_start, count(*) AS n_rows,
+               count(DISTINCT series_id) AS series, count(DISTINCT (series_id, date)) AS bars
+        FROM daily_bars GROUP BY 1 ORDER BY 1"""
     exact = to_pandas(run_sql(data_dir, statement))
     coverage = quality.approx_feed_coverage(spark, data_dir)
     found = to_pandas(coverage).sort_values("week_start", ignore_index=True)

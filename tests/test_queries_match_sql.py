@@ -28,6 +28,8 @@ STATEMENTS = {
     bars.repair_prices: bars_sql.REPAIRED_PRICES_SQL,
     bars.last_close: bars_sql.LAST_CLOSE_SQL,
     bars.bar_revisions: bars_sql.BAR_REVISIONS_SQL,
+    bars.split_restatements: bars_sql.SPLIT_RESTATEMENTS_SQL,
+    bars.trading_halts: bars_sql.TRADING_HALTS_SQL,
     bars.scan_context: bars_sql.CONTEXT_SQL,
     bars.align_to_calendar: bars_sql.ALIGNED_CONTEXT_SQL,
     bars.fill_bar_gaps: bars_sql.FILLED_GAPS_SQL,
@@ -74,6 +76,7 @@ STATEMENTS = {
     log_audit.stale_forecasts: log_audit_sql.STALE_FORECASTS_SQL,
     log_audit.crossed_bands: log_audit_sql.CROSSED_BANDS_SQL,
     log_audit.recent_forecast_bands: log_audit_sql.RECENT_BANDS_SQL,
+    log_audit.rerun_differences: log_audit_sql.RERUN_DIFFERENCES_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -52,8 +52,8 @@ def test_as_of_join_matches_brute_force(spark, split_by_hour):
 
 
 def test_previous_rows_are_found_within_and_across_hours(spark):
-    times = sorted(moments(random.Random(1), 40))
-    versions = frame(spark, "key STRING, n INT, t TIMESTAMP_NTZ", [("k", *e) for e in enumerate(times)])
+    rows = [("k", n, at) for n, at in enumerate(sorted(moments(random.Random(1), 40)))]
+    versions = frame(spark, "key STRING, n INT, t TIMESTAMP_NTZ", rows)
     linked = with_previous(versions, ["key"], "t", ["n"])
     expected = [(n, n - 1 if n else None, n == 39) for n in range(40)]
     assert values(linked, "n", "previous.n", "is_last") == expected
@@ -63,7 +63,7 @@ def test_previous_rows_are_found_within_and_across_hours(spark):
 def test_salted_join_keeps_every_row_once(spark, monkeypatch, max_hot_keys):
     monkeypatch.setattr(relational, "MAX_HOT_KEYS", max_hot_keys)
     keys = ["hot"] * 90 + ["warm"] * 25 + ["cold", "unknown"]
-    names = frame(spark, "key STRING, name STRING", [(k, k.upper()) for k in ("hot", "warm", "cold")])
+    names = frame(spark, "key STRING, name STRING", {(key, key.upper()) for key in keys[:-1]})
     rows = frame(spark, "id INT, key STRING", enumerate(keys))
     joined = relational.salted_join(rows, names, "key", "id", rows_per_salt=10)
     assert values(joined, "id", "name") == [(n, key.upper()) for n, key in enumerate(keys[:-1])]
@@ -71,7 +71,7 @@ def test_salted_join_keeps_every_row_once(spark, monkeypatch, max_hot_keys):
 
 def test_ranks_and_quantiles_survive_heavy_ties(spark):
     rng = random.Random(2)
-    rows = [("big" if n < 200 else "small", n, rng.choice([0, rng.gauss(0, 1)])) for n in range(203)]
+    rows = [("big" if n < 200 else "small", n, max(0, rng.gauss(0, 1))) for n in range(203)]
     numbers = frame(spark, "part STRING, id INT, x DOUBLE", rows)
     big, small = (sorted((x, n) for g, n, x in rows if g == part) for part in ("big", "small"))
 

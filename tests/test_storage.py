@@ -1,7 +1,6 @@
 """Readers, stored tables and the forecast log: reruns, stops and round trips."""
 
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.csv
@@ -98,10 +97,19 @@ def test_late_old_versions_lose_and_compaction_changes_nothing(spark, tmp_path,
         latest = stored.LatestTable(spark, str(tmp_path), ["key"], ["version"])
         latest.upsert(frame(spark, VERSIONS, batch))
     assert values(latest.read(), "key", "version") == [("a", 2), ("b", 3)]
-    assert values(latest.read(touching=frame(spark, "key STRING", [("b",)])), "key") == ["b"]
     assert [commit.kind for commit in latest.folder.live()] == ["full", "delta"]
 
 
+@pytest.mark.parametrize("max_listed", [1, 9])
+def test_some_series_read_the_same_by_filter_and_by_join(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(stored, "MAX_LISTED_SERIES", max_listed)
+    names = frame(spark, "series_id STRING", [("a",), ("it's",), ("other",)])
+    series = stored.LatestTable(spark, str(tmp_path), ["series_id"])
+    series.upsert(names)
+    wanted = series.upsert(names.where("series_id <> 'other'"))
+    assert values(series.read_series(wanted), "series_id") == ["a", "it's"]
+
+
 def test_groups_are_replaced_whole_and_can_vanish_and_return(spark, tmp_path):
     groups = stored.GroupTable(spark, str(tmp_path), ["key"])
     groups.put(frame(spark, VERSIONS, [("a", 1), ("a", 2), ("b", 1), ("c", 1)]))
@@ -170,7 +178,7 @@ def test_an_export_replaces_the_last_one_whole(spark, tmp_path):
     assert read_export(spark, str(tmp_path)).isEmpty()
 
 
-def test_damaged_lines_are_quarantined_with_their_reason(spark, tmp_path: Path):
+def test_damaged_lines_are_quarantined_with_their_reason(spark, tmp_path):
     # A made-up log with one sound line and three damaged ones.
     (tmp_path / "A+B 1.csv").write_text(
         "date_generated,as_of_close_date,last_close\n"

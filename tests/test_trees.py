@@ -6,7 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.models.params import BoostingParams
-from panelcast.models.trees import NO_SPLIT, LogGrid, Trees, split_leaves, split_sums, to_bins
+from panelcast.models.trees import (
+    NO_SPLIT,
+    LogGrid,
+    Trees,
+    split_leaves,
+    split_sums,
+    to_bins,
+    withheld_features,
+)
 
 LEVELS = np.array([np.nan, 0.2])
 
@@ -24,7 +32,7 @@ def grow(bins, residuals, **overrides):
     trees = Trees.roots(len(LEVELS))
     for _ in range(params.depth):
         sums = split_sums(trees, bins, residuals, LEVELS, params.max_bins)
-        trees = split_leaves(trees, sums, LEVELS, params, tree_no=0)
+        trees = split_leaves(trees, sums, LEVELS, params, withheld_features(len(bins), params)[0])
     return trees
 
 
