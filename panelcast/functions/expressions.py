@@ -56,6 +56,17 @@ def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(map(struct_of, rows))}))"
 
 
+def by_horizon(horizons: Iterable[str], /, **templates: str) -> str:
+    """A generator of one row per ``horizon``; ``{horizon}`` in a template stands for its name."""
+    return rows_of(
+        {
+            "horizon": literal(horizon),
+            **{name: template.format(horizon=horizon) for name, template in templates.items()},
+        }
+        for horizon in horizons
+    )
+
+
 def first_match(
     conditions: Mapping[str | int | date, str], otherwise: str | int | None = None
 ) -> str:

@@ -78,7 +78,7 @@ def return_volatility(price: str, ret: str, rows: int, by: str = SERIES) -> str:
     """:func:`rolling_volatility` of ``ret``, the log returns of a gap-free ``price``.
 
     Spark aggregates a sliding span afresh for every row. The mean is known without that, which
-    leaves a plain sum of squares and halves the cost of building the features.
+    leaves a plain sum of squares, much cheaper than a full deviation.
     """
     squares = over(f"sum({ret} * {ret})", _span(rows), by)
     variation = f"({squares} - {rows} * pow({mean_log_return(price, rows, by)}, 2))"

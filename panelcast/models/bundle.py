@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 from panelcast.models.params import POINT, Objective
 from panelcast.models.trees import Trees, predict
+from panelcast.settings import FEATURES
 
 _DOUBLES = pa.list_(pa.float64())
 _TREE = pa.struct(
@@ -104,7 +105,7 @@ def as_columns(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndar
     return np.array([rows[name].to_numpy(zero_copy_only=False) for name in names], np.float64)
 
 
-def unpack_features(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def unpack_features(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of feature arrays as one array of features by rows."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(vectors), width).T)
+    return np.ascontiguousarray(values.reshape(len(vectors), len(FEATURES)).T)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from panelcast.settings import Targets
@@ -61,3 +62,8 @@ def objectives_for(targets: Targets, point: bool = True) -> tuple[Objective, ...
     """Per horizon, a point model unless switched off, and one model per quantile."""
     models = ([(POINT, None)] if point else []) + list(targets.bands.items())
     return tuple(Objective(horizon, *model) for horizon in targets.horizons for model in models)
+
+
+def horizons_of(objectives: Iterable[Objective]) -> list[str]:
+    """The target columns that ``objectives`` need, each once."""
+    return list(dict.fromkeys(objective.horizon for objective in objectives))

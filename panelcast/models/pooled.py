@@ -4,73 +4,55 @@ The training rows are binned once and stay cached on the executors. Each tree le
 job, in which tasks build histograms of their rows and only the totals come back. Every row takes
 part in every job; nothing is sampled, and no step depends on how the rows are partitioned.
 
-A *cohort* is a set of training rows, such as one fold. All models of all cohorts advance in the
-same jobs, so five folds of eight models take as many jobs as a single model.
+All models of all cohorts advance in the same jobs, so five folds of eight models take as many
+jobs as a single model.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from panelcast.errors import NoTrainingRowsError
-from panelcast.functions.expressions import struct_of
 from panelcast.functions.numeric import is_finite
-from panelcast.models.bundle import Bundle, as_columns, quantile_levels, unpack_features
-from panelcast.models.params import PRODUCTION, BoostingParams, Objective, objectives_for
-from panelcast.models.totals import Parts, total_by_key
+from panelcast.models.bundle import Bundle, quantile_levels
+from panelcast.models.cohorts import count_cohorts, profile_cohorts
+from panelcast.models.params import (
+    PRODUCTION,
+    BoostingParams,
+    Objective,
+    horizons_of,
+    objectives_for,
+)
+from panelcast.models.residuals import Residuals
 from panelcast.models.trees import (
-    LogGrid,
     Trees,
     fit_quantile_leaves,
     leaf_counts,
     split_leaves,
     split_sums,
-    to_bins,
     withheld_features,
 )
 from panelcast.operators.relational import select
 from panelcast.settings import FEATURES, TARGETS, Targets
-from panelcast.workspace import materialize
-
-# Bin edges and starting quantiles are read from this grid, to within 0.8% of their value.
-VALUE_GRID = LogGrid(bits=7, min_exponent=-20, max_exponent=20)
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
-# Tasks replay the newest trees on top of the cached residuals. After this many the residuals are
-# cached anew, and after this many of those refreshes their lineage is cut.
-TREES_PER_REFRESH = 10
-REFRESHES_PER_CHECKPOINT = 5
-
-_BLOCK_SCHEMA = "cohort BIGINT, bins BINARY, residuals BINARY"
-
-ByCohort = Mapping[int, np.ndarray]
-Statistic = Callable[[Trees, np.ndarray, np.ndarray], np.ndarray]
+logger = logging.getLogger(__name__)
 
 
 def train_models(
     rows: DataFrame, targets: Targets = TARGETS, params: BoostingParams = PRODUCTION
 ) -> Bundle:
-    """Fit a point model and all quantile models for each horizon on labelled ``rows``."""
-    return fit_bundle(rows, objectives_for(targets), params)
-
-
-def fit_bundle(
-    rows: DataFrame,
-    objectives: Sequence[Objective],
-    params: BoostingParams = PRODUCTION,
-    features: Sequence[str] = FEATURES,
-) -> Bundle:
-    """Fit one model per objective on all ``rows``, and fail if there are none."""
-    bundles = fit_cohorts(rows, {0: "true"}, objectives, params, features)
+    """Fit a point model and all quantile models per horizon, and fail if there are no ``rows``."""
+    bundles = fit_cohorts(rows, {0: "true"}, objectives_for(targets), params)
     if not bundles:
         raise NoTrainingRowsError("no row has all features and targets; is the history too short?")
     return bundles[0]
@@ -78,65 +60,44 @@ def fit_bundle(
 
 def fit_cohorts(
     rows: DataFrame,
-    cohorts: Mapping[int, str],
+    conditions: Mapping[int, str],
     objectives: Sequence[Objective],
     params: BoostingParams = PRODUCTION,
-    features: Sequence[str] = FEATURES,
 ) -> dict[int, Bundle]:
-    """Fit one bundle per cohort on the rows that meet its condition; empty cohorts get none.
+    """Fit one bundle per condition on the rows that meet it, unless there are none.
 
     ``rows`` needs ``date``, ``features`` and the objectives' targets. It is read three times,
     so it should be cached. Not even a bundle's bin edges depend on rows outside its cohort.
     """
-    if not cohorts:
+    if not conditions:
         return {}
-    labels = list(dict.fromkeys(objective.horizon for objective in objectives))
-    flags = {key: f"_cohort_{index}" for index, key in enumerate(cohorts)}
+    labels = horizons_of(objectives)
+    flags = {key: f"_cohort_{index}" for index, key in enumerate(conditions)}
     membership = {
         flags[key]: f"coalesce(({condition}) AND {is_finite(*labels)}, false)"
-        for key, condition in cohorts.items()
+        for key, condition in conditions.items()
     }
     rows = select(rows, "date", "features", *labels, **membership).where(" OR ".join(membership))
-
-    facts = _describe(rows, flags, labels)
+    facts = count_cohorts(rows, flags, labels)
     if not facts:
         return {}
-    flags = {key: flags[key] for key in facts}
+
     tasks = _task_count(rows, sum(fact.n for fact in facts.values()))
     rows = rows.drop("date").coalesce(tasks)
-
-    edges, starts = {}, {}
-    edge_levels = np.arange(1, params.max_bins) / params.max_bins
-    for key, counts in _value_counts(rows, tasks, flags, len(features), labels).items():
-        of = dict(zip([*features, *labels], counts))
-        edges[key] = np.array([VALUE_GRID.quantile(of[name], edge_levels) for name in features])
-        starts[key] = np.array([_best_constant(o, facts[key], of[o.horizon]) for o in objectives])
-
-    blocks = _bin_rows(rows, flags, len(features), objectives, edges, starts)
-    with closing(_Residuals(blocks, tasks, len(features))) as residuals:
-        boosted = list(_boost(residuals, list(facts), quantile_levels(objectives), params))
+    cohorts = profile_cohorts(rows, tasks, flags, facts, objectives, params.max_bins)
+    with closing(Residuals(rows, tasks, cohorts, objectives)) as residuals:
+        boosted = list(_boost(residuals, list(cohorts), quantile_levels(objectives), params))
     return {
         key: Bundle(
             tuple(objectives),
-            tuple(features),
-            train_rows=fact.n,
-            trained_through=fact.through,
-            start=starts[key],
-            boosted=[trees[key].unbinned(edges[key]) for trees in boosted],
+            FEATURES,
+            cohort.train_rows,
+            cohort.trained_through,
+            cohort.start,
+            boosted=[trees[key].unbinned(cohort.edges) for trees in boosted],
         )
-        for key, fact in facts.items()
-    }
-
-
-def _describe(rows: DataFrame, flags: Mapping[int, str], labels: Sequence[str]) -> dict[int, Row]:
-    """The size, last date and mean targets of each cohort that has rows."""
-    measures = {"n": "count(*)", "through": "max(date)", **{n: f"avg({n})" for n in labels}}
-    per_cohort = {
-        flag: struct_of({name: f"{call} FILTER (WHERE {flag})" for name, call in measures.items()})
-        for flag in flags.values()
+        for key, cohort in cohorts.items()
     }
-    facts = select(rows, **per_cohort).first()
-    return {key: facts[flag] for key, flag in flags.items() if facts[flag].n}
 
 
 def _task_count(rows: DataFrame, row_count: int) -> int:
@@ -146,126 +107,13 @@ def _task_count(rows: DataFrame, row_count: int) -> int:
     return max(fewest, min(cores, most))
 
 
-def _value_counts(
-    rows: DataFrame, tasks: int, flags: Mapping[int, str], width: int, labels: Sequence[str]
-) -> ByCohort:
-    """Per cohort, how each feature and then each label is distributed over :data:`VALUE_GRID`."""
-    shape = (width + len(labels), VALUE_GRID.size)
-
-    def count(batch: pa.RecordBatch) -> Parts:
-        values = np.vstack([unpack_features(batch["features"], width), as_columns(batch, labels)])
-        cells = VALUE_GRID.cells(values) + shape[1] * np.arange(shape[0])[:, None]
-        for key, members in _members(batch, flags):
-            inside = cells.compress(members, axis=1).ravel()
-            yield key, np.bincount(inside, minlength=math.prod(shape)).reshape(shape)
-
-    return total_by_key(rows, tasks, count)
-
-
-def _members(batch: pa.RecordBatch, flags: Mapping[int, str]) -> Parts:
-    for key, flag in flags.items():
-        if batch[flag].true_count:
-            yield key, batch[flag].to_numpy(zero_copy_only=False)
-
-
-def _best_constant(objective: Objective, means: Row, label_counts: np.ndarray) -> float:
-    if objective.level is None:
-        return means[objective.horizon]
-    return float(VALUE_GRID.quantile(label_counts, np.array(objective.level)))
-
-
-def _bin_rows(
-    rows: DataFrame,
-    flags: Mapping[int, str],
-    width: int,
-    objectives: Sequence[Objective],
-    edges: ByCohort,
-    starts: ByCohort,
-) -> DataFrame:
-    """Pack each cohort's rows into blocks: one byte per feature and one residual per model."""
-    targets = [objective.horizon for objective in objectives]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns, labels = unpack_features(batch["features"], width), as_columns(batch, targets)
-            for key, members in _members(batch, flags):
-                bins = to_bins(columns[:, members], edges[key])
-                yield _block(key, bins, labels[:, members] - starts[key][:, None])
-
-    return rows.mapInArrow(pack, _BLOCK_SCHEMA)
-
-
-def _block(cohort: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    packed = residuals.astype(np.float32).tobytes()
-    return pa.record_batch({"cohort": [cohort], "bins": [bins.tobytes()], "residuals": [packed]})
-
-
-def _replay(
-    blocks: pa.RecordBatch, feature_count: int, newest: Sequence[Mapping[int, Trees]]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Unpack ``blocks`` and take the ``newest`` trees off their residuals."""
-    for key, packed_bins, packed_residuals in zip(*blocks.columns):
-        cohort = key.as_py()
-        bins = np.frombuffer(packed_bins.as_buffer(), np.uint8).reshape(feature_count, -1)
-        residuals = np.frombuffer(packed_residuals.as_buffer(), np.float32)
-        residuals = residuals.reshape(-1, bins.shape[1]).astype(np.float64)
-        for trees in newest:
-            residuals -= trees[cohort].outputs(bins)
-        yield cohort, bins, residuals
-
-
-class _Residuals:
-    """The binned training rows on the executors, with what the models so far leave unexplained."""
-
-    def __init__(self, blocks: DataFrame, tasks: int, feature_count: int) -> None:
-        self._blocks = materialize(blocks).persist()
-        self._tasks = tasks
-        self.feature_count = feature_count
-        self._newest: list[Mapping[int, Trees]] = []
-        self._refreshes = 0
-
-    def total(self, statistic: Statistic, trees: Mapping[int, Trees]) -> ByCohort:
-        """One job: ``statistic`` of each cohort's growing ``trees``, summed over all blocks."""
-        if len(self._newest) >= TREES_PER_REFRESH:
-            self._refresh()
-        current = self._current()
-
-        def summarize(blocks: pa.RecordBatch) -> Parts:
-            for cohort, bins, residuals in current(blocks):
-                yield cohort, statistic(trees[cohort], bins, residuals)
-
-        return total_by_key(self._blocks, self._tasks, summarize)
-
-    def subtract(self, trees: Mapping[int, Trees]) -> None:
-        """Account for finished trees in all later jobs."""
-        self._newest.append(trees)
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-    def _current(self) -> Callable:
-        return partial(_replay, feature_count=self.feature_count, newest=tuple(self._newest))
-
-    def _refresh(self) -> None:
-        current = self._current()
-        fresh = self._blocks.mapInArrow(
-            lambda batches: (_block(*block) for batch in batches for block in current(batch)),
-            _BLOCK_SCHEMA,
-        )
-        self._refreshes += 1
-        if self._refreshes % REFRESHES_PER_CHECKPOINT == 0:
-            fresh = materialize(fresh)
-        fresh.persist().count()
-        self._blocks.unpersist()
-        self._blocks, self._newest = fresh, []
-
-
 def _boost(
-    residuals: _Residuals, cohorts: Sequence[int], levels: np.ndarray, params: BoostingParams
+    residuals: Residuals, cohorts: Sequence[int], levels: np.ndarray, params: BoostingParams
 ) -> Iterator[dict[int, Trees]]:
     """Yield the trees of all cohorts, one boosting step at a time."""
     histograms = partial(split_sums, levels=levels, max_bins=params.max_bins)
-    for withheld in withheld_features(residuals.feature_count, params):
+    for number, withheld in enumerate(withheld_features(len(FEATURES), params), start=1):
+        logger.info("growing tree %d of %d", number, params.rounds)
         trees = dict.fromkeys(cohorts, Trees.roots(len(levels)))
         for _ in range(params.depth):
             for key, sums in residuals.total(histograms, trees).items():

@@ -40,9 +40,8 @@ def predict_cohorts(
     def apply_models(keys: pa.Array, vectors: pa.Array) -> pa.Array:
         predicted = np.empty((len(keys), len(objectives)))
         for key in keys.unique().to_pylist():
-            bundle, chosen = bundles[key], keys.to_numpy() == key
-            columns = unpack_features(vectors.filter(chosen), len(bundle.features))
-            predicted[chosen] = bundle.predict(columns).T
+            chosen = keys.to_numpy() == key
+            predicted[chosen] = bundles[key].predict(unpack_features(vectors.filter(chosen))).T
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(objectives)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 
@@ -74,7 +73,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, subsets: Mapping[str, str]) -
         for batch in batches:
             for name in subsets:
                 chosen = batch.filter(batch[name])
-                columns = unpack_features(chosen["features"], len(bundle.features))
+                columns = unpack_features(chosen["features"])
                 error = as_columns(chosen, targets) - bundle.start[:, None]
                 sums = [loss(error).sum(axis=1)]
                 for trees in bundle.boosted:

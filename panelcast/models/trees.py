@@ -43,6 +43,10 @@ class LogGrid(NamedTuple):
         steps = np.clip(leading_bits - ((1023 + self.min_exponent) << self.bits), 0, self.zero)
         return self.zero + np.where(values < 0, -steps, steps)
 
+    def count(self, values: np.ndarray) -> np.ndarray:
+        """How many of ``values`` lie in each cell."""
+        return np.bincount(self.cells(values), minlength=self.size)
+
     def quantile(self, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """The quantiles of counts that lie along the last axis; zero where there are no rows."""
         seen = counts.cumsum(axis=-1)

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import metrics
-from panelcast.functions.expressions import literal, named, rows_of
+from panelcast.functions.expressions import by_horizon, literal, named, rows_of
 from panelcast.functions.numeric import is_finite
 from panelcast.functions.text import fixed_point, percentage
 from panelcast.operators.ranking import quantile_rank, with_rank
 from panelcast.operators.relational import add_columns, aggregate, select, union_all
-from panelcast.operators.training_sets import by_horizon
 from panelcast.settings import TARGETS, Targets
 
 PER_SERIES = ("series_id", "horizon")
@@ -140,7 +139,7 @@ def constant_forecasts(folds: DataFrame, targets: Targets = TARGETS) -> DataFram
         for name, level in targets.bands.items()
     }
     constants = by_horizon(
-        targets,
+        targets.horizons,
         tested="tested_{horizon}",
         pred=f"IF(abs(mean_{{horizon}}) <= {literal(_NEGLIGIBLE_MEAN)}, 0, mean_{{horizon}})",
         **quantiles,

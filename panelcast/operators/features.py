@@ -24,16 +24,11 @@ from panelcast.functions.windows import (
     return_volatility,
     rolling_volatility,
 )
-from panelcast.operators.alignment import (
-    LEFT_OUT_REASON,
-    date_if_present,
-    fill_gaps,
-    forward_fill,
-)
+from panelcast.operators.alignment import LEFT_OUT_REASON, date_if_present, fill_gaps, forward_fill
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.events import event_proximity_flag
 from panelcast.operators.relational import add_columns, keep_latest, select
-from panelcast.settings import FEATURE_SPAN_BARS, FEATURES, TARGETS, Targets
+from panelcast.settings import FEATURES, FEATURE_SPAN_BARS, TARGETS, Targets
 
 # The columns that features are computed from.
 FEATURE_INPUTS = ("high", "low", "close", "volume", "spy", "vix")

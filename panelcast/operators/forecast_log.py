@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import quoted
+from panelcast.functions.expressions import by_horizon, quoted
 from panelcast.functions.numeric import finite, log_ratio, usable_price
 from panelcast.operators.relational import (
     add_columns,
@@ -13,9 +13,8 @@ from panelcast.operators.relational import (
     select,
     union_all,
 )
-from panelcast.operators.training_sets import by_horizon
+from panelcast.schemas import log_column, log_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources.schemas import band_column, log_schema
 
 LOG_KEY = ["series_id", "as_of_close_date"]
 RUN_ORDER = ["date_generated", "run_seq"]
@@ -53,11 +52,12 @@ def merge_legacy_rows(log: DataFrame, imported: DataFrame, targets: Targets = TA
 def log_by_horizon(log: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """Unpivot log rows to one per horizon, with columns named as in a forecast."""
     columns = {"pred_for": "pred_for_{horizon}"}
-    columns |= {kind: f"pred_{kind}_{{horizon}}" for kind in ("ret", "price")}
+    columns |= {kind: log_column(kind, "{horizon}") for kind in ("ret", "price")}
     for band, level in targets.bands.items():
-        columns[band] = band_column("ret", "{horizon}", level)
-        columns[f"{band}_price"] = band_column("price", "{horizon}", level)
-    return select(log, *LOG_KEY, *RUN_ORDER, "last_close", by_horizon(targets, **columns))
+        columns[band] = log_column("ret", "{horizon}", level)
+        columns[f"{band}_price"] = log_column("price", "{horizon}", level)
+    horizons = by_horizon(targets.horizons, **columns)
+    return select(log, *LOG_KEY, *RUN_ORDER, "last_close", horizons)
 
 
 def realised_return(close: str) -> str:

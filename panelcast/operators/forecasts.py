@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from panelcast.functions.dates import add_business_days
-from panelcast.functions.expressions import literal, struct_of
+from panelcast.functions.expressions import literal, one_of, struct_of
 from panelcast.functions.numeric import finite, return_to_price
 from panelcast.operators.relational import add_columns, aggregate, select
+from panelcast.schemas import log_column, log_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources.schemas import band_column, log_schema
 
 FORECAST_HEAD = ("series_id", "horizon", "as_of_date", "last_close")
 SCORE_KEY = ["series_id", "run_seq", "as_of_date", "horizon"]
@@ -68,34 +68,40 @@ def as_scores(
 
 
 def forecast_log_rows(scores: DataFrame, targets: Targets = TARGETS) -> DataFrame:
-    """Pivot scores into log rows. Unknown horizons and levels are ignored; actuals stay empty."""
-    returns, columns = {}, {name: f"CAST(NULL AS {t})" for name, t in log_schema(targets).items()}
+    """Pivot scores into log rows. Unknown horizons and levels are ignored; actuals stay empty.
+
+    A row takes its time stamp and its close from the first horizon that the run scored.
+    """
+
+    def of(horizon: str, value: str) -> str:
+        return f"max({value}) FILTER (WHERE horizon = {literal(horizon)})"
+
+    def of_first_horizon(value: str) -> str:
+        return f"coalesce({', '.join(of(horizon, value) for horizon in targets.horizons)})"
+
+    pivoted = {
+        "date_generated": of_first_horizon("scored_at"),
+        "last_close": of_first_horizon("last_close"),
+    }
+    derived = {"as_of_close_date": "as_of_date"}
     for horizon, steps in targets.horizons.items():
-        picked = {"at": "scored_at", "close": "last_close", "pred_ret": finite("ret")}
-        values = {f"{name}_{horizon}": value for name, value in picked.items()}
-        prices = {f"pred_ret_{horizon}": f"pred_price_{horizon}"}
-        for level in targets.quantiles:
-            position = f"INT(array_position(bands.q, {literal(level)}))"
-            values[band_column("ret", horizon, level)] = finite(f"get(bands.ret, {position} - 1)")
-            prices[band_column("ret", horizon, level)] = band_column("price", horizon, level)
-        only = f"FILTER (WHERE horizon = {literal(horizon)})"
-        returns |= {name: f"max({value}) {only}" for name, value in values.items()}
-
-        day = add_business_days("as_of_date", steps)
-        columns[f"pred_for_{horizon}"] = f"IF(at_{horizon} IS NULL, NULL, {day})"
-        for ret, price in prices.items():
-            columns |= {ret: ret, price: return_to_price("last_close", ret)}
-
-    runs = aggregate(scores, ["series_id", "run_seq", "as_of_date"], **returns)
-    stamped = add_columns(
-        runs,
-        as_of_close_date="as_of_date",
-        date_generated=f"coalesce({', '.join(f'at_{h}' for h in targets.horizons)})",
-        last_close=f"coalesce({', '.join(f'close_{h}' for h in targets.horizons)})",
-    )
-    head = ("series_id", "run_seq", "date_generated", "as_of_close_date", "last_close")
-    columns |= {name: name for name in head}
-    return select(stamped.where("date_generated IS NOT NULL"), **columns)
+        pivoted[f"pred_for_{horizon}"] = of(horizon, add_business_days("as_of_date", steps))
+        for level in (None, *targets.quantiles):
+            ret, price = (log_column(kind, horizon, level) for kind in ("ret", "price"))
+            pivoted[ret] = of(horizon, finite(_scored_return(level)))
+            derived[price] = return_to_price("last_close", ret)
+        derived |= {f"actual_{kind}_{horizon}": "DOUBLE(NULL)" for kind in ("close", "ret")}
+
+    known = scores.where(one_of("horizon", targets.horizons))
+    runs = aggregate(known, ["series_id", "run_seq", "as_of_date"], **pivoted)
+    return select(add_columns(runs, **derived), *log_schema(targets))
+
+
+def _scored_return(level: float | None) -> str:
+    """A score's point forecast, or the first of its bands that has the given ``level``."""
+    if level is None:
+        return "ret"
+    return f"get(bands.ret, INT(array_position(bands.q, {literal(level)})) - 1)"
 
 
 def forecast_report(scores: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from panelcast.functions.expressions import first_match, literal, literals
 from panelcast.functions.numeric import finite
 from panelcast.functions.text import safe_name, sanitized
 from panelcast.operators.relational import add_columns, select
+from panelcast.schemas import log_csv_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources.schemas import log_csv_schema
 
 _LINE_END = literal(r"\r?\n")
 _HEADER = f"split(content, {_LINE_END}, 2)[0]"

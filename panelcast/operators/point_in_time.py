@@ -1,13 +1,8 @@
 """What past runs saw, given only the deliveries that had arrived when they ran.
 
-A popular series has both many runs and many deliveries, so the two are never joined on the series
-alone. Instead:
-
-1. A series' deliveries shrink to a calendar: its dates, each with its first arrival.
-2. A run picks the newest few of the dates it could see.
-3. An as-of join per series and date finds each of these bars as it stood at the time.
-4. The rare run whose few bars are all unusable, so that a fill may come from further back, is
-   repeated over its whole history.
+A run's result nearly always follows from its newest few bars, and an as-of join per series and
+date finds each of them as it stood at the time. Fills reach back without limit, though. A run
+whose few bars leave a fill open is therefore not *conclusive*, and is done again over all its bars.
 """
 
 from __future__ import annotations
@@ -17,11 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import literal, struct_of
+from panelcast.functions.expressions import literal, one_of
 from panelcast.functions.windows import WHOLE, over
 from panelcast.operators.alignment import date_if_present
+from panelcast.operators.arrivals import RUN_KEY, arrival_calendars, with_visible_dates
 from panelcast.operators.as_of import as_of_join
-from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, clean_values, distinct_deliveries
+from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, distinct_deliveries
 from panelcast.operators.features import AS_OF_COLUMNS, FEATURE_INPUTS, newest_feature_rows
 from panelcast.operators.relational import (
     MAX_BROADCAST_KEYS,
@@ -29,41 +25,29 @@ from panelcast.operators.relational import (
     aggregate,
     only_keys,
     replace_columns,
-    salted_join,
     select,
 )
-from panelcast.settings import CONTEXT_SYMBOLS, FEATURE_SPAN_BARS, FEATURES
+from panelcast.settings import CONTEXT_SYMBOLS, FEATURES, FEATURE_SPAN_BARS
 from panelcast.workspace import materialize
 
 # Bars looked at beyond those strictly needed, so that short gaps can be filled at once.
-SPARE_BARS = 6
-PAGE_BARS = 64
-RUNS_PER_TASK = 1_000
-
-_RUN = ["request_id", "series_id"]
+SPARE_BARS = 10
 
 
 def requested_history(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per valid request: how many bars it saw, their first and last date, and the last close."""
 
-    def summarize(bars: DataFrame) -> DataFrame:
+    def answer(runs: DataFrame) -> DataFrame:
         return aggregate(
-            bars,
-            [*_RUN, "n_bars", "first_date"],
+            _with_bar_values(_one_row_per_bar(runs), runs, deliveries, ["close"]),
+            [*RUN_KEY, "n_bars", "first_date"],
             as_of_date="max(date)",
             last_close=f"max_by(close, {date_if_present('close')})",
             conclusive=f"bool_or({_ends_search('close')})",
         )
 
-    seen = _replay(requests, deliveries, ["close"], 1 + SPARE_BARS, summarize)
-    everyone = select(requests, *_RUN).join(seen, _RUN, "left")
-    return everyone.fillna({"n_bars": 0})
-
-
-def as_of_dates(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per valid request that saw any bar, the date of the newest."""
-    runs = _with_visible_dates(requests, _calendars(deliveries))
-    return select(runs, *_RUN, as_of_date="dates[0]")
+    seen = _replay(requests, arrival_calendars(deliveries, ["close"]), 1, answer)
+    return select(requests, *RUN_KEY).join(seen, RUN_KEY, "left").fillna({"n_bars": 0})
 
 
 def point_in_time_features(
@@ -76,23 +60,22 @@ def point_in_time_features(
     """Per valid request, the newest feature row that it could have built."""
     own_inputs = [name for name in FEATURE_INPUTS if name not in symbols]
     # The oldest bar that the features read has to be filled from itself or from a bar before it.
-    anchor = f"(age >= {FEATURE_SPAN_BARS - 1} OR date = first_date)"
+    far_enough = f"(age >= {FEATURE_SPAN_BARS - 1} OR date = first_date)"
     ends = [
         *map(_ends_search, own_inputs),
         *(f"({name} IS NOT NULL OR date = first_date)" for name in symbols),
     ]
     conclusive = " AND ".join(
-        over(f"bool_or({anchor} AND {end})", WHOLE, "request_id") for end in ends
+        over(f"bool_or({far_enough} AND {end})", WHOLE, "request_id") for end in ends
     )
 
-    def summarize(bars: DataFrame) -> DataFrame:
-        for name, symbol in symbols.items():
-            bars = _with_context_close(bars, context_bars, name, symbol)
-        judged = add_columns(bars, conclusive=conclusive)
-        newest = newest_feature_rows(judged, events, by="request_id")
+    def answer(runs: DataFrame) -> DataFrame:
+        bars = _with_context_closes(_one_row_per_bar(runs), context_bars, symbols)
+        bars = _with_bar_values(bars, runs, deliveries, own_inputs)
+        newest = newest_feature_rows(add_columns(bars, conclusive=conclusive), events, "request_id")
         return select(newest, "request_id", *AS_OF_COLUMNS, *FEATURES, "left_out", "conclusive")
 
-    rows = _replay(requests, deliveries, own_inputs, FEATURE_SPAN_BARS + SPARE_BARS, summarize)
+    rows = _replay(requests, arrival_calendars(deliveries, own_inputs), FEATURE_SPAN_BARS, answer)
     return rows.where("left_out IS NULL").drop("left_out")
 
 
@@ -104,128 +87,57 @@ def _ends_search(column: str) -> str:
 
 def _replay(
     requests: DataFrame,
-    deliveries: DataFrame,
-    values: Sequence[str],
-    depth: int,
-    summarize: Callable[[DataFrame], DataFrame],
+    calendars: DataFrame,
+    bars_needed: int,
+    answer: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Summarize each run's newest ``depth`` bars, or all its bars if that is not ``conclusive``."""
-    deliveries = select(deliveries, *DELIVERY_KEY, *values)
-    calendars = materialize(_calendars(deliveries, values))
-    answers = materialize(summarize(_bars_as_seen(requests, calendars, deliveries, depth)))
+    """Answer each run from its newest dates, or from all of them if that is not conclusive."""
+    calendars = materialize(calendars)
+
+    def answer_from(some_requests: DataFrame, dates: str) -> DataFrame:
+        runs = replace_columns(
+            with_visible_dates(some_requests, calendars),
+            n_bars="BIGINT(size(dates))",
+            first_date="element_at(dates, -1)",
+            dates=dates,
+        )
+        return answer(materialize(runs))
+
+    answers = materialize(answer_from(requests, f"slice(dates, 1, {bars_needed + SPARE_BARS})"))
     undecided = answers.where("NOT conclusive").select("request_id")
     if count := undecided.count():
-        again = _bars_as_seen(only_keys(requests, undecided, count), calendars, deliveries, None)
-        answers = answers.where("conclusive").unionByName(summarize(again))
+        again = answer_from(only_keys(requests, undecided, count), "dates")
+        answers = answers.where("conclusive").unionByName(again)
     return answers.drop("conclusive")
 
 
-def _calendars(deliveries: DataFrame, values: Sequence[str] = ()) -> DataFrame:
-    """Per series, its dates and their first arrivals, newest first and cut into ``pages``.
-
-    ``first_<value>`` is the earliest date on which any delivery of the series had that value.
-    """
-    arrivals = aggregate(
-        clean_values(deliveries),
-        BAR_KEY,
-        arrived="min(fetched_at)",
-        **{name: f"max({name})" for name in values},
-    )
-    calendars = aggregate(
-        arrivals,
-        ["series_id"],
-        bars="sort_array(collect_list(struct(date, arrived)), false)",
-        **{f"first_{name}": f"min({date_if_present(name)})" for name in values},
-    )
-    slices = f"transform(sequence(1, size(bars), {PAGE_BARS}), n -> slice(bars, n, {PAGE_BARS}))"
-    page = struct_of(
-        {
-            "dates": "part.date",
-            "arrivals": "part.arrived",
-            "oldest": "array_min(part.date)",
-            "newest": "array_max(part.date)",
-            "begun": "array_min(part.arrived)",
-            "finished": "array_max(part.arrived)",
-        }
-    )
-    return select(calendars, "* EXCEPT (bars)", pages=f"transform({slices}, part -> {page})")
-
-
-def _with_visible_dates(requests: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The runs that saw any bar, with the ``dates`` of these bars, newest first.
-
-    Most pages are wholly visible or wholly hidden, and only the others are read bar by bar.
-    """
-    visible = """flatten(transform(pages, page -> CASE
-        WHEN page.finished <= run_at AND page.oldest >= start_date AND page.newest < history_end
-            THEN page.dates
-        WHEN page.begun > run_at OR page.newest < start_date OR page.oldest >= history_end
-            THEN array()
-        ELSE filter(page.dates, (day, n) ->
-            page.arrivals[n] <= run_at AND day >= start_date AND day < history_end)
-    END))"""
-    runs = select(requests, *_RUN, "run_at", "start_date", "history_end")
-    return select(
-        salted_join(runs, calendars, "series_id", "request_id", RUNS_PER_TASK),
-        "* EXCEPT (pages, start_date, history_end)",
-        # A generator drops the empty lists, because a filter would compute each list twice.
-        dates=f"explode(filter(array({visible}), found -> size(found) > 0))",
-    )
+def _one_row_per_bar(runs: DataFrame) -> DataFrame:
+    return select(runs, "* EXCEPT (dates)", "posexplode(dates) AS (age, date)")
 
 
-def _bars_as_seen(
-    requests: DataFrame, calendars: DataFrame, deliveries: DataFrame, depth: int | None
+def _with_bar_values(
+    bars: DataFrame, runs: DataFrame, deliveries: DataFrame, values: Sequence[str]
 ) -> DataFrame:
-    """One row per run and each of its newest ``depth`` bars; ``age`` is 0 for the newest."""
-    runs = materialize(
-        replace_columns(
-            _with_visible_dates(requests, calendars),
-            n_bars="BIGINT(size(dates))",
-            first_date="element_at(dates, -1)",
-            dates="dates" if depth is None else f"slice(dates, 1, {depth})",
-        )
-    )
-    probes = select(runs, "* EXCEPT (dates)", "posexplode(dates) AS (age, date)")
-    values = [name for name in deliveries.columns if name not in DELIVERY_KEY]
+    """Add the ``values`` that each of the ``runs``' bars had at ``run_at``."""
+    reach = aggregate(runs, ["series_id"], oldest="min(element_at(dates, -1))")
+    if reach.count() <= MAX_BROADCAST_KEYS:
+        deliveries = deliveries.join(F.broadcast(reach), "series_id").where("date >= oldest")
     versions = select(
-        distinct_deliveries(_within_reach(deliveries, runs)),
-        *DELIVERY_KEY,
-        bar=f"struct({', '.join(values)})",
+        distinct_deliveries(deliveries), *DELIVERY_KEY, bar=f"struct({', '.join(values)})"
     )
-    seen = as_of_join(probes, versions, BAR_KEY, "run_at", "fetched_at", split_by_hour=False)
+    seen = as_of_join(bars, versions, BAR_KEY, "run_at", "fetched_at", split_by_hour=False)
     return select(seen, "* EXCEPT (bar)", "bar.*")
 
 
-def _within_reach(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
-    """Drop deliveries older than any bar that ``runs`` ask for, if that takes no shuffle."""
-    reach = aggregate(runs, ["series_id"], _oldest="min(element_at(dates, -1))")
-    if reach.count() > MAX_BROADCAST_KEYS:
-        return deliveries
-    return deliveries.join(F.broadcast(reach), "series_id").where("date >= _oldest").drop("_oldest")
-
-
-def _with_context_close(
-    bars: DataFrame, context_bars: DataFrame, name: str, symbol: str
+def _with_context_closes(
+    bars: DataFrame, context_bars: DataFrame, symbols: Mapping[str, str]
 ) -> DataFrame:
-    """Add the column ``name``: ``symbol``'s close on the bar's date, as known at ``run_at``.
-
-    Each distinct close of a date holds for an interval of time. The context feed is shared by all
-    series, so a date has only a handful of them.
-    """
+    """Add each context symbol's close on the bar's date, as it was known at ``run_at``."""
     quotes = select(
-        context_bars.where(f"symbol = {literal(symbol)}"), "symbol", "date", "fetched_at", "close"
-    )
-    in_turn = "OVER (PARTITION BY date ORDER BY fetched_at)"
-    changes = add_columns(
-        distinct_deliveries(quotes, "symbol"),
-        changed=f"close IS DISTINCT FROM lag(close) {in_turn}",
-    )
-    intervals = select(
-        changes.where("changed"),
-        **{name: "close"},
-        _date="date",
-        _from="fetched_at",
-        _until=f"lead(fetched_at) {in_turn}",
+        distinct_deliveries(context_bars.where(one_of("symbol", symbols.values())), "symbol"),
+        "date",
+        "fetched_at",
+        **{name: f"IF(symbol = {literal(s)}, struct(close), NULL)" for name, s in symbols.items()},
     )
-    held = "date = _date AND _from <= run_at AND (_until IS NULL OR run_at < _until)"
-    return bars.join(intervals, F.expr(held), "left").drop("_date", "_from", "_until")
+    seen = as_of_join(bars, quotes, ["date"], "run_at", "fetched_at")
+    return replace_columns(seen, **{name: f"{name}.close" for name in symbols})

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import all_present, literal, quoted, rows_of
+from panelcast.functions.expressions import all_present, by_horizon, literal, quoted
 from panelcast.functions.windows import WHOLE, over
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import add_columns, select
@@ -30,21 +30,10 @@ class Holdout:
         return f"date >= {literal(self.start)}"
 
 
-def by_horizon(targets: Targets, /, **templates: str) -> str:
-    """A generator of one row per ``horizon``; ``{horizon}`` in a template is its name."""
-    return rows_of(
-        {
-            "horizon": literal(horizon),
-            **{name: template.format(horizon=horizon) for name, template in templates.items()},
-        }
-        for horizon in targets.horizons
-    )
-
-
-def assemble_features(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def assemble_features(frame: DataFrame) -> DataFrame:
     """Replace the feature columns with ``features``, the array that models take as input."""
-    others = (quoted(name) for name in frame.columns if name not in features)
-    vector = f"array({', '.join(f'DOUBLE({name})' for name in features)})"
+    others = (quoted(name) for name in frame.columns if name not in FEATURES)
+    vector = f"array({', '.join(f'DOUBLE({name})' for name in FEATURES)})"
     return select(frame, *others, features=vector)
 
 
@@ -56,7 +45,7 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def training_matrix(features: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """Fully labelled rows, once per horizon, with the features in model order and a ``label``."""
     labelled = drop_incomplete(features, [*FEATURES, *targets.horizons])
-    stacked = select(labelled, *BAR_KEY, *FEATURES, by_horizon(targets, label="{horizon}"))
+    stacked = select(labelled, *BAR_KEY, *FEATURES, by_horizon(targets.horizons, label="{horizon}"))
     return select(stacked, *BAR_KEY, "horizon", *FEATURES, "label")
 
 

@@ -1,8 +1,8 @@
 """DuckDB statements of the queries in :mod:`panelcast.plans.log_audit`."""
 
 from panelcast.plans.bars_sql import (
-    BAR_DATES_SQL,
     BARS_IN_HISTORY_SQL,
+    BAR_DATES_SQL,
     CURRENT_BARS_SQL,
     SERIES_ORDER,
     finite,

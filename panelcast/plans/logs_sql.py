@@ -2,7 +2,7 @@
 
 from panelcast.functions.text import safe_name
 from panelcast.plans.bars_sql import BARS_IN_HISTORY_SQL, finite, usable
-from panelcast.sources.schemas import log_csv_schema
+from panelcast.schemas import log_csv_schema
 
 
 def last_forecasts(log: str, order: str = "run_seq DESC") -> str:

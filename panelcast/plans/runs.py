@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import point_in_time, retraining
+from panelcast.operators import arrivals, point_in_time, retraining
 from panelcast.operators.bars import bar_dates
 from panelcast.operators.relational import select
 from panelcast.operators.requests import resolve_requests, valid_requests
@@ -52,7 +52,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run trains or loads, and whether loaded models already saw its as-of date."""
     requests = _requests(spark, data_dir)
-    as_of = point_in_time.as_of_dates(requests, load_table(spark, data_dir, "daily_bars"))
+    as_of = arrivals.as_of_dates(requests, load_table(spark, data_dir, "daily_bars"))
     return retraining.retrain_decision(requests, as_of, load_table(spark, data_dir, "model_files"))
 
 

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in :mod:`panelcast.plans.training_sets`."""
 
 from panelcast.plans.bars_sql import SERIES_ORDER
-from panelcast.plans.features_sql import FEATURE_LIST, FEATURES_SQL, IS_LABELLED
+from panelcast.plans.features_sql import FEATURES_SQL, FEATURE_LIST, IS_LABELLED
 
 LABELLED_ROWS_SQL = f"""
 SELECT * FROM (SELECT *, lead(date, 5) OVER ({SERIES_ORDER}) AS label_date FROM ({FEATURES_SQL}))

@@ -83,8 +83,10 @@ def log_schema(targets: Targets = TARGETS) -> Schema:
     return {"series_id": "STRING", "run_seq": "BIGINT", **values}
 
 
-def band_column(kind: str, horizon: str, level: float) -> str:
-    """The stored log's column for a band's ``ret`` or ``price``."""
+def log_column(kind: str, horizon: str, level: float | None = None) -> str:
+    """The stored log's column for the ``ret`` or ``price`` of the point forecast or of a band."""
+    if level is None:
+        return f"pred_{kind}_{horizon}"
     return f"q_{kind}_{horizon}_{safe_name(str(level))}"
 
 

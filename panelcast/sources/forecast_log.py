@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import quoted
+from panelcast.functions.expressions import literal, quoted
 from panelcast.operators.bars import current_closes
 from panelcast.operators.forecast_log import (
     LOG_KEY,
@@ -17,8 +16,8 @@ from panelcast.operators.forecast_log import (
     keep_last_forecast,
 )
 from panelcast.operators.relational import empty_table, keep_latest, select
+from panelcast.schemas import log_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources.schemas import log_schema
 from panelcast.sources.stored import GroupTable
 
 
@@ -51,8 +50,8 @@ class ForecastLog:
     def relevant(self, deliveries: DataFrame) -> DataFrame:
         """``deliveries`` without the years of bars before the first day that the log mentions."""
         days = ["as_of_close_date", *(f"pred_for_{h}" for h in self._targets.horizons)]
-        first_day = select(self._rows(), first_day=f"min(least({', '.join(days)}))")
-        return deliveries.where(F.col("date") >= first_day.scalar())
+        first_day = select(self._rows(), day=f"min(least({', '.join(days)}))").first().day
+        return deliveries.where(f"date >= {literal(first_day)}")
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, each replacing a logged row unless that one stems from a later run."""

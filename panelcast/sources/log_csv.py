@@ -8,11 +8,13 @@ from panelcast.functions.expressions import literal
 from panelcast.functions.numeric import finite
 from panelcast.functions.text import safe_name
 from panelcast.operators.forecast_log import RUN_ORDER
-from panelcast.operators.relational import add_columns, empty_table, select
+from panelcast.operators.relational import add_columns, select
+from panelcast.schemas import log_csv_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources import filesystem
 from panelcast.sources.commits import CommitFolder
-from panelcast.sources.schemas import LOG_FILES, log_csv_schema
+
+# Spark gives the folder of an empty id a placeholder name.
+_EXPORT_FOLDER = literal("/series=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$")
 
 _CSV_OPTIONS = {
     "header": True,
@@ -40,33 +42,32 @@ def export_log(log: DataFrame, path: str, targets: Targets = TARGETS) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The files of the last export, as ``file_path``, ``series_id`` and ``content``."""
+    """The files of the last export to ``path``."""
     commits = CommitFolder(spark, path).live()
     if not commits:
         raise FileNotFoundError(f"nothing has been exported to {path}")
-    if not filesystem.exists(spark, f"{commits[-1].pattern}/series=*"):
-        return empty_table(spark, LOG_FILES)
-    reader = spark.read.schema("value STRING, series STRING")
-    return select(
-        reader.text(commits[-1].pattern, wholetext=True),
-        file_path="_metadata.file_path",
-        series_id="coalesce(url_decode(series), '')",
-        content="value",
-    )
+    return read_log_files(spark, commits[-1].pattern)
 
 
 def read_log_files(spark: SparkSession, path: str, series_id: str | None = None) -> DataFrame:
-    """The ``*.csv`` logs at or below ``path``, in the shape that :func:`read_export` gives.
+    """The ``*.csv`` logs at or below ``path``, as ``file_path``, ``series_id`` and ``content``.
 
-    The files have no series column. Each belongs to ``series_id``, or else to the series it is
-    named after.
+    The files have no series column. Each belongs to ``series_id`` if that is given, else to the
+    series of its export folder, else to the series it is named after.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    named_after = f"regexp_replace({name}, '[.]csv$', '')"
+    location = _unescaped("_metadata.file_path")
+    folder = _unescaped(f"regexp_extract({location}, {_EXPORT_FOLDER})")
+    name = f"regexp_extract({location}, '([^/]*)[.]csv$')"
+    from_location = f"IF({location} RLIKE {_EXPORT_FOLDER}, url_decode({folder}), {name})"
     return select(
         files,
         file_path="_metadata.file_path",
-        series_id=named_after if series_id is None else literal(series_id),
+        series_id=from_location if series_id is None else literal(series_id),
         content="value",
     )
+
+
+def _unescaped(path: str) -> str:
+    """Undo the percent escapes of a URI or a partition folder, where a plus is just a plus."""
+    return f"url_decode(replace({path}, '+', '%2B'))"

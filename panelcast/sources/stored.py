@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from panelcast.functions.expressions import one_of, quoted
-from panelcast.operators.relational import (
-    add_columns,
-    aggregate,
-    keep_latest,
-    select,
-    union_all,
-)
+from panelcast.operators.relational import add_columns, aggregate, keep_latest, select, union_all
 from panelcast.sources.commits import DELTA, FULL, Commit, CommitFolder
 
 MAX_DELTAS = 16

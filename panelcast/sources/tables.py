@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.expressions import quoted
 from panelcast.operators.relational import empty_table, require_columns, select
+from panelcast.schemas import TABLES, ddl
 from panelcast.sources import filesystem
-from panelcast.sources.schemas import TABLES, ddl
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -42,7 +43,13 @@ def read_table(
     if name in OPTIONAL_TABLES and (path is None or not filesystem.exists(spark, path)):
         return empty_table(spark, schema)
 
-    found = spark.read.load(path, format=file_format, header=True)
+    try:
+        found = spark.read.load(path, format=file_format, header=True)
+    except AnalysisException as error:
+        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if has_no_files and name in OPTIONAL_TABLES:
+            return empty_table(spark, schema)
+        raise
     require_columns(found.columns, _REQUIRED_COLUMNS.get(name, schema), path)
     if file_format == "parquet":
         return spark.read.schema(ddl(schema)).parquet(path)

@@ -44,7 +44,8 @@ class ScoreLog(MaintainedTable):
 class RunningMetrics(MaintainedTable):
     """The evaluation metrics per series and horizon, as a stateful streaming aggregation.
 
-    The state holds the key of every prediction seen, so use the RocksDB state store at scale.
+    The state holds the key of every prediction seen, so use the RocksDB state store at scale. It
+    keeps the number of shuffle partitions that the session had at the first start.
     """
 
     output_mode = "update"

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from panelcast.operators.retraining import model_file_names
+from panelcast.schemas import TABLES, log_csv_schema, log_schema
 from panelcast.settings import FEATURES
-from panelcast.sources.schemas import TABLES, log_csv_schema, log_schema
 
 NAN, INF = math.nan, math.inf
 LAST_DAY = date(2025, 6, 30)

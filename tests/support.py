@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.sources.schemas import TABLES, ddl
+from panelcast.schemas import TABLES, ddl
 from tests.odd_tables import arrow_table
 
 

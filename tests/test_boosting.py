@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.errors import NoModelsError, NoTrainingRowsError
-from panelcast.models import inspection, per_series, pooled, totals
+from panelcast.models import inspection, per_series, pooled, residuals, totals
 from panelcast.models.params import BoostingParams, objectives_for
 from panelcast.models.scoring import predict, staged_losses
 from panelcast.settings import FEATURES, TARGETS, Targets
@@ -65,8 +65,8 @@ def test_partitioning_merging_and_checkpoints_do_not_change_the_models(rows, mon
     plain = pooled.train_models(rows, NEXT_DAY, BRIEF)
     monkeypatch.setattr(pooled, "MAX_ROWS_PER_TASK", 900)
     monkeypatch.setattr(totals, "FAN_IN", 2)
-    monkeypatch.setattr(pooled, "TREES_PER_REFRESH", 1)
-    monkeypatch.setattr(pooled, "REFRESHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(residuals, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(residuals, "REFRESHES_PER_CHECKPOINT", 2)
     assert_same_models(pooled.train_models(rows.repartition(5), NEXT_DAY, BRIEF), plain)
 
 
@@ -76,8 +76,8 @@ def test_training_survives_the_loss_of_everything_cached(spark, rows, monkeypatc
         return totals.total_by_key(*arguments)
 
     undisturbed = pooled.train_models(rows, NEXT_DAY, BRIEF)
-    monkeypatch.setattr(pooled, "TREES_PER_REFRESH", 1)
-    monkeypatch.setattr(pooled, "total_by_key", total_after_loss)
+    monkeypatch.setattr(residuals, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(residuals, "total_by_key", total_after_loss)
     assert_same_models(pooled.train_models(rows, NEXT_DAY, BRIEF), undisturbed)
 
 

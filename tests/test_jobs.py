@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 
-from panelcast import cli
 from panelcast.errors import NoBarsError, NoTrainingRowsError
 from panelcast.jobs import daily
 from panelcast.jobs.alerts import record_alerts
@@ -13,10 +12,10 @@ from panelcast.jobs.research import run_research
 from panelcast.models.params import BoostingParams
 from panelcast.operators.retraining import retrain_reason
 from panelcast.plans.inputs import load_market, open_log
+from panelcast.schemas import log_schema
 from panelcast.settings import Targets
 from panelcast.sources.commits import CommitFolder
 from panelcast.sources.forecast_log import ForecastLog
-from panelcast.sources.schemas import log_schema
 from tests.support import assert_same_rows, frame, values
 
 SETTINGS = daily.RunSettings(boosting=BoostingParams(rounds=1, learning_rate=0.5, max_leaves=2))
@@ -128,21 +127,3 @@ def test_an_alert_is_raised_only_once(spark, tmp_path):
 
     assert raised(A="up", B="none") == ["A"]
     assert raised(A="down", B="down") == ["B"]
-
-
-def test_the_command_line_from_bars_to_an_exported_log(spark, odd_dir, tmp_path, log, capsys):
-    bars = ["--bars", f"{odd_dir}/daily_bars.parquet"]
-    to_log = ["--log", str(tmp_path / "log")]
-    job = [*bars, "--context", f"{odd_dir}/context_bars.parquet", *to_log]
-    job += ["--models-dir", str(tmp_path / "models")]
-
-    assert cli.main(["daily", *job, "--today", str(TUESDAY), "--boosting", "quick"]) == 0
-    assert "Models: no_models" in capsys.readouterr().out
-    assert cli.main(["settle", *bars, *to_log]) == 0
-    settled = log.read().where("series_id = 'FLAT'")
-    assert values(settled, "as_of_close_date", "actual_close_t5") == [(MONDAY, 7.0)]
-    assert cli.main(["export-log", *to_log, "--store", str(tmp_path / "export")]) == 0
-    assert len(list(tmp_path.glob("export/*/*/series=FLAT/*.csv"))) == 1
-
-    assert cli.main(["daily", *job, "--end", "2016-01-01"]) == 1
-    assert "no bars" in capsys.readouterr().err

@@ -5,7 +5,7 @@ import pytest
 
 from panelcast.operators import evaluation, profiles
 from panelcast.plans import quality
-from panelcast.plans.features_sql import FEATURE_LIST, FEATURES_SQL, FORWARD_RETURNS_SQL
+from panelcast.plans.features_sql import FEATURES_SQL, FEATURE_LIST, FORWARD_RETURNS_SQL
 from panelcast.sources.tables import load_table
 from tests.support import assert_same_rows, data_folder, frame, run_sql, to_pandas, values
 

@@ -17,11 +17,11 @@ from panelcast.operators.log_text import accepted_rows, parse_lines
 from panelcast.operators.relational import select
 from panelcast.plans import logs
 from panelcast.plans.inputs import SNAPSHOT, open_log
+from panelcast.schemas import log_csv_schema, log_schema
 from panelcast.settings import Targets
 from panelcast.sources import stored
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.log_csv import export_log, read_export, read_log_files
-from panelcast.sources.schemas import log_csv_schema, log_schema
 from panelcast.sources.tables import load_table, read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, table, to_pandas, values
@@ -60,6 +60,7 @@ def test_a_missing_column_is_an_error(spark, odd_dir):
 
 def test_an_optional_table_may_be_absent_but_not_damaged(spark, tmp_path):
     assert load_table(spark, str(tmp_path), "earnings_dates").isEmpty()
+    assert read_table(spark, "earnings_dates", str(tmp_path)).isEmpty()
     # Made-up damage.
     (tmp_path / "earnings_dates.parquet").write_text("not a Parquet file")
     with pytest.raises(SPARK_FAILURE):

@@ -89,8 +89,7 @@ def test_finished_trees_route_values_as_their_bins_were_routed(block):
 @given(st.lists(st.floats(-200, 200), min_size=1), st.sampled_from([0.125, 0.5, 0.875]))
 def test_grid_quantiles_lie_just_inside_the_exact_ones(numbers, level):
     grid = LogGrid(bits=4, min_exponent=-10, max_exponent=8)
-    counts = np.bincount(grid.cells(np.array(numbers)), minlength=grid.size)
-    estimate = grid.quantile(counts, np.array(level))
+    estimate = grid.quantile(grid.count(np.array(numbers)), np.array(level))
     exact = np.quantile(numbers, level, method="inverted_cdf")
     assert estimate * exact >= 0
     assert abs(exact) * (1 - 2**-4) - 2**-9 <= abs(estimate) <= abs(exact)
