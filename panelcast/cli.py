@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast import settings
 from panelcast.errors import InputError
 from panelcast.jobs import daily, ingest
+from panelcast.jobs.alerts import run_alerts
 from panelcast.jobs.research import run_research
 from panelcast.market import Backdrop, Market
+from panelcast.models.direction import ALERT_CONFIDENCE
 from panelcast.models.params import PRODUCTION, QUICK
 from panelcast.operators.bars import scan_bars
+from panelcast.operators.relational import replace_columns
 from panelcast.session import build_session
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.log_csv import export_log, read_log_files
 from panelcast.sources.tables import FILE_FORMATS, read_table, stream_table
 from panelcast.streaming.bars import LiveForecasts
+from panelcast.workspace import materialize
 
 _PRESETS = {"production": PRODUCTION, "quick": QUICK}
 
@@ -48,6 +52,7 @@ _OPTIONS = {
     "window-years": {"type": int, "default": settings.WINDOW_YEARS, "help": "0 trains on all"},
     "cv": {"action": "store_true", "help": "run the walk-forward evaluation first"},
     "boosting": {"choices": list(_PRESETS), "default": "production", "help": "training effort"},
+    "confidence": {"type": float, "default": ALERT_CONFIDENCE, "help": "probability to alert at"},
     "models-dir": {"required": True, "help": "folder of the saved models"},
     "log": {"required": True, "help": "folder of the stored forecast log"},
     "series": {"nargs": "+", "help": "load only these series"},
@@ -84,20 +89,44 @@ def _market(spark: SparkSession, args: argparse.Namespace) -> Market:
     return Market(_deliveries(spark, args), _backdrop(spark, args, _history(args)))
 
 
+def _preview(rows: DataFrame) -> None:
+    """Print the first rows, with prices rounded to two decimals and other numbers to six."""
+    rounded = {
+        name: f"round({name}, {2 if name.endswith(('price', 'close')) else 6})"
+        for name, kind in rows.dtypes
+        if kind == "double"
+    }
+    replace_columns(rows, **rounded).orderBy(*rows.columns[:2]).show(truncate=False)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or retrain the models, forecast every series and log the forecasts."""
     how = daily.RunSettings(args.retrain, args.window_years, args.cv, _PRESETS[args.boosting])
     run = daily.run_daily(_market(spark, args), args.models_dir, ForecastLog(spark, args.log), how)
     print(f"Models: {run.reason}, trained through {run.bundle.trained_through}")
     if run.metrics is not None:
-        run.metrics.orderBy("horizon").show(truncate=False)
-    run.forecasts.orderBy("series_id", "horizon").show(truncate=False)
+        _preview(run.metrics)
+    _preview(run.forecasts)
 
 
 def _research(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate, train and forecast on all history, saving nothing."""
-    results = run_research(_market(spark, args), params=_PRESETS[args.boosting])
-    results.orderBy("series_id", "horizon").show(truncate=False)
+    _preview(run_research(_market(spark, args), params=_PRESETS[args.boosting]))
+
+
+def _per_series(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train separate models for every series, forecast with them and log the forecasts."""
+    how = daily.RunSettings(window_years=args.window_years, boosting=_PRESETS[args.boosting])
+    forecasts = materialize(daily.run_per_series(_market(spark, args), args.models_dir, how))
+    daily.log_forecasts(ForecastLog(spark, args.log), forecasts, how.targets)
+    _preview(forecasts)
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store an alert for each series whose next move is predicted with high confidence."""
+    how = daily.RunSettings(window_years=args.window_years, boosting=_PRESETS[args.boosting])
+    calls = run_alerts(_market(spark, args), args.store, how, args.confidence)
+    _preview(calls.where("alert <> 'none'"))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,10 +168,12 @@ def _export_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _MODELS_AND_LOG = ("models-dir", "log")
-_TRAINING = ("retrain", "window-years", "cv", "boosting")
+_TRAINING = ("window-years", "boosting")
 
 _COMMANDS = {
-    "daily": (_daily, (*_FEEDS, *_HISTORY, *_TRAINING, *_MODELS_AND_LOG)),
+    "daily": (_daily, (*_FEEDS, *_HISTORY, *_TRAINING, "retrain", "cv", *_MODELS_AND_LOG)),
+    "per-series": (_per_series, (*_FEEDS, *_HISTORY, *_TRAINING, *_MODELS_AND_LOG)),
+    "alerts": (_alerts, (*_FEEDS, *_HISTORY, *_TRAINING, "confidence", "store")),
     "research": (_research, (*_FEEDS, *_HISTORY, "boosting")),
     "catch-up": (_catch_up, (*_FEEDS, *_HISTORY, "window-years", *_MODELS_AND_LOG)),
     "stream": (_stream, (*_FEEDS, "start", *_MODELS_AND_LOG, "store", "every")),

@@ -42,8 +42,15 @@ def one_of(value: str, candidates: Iterable[str | float | date]) -> str:
 
 
 def named(columns: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]
+    """``expression AS name`` for each entry.
+
+    A column is never aliased to itself: below a union, that can make Spark forget how the rows are
+    partitioned and shuffle them again.
+    """
+    return [
+        quoted(name) if expression in (name, quoted(name)) else f"{expression} AS {quoted(name)}"
+        for name, expression in columns.items()
+    ]
 
 
 def struct_of(fields: Mapping[str, str]) -> str:

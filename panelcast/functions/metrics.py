@@ -1,9 +1,5 @@
 """Forecast errors. The metrics are plain averages, so Spark combines them before any shuffle."""
 
-from __future__ import annotations
-
-from panelcast.functions.expressions import literal
-
 
 def same_direction(actual: str, pred: str) -> str:
     """Whether the signs agree. Zero agrees only with zero."""
@@ -21,13 +17,6 @@ def pinball_loss(actual: str, pred: str, level: str) -> str:
     return f"(IF({error} >= 0, {level}, 1 - {level}) * abs({error}))"
 
 
-def mean_loss(actual: str, pred: str, level: float | None) -> str:
-    """Mean pinball loss at ``level``, or mean squared error if there is no level."""
-    if level is None:
-        return f"avg(pow({actual} - {pred}, 2))"
-    return f"avg({pinball_loss(actual, pred, literal(level))})"
-
-
 def share(condition: str) -> str:
     """The share of rows in which ``condition`` holds."""
     return f"avg(CAST({condition} AS DOUBLE))"
@@ -40,7 +29,7 @@ def mae(actual: str, pred: str) -> str:
 
 def rmse(actual: str, pred: str) -> str:
     """Root mean squared error, kept from slipping under the MAE in the last binary digit."""
-    return f"greatest(sqrt({mean_loss(actual, pred, None)}), {mae(actual, pred)})"
+    return f"greatest(sqrt(avg(pow({actual} - {pred}, 2))), {mae(actual, pred)})"
 
 
 def direction_accuracy(actual: str, pred: str) -> str:

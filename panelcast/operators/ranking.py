@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from panelcast.functions.expressions import literal, rows_of
+from panelcast.functions.expressions import literal, struct_of
 from panelcast.operators.relational import add_columns, aggregate, select
 from panelcast.workspace import materialize
 
+# A column and a level between 0 and 1.
+Quantile = tuple[str, float]
+
+_MARKS = 1_000
+
 
 def with_rank(frame: DataFrame, group: str, order_by: Sequence[str]) -> DataFrame:
-    """Add ``rank``, counting from 1 within ``group`` by ascending columns, and ``group_size``.
+    """Add ``rank``, counting from 1 within ``group`` by the ascending columns ``order_by``.
 
     The rows are range-partitioned and numbered within each range, and the sizes of the earlier
     ranges are added. End ``order_by`` with a unique column, so that ties can be split as well.
@@ -27,13 +33,11 @@ def with_rank(frame: DataFrame, group: str, order_by: Sequence[str]) -> DataFram
         group,
         "_range",
         _offset=f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _range) - _rows",
-        group_size=f"sum(_rows) OVER (PARTITION BY {group})",
     )
     in_range = f"(PARTITION BY {group}, _range ORDER BY {', '.join(order_by)})"
     return select(
         ranges.join(offsets, [group, "_range"]),
         *frame.columns,
-        "group_size",
         rank=f"_offset + row_number() OVER {in_range}",
     )
 
@@ -44,12 +48,39 @@ def quantile_rank(level: float, size: str) -> str:
     return f"((BIGINT({size}) * {share.numerator} - 1) DIV {share.denominator} + 1)"
 
 
-def exact_quantiles(
-    frame: DataFrame, group: str, value: str, row_key: Sequence[str], levels: Sequence[float]
-) -> DataFrame:
-    """One row per ``group`` and ``level`` with the ``value`` found at that quantile's rank."""
-    ranked = with_rank(frame.select(group, value, *row_key), group, [value, *row_key])
-    wanted = rows_of(
-        {"level": literal(level), "wanted": quantile_rank(level, "group_size")} for level in levels
+def exact_quantiles(frame: DataFrame, wanted: Iterable[Quantile]) -> dict[Quantile, float]:
+    """The value at :func:`quantile_rank` for each wanted column and level, without a sort.
+
+    Each pass sketches the values between two bounds that enclose the quantile, and exact counts
+    then place it between two of the sketch's marks. That narrows the candidates some 300 times,
+    so a trillion rows take six passes. The columns must hold at least one value and no NaN.
+    """
+    bounds = dict.fromkeys(wanted, (-math.inf, math.inf))
+    while open_ones := [quantile for quantile, (low, high) in bounds.items() if low < high]:
+        probes = (_probe(column, level, *bounds[column, level]) for column, level in open_ones)
+        for quantile, probe in zip(open_ones, frame.selectExpr(*probes).first()):
+            bounds[quantile] = _narrowed(probe, *bounds[quantile])
+    return {quantile: low for quantile, (low, _) in bounds.items()}
+
+
+def _probe(column: str, level: float, low: float, high: float) -> str:
+    inside = f"IF({column} > {literal(low)} AND {column} < {literal(high)}, {column}, NULL)"
+    up_to_low = f"count_if({column} <= {literal(low)})"
+    shares = ",".join(str(mark / _MARKS) for mark in range(_MARKS + 1))
+    evenly_spaced = f"CAST(split('{shares}', ',') AS ARRAY<DOUBLE>)"
+    return struct_of(
+        {
+            "size": f"count({inside})",
+            "rank": f"{quantile_rank(level, f'count({column})')} - {up_to_low}",
+            "marks": f"percentile_approx({inside}, {evenly_spaced}, {4 * _MARKS})",
+        }
     )
-    return select(ranked, "*", wanted).where("rank = wanted").select(group, "level", value)
+
+
+def _narrowed(probe: Row, low: float, high: float) -> tuple[float, float]:
+    if probe.rank < 1:
+        return low, low
+    if probe.rank > probe.size:
+        return high, high
+    mark = probe.rank * _MARKS // probe.size
+    return probe.marks[max(mark - 1, 0)], probe.marks[min(mark + 2, _MARKS)]

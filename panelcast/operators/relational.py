@@ -67,6 +67,15 @@ def keep_latest(
     return select(latest, *columns, *measures)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of work that is heavy for the size of its rows.
+
+    The partition count is spelled out, since Spark otherwise merges partitions by their bytes.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
+
+
 def only_keys(frame: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The rows that match ``keys`` on all its columns; few enough keys spare the shuffle."""
     few = key_count <= MAX_BROADCAST_KEYS
@@ -92,10 +101,7 @@ def salted_join(
         "* EXCEPT (_salts)",
         _salt=f"explode(sequence(0, {salts} - 1))",
     )
-    # A fixed partition count keeps Spark from merging the salts again because they look small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = salted.repartition(partitions, key, "_salt")
-    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return spread(salted, key, "_salt").join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:

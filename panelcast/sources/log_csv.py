@@ -8,7 +8,7 @@ from panelcast.functions.expressions import literal
 from panelcast.functions.numeric import finite
 from panelcast.functions.text import safe_name
 from panelcast.operators.forecast_log import RUN_ORDER
-from panelcast.operators.relational import add_columns, select
+from panelcast.operators.relational import add_columns, select, spread
 from panelcast.schemas import log_csv_schema
 from panelcast.settings import TARGETS, Targets
 from panelcast.sources.commits import CommitFolder
@@ -35,7 +35,7 @@ def export_log(log: DataFrame, path: str, targets: Targets = TARGETS) -> None:
         name: finite(safe_name(name)) if kind == "DOUBLE" else safe_name(name)
         for name, kind in log_csv_schema(targets).items()
     }
-    by_series = add_columns(log, series="url_encode(series_id)").repartition("series")
+    by_series = spread(add_columns(log, series="url_encode(series_id)"), "series")
     ordered = by_series.sortWithinPartitions("series", *RUN_ORDER, "as_of_close_date")
     writer = select(ordered, "series", **columns).write.partitionBy("series")
     CommitFolder(log.sparkSession, path).write(writer.format("csv").options(**_CSV_OPTIONS))

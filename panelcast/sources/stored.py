@@ -18,7 +18,7 @@ from panelcast.operators.relational import add_columns, aggregate, keep_latest,
 from panelcast.sources.commits import DELTA, FULL, Commit, CommitFolder
 
 MAX_DELTAS = 16
-MAX_LISTED_SERIES = 1_000
+MAX_LISTED_SERIES = 256
 
 _BOOKKEEPING = [StructField("cleared", BooleanType()), StructField("commit_no", IntegerType())]
 

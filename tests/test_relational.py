@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from panelcast.operators import relational
@@ -69,7 +70,7 @@ def test_salted_join_keeps_every_row_once(spark, monkeypatch, max_hot_keys):
     assert values(joined, "id", "name") == [(n, key.upper()) for n, key in enumerate(keys[:-1])]
 
 
-def test_ranks_and_quantiles_survive_heavy_ties(spark):
+def test_ranks_survive_heavy_ties(spark):
     rng = random.Random(2)
     rows = [("big" if n < 200 else "small", n, max(0, rng.gauss(0, 1))) for n in range(203)]
     numbers = frame(spark, "part STRING, id INT, x DOUBLE", rows)
@@ -78,8 +79,13 @@ def test_ranks_and_quantiles_survive_heavy_ties(spark):
     ranks = [(n, rank) for part in (big, small) for rank, (_, n) in enumerate(part, start=1)]
     assert values(with_rank(numbers, "part", ["x", "id"]), "id", "rank") == sorted(ranks)
 
-    found = values(exact_quantiles(numbers, "part", "x", ["id"], [0.1, 0.9]), "part", "level", "x")
-    assert [x for *_, x in found] == [big[19][0], big[179][0], small[0][0], small[2][0]]
+
+@pytest.mark.parametrize("count", [1, 3, 30, 200_000])
+def test_exact_quantiles_match_a_sort_despite_heavy_ties(spark, count):
+    numbers = spark.range(0, count, 1, 4).selectExpr("IF(id % 3 = 1, 0, hash(id) / 7) AS x")
+    ordered = np.sort(numbers.toArrow()["x"])
+    expected = {("x", tenths / 10): ordered[(count * tenths - 1) // 10] for tenths in (1, 5, 9)}
+    assert exact_quantiles(numbers, expected) == expected
 
 
 def test_column_names_are_made_safe_unless_they_would_collide(spark):
