@@ -58,7 +58,7 @@ _OPTIONS = {
     "series": {"nargs": "+", "help": "load only these series"},
     "files": {"required": True, "help": "a CSV log, or a folder of them"},
     "series-id": {"help": "whose logs they are, if the files are not named after their series"},
-    "quarantine": {"help": "new folder for the damaged lines"},
+    "quarantine": {"help": "folder for the damaged lines"},
     "store": {"required": True, "help": "folder to write to"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
@@ -196,6 +196,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s: %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except InputError as error:

@@ -40,7 +40,8 @@ from panelcast.sources.model_store import (
     save_models,
     save_series_models,
 )
-from panelcast.workspace import cached, materialize, report
+from panelcast.sources.reports import report
+from panelcast.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -92,9 +93,7 @@ def run_daily(market: Market, model_dir: str, log: ForecastLog, settings: RunSet
         as_of = select(latest, day="max(as_of_date)").first().day
         reason = retrain_reason(settings.retrain, as_of, models_load=bundle is not None)
         training = panel.where("in_window")
-        metrics = None
-        if settings.evaluate:
-            metrics = materialize(evaluate_cv(training, targets, settings.boosting))
+        metrics = _evaluate(training, settings) if settings.evaluate else None
         if reason != "loaded":
             bundle = train_models(training, targets, settings.boosting)
             save_models(spark, bundle, model_dir)
@@ -106,8 +105,16 @@ def run_daily(market: Market, model_dir: str, log: ForecastLog, settings: RunSet
     return DailyRun(forecasts, skipped, metrics, bundle, reason)
 
 
+def _evaluate(training: DataFrame, settings: RunSettings) -> DataFrame:
+    metrics = materialize(evaluate_cv(training, settings.targets, settings.boosting))
+    for horizon in metrics.collect():
+        logger.info("walk-forward evaluation: %s", horizon.asDict())
+    return metrics
+
+
 def train_and_save(market: Market, model_dir: str, settings: RunSettings) -> Bundle:
     """Only the training half of a run: fit the bundle on the training window and save it."""
+    require_bars(market.in_view())
     panel = market.model_panel(settings.targets)
     with cached(training_window(panel, settings.window_years)) as training:
         bundle = train_models(training, settings.targets, settings.boosting)

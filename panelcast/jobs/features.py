@@ -10,8 +10,9 @@ from panelcast.operators.bars import require_bars, scan_bars
 from panelcast.operators.features import feature_table
 from panelcast.operators.relational import only_keys
 from panelcast.settings import TARGETS, Targets
+from panelcast.sources.reports import report
 from panelcast.sources.stored import GroupTable
-from panelcast.workspace import materialize, report
+from panelcast.workspace import materialize
 
 
 def build_base(market: Market, report_path: str | None = None) -> DataFrame:

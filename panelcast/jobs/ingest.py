@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.bars import (
     BAR_KEY,
@@ -18,8 +18,14 @@ from panelcast.operators.forecast_log import merge_legacy_rows
 from panelcast.operators.log_text import accepted_rows, parse_lines, rejected_lines
 from panelcast.operators.prices import adjust_prices
 from panelcast.settings import TARGETS, History, Targets
+from panelcast.sources.reports import report
 from panelcast.sources.stored import GroupTable, LatestTable, write_snapshot
-from panelcast.workspace import cached, report
+from panelcast.workspace import cached
+
+
+def stored_bars(spark: SparkSession, store: str) -> GroupTable:
+    """The clean bar table that :func:`ingest_bars` keeps under ``store``."""
+    return GroupTable(spark, f"{store}/bars", BAR_KEY)
 
 
 def ingest_bars(
@@ -32,7 +38,7 @@ def ingest_bars(
     """
     spark = deliveries.sparkSession
     ledger = LatestTable(spark, f"{store}/deliveries", DELIVERY_KEY)
-    bars = GroupTable(spark, f"{store}/bars", BAR_KEY)
+    bars = stored_bars(spark, store)
 
     loaded = ledger.upsert(require_bars(scan_bars(deliveries, history, series)))
     bars.put(audited_bars(ledger.read(touching=loaded.select(*BAR_KEY) if bars.exists() else None)))

@@ -17,6 +17,9 @@ from panelcast.models.params import BoostingParams
 # No bin lies above this cut, so a node that has it sends all rows to the left.
 NO_SPLIT = 255
 
+# A split must improve on its leaf by more than this share, or the gain is only rounding noise.
+_NEGLIGIBLE_GAIN = 1e-9
+
 
 class LogGrid(NamedTuple):
     """Fixed, signed, logarithmic buckets with ``2 ** bits`` cells per power of two.
@@ -137,33 +140,52 @@ def split_leaves(
 
     The new leaves hold their penalised mean gradient, which is final for squared loss.
     """
-    rows, gradient = sums.cumsum(axis=-1)
-    gradient -= np.fmax(1 - levels, 0)[:, None, None, None] * rows
-    rows = np.array([rows, rows[..., -1:] - rows])
-    gradient = np.array([gradient, gradient[..., -1:] - gradient])
-    step = gradient / np.maximum(rows + params.l2_penalty, 1)
-    fit = (step * gradient).sum(axis=0)
-    gain = (fit - fit[..., -1:]) * (rows.min(axis=0) >= params.min_leaf_rows)
-    gain[:, :, withheld] = 0
+    rows, gradient = sums
+    gradient = gradient - np.fmax(1 - levels, 0)[:, None, None, None] * rows
+    all_rows, all_gradient = rows[:, :, 0].sum(axis=2), gradient[:, :, 0].sum(axis=2)
 
-    # Single precision hides the rounding noise of the sums, so equal gains stay tied.
-    gain = gain.reshape(*gain.shape[:2], -1).astype(np.float32)
-    feature, cut = np.divmod(gain.argmax(axis=2), params.max_bins)
-    best = gain.max(axis=2)
+    roomy = all_rows >= 2 * params.min_leaf_rows
+    choice, gain = np.zeros(roomy.shape, np.intp), np.zeros(roomy.shape)
+    choice[roomy], gain[roomy] = _best_splits(rows[roomy], gradient[roomy], params, withheld)
     spare_leaves = params.max_leaves - 1 - (trees.cut != NO_SPLIT).sum(axis=1, keepdims=True)
-    place = np.argsort(-best, axis=1, kind="stable").argsort(axis=1)
-    split = (best > 1e-9 * fit[:, :, 0, -1]) & (place < spare_leaves)
-
-    model, leaf = np.indices(split.shape)
-    children = step[:, model, leaf, feature, np.where(split, cut, -1)]
+    split = (gain > 0) & (np.argsort(-gain, kind="stable").argsort() < spare_leaves)
+    feature = choice // params.max_bins * split
+    cut = np.where(split, choice % params.max_bins, NO_SPLIT).astype(np.uint8)
+
+    chosen = (*np.indices(split.shape), feature)
+    goes_left = np.arange(params.max_bins) <= cut[:, :, None]
+    left_rows, left_gradient = ((part[chosen] * goes_left).sum(axis=2) for part in (rows, gradient))
+    left = _step(left_rows, left_gradient, params)
+    right = _step(all_rows - left_rows, all_gradient - left_gradient, params)
     return Trees(
-        np.hstack([trees.feature, feature * split]),
-        np.hstack([trees.cut, np.where(split, cut, NO_SPLIT).astype(np.uint8)]),
-        np.hstack([trees.gain, best * split]),
-        params.learning_rate * np.moveaxis(children, 0, -1).reshape(len(split), -1),
+        np.hstack([trees.feature, feature]),
+        np.hstack([trees.cut, cut]),
+        np.hstack([trees.gain, gain * split]),
+        params.learning_rate * np.dstack([left, right]).reshape(len(split), -1),
     )
 
 
+def _step(rows: np.ndarray, gradient: np.ndarray, params: BoostingParams) -> np.ndarray:
+    return gradient / np.maximum(rows + params.l2_penalty, 1)
+
+
+def _best_splits(
+    rows: np.ndarray, gradient: np.ndarray, params: BoostingParams, withheld: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each leaf's features by bins: the flat index of the best cut, and its gain or zero."""
+    left_rows, left = rows.cumsum(axis=2), gradient.cumsum(axis=2)
+    right_rows, right = left_rows[:, :, -1:] - left_rows, left[:, :, -1:] - left
+    fit = left * _step(left_rows, left, params) + right * _step(right_rows, right, params)
+
+    # Single precision hides the rounding noise of the sums, so equal gains stay tied.
+    gains = (fit - fit[:, :, -1:]).astype(np.float32)
+    gains *= np.minimum(left_rows, right_rows) >= params.min_leaf_rows
+    gains[:, withheld] = 0
+    gains = gains.reshape(-1, rows.shape[1] * rows.shape[2])
+    best = gains.max(axis=1)
+    return gains.argmax(axis=1), best * (best > _NEGLIGIBLE_GAIN * fit[:, 0, -1])
+
+
 def withheld_features(count: int, params: BoostingParams) -> np.ndarray:
     """For each tree of a fit, the random few of ``count`` features that it may not split on."""
     offered = max(1, round(count * params.feature_share))

@@ -61,12 +61,9 @@ def point_in_time_features(
     own_inputs = [name for name in FEATURE_INPUTS if name not in symbols]
     # The oldest bar that the features read has to be filled from itself or from a bar before it.
     far_enough = f"(age >= {FEATURE_SPAN_BARS - 1} OR date = first_date)"
-    ends = [
-        *map(_ends_search, own_inputs),
-        *(f"({name} IS NOT NULL OR date = first_date)" for name in symbols),
-    ]
     conclusive = " AND ".join(
-        over(f"bool_or({far_enough} AND {end})", WHOLE, "request_id") for end in ends
+        over(f"bool_or({far_enough} AND {_ends_search(name)})", WHOLE, "request_id")
+        for name in FEATURE_INPUTS
     )
 
     def answer(runs: DataFrame) -> DataFrame:
@@ -132,12 +129,18 @@ def _with_bar_values(
 def _with_context_closes(
     bars: DataFrame, context_bars: DataFrame, symbols: Mapping[str, str]
 ) -> DataFrame:
-    """Add each context symbol's close on the bar's date, as it was known at ``run_at``."""
+    """Add each symbol's close on the bar's date as known at ``run_at``, and ``first_<name>``."""
     quotes = select(
         distinct_deliveries(context_bars.where(one_of("symbol", symbols.values())), "symbol"),
         "date",
         "fetched_at",
         **{name: f"IF(symbol = {literal(s)}, struct(close), NULL)" for name, s in symbols.items()},
     )
-    seen = as_of_join(bars, quotes, ["date"], "run_at", "fetched_at")
-    return replace_columns(seen, **{name: f"{name}.close" for name in symbols})
+    closes = {name: f"{name}.close" for name in symbols}
+    earliest = {f"first_{name}": f"min({date_if_present(close)})" for name, close in closes.items()}
+    first_dates = select(quotes, **earliest).first().asDict()
+    return replace_columns(
+        as_of_join(bars, quotes, ["date"], "run_at", "fetched_at"),
+        **closes,
+        **{name: f"DATE({literal(day)})" for name, day in first_dates.items()},
+    )

@@ -9,7 +9,8 @@ from panelcast.operators.relational import select
 from panelcast.plans.features import build_features
 from panelcast.plans.inputs import SNAPSHOT, load_market
 from panelcast.settings import EMBARGO_ROWS, FEATURES, FOLD_COUNT, TARGETS, WINDOW_YEARS, History
-from panelcast.workspace import materialize, report
+from panelcast.sources.reports import report
+from panelcast.workspace import materialize
 
 
 def training_matrix(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:

@@ -7,7 +7,6 @@ retried. After :data:`MAX_DELTAS` updates a table is rewritten, which keeps read
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,10 @@ MAX_LISTED_SERIES = 256
 _BOOKKEEPING = [StructField("cleared", BooleanType()), StructField("commit_no", IntegerType())]
 
 
-class StoredTable(ABC):
-    """A table in a :class:`CommitFolder`. Subclasses say how updates combine, by ``keys``."""
+class StoredTable:
+    """A table in a :class:`CommitFolder` that is replaced whole. Subclasses update by ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.folder = CommitFolder(spark, path)
@@ -69,9 +68,9 @@ class StoredTable(ABC):
         """Fold all updates into one commit, sorted by the keys."""
         return self.replace(self.read().orderBy(*self.keys))
 
-    @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The surviving rows among those of several commits."""
+        raise TypeError(f"{self.folder.path} has updates; open it with the class that wrote them")
 
     def _update(self, rows: DataFrame) -> DataFrame:
         earlier = len(self.folder.live())
@@ -150,4 +149,4 @@ class GroupTable(StoredTable):
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return them read back."""
-    return GroupTable(rows.sparkSession, path, keys=[]).replace(rows)
+    return StoredTable(rows.sparkSession, path).replace(rows)

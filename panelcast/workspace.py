@@ -1,20 +1,16 @@
-"""Intermediate results and reports, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor."""
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-logger = logging.getLogger(__name__)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -52,14 +48,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def report(findings: DataFrame, title: str, path: str | None = None) -> DataFrame:
-    """Write ``findings`` as a new table, warn if there are any, and return the table."""
-    spark = findings.sparkSession
-    path = path or new_folder(spark, "report")
-    written = Observation()
-    findings.observe(written, F.expr("count(*) AS n")).write.parquet(path)
-    if count := written.get["n"]:
-        logger.warning("%d %s; listed in %s", count, title, path)
-    return spark.read.schema(findings.schema).parquet(path)

@@ -22,6 +22,7 @@ from panelcast.settings import Targets
 from panelcast.sources import stored
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.log_csv import export_log, read_export, read_log_files
+from panelcast.sources.reports import report
 from panelcast.sources.tables import load_table, read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, table, to_pandas, values
@@ -75,7 +76,7 @@ def test_a_cluster_must_name_its_shared_folder(spark):
 
 
 def test_an_empty_report_warns_nobody(spark, caplog):
-    assert workspace.report(spark.range(5).where("false"), "findings").isEmpty()
+    assert report(spark.range(5).where("false"), "findings").isEmpty()
     assert "findings" not in caplog.text
 
 
