@@ -46,18 +46,20 @@ def parse_lines(files: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """One row per data line, with typed columns and a ``reason`` if the line is damaged."""
     layout = log_csv_schema(targets)
     kinds = {safe_name(name): kind for name, kind in layout.items()}
-    texts = {
-        f"_{name}": f"nullif(get(fields, places[{index}]), '')" for index, name in enumerate(kinds)
-    }
     fields = add_columns(_data_lines(files, list(layout)), fields="split(line, ',')")
-    typed = add_columns(
-        add_columns(fields, **texts), **{n: _parse(f"_{n}", kind) for n, kind in kinds.items()}
-    )
+    texts = add_columns(fields, texts="transform(places, n -> coalesce(get(fields, n), ''))")
+    # The numbers share one loop; a parser per column is too much code for the JVM to compile.
+    numbers = add_columns(texts, numbers=f"transform(texts, text -> {_parse('text', 'DOUBLE')})")
+    values = {
+        name: f"get(numbers, {n})" if kind == "DOUBLE" else _parse(f"get(texts, {n})", kind)
+        for n, (name, kind) in enumerate(kinds.items())
+    }
     reasons = {
         "wrong_field_count": "size(fields) <> width",
-        **{f"invalid_{name}": f"_{name} IS NOT NULL AND {name} IS NULL" for name in kinds},
+        **{f"invalid_{c}": f"{c} IS NULL AND get(texts, {n}) <> ''" for n, c in enumerate(kinds)},
         **{f"missing_{name}": f"{name} IS NULL" for name in ("date_generated", "as_of_close_date")},
     }
+    typed = add_columns(numbers, **values)
     return select(typed, *_ORIGIN, *kinds, "line", reason=first_match(reasons))
 
 

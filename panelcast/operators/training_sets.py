@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,14 +36,13 @@ def assemble_features(frame: DataFrame) -> DataFrame:
     return select(frame, *others, features=vector)
 
 
-def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that have a value in each of ``columns``."""
-    return frame.where(all_present(columns))
+def drop_incomplete(features: DataFrame, targets: Targets = TARGETS) -> DataFrame:
+    """The labelled rows of a stored feature table, which lacks the panel's ``labelled`` flag."""
+    return features.where(all_present([*FEATURES, *targets.horizons]))
 
 
-def training_matrix(features: DataFrame, targets: Targets = TARGETS) -> DataFrame:
-    """Fully labelled rows, once per horizon, with the features in model order and a ``label``."""
-    labelled = drop_incomplete(features, [*FEATURES, *targets.horizons])
+def training_matrix(labelled: DataFrame, targets: Targets = TARGETS) -> DataFrame:
+    """Each labelled row once per horizon, with the features in model order and a ``label``."""
     stacked = select(labelled, *BAR_KEY, *FEATURES, by_horizon(targets.horizons, label="{horizon}"))
     return select(stacked, *BAR_KEY, "horizon", *FEATURES, "label")
 

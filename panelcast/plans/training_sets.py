@@ -6,7 +6,6 @@ from panelcast.operators import folds as splits
 from panelcast.operators import training_sets
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import select
-from panelcast.plans.features import build_features
 from panelcast.plans.inputs import SNAPSHOT, load_market
 from panelcast.settings import EMBARGO_ROWS, FEATURES, FOLD_COUNT, TARGETS, WINDOW_YEARS, History
 from panelcast.sources.reports import report
@@ -15,7 +14,8 @@ from panelcast.workspace import materialize
 
 def training_matrix(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
     """Complete feature rows in model order, with one label per horizon."""
-    return training_sets.training_matrix(build_features(spark, data_dir, history))
+    panel = load_market(spark, data_dir, history).panel()
+    return training_sets.training_matrix(panel.where("labelled"))
 
 
 def training_window(

@@ -136,6 +136,11 @@ def test_labels_kept_apart_match_the_training_matrix(spark, odd_dir, panel):
     assert_same_rows(features.join_targets(window, labels).select(*columns), matrix)
 
 
+def test_a_published_feature_table_gives_the_same_training_matrix(panel):
+    published = training_sets.drop_incomplete(features.feature_table(panel))
+    assert_same_rows(*map(training_sets.training_matrix, (published, panel.where("labelled"))))
+
+
 def test_an_unlimited_window_keeps_every_labelled_row(panel):
     assert training_sets.training_window(panel, 0).count() == panel.where("labelled").count()
 
