@@ -21,7 +21,7 @@ from panelcast.settings import CONTEXT_SYMBOLS, TARGETS, History, Targets
 class Backdrop:
     """What a series is seen against: the context feed, the earnings feed and the dates in view.
 
-    Without ``backfill``, a series' leading gaps are not filled with values from their future.
+    Without ``backfill``, features are never computed from values that were filled in backward.
     """
 
     context_bars: DataFrame

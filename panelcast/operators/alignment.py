@@ -58,8 +58,12 @@ def backward_fill(frame: DataFrame, columns: Sequence[str], by: str = SERIES) ->
     return replace_columns(frame, **{n: f"last({n}, true) OVER {newest_first}" for n in columns})
 
 
-def fill_gaps(frame: DataFrame, columns: Sequence[str], by: str = SERIES) -> DataFrame:
-    """A forward fill and then a backward fill, with a single sort."""
+def fill_gaps(
+    frame: DataFrame, columns: Sequence[str], by: str = SERIES, backfill: bool = True
+) -> DataFrame:
+    """A forward fill and then, unless switched off, a backward fill, with a single sort."""
+    if not backfill:
+        return forward_fill(frame, columns, by)
     return replace_columns(frame, **{name: _nearest(name, by) for name in columns})
 
 
@@ -111,6 +115,6 @@ def filled_closes(closes: DataFrame) -> DataFrame:
 
 def split_base(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate filled bars into the base table and the series left out, with a ``reason``."""
-    judged = add_columns(filled, reason=LEFT_OUT_REASON)
-    base = select(judged.where("reason IS NULL"), *BAR_KEY, *BASE_VALUES)
-    return base, select(judged.where("reason IS NOT NULL"), "series_id", "reason").distinct()
+    flagged = add_columns(filled, reason=LEFT_OUT_REASON)
+    base = select(flagged.where("reason IS NULL"), *BAR_KEY, *BASE_VALUES)
+    return base, select(flagged.where("reason IS NOT NULL"), "series_id", "reason").distinct()

@@ -24,7 +24,7 @@ from panelcast.functions.windows import (
     return_volatility,
     rolling_volatility,
 )
-from panelcast.operators.alignment import LEFT_OUT_REASON, date_if_present, fill_gaps, forward_fill
+from panelcast.operators.alignment import LEFT_OUT_REASON, date_if_present, fill_gaps
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.events import event_proximity_flag
 from panelcast.operators.relational import add_columns, keep_latest, select
@@ -124,7 +124,7 @@ def feature_panel(
     first_seen = ", ".join(earliest_value(date_if_present(name)) for name in FEATURE_INPUTS)
     dated = add_columns(event_proximity_flag(bars, events), known_from=f"greatest({first_seen})")
     base = add_columns(
-        (fill_gaps if backfill else forward_fill)(dated, FEATURE_INPUTS),
+        fill_gaps(dated, FEATURE_INPUTS, backfill=backfill),
         left_out=LEFT_OUT_REASON,
         is_newest=f"{ahead('date')} IS NULL",
         label_date=ahead("date", max(targets.steps)),
@@ -171,14 +171,16 @@ def latest_labelled_row(panel: DataFrame, targets: Targets = TARGETS) -> DataFra
     return keep_latest(feature_table(panel.where("labelled"), targets), ["series_id"], ["date"])
 
 
-def newest_feature_rows(bars: DataFrame, events: DataFrame, by: str = SERIES) -> DataFrame:
+def newest_feature_rows(
+    bars: DataFrame, events: DataFrame, by: str = SERIES, backfill: bool = True
+) -> DataFrame:
     """The last of each history's unfilled ``bars``, with features and ``left_out`` added.
 
     Fills reach back without limit, so they come first; the rolling statistics then only run
     over the few bars that the newest row depends on.
     """
     counted = add_columns(
-        fill_gaps(bars, FEATURE_INPUTS, by),
+        fill_gaps(bars, FEATURE_INPUTS, by, backfill),
         _later=f"{over('count(*)', WHOLE, by)} - {over('row_number()', by=by)}",
     )
     featured = with_features(counted.where(f"_later < {FEATURE_SPAN_BARS}"), by)

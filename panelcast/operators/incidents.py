@@ -41,12 +41,12 @@ def trading_halts(filled: DataFrame, min_bars: int = MIN_HALTED_BARS) -> DataFra
     A halt feeds the models returns of exactly zero, and a long one leaves no volume ratio, so
     that the series cannot be scored. ``reopen_ret`` is null while the halt lasts.
     """
-    judged = add_columns(
+    flagged = add_columns(
         filled,
         halted=f"coalesce(volume = 0 AND close = {lagged('close')}, false)",
         next_close=ahead("close"),
     )
-    runs = add_columns(judged, run=over("count_if(NOT halted)", SO_FAR)).where("halted")
+    runs = add_columns(flagged, run=over("count_if(NOT halted)", SO_FAR)).where("halted")
     halts = aggregate(
         runs,
         ["series_id", "run"],

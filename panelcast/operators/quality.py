@@ -48,7 +48,7 @@ def skipped_series(summary: DataFrame) -> DataFrame:
 
 def validate_series(panel: DataFrame, deliveries: DataFrame, watchlist: DataFrame) -> DataFrame:
     """A status for every series that is watched or was ever delivered."""
-    judged = aggregate(
+    statuses = aggregate(
         panel, ["series_id"], n_bars="count(*)", n_labelled="count_if(labelled)", status=_STATUS
     )
     mentions = union_all(
@@ -59,7 +59,7 @@ def validate_series(panel: DataFrame, deliveries: DataFrame, watchlist: DataFram
     )
     known = aggregate(mentions, ["series_id"], listed="bool_or(listed)")
     return select(
-        known.join(judged, "series_id", "left"),
+        known.join(statuses, "series_id", "left"),
         "series_id",
         "listed",
         n_bars="coalesce(n_bars, 0)",

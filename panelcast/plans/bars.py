@@ -24,7 +24,11 @@ def ingest_bars(
     series: Sequence[str] | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Load downloads into a clean stored table, absorbing refetches, retries and corrections."""
+    """Merge the price feed into the bar table at ``store`` and return that table.
+
+    Downstream readers then get one cleaned row per series and date, however often it was fetched.
+    ``deliveries`` and ``bad_values`` show how much trouble each bar was.
+    """
     deliveries = load_table(spark, data_dir, "daily_bars")
     return ingest.ingest_bars(deliveries, store or new_folder(spark, "bars"), history, series)
 
@@ -32,24 +36,38 @@ def ingest_bars(
 def ingest_unadjusted_bars(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Store as-traded prices as repaired bars, adjusted for splits and dividends."""
+    """Make the as-traded feed comparable over time, and keep the result at ``store``.
+
+    Without this, a split or a quote in cents would look like a huge return. ``unit_factor`` and
+    ``adj_factor`` record what each bar was multiplied by.
+    """
     deliveries = load_table(spark, data_dir, "unadjusted_bars")
     return ingest.ingest_unadjusted_bars(deliveries, store or new_folder(spark, "adjusted-bars"))
 
 
 def repair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The as-traded bars quoted a hundred times too high or low, with their corrected prices."""
+    """An audit trail of the unit repairs that :func:`ingest_unadjusted_bars` makes.
+
+    Each row has the close as delivered, the two neighbours that gave it away, and the new prices.
+    """
     return prices.repair_prices(bars.current_bars(load_table(spark, data_dir, "unadjusted_bars")))
 
 
 def last_close(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """Each series' as-of date and last close, and how many weekdays its feed lags."""
+    """Where each series' feed stands: the date and price that a forecast would start from.
+
+    A ``lag_weekdays`` above zero, or a ``close_date`` before ``as_of_date``, means that this
+    starting point is old.
+    """
     closes = bars.current_closes(load_deliveries(spark, data_dir, history))
     return bars.last_close(closes, expected_through=history.end - timedelta(days=1))
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery that altered a bar already received."""
+    """The change history of the price feed, with one row each time a known bar came back different.
+
+    Use it to trace why features or forecasts for a past day are no longer what they were.
+    """
     return bars.bar_revisions(load_table(spark, data_dir, "daily_bars"))
 
 
@@ -65,28 +83,41 @@ def trading_halts(spark: SparkSession, data_dir: str, history: History = SNAPSHO
 
 
 def scan_context(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """The closes of the market proxy and the volatility index, one row per date."""
+    """The context feed reduced to a date, ``spy`` and ``vix``, before any gap is filled."""
     return alignment.scan_context(load_table(spark, data_dir, "context_bars"), history)
 
 
 def align_to_calendar(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """The context on each series' own trading days, with the date each value stems from."""
+    """The ``spy`` and ``vix`` that each bar's features are built from, and when they were quoted.
+
+    A source date other than the bar's own marks a value that was carried over a gap.
+    """
     calendar = bars.bar_dates(load_deliveries(spark, data_dir, history))
     return alignment.align_to_calendar(calendar, scan_context(spark, data_dir, history), history)
 
 
 def fill_bar_gaps(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """Every missing bar value, with what fills it and where that comes from."""
+    """Account for the values that the base table invents: one row per filled cell.
+
+    Rows with the ``direction`` backward deserve attention, since they borrow from the future.
+    """
     return alignment.explain_fills(bars.current_bars(load_deliveries(spark, data_dir, history)))
 
 
 def build_base(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """The gap-free base table: each series' bars with the context on its own trading days."""
+    """Bars, ``spy`` and ``vix`` side by side and without holes, as the features need them.
+
+    Fails if there are no bars. Series that never have a close or context are reported and dropped.
+    """
     return feature_jobs.build_base(load_market(spark, data_dir, history))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """Holes in each series' calendar, where a one-row return silently spans several days."""
+    """Weekdays that a series skips between two of its bars.
+
+    Features count bars, so they take such a jump for a single day. If the market had no bar either,
+    it was probably a holiday; otherwise the feed is suspect.
+    """
     calendar = bars.bar_dates(load_deliveries(spark, data_dir, history))
     context = bars.scan_bars(load_table(spark, data_dir, "context_bars"), history)
     market = context.where(f"symbol = {literal(CONTEXT_SYMBOLS['spy'])}")

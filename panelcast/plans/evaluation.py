@@ -18,33 +18,37 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors, direction accuracy, band coverage and band width per series and horizon."""
+    """The five standard metrics of a stored evaluation, one row per series and horizon."""
     return evaluation.forecast_metrics(_predictions(spark, data_dir))
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of each series and horizon as a readable line."""
+    """:func:`forecast_metrics` as text, for pasting into a message or a job log."""
     return evaluation.metrics_report(_predictions(spark, data_dir))
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy from fold to fold over the whole panel, with a pooled total per horizon."""
+    """Whether performance holds up over time: the metrics per fold, and for ``all`` folds."""
     return evaluation.fold_metrics(_predictions(spark, data_dir))
 
 
 def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often outcomes fall at or below each quantile model, and its pinball loss."""
+    """Whether the bands mean what they say. ``share_below`` should be close to the band's level."""
     return evaluation.quantile_calibration(_predictions(spark, data_dir))
 
 
 def metrics_near_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics on days near earnings, next to those on all other days."""
+    """The metrics split by ``er_flag``, to see if the bands widen enough around announcements."""
     flagged = event_proximity_flag(_predictions(spark, data_dir), recent_events(spark, data_dir))
     return evaluation.forecast_metrics(flagged, by=["horizon", "er_flag"])
 
 
 def series_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched series, ranked by how much the model beats a no-change forecast."""
+    """A league table of the watchlist per horizon.
+
+    ``skill`` is the share of the error of always predicting zero that the model removes. Below
+    zero, its forecasts do more harm than good.
+    """
     watchlist = load_table(spark, data_dir, "watchlist")
     return evaluation.series_skill_ranking(_predictions(spark, data_dir), watchlist)
 
@@ -52,7 +56,11 @@ def series_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_walk_forward(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """The walk-forward metrics of constant forecasts, the yardstick for trained models."""
+    """What the metrics would be with no features at all.
+
+    Each fold predicts the mean and quantiles of its own training targets. A model that does no
+    better has learned nothing.
+    """
     panel = load_market(spark, data_dir, history).panel()
     folds = walk_forward_folds(select(panel.where("labelled"), *BAR_KEY, *TARGETS.horizons))
     return evaluation.forecast_metrics(evaluation.constant_forecasts(folds))

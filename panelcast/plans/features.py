@@ -22,14 +22,14 @@ LAST_REFRESH = datetime.combine(SNAPSHOT_DAY - timedelta(weeks=1), time.min)
 
 
 def recent_events(spark: SparkSession, data_dir: str, limit: int = EVENT_LIMIT) -> DataFrame:
-    """The earnings calendar: each series' newest event days, in the venue's time."""
+    """The announcement days behind ``er_flag``: up to ``limit`` per series, dated at the venue."""
     return events.recent_events(load_table(spark, data_dir, "earnings_dates"), limit)
 
 
 def event_proximity_flag(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """For every trading day, whether an earnings event is near, and which."""
+    """``er_flag`` for every bar, with the announcement that set it and the days since then."""
     calendar = bar_dates(load_deliveries(spark, data_dir, history))
     flagged = events.event_proximity_flag(calendar, recent_events(spark, data_dir))
     return select(flagged, "*", days_from_event="datediff(date, event_date)")
@@ -38,7 +38,7 @@ def event_proximity_flag(
 def rolling_return_stats(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """The daily log return with its lags, trailing means and volatilities, from closes alone."""
+    """The momentum and volatility features, which need no feed but the series' own closes."""
     closes = filled_closes(current_closes(load_deliveries(spark, data_dir, history)))
     return features.rolling_return_stats(closes)
 
@@ -46,18 +46,27 @@ def rolling_return_stats(
 def forward_returns(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, targets: Targets = TARGETS
 ) -> DataFrame:
-    """Each bar's future log return per horizon, and the date on which it becomes known."""
+    """The targets in long form: one row per bar and horizon whose outcome is in the data.
+
+    ``label_date`` says when that outcome was first observable, which any honest split must respect.
+    """
     closes = filled_closes(current_closes(load_deliveries(spark, data_dir, history)))
     return features.forward_returns(closes, targets)
 
 
 def build_features(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """All model features and return targets for every series and trading day."""
+    """The feature table: one row per bar with its close, the model inputs and the targets.
+
+    A series' first 21 rows lack some features and its last five lack a target; those stay null.
+    """
     return features.feature_table(load_market(spark, data_dir, history).panel())
 
 
 def latest_features(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """The row to score for each series: its newest, which has no targets yet."""
+    """What tonight's forecasts would be made from: one feature row per series.
+
+    Only series that are ``complete`` and have a ``last_labelled_date`` get a forecast.
+    """
     return features.latest_features(load_market(spark, data_dir, history).panel())
 
 

@@ -21,7 +21,10 @@ def _log_and_deliveries(
 def logged_forecast_accuracy(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
-    """The live track record: the metrics of logged forecasts whose target day has closed."""
+    """How the forecasts that were really issued have done, per series and horizon.
+
+    Unlike a backtest this cannot have peeked. Forecasts still waiting for their close do not count.
+    """
     log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
     return log_audit.track_record(log, current_closes(deliveries))
 
@@ -29,7 +32,10 @@ def logged_forecast_accuracy(
 def target_date_mismatches(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
-    """Logged forecasts whose weekday target date is not the trading day that was predicted."""
+    """Forecasts that will be settled against the wrong day.
+
+    Models predict a number of bars ahead while the log counts weekdays; ``shift_days`` is the gap.
+    """
     log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
     return log_audit.target_date_mismatches(log, bar_dates(deliveries))
 
@@ -37,20 +43,20 @@ def target_date_mismatches(
 def missing_forecast_days(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
-    """Stretches of trading days for which the scheduled job logged no forecast."""
+    """Outages of the nightly job, as runs of bars without a log row, for a catch-up to close."""
     log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
     return log_audit.missing_forecast_days(deliveries, log)
 
 
 def stale_forecasts(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Logged forecasts that rest on a close the source has since revised or withdrawn."""
+    """Candidates for a replay: log rows whose starting close the feed no longer confirms."""
     log = open_log(spark, data_dir, log_path)
     bars = current_bars(log.relevant(load_table(spark, data_dir, "daily_bars")))
     return log_audit.stale_forecasts(log.read(), bars)
 
 
 def crossed_bands(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Logged forecasts whose quantiles cross, or whose point lies outside its own band."""
+    """Log rows that contradict themselves, which can happen because each model is fitted alone."""
     return log_audit.crossed_bands(open_log(spark, data_dir, log_path).read())
 
 
@@ -61,7 +67,7 @@ def recent_forecast_bands(
     log_path: str | None = None,
     days: int = log_audit.CHART_DAYS,
 ) -> DataFrame:
-    """The chart table: the watched series' latest price bands and the closes that followed."""
+    """Data for a fan chart of the watchlist: the last ``days`` forecasts next to what happened."""
     log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
     watchlist = load_table(spark, data_dir, "watchlist")
     return log_audit.recent_forecast_bands(log, watchlist, current_closes(deliveries), days)

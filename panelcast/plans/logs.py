@@ -15,26 +15,32 @@ from panelcast.workspace import new_folder
 
 
 def forecast_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored returns as wide log rows, with target dates, prices and empty actuals."""
+    """The rows that the pending scores would add to the log, one per run and as-of date."""
     return forecasts.forecast_log_rows(load_table(spark, data_dir, "model_scores"))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored returns as a readable table of rounded point and quantile returns and prices."""
+    """The pending scores for reading: a line for each point forecast and each band, with prices."""
     return forecasts.forecast_report(load_table(spark, data_dir, "model_scores"))
 
 
 def upsert_forecast_log(
     spark: SparkSession, data_dir: str, log_path: str | None = None
 ) -> DataFrame:
-    """Merge the scores into the stored log, which keeps one row per series and as-of date."""
+    """Log the pending scores and return the stored log.
+
+    Where a day is already logged the later run wins, so doing this twice is harmless.
+    """
     log = open_log(spark, data_dir, log_path)
     log.merge(forecast_log_rows(spark, data_dir))
     return log.read()
 
 
 def compact_forecast_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Rewrite the append-only log with only the last forecast of each series and as-of date."""
+    """Store a copy of the append-only log without its superseded rows, and return it.
+
+    ``versions`` remembers how many runs each surviving row stands for.
+    """
     compacted = forecast_log.compact_log(load_table(spark, data_dir, "forecast_log"))
     return write_snapshot(compacted, store or new_folder(spark, "compacted-log"))
 
@@ -42,7 +48,10 @@ def compact_forecast_log(spark: SparkSession, data_dir: str, store: str | None =
 def backfill_actuals(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:
-    """Fill the stored log's actuals with the realised close and return of each target date."""
+    """Record in the stored log what came of each forecast, and return the log.
+
+    The feed overrides actuals that were typed in. A target day without a close is left as it is.
+    """
     log = open_log(spark, data_dir, log_path)
     log.settle(load_deliveries(spark, data_dir, history))
     return log.read()
@@ -51,25 +60,34 @@ def backfill_actuals(
 def export_log_csv(
     spark: SparkSession, data_dir: str, log_path: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Export the log as one CSV file per series, and return the files' lines."""
+    """Write the log to ``store`` for spreadsheets, a file per series, and return the lines."""
     store = store or new_folder(spark, "log-export")
     export_log(open_log(spark, data_dir, log_path).read(), store)
     return log_text.exported_lines(read_export(spark, store))
 
 
 def import_log_csv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Read CSV logs of varying layouts into typed rows, setting damaged lines aside."""
+    """Turn the old CSV logs into a typed table at ``store``, with each row's file and line.
+
+    Lines that cannot be trusted go to a report instead of failing the import.
+    """
     files = load_table(spark, data_dir, "log_files")
     return import_logs(files, store or new_folder(spark, "imported-log"))
 
 
 def merge_legacy_logs(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Consolidate the CSV logs and the stored log into one history."""
+    """Fold the old CSV logs into the stored log, so that audits see the whole history.
+
+    The newest forecast of each day wins; ``file_path`` is set where it came from a file.
+    """
     log = open_log(spark, data_dir, log_path)
     files = load_table(spark, data_dir, "log_files")
     return import_logs(files, log.table.folder.path, merge_with=log.read())
 
 
 def sanitize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The safe name of every column of every CSV log, and the names that would collide."""
+    """Preview how the headers of the CSV logs would fare as table columns.
+
+    ``collides`` marks names that become indistinguishable once unsafe characters are replaced.
+    """
     return log_text.header_names(load_table(spark, data_dir, "log_files"))

@@ -14,7 +14,11 @@ from panelcast.workspace import materialize
 def validate_series(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, strict: bool = False
 ) -> DataFrame:
-    """Whether each watched or delivered series can be forecast; ``strict`` fails if any cannot."""
+    """A readiness check ahead of the nightly job, with one ``status`` per known series.
+
+    It also covers watched series that never arrived. With ``strict``, anything but ``ok`` is an
+    error.
+    """
     market = load_market(spark, data_dir, history)
     watchlist = load_table(spark, data_dir, "watchlist")
     statuses = quality.validate_series(market.panel(), market.deliveries, watchlist)
@@ -25,7 +29,7 @@ def validate_series(
 
 
 def null_profile(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """Missing features and targets per series, which explain lost training rows."""
+    """How sparse each series' features and targets are; any null costs a training row."""
     groups = {"features": FEATURES, "targets": list(TARGETS.horizons)}
     return quality.null_profile(build_features(spark, data_dir, history), groups)
 
@@ -33,23 +37,29 @@ def null_profile(spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 def approx_return_bands(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """Each series' historical return quantiles, to compare the forecast bands with."""
+    """The bands one would quote with no model, from all past returns of a series and horizon."""
     return profiles.return_bands(forward_returns(spark, data_dir, history))
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """Every feature's distribution year by year, to spot drift that calls for retraining."""
+    """Range and sketched percentiles per feature and year.
+
+    Trees cannot extrapolate, so a feature that has left its old range is a reason to retrain.
+    """
     return profiles.feature_quantiles(build_features(spark, data_dir, history))
 
 
 def approx_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail forecast errors month by month, over all series."""
+    """Sketched percentiles of the absolute error per horizon and month, which expose bad spells."""
     predictions = pool_fold_predictions([load_table(spark, data_dir, "fold_predictions")])
     return profiles.error_percentiles(predictions)
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct series and bars per week of downloads, to spot rate limits and wasted fetches."""
+    """Weekly volume of the price feed: rows, and sketched counts of the series and bars in them.
+
+    A drop in series suggests throttling; many more rows than bars, needless downloads.
+    """
     return profiles.feed_coverage(load_table(spark, data_dir, "daily_bars"))

@@ -17,7 +17,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's settings with the defaults applied, its history range, and whether it is valid."""
+    """What each start of the nightly job actually asked for, once blanks take their defaults.
+
+    ``status`` names the first thing wrong with a request. The other queries here skip such
+    requests.
+    """
     return select(
         resolve_requests(load_table(spark, data_dir, "run_requests")),
         "request_id",
@@ -34,13 +38,19 @@ def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each past run received: how many bars, up to which day, at which last close."""
+    """The extent of the data behind each valid run, as the feed stood at that moment.
+
+    This separates runs that went wrong from runs that were starved of bars.
+    """
     deliveries = load_table(spark, data_dir, "daily_bars")
     return point_in_time.requested_history(_requests(spark, data_dir), deliveries)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature row each past run scored, from only what had been delivered when it ran."""
+    """The model input of each valid run, free of all corrections that came later.
+
+    Today's feature table cannot explain an old forecast, because its bars have been revised since.
+    """
     return point_in_time.point_in_time_features(
         _requests(spark, data_dir),
         load_table(spark, data_dir, "daily_bars"),
@@ -50,19 +60,30 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run trains or loads, and whether loaded models already saw its as-of date."""
+    """Apply the retrain policy to each past run, given the model files of its time.
+
+    ``looks_ahead`` marks replays whose saved models had already been trained on the day in
+    question.
+    """
     requests = _requests(spark, data_dir)
     as_of = arrivals.as_of_dates(requests, load_table(spark, data_dir, "daily_bars"))
     return retraining.retrain_decision(requests, as_of, load_table(spark, data_dir, "model_files"))
 
 
 def model_bundle_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which series have a loadable set of saved models, and which sets are partial or mixed."""
+    """An inventory of the model folders, one row per series.
+
+    It finds saves that stopped half way, sets mixed from several trainings, and models that expect
+    other features.
+    """
     return retraining.model_bundle_status(load_table(spark, data_dir, "model_files"))
 
 
 def weekly_retrain_schedule(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT
 ) -> DataFrame:
-    """Which training would serve each trading day under the weekly policy, and for how long."""
+    """The trainings that ``weekly`` implies for each series, and how long each stays in service.
+
+    A Monday holiday skips a training, which shows as a larger ``max_age_days``.
+    """
     return retraining.weekly_retrain_schedule(bar_dates(load_deliveries(spark, data_dir, history)))

@@ -13,7 +13,7 @@ from panelcast.workspace import materialize
 
 
 def training_matrix(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
-    """Complete feature rows in model order, with one label per horizon."""
+    """Every labelled bar once per horizon, in the shape that an outside learner would take."""
     panel = load_market(spark, data_dir, history).panel()
     return training_sets.training_matrix(panel.where("labelled"))
 
@@ -21,7 +21,11 @@ def training_matrix(spark: SparkSession, data_dir: str, history: History = SNAPS
 def training_window(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, years: int = WINDOW_YEARS
 ) -> DataFrame:
-    """Each series' last ``years`` of labelled rows, the set that the nightly job trains on."""
+    """The rows that the nightly job learns from.
+
+    The ``years`` count back from each series' own last labelled bar, so a delisted series still
+    contributes a full window.
+    """
     window = training_sets.training_window(load_market(spark, data_dir, history).panel(), years)
     return select(window, *BAR_KEY, "cutoff", *FEATURES, *TARGETS.horizons)
 
@@ -33,7 +37,10 @@ def walk_forward_folds(
     folds: int = FOLD_COUNT,
     embargo: int = EMBARGO_ROWS,
 ) -> DataFrame:
-    """Each series' own expanding folds. Series too short to split are reported."""
+    """The ``role`` of each labelled bar in each fold, when every series is split on its own.
+
+    These folds suit per-series models. Series with too few rows are reported and left out.
+    """
     panel = materialize(select(load_market(spark, data_dir, history).panel(), *BAR_KEY, "labelled"))
     report(splits.short_series(panel, folds), "series are too short to split")
     split = splits.walk_forward_folds(panel.where("labelled"), folds, embargo)
@@ -47,7 +54,11 @@ def panel_folds(
     folds: int = FOLD_COUNT,
     embargo: int = EMBARGO_ROWS,
 ) -> DataFrame:
-    """The folds of the whole panel, cut by date, with the number of rows in each role."""
+    """The test periods that pooled models are evaluated on, and how many rows play each part.
+
+    A pooled model would learn one series' test days from another series, so these folds are cut at
+    the same dates for all.
+    """
     panel = load_market(spark, data_dir, history).panel()
     labelled = materialize(select(panel.where("labelled"), *BAR_KEY, "label_date"))
     return splits.describe_panel_folds(labelled, splits.plan_panel_folds(labelled, folds, embargo))
