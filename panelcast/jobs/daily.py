@@ -158,7 +158,8 @@ def catch_up(market: Market, model_dir: str, log: ForecastLog, settings: RunSett
 
 def select_series(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The newest rows of the series that can be forecast, and a report of the other series."""
-    summary = materialize(series_summary(panel, train_rows="count_if(in_window)"))
+    # The summary is hundreds of times smaller than the panel and needs that many fewer partitions.
+    summary = materialize(series_summary(panel, train_rows="count_if(in_window)").hint("rebalance"))
     return ready_series(summary), report(skipped_series(summary), "series were skipped")
 
 

@@ -9,7 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import temporary_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +46,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached inside the block. Lost partitions are recomputed from lineage."""
-    frame.persist()
+    # Unless told otherwise, Spark caches one partition per shuffle partition, however small.
+    with temporary_setting(frame.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        frame.persist()
     try:
         yield frame
     finally:

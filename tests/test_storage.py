@@ -75,6 +75,14 @@ def test_a_cluster_must_name_its_shared_folder(spark):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_an_empty_report_warns_nobody(spark, caplog):
     assert report(spark.range(5).where("false"), "findings").isEmpty()
     assert "findings" not in caplog.text
@@ -117,6 +125,8 @@ def test_groups_are_replaced_whole_and_can_vanish_and_return(spark, tmp_path):
     groups.put(frame(spark, VERSIONS, [("a", 1), ("a", 2), ("b", 1), ("c", 1)]))
     groups.put(frame(spark, VERSIONS, [("a", 0)]), frame(spark, "key STRING", [("a",), ("b",)]))
     assert values(groups.read(), "key", "version") == [("a", 0), ("c", 1)]
+    with pytest.raises(TypeError, match="has updates"):
+        stored.StoredTable(spark, str(tmp_path)).read()
     groups.put(frame(spark, VERSIONS, [("b", 5)]))
     assert values(groups.compact(), "key", "version") == [("a", 0), ("b", 5), ("c", 1)]
 
