@@ -51,6 +51,14 @@ def positions_in(values: np.ndarray | pa.Array, table: np.ndarray | pa.Array) ->
     return pc.index_in(values, pa.array(table)).fill_null(-1).to_numpy()
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit integers with their bits stirred, one to one (the finaliser of SplitMix64)."""
+    bits = values.astype(np.uint64)
+    bits = (bits ^ bits >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ bits >> np.uint64(31)
+
+
 def contiguous(column: ArrowColumn) -> pa.Array:
     """``column`` as a single array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -97,19 +105,21 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
     return (batch[rows] for batch in batches for rows in slices(batch[column]))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``key`` into tables of about ``rows`` rows.
+class GroupBuffer:
+    """Regroups batches that are sorted by ``key`` into tables of about ``rows`` rows.
 
     No key is divided between two tables.
     """
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        starts, done = run_offsets(held[key].to_numpy())[:-1], 0
-        while (group := np.searchsorted(starts, done + rows)) < len(starts):
-            yield held[done : starts[group]]
-            done = starts[group]
-        held = held[done:]
-    if held is not None and held.num_rows:
-        yield held
+
+    def __init__(self, key: str, rows: int) -> None:
+        self._key, self._rows = key, rows
+        self.rest: list[pa.Table] = []
+
+    def add(self, batch: pa.RecordBatch) -> list[pa.Table]:
+        """The tables that ``batch`` completes. What is still open stays in ``rest``."""
+        held = pa.concat_tables([*self.rest, pa.Table.from_batches([batch])])
+        starts, edges = run_offsets(held[self._key].to_numpy())[:-1], [0]
+        while (group := np.searchsorted(starts, edges[-1] + self._rows)) < len(starts):
+            edges.append(starts[group])
+        self.rest = [held[edges[-1] :]] if held.num_rows else []
+        return [held[start:end] for start, end in zip(edges, edges[1:])]

@@ -11,13 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.expressions import literal, one_of
-from panelcast.llm import bpe, host_quality, packing, secret_scan, surrogates, vocabulary
+from panelcast.llm import bpe, host_quality, packing, secret_scan, surrogates, toxicity, vocabulary
+from panelcast.llm.jaccard import jaccard_join
+from panelcast.llm.neighbours import nearest_neighbours
+from panelcast.llm.substring_dedup import remove_repeated_passages
+from panelcast.llm.suffix_dedup import remove_repeated_bytes
 from panelcast.operators.relational import select
 from panelcast.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SURROGATE_KEY_SETTING = "spark.panelcast.surrogates.secret"
+TOXIC_FROM = 0.5
+
+# The fifth of the documents whose labels are never learned from, so that scores can be judged.
+_HELD_OUT = "crc32(STRING(doc_id)) % 5 = 0"
 
 
 def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -30,6 +38,49 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from a data folder's documents and labels, without the held-out ones."""
+    labels = load(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
+    return toxicity.train_toxicity(load(spark, data_dir), labels)
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left when every repeated string of 200 bytes is cut everywhere."""
+    return select(
+        remove_repeated_bytes(load(spark, data_dir)),
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        n_spans="BIGINT(size(spans))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left when every run of 20 words that occurred before is cut."""
+    uneven_space = literal(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
+    return select(
+        remove_repeated_passages(load(spark, data_dir)),
+        "doc_id",
+        "n_words",
+        "n_removed",
+        kept_sha256=f"sha2(trim(regexp_replace(text, {uneven_space}, ' ')), 256)",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, how likely it is toxic, and on which hits."""
+    return select(
+        toxicity.score_toxicity(load(spark, data_dir), toxicity_model(spark, data_dir)),
+        "doc_id",
+        held_out=_HELD_OUT,
+        score="score",
+        predicted=f"INT(score >= {literal(TOXIC_FROM)})",
+        n_hits="n_hits",
+        n_quoted="n_quoted",
+    )
+
+
 def mixture_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +136,17 @@ def pii_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -
     return select(rewritten, "doc_id", "text", "entities", n_entities="BIGINT(size(entities))")
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near copies, linked by 85% of their four-word shingles."""
+    return jaccard_join(load(spark, data_dir), shingle_words=4, threshold=0.85, count_links=False)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality signals, its source's shrunk failure rate, and whether it stays."""
     return select(
