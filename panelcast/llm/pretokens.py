@@ -39,13 +39,14 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _byte_classes(data: np.ndarray, borders: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The class of the character that each byte belongs to. Cut-off characters get any class."""
     found = classes[:256][data]
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     for width in (2, 3, 4):
-        places = np.minimum(leads[widths == width, None] + np.arange(width), len(data) - 1)
+        places = leads[widths == width, None] + np.arange(width)
+        places = places[~borders.take(places[:, 1:], mode="clip").any(axis=1)]
         bits = data[places] & np.array([0x7F >> width, *[0x3F] * (width - 1)])
         points = (bits << 6 * np.arange(width)[::-1]).sum(axis=1)
         found[places] = classes.take(points, mode="clip")[:, None]
@@ -54,8 +55,9 @@ def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def piece_offsets(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The offsets of all pieces of the texts that lie between ``offsets`` in ``data``."""
-    kinds = _byte_classes(data, classes)
-    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts, borders = np.zeros((2, len(data) + 1), dtype=bool)
+    borders[offsets] = True
+    kinds = _byte_classes(data, borders, classes)
     starts[1:-1] = kinds[1:] != kinds[:-1]
     starts[offsets] = False
 
@@ -64,7 +66,7 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     last = after - 1
     starts[after] = data[last] != ord(" ")
     for _ in range(2):
-        last -= (data[last] & 0xC0 == 0x80) & (last > 0)
+        last -= (data[last] & 0xC0 == 0x80) & ~borders[last]
     starts[last] = True
     starts[offsets] = True
 
