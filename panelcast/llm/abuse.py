@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,8 +27,8 @@ REPORT_CUES = (
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _OPENING_QUOTES, _CLOSING_QUOTES = tuple("\"'“„‘«"), tuple("\"'”“’»")
 
-# What a hit counts for with no, one and two edits.
-_EDIT_WEIGHTS = (1.0, 0.6, 0.3)
+# The share of its weight that a hit keeps per edit.
+_EDIT_DISCOUNT = 0.6
 
 # A context score doubles a hit's weight per point. Quotation marks around the hit give this score,
 # a cue right beside it gives 1 or -1, and the sum is kept within the range.
@@ -39,9 +40,10 @@ _PLAIN = (0.0, 0, False, False)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive ``terms``, ``harmless`` words that resemble them, and the reach of a context."""
+    """Abusive ``terms`` with the edits each allows, abusive ``stems``, and ``harmless`` words."""
 
-    terms: frozenset[str] = frozenset()
+    terms: Mapping[str, int]
+    stems: frozenset[str] = frozenset()
     harmless: frozenset[str] = frozenset()
     context_words: int = 6
 
@@ -51,16 +53,21 @@ class AbuseReader:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
-        self._trie = FuzzyTrie(term.translate(_LOOKALIKES) for term in lexicon.terms)
+        self._trie = FuzzyTrie(lexicon.terms, lexicon.stems)
         self._cues = dict.fromkeys(ADDRESS_CUES.split(), 1) | dict.fromkeys(REPORT_CUES.split(), -1)
         self._find_words = regex.compile(WORD_PATTERN).findall
         self._read_token = lru_cache(1 << 18)(self._read_token)
 
+    def matches(self, word: str) -> list[tuple[int, str]]:
+        """The terms near a lower-case word, whose digits and signs may also stand for letters."""
+        found = self._trie.matches(word)
+        return found if word.isalpha() else found + self._trie.matches(word.translate(_LOOKALIKES))
+
     def weight(self, word: str) -> float:
         """What a lower-case word counts for by itself: 1 for a term, less if misspelled, or 0."""
-        edits = self._trie.distance(word if word.isalpha() else word.translate(_LOOKALIKES))
-        harmless = edits is None or word in self._lexicon.harmless or word.isdigit()
-        return 0.0 if harmless else _EDIT_WEIGHTS[edits]
+        found = self.matches(word)
+        harmless = not found or word in self._lexicon.harmless or word.isdigit()
+        return 0.0 if harmless else _EDIT_DISCOUNT ** min(found)[0]
 
     def read(self, texts: pa.Array) -> pa.StructArray:
         """Per text: ``n_hits``, ``n_quoted`` of them, and ``evidence``, their total weight."""

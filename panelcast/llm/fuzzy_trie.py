@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 # The automaton forgets its states when it has built so many.
 _MAX_STATES = 100_000
@@ -10,6 +10,9 @@ _MAX_STATES = 100_000
 # The trie nodes that the letters read so far can reach, each with the least number of edits.
 _State = frozenset[tuple[int, int]]
 
+# The trie's root, and the node that a word stays in once it has gone beyond a stem.
+_ROOT, _ANY_ENDING = 0, 1
+
 
 def allowed_edits(term: str) -> int:
     """How many insertions, deletions and substitutions still leave ``term`` recognisable."""
@@ -22,20 +25,23 @@ class FuzzyTrie:
     A position in the product is a trie node with a number of edits. The product is made
     deterministic as words are read, so that a word soon costs one lookup per letter, and usually
     stops after a few letters, however large the lexicon is.
+
+    ``terms`` gives the edits that each term allows. One of the ``stems``, spelled exactly, may be
+    followed by any ending; that matches the empty term with one edit.
     """
 
-    def __init__(self, terms: Iterable[str]) -> None:
-        self._children: list[dict[str, int]] = [{}]
-        self._budget = {0: 0}
-        self._accepts: dict[int, int] = {}
-        for term in terms:
-            self._insert(term)
-        self._start = self._closure([(0, 0)])
+    def __init__(self, terms: Mapping[str, int], stems: Iterable[str] = ()) -> None:
+        self._children: list[dict[str, int]] = [{}, {}]
+        self._budget = {_ROOT: 0, _ANY_ENDING: 1}
+        self._ends = {self._insert(term, edits): (term, edits) for term, edits in terms.items()}
+        self._ends[_ANY_ENDING] = "", 1
+        self._open_ended = {(_ANY_ENDING, 1), *((self._insert(stem, 0), 0) for stem in stems)}
+        self._start = self._closure([(_ROOT, 0)])
         self._moves: dict[_State, dict[str, _State]] = {}
         self._known: dict[_State, _State] = {}
 
-    def distance(self, word: str) -> int | None:
-        """The fewest edits that turn ``word`` into a term that allows so many, or ``None``."""
+    def matches(self, word: str) -> list[tuple[int, str]]:
+        """The distance from ``word`` to each term that allows so many edits, nearest first."""
         if len(self._moves) > _MAX_STATES:
             self._moves, self._known = {}, {}
         state = self._start
@@ -45,25 +51,28 @@ class FuzzyTrie:
                 reached = self._step(state, letter)
                 moves[letter] = self._known.setdefault(reached, reached)
             if not (state := moves[letter]):
-                return None
-        return min((n for node, n in state if n <= self._accepts.get(node, -1)), default=None)
+                return []
+        ended = ((edits, *self._ends[node]) for node, edits in state if node in self._ends)
+        return sorted((edits, term) for edits, term, allowed in ended if edits <= allowed)
 
-    def _insert(self, term: str) -> None:
-        node, edits = 0, allowed_edits(term)
-        self._budget[0] = max(self._budget[0], edits)
+    def _insert(self, term: str, edits: int) -> int:
+        node = _ROOT
+        self._budget[node] = max(self._budget[node], edits)
         for letter in term:
             if letter not in self._children[node]:
                 self._children[node][letter] = len(self._children)
                 self._children.append({})
             node = self._children[node][letter]
             self._budget[node] = max(self._budget.get(node, 0), edits)
-        self._accepts[node] = edits
+        return node
 
     def _step(self, state: _State, letter: str) -> _State:
         """Read ``letter`` as an extra one, as the term's next one, or in place of that."""
         reached = [(node, edits + 1) for node, edits in state]
         for node, edits in state:
             reached += [(to, edits + (own != letter)) for own, to in self._children[node].items()]
+        if state & self._open_ended:
+            reached.append((_ANY_ENDING, 1))
         return self._closure(reached)
 
     def _closure(self, reached: list[tuple[int, int]]) -> _State:

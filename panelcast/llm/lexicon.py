@@ -1,68 +1,89 @@
 """Learning which words are abusive from labelled documents.
 
-A *unit* is a word, or the stem that it shares with its other forms. A unit is abusive if nearly
-only toxic documents use it, and more of them than chance explains. The copies of one toxic document
-would make all its rare words look so. They always come with the same stronger unit, though, and so
-the documents that one other unit explains count only once.
+A *unit* is a word, or a stem that it shares with its other forms; each distinct word of a document
+is one use of its units. A unit is abusive if nearly all its uses are in toxic documents, and more
+than chance explains. The copies of one toxic document would make all its rare words look so. They
+always come with the same stronger unit, though, so the uses that one other unit explains count once.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import literal
 from panelcast.llm.abuse import WORD_PATTERN, AbuseReader, Lexicon
 from panelcast.llm.frames import settle
+from panelcast.llm.fuzzy_trie import allowed_edits
 from panelcast.operators.relational import add_columns, aggregate, select
 
 MAX_TERMS = 20_000
 MIN_PRECISION = 0.8
+MIN_DOCS = 3
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5, 6)
 # The log likelihood ratio that a unit needs beyond the log of the number of documents.
 _EVIDENCE_MARGIN = 2.0
+_STRAY_HITS_PER_DOCUMENT = 0.01
 
 
 def learn_lexicon(
     labelled: DataFrame, seed_terms: Iterable[str] = (), max_terms: int = MAX_TERMS
 ) -> Lexicon:
-    """The ``seed_terms`` and the ``max_terms`` most used abusive words of the ``labelled`` rows.
+    """The ``seed_terms``, and the abusive units of rows with ``doc_id``, ``text`` and ``toxic``.
 
-    These have ``doc_id``, ``text`` and ``toxic``. Words that resemble a term, but that clean
-    documents use more than once, are listed as harmless.
+    The words under an abusive stem become terms too, if mostly toxic documents use them. Terms,
+    stems and harmless words are each limited to the ``max_terms`` most important.
     """
-    stems = f"transform(filter(words, w -> length(w) >= {_STEM_LETTERS}), w -> {_stem('w')})"
-    words = f"array_distinct(regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0))"
-    uses = select(
-        add_columns(labelled, words=words),
-        "doc_id",
-        "toxic",
-        unit=f"explode_outer(array_union(words, {stems}))",
+    distinct = f"array_distinct(regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0))"
+    beginnings = (
+        f"transform(filter(words, w -> length(w) >= {letters}), w -> {_stem('w', letters)})"
+        for letters in _STEM_LETTERS
     )
+    units = f"explode_outer(concat(words, {', '.join(beginnings)}))"
+    uses = select(add_columns(labelled, words=distinct), "doc_id", "toxic", unit=units)
     counts = settle(aggregate(uses, ["unit"], in_toxic="sum(toxic)", in_clean="sum(1 - toxic)"))
     precise = counts.where(f"in_toxic >= {MIN_PRECISION} * (in_toxic + in_clean)")
-    abusive = F.broadcast(_abusive_units(labelled, uses, precise, max_terms))
+    abusive = settle(_abusive_units(labelled, uses, precise, max_terms))
 
-    is_word, own_units = "NOT endswith(unit, '~')", f"explode(array(word, {_stem('word')}))"
-    candidates = select(precise.where(is_word), word="unit", uses="in_toxic")
-    learned = add_columns(candidates, unit=own_units).join(abusive, "unit").drop("unit").distinct()
-    lexicon = Lexicon(_most_used(learned, max_terms) | {term.lower() for term in seed_terms})
-    clean = select(counts.where(is_word).where("in_clean > 1"), word="unit", uses="in_clean")
-    return replace(lexicon, harmless=_most_used(_lookalikes(clean, lexicon), max_terms))
+    words = select(counts.where("NOT endswith(unit, '~')"), "in_toxic", "in_clean", word="unit")
+    own_units = ", ".join(["word", *(_stem("word", letters) for letters in _STEM_LETTERS)])
+    suspects = add_columns(words.where("in_toxic > in_clean"), unit=f"explode(array({own_units}))")
+    learned = suspects.join(F.broadcast(abusive), "unit").drop("unit").distinct()
+    terms = [*map(str.lower, seed_terms), *(row.word for row in _most_used(learned, max_terms))]
+    stems = frozenset(row.unit[:-1] for row in abusive.where("endswith(unit, '~')").collect())
+    lexicon = Lexicon({term: allowed_edits(term) for term in terms}, stems)
+    innocent = _most_used(_lookalikes(words.where("in_clean > in_toxic"), lexicon), max_terms)
+    return _restrained(lexicon, innocent, labelled.count())
 
 
-def _stem(word: str) -> str:
-    return f"left({word}, {_STEM_LETTERS}) || '~'"
+def _restrained(lexicon: Lexicon, innocent: list[Row], docs: int) -> Lexicon:
+    """``lexicon``, changed so that it leaves alone the ``innocent`` words that it matches.
+
+    Those in repeated use are listed. Those used once tell how often yet others will turn up (Good,
+    1953), so a term that has too many of them at some distance must be spelled more exactly.
+    """
+    reader, terms = AbuseReader(lexicon), dict(lexicon.terms)
+    strays = Counter(m for row in innocent if row.in_clean == 1 for m in reader.matches(row.word))
+    for (edits, term), count in strays.items():
+        if term and edits and count * len(terms) > _STRAY_HITS_PER_DOCUMENT * docs:
+            terms[term] = min(terms[term], edits - 1)
+    harmless = frozenset(row.word for row in innocent if row.in_clean > 1)
+    return replace(lexicon, terms=terms, harmless=harmless)
+
+
+def _stem(word: str, letters: int = _STEM_LETTERS[0]) -> str:
+    return f"left({word}, {letters}) || '~'"
 
 
-def _most_used(words: DataFrame, limit: int) -> frozenset[str]:
-    return frozenset(row.word for row in words.orderBy(F.desc("uses"), "word").take(limit))
+def _most_used(words: DataFrame, limit: int) -> list[Row]:
+    return words.orderBy(F.expr("in_toxic + in_clean").desc(), "word").take(limit)
 
 
 def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame, limit: int) -> DataFrame:
@@ -83,8 +104,9 @@ def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame, limit
     leader = f"max(struct(strength, {_stem('unit')} AS stem)) OVER (PARTITION BY doc_id).stem"
     led = add_columns(uses.where("toxic = 1").join(strongest, "unit"), leader=leader)
     keys = ["unit", "in_toxic", "in_clean"]
-    by_leader = aggregate(led, [*keys, "leader"], docs="count(*)")
-    explained = aggregate(by_leader, keys, most=f"max(IF(leader = {_stem('unit')}, 1, docs))")
+    by_leader = aggregate(led, [*keys, "leader"], uses="count(*)", docs="count(DISTINCT doc_id)")
+    most = f"max(IF(leader = {_stem('unit')}, 1, uses))"
+    explained = aggregate(by_leader, keys, most=most, docs="sum(docs)").where(f"docs >= {MIN_DOCS}")
     own = "(in_toxic - most + 1)"
     above_chance = f"{own} > {literal(share)} * ({own} + in_clean)"
     return explained.where(f"{evidence(own)} >= {needed} AND {above_chance}").select("unit")
