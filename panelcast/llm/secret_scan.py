@@ -40,7 +40,7 @@ ALLOW_LIST = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity hashes of published files
     r"(?i:example|placeholder|changeme|abcdefgh|01234567|xxxxxx)",  # stand-ins
-    r"^(?:[A-Z]?[a-z]{3,}(?![a-z])|[A-Z]{2,}(?![A-Za-z0-9])|[a-z]{0,2}[0-9]{0,4}(?:[+/_-]|$))+$",
+    r"^(?:[A-Za-z][a-z]{2,}(?![a-z])|[A-Z]{2,}(?![^\W_])|[a-z]{0,2}[0-9]{0,4}(?:[+/_-]|$))+$",
 )
 
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
