@@ -29,7 +29,10 @@ SHELF_BYTES = 4 << 20
 _ROW_BYTES = 64
 _MAX_SHRINKAGE = 32
 
-_SENT_SCHEMA = "shelf long, bucket long, times long, indexed boolean, keys array<int>"
+_SENT_SCHEMA = (
+    "shelf long, bucket long, indexed array<int>, probing array<int>, "
+    "repeated array<int>, repeats array<long>"
+)
 _COUNT_SCHEMA = "shelf long, bucket long, buckets long, keys array<int>, totals array<long>"
 
 # From a shelf's documents and notes: the hash of each key occurrence, and which are indexed.
@@ -101,7 +104,7 @@ class Shelves:
             return cells.append_column("shelf", pa.repeat(docs["shelf"][0], cells.num_rows))
 
         def add_up(cells: pa.Table) -> pa.Table:
-            counts = _shared_counts(cells.sort_by("shelf"))
+            counts = _shared_counts(cells)
             return counts.append_column("buckets", pa.repeat(buckets, counts.num_rows))
 
         sent = self.read(send, _SENT_SCHEMA, **notes)
@@ -134,27 +137,43 @@ def _shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _key_cells(hashes: np.ndarray, indexed: np.ndarray | None, buckets: int) -> pa.Table:
-    """A shelf's distinct keys, in one list per bucket, number of occurrences and index flag."""
+    """Per bucket, a shelf's distinct keys, and how many more times it has those ``repeated``."""
     occurrences = _shortened(hashes, buckets)
     keys, times = np.unique(occurrences, return_counts=True)
     flags = np.full(len(keys), indexed is None)
     if indexed is not None:
         flags[np.searchsorted(keys, np.sort(occurrences[indexed]))] = True
-    order = np.argsort((times * 2 + flags).astype(np.uint16), kind="stable")
-    columns = {"bucket": keys[order] >> 32, "times": times[order], "indexed": flags[order]}
-    cells = arrays.run_offsets(*columns.values())
-    lists = arrays.list_column(keys[order].astype(np.int32), cells)
-    return pa.table({**{name: c[cells[:-1]] for name, c in columns.items()}, "keys": lists})
+    cells, low_bits = arrays.run_offsets(keys >> 32), keys.astype(np.int32)
+
+    def lists(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        return arrays.list_column(values[chosen], arrays.offsets_of(chosen)[cells])
+
+    return pa.table(
+        {
+            "bucket": keys[cells[:-1]] >> 32,
+            "indexed": lists(low_bits, flags),
+            "probing": lists(low_bits, ~flags),
+            "repeated": lists(low_bits, times > 1),
+            "repeats": lists(times - 1, times > 1),
+        }
+    )
 
 
 def _shared_counts(cells: pa.Table) -> pa.Table:
-    """From the cells of one bucket, ordered by shelf: each shelf's shared keys and their totals."""
-    keys, lengths = arrays.elements_of(cells["keys"])
-    cell, key = arrays.owners(lengths), arrays.numbered(keys)
-    totals = np.bincount(key, cells["times"].to_numpy()[cell]).astype(np.int64)
-    indexed = np.bincount(key, cells["indexed"].to_numpy()[cell]) > 0
-    shared = np.flatnonzero((indexed & (totals > 1))[key])
-    rows = arrays.run_offsets(cells["shelf"].to_numpy()[cell[shared]])
+    """From the cells of one bucket: each shelf's shared keys and their totals."""
+    lists = [arrays.elements_of(cells[name]) for name in ("indexed", "probing", "repeated")]
+    n_indexed, n_distinct = np.cumsum([len(values) for values, _ in lists[:2]])
+    keys = np.concatenate([values for values, _ in lists])
+    key = arrays.numbered(keys)
+    times = np.append(np.ones(n_distinct), arrays.elements_of(cells["repeats"])[0])
+    totals = np.bincount(key, times).astype(np.int64)
+    # Keys are numbered as they first appear, so the indexed ones have the lowest numbers.
+    totals[key[:n_indexed].max(initial=-1) + 1 :] = 0
+
+    cell = np.concatenate([arrays.owners(lengths) for _, lengths in lists[:2]])
+    shared = np.flatnonzero(totals[key[:n_distinct]] > 1)
+    shared = shared[np.argsort(cell[shared], kind="stable")]
+    rows = arrays.run_offsets(cell[shared])
     return (
         cells.select(["shelf", "bucket"])
         .take(cell[shared][rows[:-1]])
