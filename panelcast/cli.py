@@ -6,7 +6,8 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from panelcast import settings
 from panelcast.errors import InputError
 from panelcast.jobs import daily, ingest
 from panelcast.jobs.alerts import run_alerts
+from panelcast.jobs.requests import run_requests
 from panelcast.jobs.research import run_research
+from panelcast.jobs.schedule import Schedule
 from panelcast.market import Backdrop, Market
 from panelcast.models.direction import ALERT_CONFIDENCE
 from panelcast.models.params import PRODUCTION, QUICK
@@ -24,7 +27,7 @@ from panelcast.session import build_session
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.log_csv import export_log, read_log_files
 from panelcast.sources.tables import FILE_FORMATS, read_table, stream_table
-from panelcast.streaming.bars import LiveForecasts
+from panelcast.streaming.feeds import AllFeedsForecasts, feed_events
 from panelcast.workspace import materialize
 
 _PRESETS = {"production": PRODUCTION, "quick": QUICK}
@@ -60,11 +63,16 @@ _OPTIONS = {
     "series-id": {"help": "whose logs they are, if the files are not named after their series"},
     "quarantine": {"help": "folder for the damaged lines"},
     "store": {"required": True, "help": "folder to write to"},
+    "report": {"help": "folder for the list of skipped series"},
+    "watchlist": {"help": "series to account for even if they have no bars"},
+    "at": {"type": datetime.fromisoformat, "help": "UTC time of the run, if not the present one"},
+    "requests": {"required": True, "help": "run requests, each with its own series and settings"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
 _HISTORY = ("today", "start", "end", "end-policy")
-_FEEDS = ("bars", "context", "earnings", "format", "market-symbol", "volatility-symbol")
+_PARQUET_FEEDS = ("bars", "context", "earnings", "market-symbol", "volatility-symbol")
+_FEEDS = (*_PARQUET_FEEDS, "format")
 
 
 def _history(args: argparse.Namespace) -> settings.History:
@@ -76,12 +84,16 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, "daily_bars", args.bars, args.format)
 
 
+def _symbols(args: argparse.Namespace) -> dict[str, str]:
+    return {"spy": args.market_symbol, "vix": args.volatility_symbol}
+
+
 def _backdrop(spark: SparkSession, args: argparse.Namespace, history: settings.History) -> Backdrop:
     return Backdrop(
         read_table(spark, "context_bars", args.context, args.format),
         read_table(spark, "earnings_dates", args.earnings, args.format),
         history,
-        {"spy": args.market_symbol, "vix": args.volatility_symbol},
+        _symbols(args),
     )
 
 
@@ -89,6 +101,12 @@ def _market(spark: SparkSession, args: argparse.Namespace) -> Market:
     return Market(_deliveries(spark, args), _backdrop(spark, args, _history(args)))
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> Market:
+    """The market for jobs that work out for themselves where history ends."""
+    open_ended = settings.History(getattr(args, "start", date.min), date.max)
+    return Market(_deliveries(spark, args), _backdrop(spark, args, open_ended))
+
+
 def _preview(rows: DataFrame) -> None:
     """Print the first rows, with prices rounded to two decimals and other numbers to six."""
     rounded = {
@@ -102,13 +120,33 @@ def _preview(rows: DataFrame) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or retrain the models, forecast every series and log the forecasts."""
     how = daily.RunSettings(args.retrain, args.window_years, args.cv, _PRESETS[args.boosting])
-    run = daily.run_daily(_market(spark, args), args.models_dir, ForecastLog(spark, args.log), how)
+    log = ForecastLog(spark, args.log)
+    run = daily.run_daily(_market(spark, args), args.models_dir, log, how, args.report)
     print(f"Models: {run.reason}, trained through {run.bundle.trained_through}")
     if run.metrics is not None:
-        _preview(run.metrics)
+        print(*sorted(horizon.line for horizon in run.metrics.collect()), sep="\n")
     _preview(run.forecasts)
 
 
+def _night(spark: SparkSession, args: argparse.Namespace) -> None:
+    """One scheduled night: take in new bars, retrain weekly, forecast, log and settle."""
+    feeds = _feeds(spark, args)
+    if args.watchlist:
+        watchlist = read_table(spark, "watchlist", args.watchlist, args.format)
+        feeds = replace(feeds, watchlist=watchlist)
+    reports = args.report or f"{args.store}/reports"
+    schedule = Schedule(spark, args.store, reports, ForecastLog(spark, args.log))
+    how = daily.RunSettings("weekly", args.window_years, boosting=_PRESETS[args.boosting])
+    _preview(schedule.run_night(feeds, args.at, how))
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out a table of run requests, each with its own settings."""
+    requests = read_table(spark, "run_requests", args.requests, args.format)
+    log, params = ForecastLog(spark, args.log), _PRESETS[args.boosting]
+    _preview(run_requests(requests, _feeds(spark, args), args.models_dir, log, params))
+
+
 def _research(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate, train and forecast on all history, saving nothing."""
     _preview(run_research(_market(spark, args), params=_PRESETS[args.boosting]))
@@ -117,7 +155,8 @@ def _research(spark: SparkSession, args: argparse.Namespace) -> None:
 def _per_series(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train separate models for every series, forecast with them and log the forecasts."""
     how = daily.RunSettings(window_years=args.window_years, boosting=_PRESETS[args.boosting])
-    forecasts = materialize(daily.run_per_series(_market(spark, args), args.models_dir, how))
+    market = _market(spark, args)
+    forecasts = materialize(daily.run_per_series(market, args.models_dir, how, args.report))
     daily.log_forecasts(ForecastLog(spark, args.log), forecasts, how.targets)
     _preview(forecasts)
 
@@ -137,10 +176,15 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh forecasts as Parquet bar files arrive, with the saved models."""
-    backdrop = _backdrop(spark, args, settings.History(args.start, date.max))
-    live = LiveForecasts(args.store, backdrop, args.models_dir, ForecastLog(spark, args.log))
-    live.start(stream_table(spark, "daily_bars", args.bars), args.every).awaitTermination()
+    """Refresh forecasts with the saved models as Parquet files arrive in the feeds' folders."""
+    history, log = settings.History(args.start, date.max), ForecastLog(spark, args.log)
+    live = AllFeedsForecasts(spark, args.store, history, args.models_dir, log, _symbols(args))
+    events = feed_events(
+        stream_table(spark, "daily_bars", args.bars),
+        stream_table(spark, "context_bars", args.context),
+        stream_table(spark, "earnings_dates", args.earnings) if args.earnings else None,
+    )
+    live.start(events, args.every).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,8 +201,7 @@ def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge forecast logs kept as CSV into the stored log."""
     files = read_log_files(spark, args.files, args.series_id)
-    logged = ForecastLog(spark, args.log).read()
-    merged = ingest.import_logs(files, args.log, logged, args.quarantine)
+    merged = ingest.merge_logs(files, ForecastLog(spark, args.log), args.quarantine)
     print(f"The log holds {merged.count()} rows")
 
 
@@ -168,15 +211,18 @@ def _export_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _MODELS_AND_LOG = ("models-dir", "log")
+_OUTPUTS = (*_MODELS_AND_LOG, "report")
 _TRAINING = ("window-years", "boosting")
 
 _COMMANDS = {
-    "daily": (_daily, (*_FEEDS, *_HISTORY, *_TRAINING, "retrain", "cv", *_MODELS_AND_LOG)),
-    "per-series": (_per_series, (*_FEEDS, *_HISTORY, *_TRAINING, *_MODELS_AND_LOG)),
+    "daily": (_daily, (*_FEEDS, *_HISTORY, *_TRAINING, "retrain", "cv", *_OUTPUTS)),
+    "night": (_night, (*_FEEDS, "watchlist", "start", "at", *_TRAINING, "store", "log", "report")),
+    "requests": (_requests, (*_FEEDS, "requests", "boosting", *_MODELS_AND_LOG)),
+    "per-series": (_per_series, (*_FEEDS, *_HISTORY, *_TRAINING, *_OUTPUTS)),
     "alerts": (_alerts, (*_FEEDS, *_HISTORY, *_TRAINING, "confidence", "store")),
     "research": (_research, (*_FEEDS, *_HISTORY, "boosting")),
     "catch-up": (_catch_up, (*_FEEDS, *_HISTORY, "window-years", *_MODELS_AND_LOG)),
-    "stream": (_stream, (*_FEEDS, "start", *_MODELS_AND_LOG, "store", "every")),
+    "stream": (_stream, (*_PARQUET_FEEDS, "start", *_MODELS_AND_LOG, "store", "every")),
     "ingest": (_ingest, ("bars", "format", *_HISTORY, "series", "store")),
     "settle": (_settle, ("bars", "format", *_HISTORY, "log")),
     "import-log": (_import_log, ("files", "series-id", "log", "quarantine")),

@@ -23,3 +23,7 @@ class NoModelsError(InputError):
 
 class UnreadySeriesError(InputError):
     """Strict validation found series that cannot be forecast."""
+
+
+class ConcurrentWriteError(InputError):
+    """Another job changed a stored table during this one's write, which was therefore not kept."""

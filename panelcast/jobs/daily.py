@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -17,12 +17,19 @@ from panelcast.models.params import PRODUCTION, BoostingParams
 from panelcast.models.per_series import predict_per_series, train_per_series
 from panelcast.models.pooled import train_models
 from panelcast.models.scoring import predict
-from panelcast.models.validation import evaluate_cv
+from panelcast.models.validation import evaluate_and_train, out_of_fold_predictions
 from panelcast.operators.bars import require_bars
+from panelcast.operators.evaluation import evaluation_summary
 from panelcast.operators.features import AS_OF_COLUMNS
 from panelcast.operators.forecasts import as_forecasts, as_scores, forecast_log_rows
 from panelcast.operators.log_audit import unlogged_rows
-from panelcast.operators.quality import ready_series, series_summary, skipped_series
+from panelcast.operators.quality import (
+    latest_summary,
+    ready_series,
+    series_summary,
+    skipped_series,
+    with_absent_series,
+)
 from panelcast.operators.relational import select
 from panelcast.operators.retraining import retrain_reason
 from panelcast.operators.training_sets import training_window, with_training_window
@@ -63,9 +70,13 @@ class RunSettings:
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What a run did. ``reason`` says why it trained, or is ``loaded``."""
+    """What a run did. ``reason`` says why it trained, or is ``loaded``.
+
+    ``statuses`` accounts for every series. ``metrics`` also holds each horizon's readable ``line``.
+    """
 
     forecasts: DataFrame
+    statuses: DataFrame
     skipped: DataFrame
     metrics: DataFrame | None
     bundle: Bundle
@@ -76,40 +87,64 @@ class DailyRun:
         return self.reason != "loaded"
 
 
-def run_daily(market: Market, model_dir: str, log: ForecastLog, settings: RunSettings) -> DailyRun:
+def run_daily(
+    market: Market,
+    model_dir: str,
+    log: ForecastLog,
+    settings: RunSettings,
+    report_path: str | None = None,
+    now: datetime | None = None,
+) -> DailyRun:
     """Forecast every ready series from its newest bar, and put the forecasts in the log.
 
-    Models and log are each replaced in one step and in that order, so a run that stops anywhere
-    can just be started again.
+    All other series are listed at ``report_path``. Models and log are each changed in one step and
+    in that order, so a run that stops anywhere can just be started again.
     """
-    spark, targets = market.deliveries.sparkSession, settings.targets
+    spark, targets, years = market.deliveries.sparkSession, settings.targets, settings.window_years
     require_bars(market.in_view())
     bundle = None if settings.retrain == "always" else load_models(spark, model_dir, targets)
-    panel = with_training_window(market.model_panel(targets), settings.window_years)
-    read_once = bundle is not None and settings.retrain == "never" and not settings.evaluate
 
-    with nullcontext() if read_once else cached(panel):
-        latest, skipped = select_series(panel)
+    with ExitStack() as caches:
+        training = None
+        if bundle is None or settings.evaluate:
+            panel = with_training_window(market.model_panel(targets), years)
+            training = caches.enter_context(cached(panel)).where("in_window")
+            summary = _summarize(panel)
+        else:
+            summary = materialize(latest_summary(market.latest(targets, years)))
+        statuses, skipped = _account_for_series(market, summary, report_path)
+        latest = ready_series(summary)
         as_of = select(latest, day="max(as_of_date)").first().day
         reason = retrain_reason(settings.retrain, as_of, models_load=bundle is not None)
-        training = panel.where("in_window")
-        metrics = _evaluate(training, settings) if settings.evaluate else None
-        if reason != "loaded":
-            bundle = train_models(training, targets, settings.boosting)
-            save_models(spark, bundle, model_dir)
-        elif as_of is not None and bundle.trained_through >= as_of:
-            logger.warning("the saved models were trained on %s or later days", as_of)
-
+        if reason != "loaded" and training is None:
+            window = training_window(market.model_panel(targets), years)
+            training = caches.enter_context(cached(window))
+        metrics, trained = _learn(training, settings, train=reason != "loaded")
+
+    if trained is not None:
+        save_models(spark, bundle := trained, model_dir)
+    elif as_of is not None and bundle.trained_through >= as_of:
+        logger.warning("the saved models were trained on %s or later days", as_of)
     forecasts = materialize(forecast_next(bundle, latest, targets, details=["train_rows"]))
-    log_forecasts(log, forecasts, targets)
-    return DailyRun(forecasts, skipped, metrics, bundle, reason)
-
-
-def _evaluate(training: DataFrame, settings: RunSettings) -> DataFrame:
-    metrics = materialize(evaluate_cv(training, settings.targets, settings.boosting))
-    for horizon in metrics.collect():
-        logger.info("walk-forward evaluation: %s", horizon.asDict())
-    return metrics
+    log_forecasts(log, forecasts, targets, now=now)
+    return DailyRun(forecasts, statuses, skipped, metrics, bundle, reason)
+
+
+def _learn(
+    training: DataFrame | None, settings: RunSettings, train: bool
+) -> tuple[DataFrame | None, Bundle | None]:
+    """The metrics if the settings ask for them, and new models if ``train`` does."""
+    targets, params = settings.targets, settings.boosting
+    if not settings.evaluate:
+        return None, train_models(training, targets, params) if train else None
+    if train:
+        tested, bundle = evaluate_and_train(training, targets, params)
+    else:
+        tested, bundle = out_of_fold_predictions(training, targets.interval_only(), params), None
+    metrics = materialize(evaluation_summary(tested, ["horizon"], targets))
+    for horizon in metrics.orderBy("horizon").collect():
+        logger.info("walk-forward evaluation of %s", horizon.line)
+    return metrics, bundle
 
 
 def train_and_save(market: Market, model_dir: str, settings: RunSettings) -> Bundle:
@@ -122,15 +157,18 @@ def train_and_save(market: Market, model_dir: str, settings: RunSettings) -> Bun
     return bundle
 
 
-def run_per_series(market: Market, model_dir: str, settings: RunSettings) -> DataFrame:
+def run_per_series(
+    market: Market, model_dir: str, settings: RunSettings, report_path: str | None = None
+) -> DataFrame:
     """Train, save and apply a separate set of models for every ready series."""
     targets = settings.targets
     require_bars(market.in_view())
     with cached(with_training_window(market.model_panel(targets), settings.window_years)) as panel:
-        latest, _ = select_series(panel)
+        summary = _summarize(panel)
+        _account_for_series(market, summary, report_path)
         trained = train_per_series(panel.where("in_window"), targets, settings.boosting)
         models = save_series_models(trained, model_dir)
-    predicted = predict_per_series(latest, models, targets)
+    predicted = predict_per_series(ready_series(summary), models, targets)
     return as_forecasts(predicted, targets, details=["train_rows", "mean_label"])
 
 
@@ -156,11 +194,17 @@ def catch_up(market: Market, model_dir: str, log: ForecastLog, settings: RunSett
     return forecasts
 
 
-def select_series(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The newest rows of the series that can be forecast, and a report of the other series."""
+def _summarize(panel: DataFrame) -> DataFrame:
     # The summary is hundreds of times smaller than the panel and needs that many fewer partitions.
-    summary = materialize(series_summary(panel, train_rows="count_if(in_window)").hint("rebalance"))
-    return ready_series(summary), report(skipped_series(summary), "series were skipped")
+    return materialize(series_summary(panel, train_rows="count_if(in_window)").hint("rebalance"))
+
+
+def _account_for_series(
+    market: Market, summary: DataFrame, report_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The status of every expected series, and the stored report of those that are skipped."""
+    statuses = with_absent_series(summary, market.expected_series())
+    return statuses, report(skipped_series(statuses), "series were skipped", report_path)
 
 
 def forecast_next(
@@ -171,9 +215,19 @@ def forecast_next(
 
 
 def log_forecasts(
-    log: ForecastLog, forecasts: DataFrame, targets: Targets, run_seq: int | None = None
+    log: ForecastLog,
+    forecasts: DataFrame,
+    targets: Targets,
+    run_seq: int | None = None,
+    now: datetime | None = None,
 ) -> None:
-    """Log ``forecasts`` as one run, stamped with the present time in UTC."""
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    """Log ``forecasts`` as one run, stamped with ``now`` or else the present time."""
+    now = now or utc_now()
     run_seq = log.next_run_seq() if run_seq is None else run_seq
-    log.overwrite(forecast_log_rows(as_scores(forecasts, run_seq, now, targets), targets))
+    scores = as_scores(forecasts, literal(run_seq), literal(now), targets)
+    log.overwrite(forecast_log_rows(scores, targets))
+
+
+def utc_now() -> datetime:
+    """The present time as the tables hold times: in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.expressions import literal
 from panelcast.market import Market
-from panelcast.operators.alignment import BASE_VALUES, fill_gaps, split_base
-from panelcast.operators.bars import require_bars, scan_bars
-from panelcast.operators.features import feature_table
-from panelcast.operators.relational import only_keys
+from panelcast.operators.alignment import base_table, left_out_series
+from panelcast.operators.bars import BAR_KEY, require_bars, scan_bars
+from panelcast.operators.features import feature_columns, feature_table
+from panelcast.operators.relational import add_columns, only_keys, select
 from panelcast.settings import TARGETS, Targets
+from panelcast.sources.layout import BY_BAR_DATE
 from panelcast.sources.reports import report
 from panelcast.sources.stored import GroupTable
 from panelcast.workspace import materialize
@@ -18,28 +20,28 @@ from panelcast.workspace import materialize
 def build_base(market: Market, report_path: str | None = None) -> DataFrame:
     """Gap-free bars with their context. Series that cannot be filled are reported, not fatal."""
     require_bars(market.in_view())
-    filled = fill_gaps(market.backdrop.with_context(market.bars()), BASE_VALUES)
-    base, left_out = split_base(materialize(filled))
-    report(left_out, "series have no close or no context and were left out", report_path)
-    return base
+    bars = market.backdrop.with_context(market.bars())
+    report(left_out_series(bars), "series have no close or context and were left out", report_path)
+    return base_table(bars)
 
 
 class FeatureStore:
-    """The stored feature table.
+    """The stored feature table. ``added_by`` names the update that brought a row, if any did.
 
-    It is updated by whole series, because a single late bar shifts every span that crosses it
-    and can change fills arbitrarily far away.
+    Whole series are recomputed, because a single late bar shifts every span that crosses it and
+    can change fills arbitrarily far away. Only the rows that come out different are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, targets: Targets = TARGETS) -> None:
-        self.table = GroupTable(spark, path, ["series_id"])
+        self.table = GroupTable(spark, path, BAR_KEY, BY_BAR_DATE)
         self.targets = targets
 
     def rebuild(self, market: Market) -> DataFrame:
         """Compute all series afresh, and return the table."""
-        return self.table.replace(feature_table(market.panel(self.targets), self.targets))
+        features = feature_table(market.panel(self.targets), self.targets)
+        return self.table.replace(add_columns(features, added_by="STRING(NULL)"))
 
-    def refresh(self, market: Market, update: DataFrame) -> DataFrame:
+    def refresh(self, market: Market, update: DataFrame, name: str) -> DataFrame:
         """Recompute the series with deliveries in ``update``, which ``market`` already includes."""
         if not self.table.exists():
             return self.rebuild(market)
@@ -47,5 +49,12 @@ class FeatureStore:
         touched = materialize(in_view.select("series_id").distinct())
         bars = only_keys(market.bars(), touched, touched.count())
         features = feature_table(market.backdrop.panel(bars, self.targets), self.targets)
-        self.table.put(features, groups=touched)
+
+        values = f"struct({', '.join(feature_columns(self.targets)[len(BAR_KEY) :])})"
+        stored = select(self.table.read(touching=touched), *BAR_KEY, "added_by", old=values)
+        paired = select(features, *BAR_KEY, new=values).join(stored, BAR_KEY, "full")
+        changes = materialize(paired.where("new IS DISTINCT FROM old"))
+        added_by = f"IF(old IS NULL, {literal(name)}, added_by)"
+        rows = select(changes.where("new IS NOT NULL"), *BAR_KEY, "new.*", added_by=added_by)
+        self.table.put(rows, groups=changes.where("new IS NULL"))
         return self.table.read()

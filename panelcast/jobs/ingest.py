@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from panelcast.operators.forecast_log import merge_legacy_rows
 from panelcast.operators.log_text import accepted_rows, parse_lines, rejected_lines
 from panelcast.operators.prices import adjust_prices
 from panelcast.settings import TARGETS, History, Targets
+from panelcast.sources.forecast_log import ForecastLog
+from panelcast.sources.layout import BY_BAR_DATE
 from panelcast.sources.reports import report
 from panelcast.sources.stored import GroupTable, LatestTable, write_snapshot
 from panelcast.workspace import cached
@@ -25,7 +28,7 @@ from panelcast.workspace import cached
 
 def stored_bars(spark: SparkSession, store: str) -> GroupTable:
     """The clean bar table that :func:`ingest_bars` keeps under ``store``."""
-    return GroupTable(spark, f"{store}/bars", BAR_KEY)
+    return GroupTable(spark, f"{store}/bars", BAR_KEY, BY_BAR_DATE)
 
 
 def ingest_bars(
@@ -37,7 +40,7 @@ def ingest_bars(
     into ``bars/``. Loading the same files again, or older files later, does no harm.
     """
     spark = deliveries.sparkSession
-    ledger = LatestTable(spark, f"{store}/deliveries", DELIVERY_KEY)
+    ledger = LatestTable(spark, f"{store}/deliveries", DELIVERY_KEY, layout=BY_BAR_DATE)
     bars = stored_bars(spark, store)
 
     loaded = ledger.upsert(require_bars(scan_bars(deliveries, history, series)))
@@ -51,19 +54,23 @@ def ingest_unadjusted_bars(deliveries: DataFrame, store: str) -> DataFrame:
 
 
 def import_logs(
-    files: DataFrame,
-    store: str,
-    merge_with: DataFrame | None = None,
-    quarantine: str | None = None,
-    targets: Targets = TARGETS,
+    files: DataFrame, store: str, quarantine: str | None = None, targets: Targets = TARGETS
 ) -> DataFrame:
-    """Store the sound lines of CSV logs as typed rows, and set the others aside in ``quarantine``.
+    """Store the sound lines of CSV logs as typed rows; the others go to ``quarantine``."""
+    with _sound_rows(files, quarantine, targets) as rows:
+        return write_snapshot(rows, store)
 
-    Given the log ``merge_with``, the result is one consolidated history instead of all lines.
-    """
+
+def merge_logs(
+    files: DataFrame, log: ForecastLog, quarantine: str | None = None, targets: Targets = TARGETS
+) -> DataFrame:
+    """Merge the sound lines of CSV logs into ``log``, and return it with each row's origin."""
+    with _sound_rows(files, quarantine, targets) as rows:
+        return log.table.replace(merge_legacy_rows(log.with_origin(), rows, targets))
+
+
+@contextmanager
+def _sound_rows(files: DataFrame, quarantine: str | None, targets: Targets) -> Iterator[DataFrame]:
     with cached(parse_lines(files, targets)) as lines:
         report(rejected_lines(lines), "damaged log lines were set aside", quarantine)
-        rows = accepted_rows(lines)
-        if merge_with is not None:
-            rows = merge_legacy_rows(merge_with, rows, targets)
-        return write_snapshot(rows, store)
+        yield accepted_rows(lines)

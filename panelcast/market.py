@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from panelcast.operators.alignment import join_context, scan_context
 from panelcast.operators.bars import current_bars, project_ohlcv, scan_bars
 from panelcast.operators.events import recent_events
-from panelcast.operators.features import feature_panel
+from panelcast.operators.features import feature_panel, latest_rows
+from panelcast.operators.relational import union_all
 from panelcast.operators.training_sets import assemble_features
-from panelcast.settings import CONTEXT_SYMBOLS, TARGETS, History, Targets
+from panelcast.settings import CONTEXT_SYMBOLS, TARGETS, WINDOW_YEARS, History, Targets
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,26 @@ class Backdrop:
         """The panel as training and scoring take it, with the features in one array."""
         return assemble_features(self.panel(bars, targets).drop("known_from"))
 
+    def latest(
+        self, bars: DataFrame, targets: Targets = TARGETS, window_years: int = WINDOW_YEARS
+    ) -> DataFrame:
+        """The :func:`~panelcast.operators.features.latest_rows` of current ``bars``."""
+        joined = self.with_context(bars)
+        return latest_rows(joined, self.events, targets, self.backfill, window_years)
+
 
 @dataclass(frozen=True)
 class Market:
-    """All deliveries of the price feed, with their backdrop."""
+    """All deliveries of the price feed, with their backdrop and any ``watchlist`` of series."""
 
     deliveries: DataFrame
     backdrop: Backdrop
+    watchlist: DataFrame | None = None
+
+    def expected_series(self) -> DataFrame:
+        """The ``series_id`` of everything that is watched or was ever delivered, with repeats."""
+        sources = (rows for rows in (self.deliveries, self.watchlist) if rows is not None)
+        return union_all(rows.select("series_id") for rows in sources)
 
     def in_view(self) -> DataFrame:
         """The deliveries dated within the history."""
@@ -77,6 +91,10 @@ class Market:
         """The panel as training and scoring take it, with the features in one array."""
         return self.backdrop.model_panel(self.bars(), targets)
 
+    def latest(self, targets: Targets = TARGETS, window_years: int = WINDOW_YEARS) -> DataFrame:
+        """Only each series' newest row of the panel, at a fraction of its cost."""
+        return self.backdrop.latest(self.bars(), targets, window_years)
+
     def until(self, end: date) -> Market:
         """The same market as if no bar or context were dated ``end`` or later."""
         history = replace(self.backdrop.history, end=end)

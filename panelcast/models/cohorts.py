@@ -16,30 +16,37 @@ from pyspark.sql import DataFrame, Row
 
 from panelcast.functions.expressions import struct_of
 from panelcast.models.bundle import as_columns, unpack_features
-from panelcast.models.params import Objective, horizons_of
+from panelcast.models.params import Objective
+from panelcast.models.quantiles import RadixSelect, quantile_ranks
 from panelcast.models.totals import Parts, total_by_key
-from panelcast.models.trees import LogGrid
 from panelcast.operators.relational import select
+from panelcast.settings import FEATURES
 
-# Bin edges and starting quantiles are read from this grid, to within 0.8% of their value.
-VALUE_GRID = LogGrid(bits=7, min_exponent=-20, max_exponent=20)
+# The bits found in each pass: all of a label's quantiles, and of bin edges more than a float has.
+_LABEL_DIGITS = (16, 16, 16, 16)
+_EDGE_DIGITS = (14, 8, 8, 8)
 
 
 class Cohort(NamedTuple):
-    """A cohort's marker column and size, its bin edges per feature, and each model's constant."""
+    """A cohort's marker column and size, and its bin edges per feature.
+
+    Each model has its best constant as ``start``, and the range of its labels as its ``unit``.
+    """
 
     flag: str
     train_rows: int
     trained_through: date
     edges: np.ndarray
     start: np.ndarray
+    unit: np.ndarray
 
 
 def count_cohorts(
     rows: DataFrame, flags: Mapping[int, str], labels: Sequence[str]
 ) -> dict[int, Row]:
-    """For each cohort that has rows: their number ``n``, last date and mean of each label."""
-    measures = {"n": "count(*)", "through": "max(date)", **{n: f"avg({n})" for n in labels}}
+    """For each cohort that has rows: their number ``n``, last date, and summaries of labels."""
+    measures = {"n": "count(*)", "through": "max(date)"}
+    measures |= {f"{call}_{n}": f"{call}({n})" for call in ("avg", "min", "max") for n in labels}
     per_cohort = {
         flag: struct_of({name: f"{call} FILTER (WHERE {flag})" for name, call in measures.items()})
         for flag in flags.values()
@@ -56,30 +63,39 @@ def profile_cohorts(
     objectives: Sequence[Objective],
     max_bins: int,
 ) -> dict[int, Cohort]:
-    """One pass that counts every feature and label on :data:`VALUE_GRID`, cohort by cohort."""
-    labels = horizons_of(objectives)
+    """A few passes that select the quantiles of every feature and label, cohort by cohort."""
+    banded = [objective for objective in objectives if objective.level is not None]
+    wanted = [(np.array([objective.level]), _LABEL_DIGITS) for objective in banded]
+    wanted += [(np.arange(1, max_bins) / max_bins, _EDGE_DIGITS)] * len(FEATURES)
+    searches = {
+        key: [RadixSelect(quantile_ranks(levels, fact.n), digits) for levels, digits in wanted]
+        for key, fact in facts.items()
+    }
 
     def count(batch: pa.RecordBatch) -> Parts:
-        for key, flag in flags.items():
-            if members := batch.filter(batch[flag]):
-                columns = [*as_columns(members, labels), *unpack_features(members["features"])]
-                yield key, np.array([VALUE_GRID.count(column) for column in columns])
+        for key, own in searches.items():
+            if members := batch.filter(batch[flags[key]]):
+                labels = as_columns(members, [objective.horizon for objective in banded])
+                columns = [*labels, *unpack_features(members["features"])]
+                yield key, np.concatenate([s.count(column) for s, column in zip(own, columns)])
+
+    for _ in _LABEL_DIGITS:
+        for key, counts in total_by_key(rows, tasks, count).items():
+            ends = np.cumsum([search.size for search in searches[key]])
+            for search, part in zip(searches[key], np.split(counts, ends)):
+                search.narrow(part)
 
     cohorts = {}
-    edge_levels = np.arange(1, max_bins) / max_bins
-    for key, counts in total_by_key(rows, tasks, count).items():
-        of_label, of_features = dict(zip(labels, counts)), counts[len(labels) :]
+    for key, fact in facts.items():
+        found = [search.values for search in searches[key]]
+        quantiles = {objective: value for objective, (value,) in zip(banded, found)}
+        ranges = [fact[f"max_{o.horizon}"] - fact[f"min_{o.horizon}"] for o in objectives]
         cohorts[key] = Cohort(
             flags[key],
-            train_rows=facts[key].n,
-            trained_through=facts[key].through,
-            edges=np.array([VALUE_GRID.quantile(feature, edge_levels) for feature in of_features]),
-            start=np.array([_constant(o, facts[key], of_label[o.horizon]) for o in objectives]),
+            train_rows=fact.n,
+            trained_through=fact.through,
+            edges=np.array(found[len(banded) :]),
+            start=np.array([quantiles.get(o, fact[f"avg_{o.horizon}"]) for o in objectives]),
+            unit=np.array([extent or 1.0 for extent in ranges]),
         )
     return cohorts
-
-
-def _constant(objective: Objective, means: Row, label_counts: np.ndarray) -> float:
-    if objective.level is None:
-        return means[objective.horizon]
-    return float(VALUE_GRID.quantile(label_counts, np.array(objective.level)))

@@ -12,7 +12,10 @@ POINT = "point"
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings shared by all models of a fit. The defaults are the production settings."""
+    """Settings shared by all models of a fit. The defaults are the production settings.
+
+    Trees grow level by level, to ``max_depth`` or else just deep enough to hold ``max_leaves``.
+    """
 
     rounds: int = 600
     learning_rate: float = 0.03
@@ -22,6 +25,7 @@ class BoostingParams:
     l2_penalty: float = 0.5
     max_bins: int = 64
     seed: int = 42
+    max_depth: int | None = None
 
     def __post_init__(self) -> None:
         in_range = {
@@ -32,6 +36,7 @@ class BoostingParams:
             "feature_share": 0 < self.feature_share <= 1,
             "l2_penalty": self.l2_penalty >= 0,
             "max_bins": 2 <= self.max_bins <= 255,
+            "max_depth": self.max_depth is None or 1 <= self.max_depth <= 8,
         }
         for name, valid in in_range.items():
             if not valid:
@@ -39,8 +44,8 @@ class BoostingParams:
 
     @property
     def depth(self) -> int:
-        """The levels a tree needs to hold ``max_leaves`` leaves; each takes one pass."""
-        return (self.max_leaves - 1).bit_length()
+        """The levels of a tree; each takes one pass."""
+        return self.max_depth or (self.max_leaves - 1).bit_length()
 
 
 PRODUCTION = BoostingParams()

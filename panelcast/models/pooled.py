@@ -4,7 +4,7 @@ The training rows are binned once and stay cached on the executors. Each tree le
 job, in which tasks build histograms of their rows and only the totals come back. Every row takes
 part in every job; nothing is sampled, and no step depends on how the rows are partitioned.
 
-All models of all cohorts advance in the same jobs, so five folds of eight models take as many
+All models of several cohorts advance in the same jobs, so five folds of eight models take as many
 jobs as a single model.
 """
 
@@ -32,6 +32,7 @@ from panelcast.models.params import (
 )
 from panelcast.models.residuals import Residuals
 from panelcast.models.trees import (
+    Growth,
     Trees,
     fit_quantile_leaves,
     leaf_counts,
@@ -45,6 +46,12 @@ from panelcast.settings import FEATURES, TARGETS, Targets
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Every cohort keeps its own binned copy of its rows, so only so many are fitted together.
+COHORTS_AT_ONCE = 8
+
+# The key of the cohort that takes every row.
+ALL_ROWS = -1
+
 logger = logging.getLogger(__name__)
 
 
@@ -52,10 +59,15 @@ def train_models(
     rows: DataFrame, targets: Targets = TARGETS, params: BoostingParams = PRODUCTION
 ) -> Bundle:
     """Fit a point model and all quantile models per horizon, and fail if there are no ``rows``."""
-    bundles = fit_cohorts(rows, {0: "true"}, objectives_for(targets), params)
-    if not bundles:
+    bundles = fit_cohorts(rows, {ALL_ROWS: "true"}, objectives_for(targets), params)
+    return require_fitted(bundles.get(ALL_ROWS))
+
+
+def require_fitted(bundle: Bundle | None) -> Bundle:
+    """Return ``bundle``, or fail if its cohort had no rows to fit one on."""
+    if bundle is None:
         raise NoTrainingRowsError("no row has all features and targets; is the history too short?")
-    return bundles[0]
+    return bundle
 
 
 def fit_cohorts(
@@ -66,12 +78,23 @@ def fit_cohorts(
 ) -> dict[int, Bundle]:
     """Fit one bundle per condition on the rows that meet it, unless there are none.
 
-    ``rows`` needs ``date``, ``features`` and the objectives' targets. It is read three times,
+    ``rows`` needs ``date``, ``features`` and the objectives' targets. It is read several times,
     so it should be cached. Not even a bundle's bin edges depend on rows outside its cohort.
     """
-    if not conditions:
-        return {}
-    labels = horizons_of(objectives)
+    keys, bundles = list(conditions), {}
+    for first in range(0, len(keys), COHORTS_AT_ONCE):
+        group = {key: conditions[key] for key in keys[first : first + COHORTS_AT_ONCE]}
+        bundles |= _fit_together(rows, group, objectives, params)
+    return bundles
+
+
+def _fit_together(
+    rows: DataFrame,
+    conditions: Mapping[int, str],
+    objectives: Sequence[Objective],
+    params: BoostingParams,
+) -> dict[int, Bundle]:
+    labels, levels = horizons_of(objectives), quantile_levels(objectives)
     flags = {key: f"_cohort_{index}" for index, key in enumerate(conditions)}
     membership = {
         flags[key]: f"coalesce(({condition}) AND {is_finite(*labels)}, false)"
@@ -86,7 +109,7 @@ def fit_cohorts(
     rows = rows.drop("date").coalesce(tasks)
     cohorts = profile_cohorts(rows, tasks, flags, facts, objectives, params.max_bins)
     with closing(Residuals(rows, tasks, cohorts, objectives)) as residuals:
-        boosted = list(_boost(residuals, list(cohorts), quantile_levels(objectives), params))
+        boosted = list(_boost(residuals, list(cohorts), levels, params))
     return {
         key: Bundle(
             tuple(objectives),
@@ -94,7 +117,7 @@ def fit_cohorts(
             cohort.train_rows,
             cohort.trained_through,
             cohort.start,
-            boosted=[trees[key].unbinned(cohort.edges) for trees in boosted],
+            boosted=[t[key].unbinned(cohort.edges).in_units(cohort.unit, levels) for t in boosted],
         )
         for key, cohort in cohorts.items()
     }
@@ -114,10 +137,12 @@ def _boost(
     histograms = partial(split_sums, levels=levels, max_bins=params.max_bins)
     for number, withheld in enumerate(withheld_features(len(FEATURES), params), start=1):
         logger.info("growing tree %d of %d", number, params.rounds)
-        trees = dict.fromkeys(cohorts, Trees.roots(len(levels)))
+        growing = dict.fromkeys(cohorts, Growth.start(len(levels)))
         for _ in range(params.depth):
-            for key, sums in residuals.total(histograms, trees).items():
-                trees[key] = split_leaves(trees[key], sums, levels, params, withheld)
+            for_tasks = {key: growth._replace(sums=None) for key, growth in growing.items()}
+            for key, sums in residuals.total(histograms, for_tasks).items():
+                growing[key] = split_leaves(growing[key], sums, levels, params, withheld)
+        trees = {key: growth.trees for key, growth in growing.items()}
         if not np.isnan(levels).all():
             for key, counts in residuals.total(partial(leaf_counts, levels=levels), trees).items():
                 trees[key] = fit_quantile_leaves(trees[key], counts, levels, params.learning_rate)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +18,21 @@ from panelcast.workspace import materialize
 
 # Tasks replay the newest trees on top of the cached residuals. After this many the residuals are
 # cached anew, and after this many of those refreshes their lineage is cut.
-TREES_PER_REFRESH = 10
-REFRESHES_PER_CHECKPOINT = 5
+TREES_PER_REFRESH = 3
+REFRESHES_PER_CHECKPOINT = 8
 
 # A block packs an Arrow batch of rows: one byte per feature and a 32-bit residual per model.
 _BLOCK_SCHEMA = "cohort BIGINT, row_count BIGINT, bins BINARY, residuals BINARY"
 
 CohortTrees = Mapping[int, Trees]
-Statistic = Callable[[Trees, np.ndarray, np.ndarray], np.ndarray]
+Model = TypeVar("Model")
 
 
 class Residuals:
-    """Binned training rows, with what the models so far leave unexplained. Close it when done."""
+    """Binned training rows, with what the models so far leave unexplained. Close it when done.
+
+    Residuals, and so the trees that are fitted to them, are in their cohort's units.
+    """
 
     def __init__(
         self,
@@ -44,14 +48,19 @@ class Residuals:
                 for key, cohort in cohorts.items():
                     if members := batch.filter(batch[cohort.flag]):
                         bins = to_bins(unpack_features(members["features"]), cohort.edges)
-                        yield _pack(key, bins, as_columns(members, targets) - cohort.start[:, None])
+                        unexplained = as_columns(members, targets) - cohort.start[:, None]
+                        yield _pack(key, bins, unexplained / cohort.unit[:, None])
 
         self._blocks = materialize(rows.mapInArrow(bin_rows, _BLOCK_SCHEMA)).persist()
         self._tasks = tasks
         self._newest: tuple[CohortTrees, ...] = ()
         self._refreshes = 0
 
-    def total(self, statistic: Statistic, trees: CohortTrees) -> dict[int, np.ndarray]:
+    def total(
+        self,
+        statistic: Callable[[Model, np.ndarray, np.ndarray], np.ndarray],
+        trees: Mapping[int, Model],
+    ) -> dict[int, np.ndarray]:
         """One job: ``statistic`` of each cohort's growing ``trees``, summed over all its rows."""
         if len(self._newest) >= TREES_PER_REFRESH:
             self._refresh()

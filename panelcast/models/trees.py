@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from panelcast.models.params import BoostingParams
+from panelcast.models.quantiles import LogGrid, quantile_ranks
 
 # No bin lies above this cut, so a node that has it sends all rows to the left.
 NO_SPLIT = 255
@@ -20,47 +21,8 @@ NO_SPLIT = 255
 # A split must improve on its leaf by more than this share, or the gain is only rounding noise.
 _NEGLIGIBLE_GAIN = 1e-9
 
-
-class LogGrid(NamedTuple):
-    """Fixed, signed, logarithmic buckets with ``2 ** bits`` cells per power of two.
-
-    Counts on a fixed grid add up exactly, so quantiles read from them do not depend on how the
-    rows were partitioned. They are rounded toward zero, by less than ``2 ** -bits`` of their size.
-    """
-
-    bits: int
-    min_exponent: int
-    max_exponent: int
-
-    @property
-    def zero(self) -> int:
-        return (self.max_exponent - self.min_exponent) << self.bits
-
-    @property
-    def size(self) -> int:
-        return 2 * self.zero + 1
-
-    def cells(self, values: np.ndarray) -> np.ndarray:
-        """The cell of each value. A float's leading bits are already its logarithmic bucket."""
-        leading_bits = np.abs(values).astype(np.float64).view(np.int64) >> (52 - self.bits)
-        steps = np.clip(leading_bits - ((1023 + self.min_exponent) << self.bits), 0, self.zero)
-        return self.zero + np.where(values < 0, -steps, steps)
-
-    def count(self, values: np.ndarray) -> np.ndarray:
-        """How many of ``values`` lie in each cell."""
-        return np.bincount(self.cells(values), minlength=self.size)
-
-    def quantile(self, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """The quantiles of counts that lie along the last axis; zero where there are no rows."""
-        seen = counts.cumsum(axis=-1)
-        total = seen[..., -1]
-        steps = (seen < (levels * total)[..., None]).sum(axis=-1) - self.zero
-        octave, fraction = np.divmod(np.abs(steps), 1 << self.bits)
-        size = np.ldexp(1 + fraction / (1 << self.bits), octave + self.min_exponent)
-        return np.sign(steps) * size * (total > 0)
-
-
-RESIDUAL_GRID = LogGrid(bits=3, min_exponent=-20, max_exponent=8)
+# For residuals in units of the labels' range, so that it fits labels of any size and spread.
+RESIDUAL_GRID = LogGrid(bits=4, min_exponent=-40, max_exponent=2)
 
 
 class Trees(NamedTuple):
@@ -87,6 +49,7 @@ class Trees(NamedTuple):
         width = 1
         while width <= self.feature.shape[1]:
             level = slice(width - 1, 2 * width - 1)
+            # Comparing whole columns for all nodes is faster than gathering each row's own value.
             right = columns[self.feature[:, level]] > self.cut[:, level, None]
             right &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
             node = 2 * node + right.any(axis=1)
@@ -102,44 +65,82 @@ class Trees(NamedTuple):
         split = self.cut != NO_SPLIT
         return self._replace(cut=np.where(split, edges[self.feature, self.cut * split], np.inf))
 
+    def in_units(self, units: np.ndarray, levels: np.ndarray) -> Trees:
+        """The same trees for labels ``units`` times as large. Pinball gains have no unit."""
+        squares = np.where(np.isnan(levels), units**2, 1)
+        return self._replace(value=self.value * units[:, None], gain=self.gain * squares[:, None])
+
 
 def to_bins(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each value, the number of its feature's ``edges`` that lie below it."""
     return np.array([e.searchsorted(column) for e, column in zip(edges, columns)], np.uint8)
 
 
+class Growth(NamedTuple):
+    """Trees in the making, with the :func:`split_sums` of their last level's nodes.
+
+    Of the two leaves under a node only the ``smaller``, 0 or 1, has its rows added up. The sums of
+    the other are what is left of the node's.
+    """
+
+    trees: Trees
+    smaller: np.ndarray
+    sums: np.ndarray | None = None
+
+    @classmethod
+    def start(cls, models: int) -> Growth:
+        """Trees that consist of a single leaf."""
+        return cls(Trees.roots(models), np.zeros((models, 1), np.uint8))
+
+    def all_sums(self, of_smaller: np.ndarray) -> np.ndarray:
+        """The sums of all leaves, from those of the smaller ones."""
+        if self.sums is None:
+            return of_smaller
+        of_larger, flipped = self.sums - of_smaller, self.smaller[:, :, None, None] == 1
+        left = np.where(flipped, of_larger, of_smaller)
+        right = np.where(flipped, of_smaller, of_larger)
+        return np.stack([left, right], axis=3).reshape(*left.shape[:2], -1, *left.shape[3:])
+
+
 def split_sums(
-    trees: Trees, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray, max_bins: int
+    growth: Growth, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray, max_bins: int
 ) -> np.ndarray:
-    """Row counts and gradient sums by model, leaf, feature and bin.
+    """Row counts and gradient sums by model, smaller leaf, feature and bin.
 
     ``levels`` is NaN for squared loss, whose gradient is the residual. The pinball gradient only
     depends on the residual's sign, so those models count positive residuals instead.
     """
-    shape = (trees.value.shape[1], len(bins), max_bins)
+    shape = (growth.smaller.shape[1], len(bins), max_bins)
     per_leaf = len(bins) * max_bins
     size = shape[0] * per_leaf
-    slots = bins + np.arange(0, per_leaf, max_bins)[:, None]
+    slots = np.add(bins.T, np.arange(0, per_leaf, max_bins, dtype=np.uint16), order="C")
     sums = np.empty((2, len(levels), size))
-    for model, leaf in enumerate(trees.leaves(bins).astype(np.intp) * per_leaf):
+    for model, leaf in enumerate(growth.trees.leaves(bins)):
+        rows = np.flatnonzero(growth.smaller[model].take(leaf >> 1) == leaf & 1)
+        first_cell, own = (leaf[rows] >> 1).astype(np.intp) * per_leaf, residuals[model, rows]
         if np.isnan(levels[model]):
-            cells = (slots + leaf).ravel()
+            cells = (slots.take(rows, axis=0) + first_cell[:, None]).ravel()
             sums[0, model] = np.bincount(cells, minlength=size)
-            sums[1, model] = np.bincount(cells, np.tile(residuals[model], len(bins)), size)
+            sums[1, model] = np.bincount(cells, own.repeat(len(bins)), size)
         else:
-            cells = (slots + (leaf + size * (residuals[model] > 0))).ravel()
+            cells = (slots.take(rows, axis=0) + (first_cell + size * (own > 0))[:, None]).ravel()
             sums[:, model] = np.bincount(cells, minlength=2 * size).reshape(2, size)
             sums[0, model] += sums[1, model]
     return sums.reshape(2, len(levels), *shape)
 
 
 def split_leaves(
-    trees: Trees, sums: np.ndarray, levels: np.ndarray, params: BoostingParams, withheld: np.ndarray
-) -> Trees:
+    growth: Growth,
+    sums: np.ndarray,
+    levels: np.ndarray,
+    params: BoostingParams,
+    withheld: np.ndarray,
+) -> Growth:
     """Grow the trees by one level, spending the leaves that are left on the largest gains.
 
     The new leaves hold their penalised mean gradient, which is final for squared loss.
     """
+    trees, sums = growth.trees, growth.all_sums(sums)
     rows, gradient = sums
     gradient = gradient - np.fmax(1 - levels, 0)[:, None, None, None] * rows
     all_rows, all_gradient = rows[:, :, 0].sum(axis=2), gradient[:, :, 0].sum(axis=2)
@@ -157,12 +158,13 @@ def split_leaves(
     left_rows, left_gradient = ((part[chosen] * goes_left).sum(axis=2) for part in (rows, gradient))
     left = _step(left_rows, left_gradient, params)
     right = _step(all_rows - left_rows, all_gradient - left_gradient, params)
-    return Trees(
+    grown = Trees(
         np.hstack([trees.feature, feature]),
         np.hstack([trees.cut, cut]),
         np.hstack([trees.gain, gain * split]),
         params.learning_rate * np.dstack([left, right]).reshape(len(split), -1),
     )
+    return Growth(grown, (2 * left_rows > all_rows).astype(np.uint8), sums)
 
 
 def _step(rows: np.ndarray, gradient: np.ndarray, params: BoostingParams) -> np.ndarray:
@@ -217,6 +219,21 @@ def fit_quantile_leaves(
     return trees._replace(value=value)
 
 
+def fit_exact_quantile_leaves(
+    trees: Trees, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray, learning_rate: float
+) -> Trees:
+    """:func:`fit_quantile_leaves` where one block holds all rows, so that they can be sorted."""
+    value, leaves = trees.value.copy(), trees.leaves(bins)
+    for model in np.flatnonzero(~np.isnan(levels)):
+        order = residuals[model].argsort()
+        by_leaf = order[leaves[model, order].argsort(kind="stable")]
+        sizes = np.bincount(leaves[model], minlength=value.shape[1])
+        places = sizes.cumsum() - sizes + quantile_ranks(levels[model], sizes)
+        value[model] = learning_rate * residuals[model, by_leaf.take(places, mode="clip")]
+        value[model, sizes == 0] = 0
+    return trees._replace(value=value)
+
+
 def predict(start: np.ndarray, boosted: Sequence[Trees], columns: np.ndarray) -> np.ndarray:
     """Each model's prediction for each row: its starting constant plus all its trees."""
     total = np.repeat(start[:, None], columns.shape[1], axis=1)

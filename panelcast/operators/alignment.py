@@ -5,20 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import first_match, literal, one_of, rows_of
-from panelcast.functions.windows import SERIES, SO_FAR, earliest_value, latest_value
+from panelcast.functions.windows import SERIES, earliest_value, latest_value
 from panelcast.operators.bars import BAR_KEY, BAR_VALUES, clean_values, scan_bars
-from panelcast.operators.relational import add_columns, aggregate, replace_columns, select
+from panelcast.operators.relational import (
+    MAX_BROADCAST_KEYS,
+    add_columns,
+    aggregate,
+    broadcast_if_few,
+    replace_columns,
+    select,
+)
 from panelcast.settings import CONTEXT_SYMBOLS, History
 
 CONTEXT_VALUES = tuple(CONTEXT_SYMBOLS)
 BASE_VALUES = (*BAR_VALUES, *CONTEXT_VALUES)
 
-# At one row of a few doubles per day, this many days stay within a few megabytes.
-MAX_BROADCAST_DAYS = 100_000
-
 # Why a filled series is of no use. After filling, a column is null in all its rows or in none.
 LEFT_OUT_REASON = first_match(
     {"no_close": "close IS NULL", "no_context": "spy IS NULL OR vix IS NULL"}
@@ -40,11 +43,11 @@ def scan_context(
 def join_context(rows: DataFrame, context: DataFrame, history: History) -> DataFrame:
     """Left-join ``context``, which has at most one row per day of ``history``, on the date.
 
-    The length of the history proves the size of the context, so it is broadcast unless the
-    history is implausibly long; then Spark chooses the join.
+    The length of the history bounds the size of the context. If it is open-ended, the rows are
+    counted instead.
     """
-    small = history.days <= MAX_BROADCAST_DAYS
-    return rows.join(F.broadcast(context) if small else context, "date", "left")
+    size = history.days if history.days <= MAX_BROADCAST_KEYS else context.count()
+    return rows.join(broadcast_if_few(context, size), "date", "left")
 
 
 def forward_fill(frame: DataFrame, columns: Sequence[str], by: str = SERIES) -> DataFrame:
@@ -52,12 +55,6 @@ def forward_fill(frame: DataFrame, columns: Sequence[str], by: str = SERIES) ->
     return replace_columns(frame, **{name: latest_value(name, by) for name in columns})
 
 
-def backward_fill(frame: DataFrame, columns: Sequence[str], by: str = SERIES) -> DataFrame:
-    """Replace each null with the nearest later value, however far ahead."""
-    newest_first = f"(PARTITION BY {by} ORDER BY date DESC {SO_FAR})"
-    return replace_columns(frame, **{n: f"last({n}, true) OVER {newest_first}" for n in columns})
-
-
 def fill_gaps(
     frame: DataFrame, columns: Sequence[str], by: str = SERIES, backfill: bool = True
 ) -> DataFrame:
@@ -113,8 +110,13 @@ def filled_closes(closes: DataFrame) -> DataFrame:
     return fill_gaps(closes, ["close"]).where("close IS NOT NULL")
 
 
-def split_base(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate filled bars into the base table and the series left out, with a ``reason``."""
-    flagged = add_columns(filled, reason=LEFT_OUT_REASON)
-    base = select(flagged.where("reason IS NULL"), *BAR_KEY, *BASE_VALUES)
-    return base, select(flagged.where("reason IS NOT NULL"), "series_id", "reason").distinct()
+def base_table(bars: DataFrame) -> DataFrame:
+    """Bars with context, filled, of the series that have any close and context."""
+    filled = fill_gaps(bars, BASE_VALUES)
+    return select(filled.where(f"{LEFT_OUT_REASON} IS NULL"), *BAR_KEY, *BASE_VALUES)
+
+
+def left_out_series(bars: DataFrame) -> DataFrame:
+    """The series that :func:`base_table` leaves out, each with its ``reason``."""
+    any_values = aggregate(bars, [SERIES], **{n: f"max({n})" for n in ("close", *CONTEXT_VALUES)})
+    return select(any_values, SERIES, reason=LEFT_OUT_REASON).where("reason IS NOT NULL")

@@ -30,16 +30,16 @@ _PAGE = {
 }
 
 # Most pages are wholly visible to a run or wholly hidden. Only the others are read bar by bar.
-_VISIBLE_DATES = """
-flatten(transform(pages, page -> CASE
-    WHEN page.finished <= run_at AND page.oldest >= start_date AND page.newest < history_end
-        THEN page.dates
-    WHEN page.begun > run_at OR page.newest < start_date OR page.oldest >= history_end
-        THEN array()
-    ELSE filter(page.dates, (day, n) ->
-        page.arrivals[n] <= run_at AND day >= start_date AND day < history_end)
-END))
-"""
+_WHOLLY_VISIBLE = (
+    "page.finished <= run_at AND page.oldest >= start_date AND page.newest < history_end"
+)
+_HIDDEN = "page.begun > run_at OR page.newest < start_date OR page.oldest >= history_end"
+_VISIBLE_PART = """filter(page.dates, (day, n) ->
+    page.arrivals[n] <= run_at AND day >= start_date AND day < history_end)"""
+_VISIBLE_COUNT = f"""CASE WHEN {_WHOLLY_VISIBLE} THEN size(page.dates) WHEN {_HIDDEN} THEN 0
+    ELSE size({_VISIBLE_PART}) END"""
+_OLDEST_VISIBLE = f"""CASE WHEN {_WHOLLY_VISIBLE} THEN page.oldest WHEN {_HIDDEN} THEN NULL
+    ELSE array_min({_VISIBLE_PART}) END"""
 
 
 def arrival_calendars(deliveries: DataFrame, values: Sequence[str] = ()) -> DataFrame:
@@ -64,18 +64,32 @@ def arrival_calendars(deliveries: DataFrame, values: Sequence[str] = ()) -> Data
     return select(calendars, "* EXCEPT (bars)", pages=pages)
 
 
-def with_visible_dates(requests: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The valid requests that saw any bar, with the ``dates`` of these bars, newest first."""
+def with_visible_dates(
+    requests: DataFrame, calendars: DataFrame, limit: int | None = None
+) -> DataFrame:
+    """The valid requests that saw any bar, with ``n_bars``, their ``first_date`` and ``dates``.
+
+    The dates are listed newest first. With a ``limit``, pages are only opened until it is reached.
+    """
     runs = select(requests, *RUN_KEY, "run_at", "start_date", "history_end")
+    if limit is None:
+        visible = f"IF({_WHOLLY_VISIBLE}, page.dates, {_VISIBLE_PART})"
+        dates = f"flatten(transform(pages, page -> {visible}))"
+    else:
+        more = f"IF(size(found) >= {limit} OR {_HIDDEN}, found, concat(found, {_VISIBLE_PART}))"
+        enough = f"aggregate(pages, array()::ARRAY<DATE>, (found, page) -> {more})"
+        dates = f"slice({enough}, 1, {limit})"
     return select(
         salted_join(runs, calendars, "series_id", "request_id", RUNS_PER_SALT),
         "* EXCEPT (pages, start_date, history_end)",
+        n_bars=f"aggregate(pages, 0L, (bars, page) -> bars + {_VISIBLE_COUNT})",
+        first_date=f"array_min(transform(pages, page -> {_OLDEST_VISIBLE}))",
         # A generator drops the empty lists, because a filter would compute each list twice.
-        dates=f"explode(filter(array({_VISIBLE_DATES}), found -> size(found) > 0))",
+        dates=f"explode(filter(array({dates}), listed -> size(listed) > 0))",
     )
 
 
 def as_of_dates(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per valid request that saw any bar, the date of the newest."""
-    runs = with_visible_dates(requests, arrival_calendars(deliveries))
+    runs = with_visible_dates(requests, arrival_calendars(deliveries), limit=1)
     return select(runs, *RUN_KEY, as_of_date="dates[0]")

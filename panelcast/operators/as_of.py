@@ -1,7 +1,7 @@
 """Looking back in time within a key, without pairing up the key's rows.
 
-Both operators sort instead of joining, so their work is linear in the rows. Both cut a key's
-timeline into hours, so that a very busy key is spread over many tasks.
+Both operators cut a key's timeline into hours, and only one summary row per hour meets the key's
+other hours. A very busy key is therefore spread over many tasks.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.functions.dates import hour_number
-from panelcast.functions.windows import SO_FAR
 from panelcast.operators.relational import (
+    MAX_BROADCAST_KEYS,
     add_columns,
     aggregate,
-    replace_columns,
     select,
+    shuffle_partitions,
     union_all,
 )
 
@@ -27,7 +28,8 @@ def as_of_join(
     keys: Sequence[str],
     probe_time: str,
     change_time: str,
-    split_by_hour: bool = True,
+    probe_id: str,
+    change_count: int | None = None,
 ) -> DataFrame:
     """Give each probe the state of its key at ``probe_time``.
 
@@ -35,36 +37,38 @@ def as_of_join(
     probe gets its last non-null value at or before the probe's time, or null. Wrap columns in a
     struct to make them change together.
 
-    ``split_by_hour`` reads both inputs twice. Switch it off where the keys are already fine
-    enough to spread the rows.
+    A probe is joined to the state with which its hour opens and to the changes within that hour,
+    salted by ``probe_id``; ``probes`` is read twice. If ``change_count`` shows the changes to be
+    few, they are broadcast instead and the probes stay where they are.
     """
     state = [name for name in changes.columns if name not in (*keys, change_time)]
-    events = union_all(
-        [
-            add_columns(probes, _time=probe_time, _probe="true"),
-            select(changes, *keys, *state, _time=change_time),
-        ]
-    )
-    by = ", ".join(keys)
-    if split_by_hour:
-        events = add_columns(events, _hour=hour_number("_time"))
-        events = union_all([events, _opening_states(events, keys, state)])
-        by += ", _hour"
-    timeline = f"(PARTITION BY {by} ORDER BY _time NULLS FIRST, _probe NULLS FIRST {SO_FAR})"
-    current = {name: f"last({name}, true) OVER {timeline}" for name in state}
-    return select(events, *probes.columns, "_probe", **current).where("_probe").drop("_probe")
-
+    timed = select(changes, *keys, *state, _time=change_time)
+    entry = f"IF(_time IS NULL, NULL, struct(_time, {', '.join(state)}))"
+    newest_first = f"sort_array(collect_list({entry}), false)"
+    if change_count is not None and change_count <= MAX_BROADCAST_KEYS:
+        timelines = F.broadcast(aggregate(timed, keys, _changes=newest_first))
+        current = {name: _value_at(name, probe_time) for name in state}
+        return select(probes.join(timelines, list(keys), "left"), *probes.columns, **current)
 
-def _opening_states(events: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
-    """The state with which each probed hour of a key begins, from one summary row per hour."""
-    closing = {name: f"max_by({name}, IF({name} IS NULL, NULL, _time))" for name in state}
-    hours = aggregate(events, [*keys, "_hour"], _probed="bool_or(_probe)", **closing)
+    salt = f"pmod(hash({probe_id}), {shuffle_partitions(probes)})"
+    salted = add_columns(probes, _hour=hour_number(probe_time), _salt=salt)
+    slot = [*keys, "_hour", "_salt"]
+    events = union_all([salted.select(*slot), add_columns(timed, _hour=hour_number("_time"))])
+    hours = aggregate(events, slot[:-1], _changes=newest_first, _salts="collect_set(_salt)")
     earlier_hours = (
         f"(PARTITION BY {', '.join(keys)} ORDER BY _hour"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    opening = {name: f"last({name}, true) OVER {earlier_hours}" for name in state}
-    return replace_columns(hours, **opening).where("_probed").drop("_probed")
+    opening = {name: f"last({_value_at(name)}, true) OVER {earlier_hours}" for name in state}
+    opened = add_columns(add_columns(hours, **opening), _salt="explode(_salts)").drop("_salts")
+    current = {name: f"coalesce({_value_at(name, probe_time)}, {name})" for name in state}
+    return select(salted.join(opened, slot, "left"), *probes.columns, **current)
+
+
+def _value_at(name: str, time: str | None = None) -> str:
+    """The newest value of ``name`` among ``_changes``, or among those up to ``time``."""
+    in_time = f" AND c._time <= {time}" if time else ""
+    return f"get(filter(_changes, c -> c.{name} IS NOT NULL{in_time}), 0).{name}"
 
 
 def with_previous(

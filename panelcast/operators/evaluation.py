@@ -58,10 +58,29 @@ def forecast_metrics(
     )
 
 
+def pool_metrics(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`forecast_metrics` of each group, from those of its disjoint ``parts``."""
+    means = {m: f"sum(n * {m}) / sum(n)" for m in ("mae", "direction_acc", "coverage", "int_width")}
+    return aggregate(parts, by, n="sum(n)", rmse="sqrt(sum(n * rmse * rmse) / sum(n))", **means)
+
+
 def metrics_report(
     predictions: DataFrame, by: Sequence[str] = PER_SERIES, targets: Targets = TARGETS
 ) -> DataFrame:
     """Per group, the five metrics as one readable ``line``. ``by`` must include the horizon."""
+    return aggregate(scorable(predictions, targets), by, line=_report_line(targets))
+
+
+def evaluation_summary(
+    predictions: DataFrame, by: Sequence[str], targets: Targets = TARGETS
+) -> DataFrame:
+    """:func:`forecast_metrics` with ``zero_rmse``, and the ``line`` of :func:`metrics_report`."""
+    measures = {"zero_rmse": metrics.rmse("actual", "0"), **_five_metrics(targets)}
+    rows = scorable(predictions, targets)
+    return aggregate(rows, by, n="count(*)", **measures, line=_report_line(targets))
+
+
+def _report_line(targets: Targets) -> str:
     values = _five_metrics(targets)
     right_sign = f"count_if({metrics.same_direction('actual', 'pred')})"
     covered = f"count_if({metrics.covered('actual', *targets.interval)})"
@@ -73,8 +92,7 @@ def metrics_report(
         "Width": fixed_point(values["int_width"], 6),
     }
     layout = "%s: " + "  ".join(f"{label} %s" for label in items)
-    line = f"format_string({literal(layout)}, horizon, {', '.join(items.values())})"
-    return aggregate(scorable(predictions, targets), by, line=line)
+    return f"format_string({literal(layout)}, horizon, {', '.join(items.values())})"
 
 
 def fold_metrics(predictions: DataFrame, targets: Targets = TARGETS) -> DataFrame:

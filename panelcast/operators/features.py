@@ -11,6 +11,7 @@ from panelcast.functions.expressions import all_present, literal, rows_of
 from panelcast.functions.numeric import intraday_range
 from panelcast.functions.windows import (
     SERIES,
+    SO_FAR,
     WHOLE,
     ahead,
     earliest_value,
@@ -28,7 +29,8 @@ from panelcast.operators.alignment import LEFT_OUT_REASON, date_if_present, fill
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.events import event_proximity_flag
 from panelcast.operators.relational import add_columns, keep_latest, select
-from panelcast.settings import FEATURES, FEATURE_SPAN_BARS, TARGETS, Targets
+from panelcast.operators.training_sets import in_trailing_window
+from panelcast.settings import FEATURES, FEATURE_SPAN_BARS, TARGETS, WINDOW_YEARS, Targets
 
 # The columns that features are computed from.
 FEATURE_INPUTS = ("high", "low", "close", "volume", "spy", "vix")
@@ -102,7 +104,11 @@ def with_features(base: DataFrame, by: str = SERIES) -> DataFrame:
 
 
 def feature_panel(
-    bars: DataFrame, events: DataFrame, targets: Targets = TARGETS, backfill: bool = True
+    bars: DataFrame,
+    events: DataFrame,
+    targets: Targets = TARGETS,
+    backfill: bool = True,
+    by: str = SERIES,
 ) -> DataFrame:
     """The *panel*: one row per bar with its close, features, targets and bookkeeping.
 
@@ -121,18 +127,18 @@ def feature_panel(
     ``known_from``
         The first date by which every input column of the series has had a value.
     """
-    first_seen = ", ".join(earliest_value(date_if_present(name)) for name in FEATURE_INPUTS)
+    first_seen = ", ".join(earliest_value(date_if_present(name), by) for name in FEATURE_INPUTS)
     dated = add_columns(event_proximity_flag(bars, events), known_from=f"greatest({first_seen})")
     base = add_columns(
-        fill_gaps(dated, FEATURE_INPUTS, backfill=backfill),
+        fill_gaps(dated, FEATURE_INPUTS, by, backfill),
         left_out=LEFT_OUT_REASON,
-        is_newest=f"{ahead('date')} IS NULL",
-        label_date=ahead("date", max(targets.steps)),
-        **{name: forward_return("close", rows) for name, rows in targets.horizons.items()},
+        is_newest=f"{ahead('date', 1, by)} IS NULL",
+        label_date=ahead("date", max(targets.steps), by),
+        **{name: forward_return("close", rows, by) for name, rows in targets.horizons.items()},
     )
     return select(
-        with_features(base),
-        *feature_columns(targets),
+        with_features(base, by),
+        *dict.fromkeys([by, *feature_columns(targets)]),
         "left_out",
         "is_newest",
         "label_date",
@@ -157,13 +163,43 @@ def feature_table(panel: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     return select(usable_series(panel), *feature_columns(targets))
 
 
-def latest_features(panel: DataFrame) -> DataFrame:
-    """Each series' newest row, whether it is complete, and the newest labelled date."""
-    dated = add_columns(
-        usable_series(panel), last_labelled_date=over("max(IF(labelled, date, NULL))", WHOLE)
+def latest_rows(
+    bars: DataFrame,
+    events: DataFrame,
+    targets: Targets = TARGETS,
+    backfill: bool = True,
+    window_years: float | None = WINDOW_YEARS,
+) -> DataFrame:
+    """The newest row of each series' :func:`feature_panel`, without the features of older rows.
+
+    It adds the series' ``last_labelled_date`` and the ``train_rows`` in its training window. Which
+    older rows are labelled shows from their inputs, without any sliding aggregate.
+    """
+    traded = over("max(IF(volume > 0, date, NULL))", SO_FAR)
+    long_enough = [lagged(name, FEATURE_SPAN_BARS - 1) for name in ("close", "spy")]
+    long_enough += [lagged("vix", 10), lagged("volume", 9), "high", "low"]
+    flagged = add_columns(
+        fill_gaps(bars, FEATURE_INPUTS, backfill=backfill),
+        labelled=f"""{all_present([*long_enough, ahead("date", max(targets.steps))])}
+            AND coalesce({traded} >= {lagged("date", 9)}, false)""",
+        **_trim_marks(SERIES),
+    )
+    counted = add_columns(
+        add_columns(
+            flagged,
+            last_labelled_date=over("max(IF(labelled, date, NULL))", WHOLE),
+            in_window=in_trailing_window("labelled", window_years),
+        ),
+        train_rows=over("count_if(in_window)", WHOLE),
     )
-    newest = dated.where("is_newest")
-    return select(newest, *AS_OF_COLUMNS, *FEATURES, "complete", "last_labelled_date")
+    newest = _newest_with_features(counted, events, SERIES)
+    return add_columns(newest, complete=all_present(_LAST_FEATURES_TO_APPEAR))
+
+
+def latest_features(latest: DataFrame) -> DataFrame:
+    """The :func:`latest_rows` as they are published: usable series only, and no inputs."""
+    facts = ("complete", "last_labelled_date")
+    return select(usable_series(latest), *AS_OF_COLUMNS, *FEATURES, *facts)
 
 
 def latest_labelled_row(panel: DataFrame, targets: Targets = TARGETS) -> DataFrame:
@@ -179,13 +215,21 @@ def newest_feature_rows(
     Fills reach back without limit, so they come first; the rolling statistics then only run
     over the few bars that the newest row depends on.
     """
-    counted = add_columns(
-        fill_gaps(bars, FEATURE_INPUTS, by, backfill),
-        _later=f"{over('count(*)', WHOLE, by)} - {over('row_number()', by=by)}",
-    )
-    featured = with_features(counted.where(f"_later < {FEATURE_SPAN_BARS}"), by)
-    newest = event_proximity_flag(featured.where("_later = 0"), events)
-    return select(newest, "* EXCEPT (_later)", left_out=LEFT_OUT_REASON)
+    marked = add_columns(fill_gaps(bars, FEATURE_INPUTS, by, backfill), **_trim_marks(by))
+    return _newest_with_features(marked, events, by)
+
+
+def _trim_marks(by: str) -> dict[str, str]:
+    return {
+        "_in_span": f"{ahead('date', FEATURE_SPAN_BARS, by)} IS NULL",
+        "_is_newest": f"{ahead('date', 1, by)} IS NULL",
+    }
+
+
+def _newest_with_features(marked: DataFrame, events: DataFrame, by: str) -> DataFrame:
+    featured = with_features(marked.where("_in_span"), by)
+    newest = event_proximity_flag(featured.where("_is_newest"), events)
+    return select(newest, "* EXCEPT (_in_span, _is_newest)", left_out=LEFT_OUT_REASON)
 
 
 def rolling_return_stats(closes: DataFrame) -> DataFrame:
@@ -206,8 +250,3 @@ def forward_returns(closes: DataFrame, targets: Targets = TARGETS) -> DataFrame:
         {"horizon": literal(name), "label_date": f"{name}_date", "label": name} for name in horizons
     )
     return select(wide, *BAR_KEY, labels).where("label_date IS NOT NULL")
-
-
-def join_targets(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach labels that were computed or stored apart from the features, bar by bar."""
-    return features.join(labels, BAR_KEY)

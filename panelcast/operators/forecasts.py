@@ -8,7 +8,6 @@ row* holds all horizons of one series, as-of date and run side by side.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -53,16 +52,16 @@ def as_forecasts(
 
 
 def as_scores(
-    forecasts: DataFrame, run_seq: int, scored_at: datetime, targets: Targets = TARGETS
+    forecasts: DataFrame, run_seq: str, scored_at: str, targets: Targets = TARGETS
 ) -> DataFrame:
-    """The forecasts of one run as scores. ``scored_at`` is a naive time in UTC."""
+    """Forecasts as scores, given expressions for the number and the UTC time of their run."""
     bands = (struct_of({"q": literal(level), "ret": name}) for name, level in targets.bands.items())
     return select(
         forecasts,
         *FORECAST_HEAD,
         "ret",
         run_seq=f"BIGINT({run_seq})",
-        scored_at=literal(scored_at),
+        scored_at=scored_at,
         bands=f"array({', '.join(bands)})",
     )
 

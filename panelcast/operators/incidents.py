@@ -2,47 +2,56 @@
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import literal
+from panelcast.functions.expressions import all_present, literal
 from panelcast.functions.windows import SO_FAR, ahead, lagged, over
+from panelcast.operators.bars import bar_revisions, clean_values
 from panelcast.operators.relational import add_columns, aggregate, select
 
-# A restatement rescales at least this many closes, and four in five by one factor, to within 1%.
+# A restatement rescales four in five of its closes by one factor, to within the tolerance.
 MIN_RESTATED_BARS = 10
 RESTATEMENT_TOLERANCE = 0.01
 
 MIN_HALTED_BARS = 2
 
 
-def split_restatements(revisions: DataFrame) -> DataFrame:
+def split_restatements(
+    deliveries: DataFrame,
+    min_bars: int = MIN_RESTATED_BARS,
+    tolerance: float = RESTATEMENT_TOLERANCE,
+) -> DataFrame:
     """The downloads that rescaled a series' past closes by one ``factor``, as after a split.
 
-    Forecasts logged before such a download are in the old unit, so their realised returns are
-    wrong by that factor. ``revisions`` has one row per series, date and download, which bounds
-    each group by the calendar.
+    It takes ``min_bars`` closes, or two if they reach back to the series' very first. Forecasts
+    logged before such a download are in the old unit, so their realised returns are wrong by that
+    factor. A download has one row per series and date, which bounds each group by the calendar.
     """
-    ratios = add_columns(revisions.where("new_close <> old_close"), ratio="new_close / old_close")
+    revised = bar_revisions(deliveries).where("new_close <> old_close")
     downloads = aggregate(
-        ratios,
+        revised,
         ["series_id", "fetched_at"],
         n_bars="count(*)",
         first_date="min(date)",
         last_date="max(date)",
-        ratios="percentile(ratio, array(0.1, 0.5, 0.9))",
+        ratios="percentile(new_close / old_close, array(0.1, 0.5, 0.9))",
     )
-    tolerance = literal(RESTATEMENT_TOLERANCE)
-    uniform = f"ratios[2] / ratios[0] - 1 <= {tolerance} AND abs(ratios[1] - 1) > {tolerance}"
-    restated = downloads.where(f"n_bars >= {MIN_RESTATED_BARS} AND {uniform}")
-    return select(restated, "* EXCEPT (ratios)", factor="ratios[1]")
+    priced = clean_values(deliveries).where("close IS NOT NULL")
+    starts = aggregate(priced, ["series_id"], series_start="min(date)")
+    limit = literal(tolerance)
+    uniform = f"ratios[2] / ratios[0] - 1 <= {limit} AND abs(ratios[1] - 1) > {limit}"
+    rescaled = downloads.where(uniform).join(starts, "series_id")
+    restated = rescaled.where(f"n_bars >= {min_bars} OR n_bars > 1 AND first_date = series_start")
+    return select(restated, "* EXCEPT (ratios, series_start)", factor="ratios[1]")
 
 
-def trading_halts(filled: DataFrame, min_bars: int = MIN_HALTED_BARS) -> DataFrame:
-    """Runs of gap-free bars with no volume and an unchanged close, and the move that ended each.
+def trading_halts(bars: DataFrame, min_bars: int = MIN_HALTED_BARS) -> DataFrame:
+    """Runs of bars with no volume and an unchanged close, and the move that ended each.
 
-    A halt feeds the models returns of exactly zero, and a long one leaves no volume ratio, so
-    that the series cannot be scored. ``reopen_ret`` is null while the halt lasts.
+    A bar that lacks its close or volume shows nothing, so it neither counts nor ends a run. A halt
+    feeds the models returns of exactly zero, and a long one leaves no volume ratio, so that the
+    series cannot be scored. ``reopen_ret`` is null while the halt lasts.
     """
     flagged = add_columns(
-        filled,
+        bars.where(all_present(["close", "volume"])),
         halted=f"coalesce(volume = 0 AND close = {lagged('close')}, false)",
         next_close=ahead("close"),
     )

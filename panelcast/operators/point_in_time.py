@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import literal, one_of
 from panelcast.functions.windows import WHOLE, over
@@ -20,9 +19,9 @@ from panelcast.operators.as_of import as_of_join
 from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, distinct_deliveries
 from panelcast.operators.features import AS_OF_COLUMNS, FEATURE_INPUTS, newest_feature_rows
 from panelcast.operators.relational import (
-    MAX_BROADCAST_KEYS,
     add_columns,
     aggregate,
+    broadcast_if_few,
     only_keys,
     replace_columns,
     select,
@@ -76,6 +75,20 @@ def point_in_time_features(
     return rows.where("left_out IS NULL").drop("left_out")
 
 
+def requested_bars(
+    requests: DataFrame,
+    deliveries: DataFrame,
+    context_bars: DataFrame,
+    symbols: Mapping[str, str] = CONTEXT_SYMBOLS,
+) -> DataFrame:
+    """Per valid request, every bar that it saw, with the context that it saw; not filled."""
+    runs = materialize(with_visible_dates(requests, arrival_calendars(deliveries)))
+    bars = _with_context_closes(_one_row_per_bar(runs), context_bars, symbols)
+    own_inputs = [name for name in FEATURE_INPUTS if name not in symbols]
+    seen = _with_bar_values(bars, runs, deliveries, own_inputs)
+    return select(seen, *RUN_KEY, "date", *FEATURE_INPUTS)
+
+
 def _ends_search(column: str) -> str:
     """Whether this bar has a value in ``column``, or else no earlier bar can have one."""
     nothing_before = f"date = first_date OR coalesce(date <= first_{column}, true)"
@@ -91,19 +104,13 @@ def _replay(
     """Answer each run from its newest dates, or from all of them if that is not conclusive."""
     calendars = materialize(calendars)
 
-    def answer_from(some_requests: DataFrame, dates: str) -> DataFrame:
-        runs = replace_columns(
-            with_visible_dates(some_requests, calendars),
-            n_bars="BIGINT(size(dates))",
-            first_date="element_at(dates, -1)",
-            dates=dates,
-        )
-        return answer(materialize(runs))
+    def answer_from(some_requests: DataFrame, limit: int | None) -> DataFrame:
+        return answer(materialize(with_visible_dates(some_requests, calendars, limit)))
 
-    answers = materialize(answer_from(requests, f"slice(dates, 1, {bars_needed + SPARE_BARS})"))
+    answers = materialize(answer_from(requests, bars_needed + SPARE_BARS))
     undecided = answers.where("NOT conclusive").select("request_id")
     if count := undecided.count():
-        again = answer_from(only_keys(requests, undecided, count), "dates")
+        again = answer_from(only_keys(requests, undecided, count), None)
         answers = answers.where("conclusive").unionByName(again)
     return answers.drop("conclusive")
 
@@ -117,12 +124,13 @@ def _with_bar_values(
 ) -> DataFrame:
     """Add the ``values`` that each of the ``runs``' bars had at ``run_at``."""
     reach = aggregate(runs, ["series_id"], oldest="min(element_at(dates, -1))")
-    if reach.count() <= MAX_BROADCAST_KEYS:
-        deliveries = deliveries.join(F.broadcast(reach), "series_id").where("date >= oldest")
+    needed = deliveries.join(broadcast_if_few(reach, reach.count()), "series_id")
     versions = select(
-        distinct_deliveries(deliveries), *DELIVERY_KEY, bar=f"struct({', '.join(values)})"
+        distinct_deliveries(needed.where("date >= oldest")),
+        *DELIVERY_KEY,
+        bar=f"struct({', '.join(values)})",
     )
-    seen = as_of_join(bars, versions, BAR_KEY, "run_at", "fetched_at", split_by_hour=False)
+    seen = as_of_join(bars, versions, BAR_KEY, "run_at", "fetched_at", "request_id")
     return select(seen, "* EXCEPT (bar)", "bar.*")
 
 
@@ -138,9 +146,10 @@ def _with_context_closes(
     )
     closes = {name: f"{name}.close" for name in symbols}
     earliest = {f"first_{name}": f"min({date_if_present(close)})" for name, close in closes.items()}
-    first_dates = select(quotes, **earliest).first().asDict()
+    first_dates = select(quotes, count="count(*)", **earliest).first().asDict()
+    count = first_dates.pop("count")
     return replace_columns(
-        as_of_join(bars, quotes, ["date"], "run_at", "fetched_at"),
+        as_of_join(bars, quotes, ["date"], "run_at", "fetched_at", "request_id", count),
         **closes,
         **{name: f"DATE({literal(day)})" for name, day in first_dates.items()},
     )

@@ -11,7 +11,9 @@ from panelcast.functions.dates import is_weekday, weekdays_between
 from panelcast.functions.expressions import count_true, first_match, literal, rows_of
 from panelcast.functions.windows import ahead
 from panelcast.operators.alignment import join_context
+from panelcast.operators.features import AS_OF_COLUMNS
 from panelcast.operators.relational import add_columns, aggregate, select, union_all
+from panelcast.operators.training_sets import assemble_features
 from panelcast.settings import History
 
 # A series' status, as an aggregate over its rows in the panel.
@@ -26,14 +28,27 @@ _STATUS = first_match(
 )
 
 
-def series_summary(panel: DataFrame, /, **measures: str) -> DataFrame:
+def series_summary(
+    panel: DataFrame, by: Sequence[str] = ("series_id",), /, **measures: str
+) -> DataFrame:
     """One row per series of a model panel: its ``status``, newest row and other ``measures``.
 
     The rows with the status ``ok`` are the ones to score.
     """
     newest = {"as_of_date": "date", "last_close": "close", "features": "features"}
     values = {name: f"first({column}) FILTER (WHERE is_newest)" for name, column in newest.items()}
-    return aggregate(panel, ["series_id"], status=_STATUS, **measures, **values)
+    return aggregate(panel, by, status=_STATUS, **measures, **values)
+
+
+def latest_summary(latest: DataFrame) -> DataFrame:
+    """The same summary, with ``train_rows``, from the series' latest rows instead of a panel."""
+    problems = {
+        "no_training_rows": "last_labelled_date IS NULL",
+        "latest_incomplete": "NOT complete",
+    }
+    status = f"coalesce(left_out, {first_match(problems, 'ok')})"
+    assembled = assemble_features(latest)
+    return select(assembled, *AS_OF_COLUMNS, "features", "train_rows", status=status)
 
 
 def ready_series(summary: DataFrame) -> DataFrame:
@@ -41,8 +56,14 @@ def ready_series(summary: DataFrame) -> DataFrame:
     return summary.where("status = 'ok'")
 
 
+def with_absent_series(summary: DataFrame, expected: DataFrame) -> DataFrame:
+    """The ``status`` of each ``series_id`` in ``expected``: ``no_bars`` if ``summary`` has none."""
+    matched = expected.select("series_id").distinct().join(summary, "series_id", "left")
+    return select(matched, "series_id", status="coalesce(status, 'no_bars')")
+
+
 def skipped_series(summary: DataFrame) -> DataFrame:
-    """The other series, each with its ``reason``."""
+    """The series that cannot be forecast, each with its ``reason``."""
     return select(summary.where("status <> 'ok'"), "series_id", reason="status")
 
 

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import MissingColumnsError
 from panelcast.functions.expressions import named, quoted
-from panelcast.functions.text import safe_name
 
-MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 200_000
 
 
@@ -67,19 +65,27 @@ def keep_latest(
     return select(latest, *columns, *measures)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy for the size of its rows.
 
     The partition count is spelled out, since Spark otherwise merges partitions by their bytes.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` narrow ``rows``, marked for a broadcast if that is safe."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
 
 
 def only_keys(frame: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The rows that match ``keys`` on all its columns; few enough keys spare the shuffle."""
-    few = key_count <= MAX_BROADCAST_KEYS
-    return frame.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+    return frame.join(broadcast_if_few(keys, key_count), keys.columns, "left_semi")
 
 
 def salted_join(
@@ -87,11 +93,11 @@ def salted_join(
 ) -> DataFrame:
     """Inner-join ``rows`` to a ``table`` with one row per ``key``, spreading out hot keys.
 
-    The table row of a hot key is copied once per ``rows_per_salt`` rows that need it. Only the
-    list of the hottest keys is broadcast; keys beyond it are joined all the same, unsalted.
+    The table row of a hot key is copied once per ``rows_per_salt`` rows that need it.
     """
     sizes = aggregate(rows, [key], _salts=f"CAST(ceil(count(*) / {rows_per_salt}) AS INT)")
-    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_HOT_KEYS))
+    hot = sizes.where("_salts > 1")
+    hot = broadcast_if_few(hot, hot.count())
     salts = "coalesce(_salts, 1)"
     salted = select(
         rows.join(hot, key, "left"), "* EXCEPT (_salts)", _salt=f"pmod(hash({row_id}), {salts})"
@@ -109,12 +115,3 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
     missing = sorted(set(required) - set(present))
     if missing:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
-
-
-def sanitize_columns(frame: DataFrame) -> DataFrame:
-    """Rename all columns to safe names, and fail if two of them would share one."""
-    names = [safe_name(name) for name in frame.columns]
-    colliding = sorted({name for name in names if names.count(name) > 1})
-    if colliding:
-        raise ValueError(f"several columns would be named {', '.join(colliding)}")
-    return frame.toDF(*names)

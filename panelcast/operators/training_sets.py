@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import all_present, by_horizon, literal, quoted
+from panelcast.functions.expressions import by_horizon, literal, quoted
 from panelcast.functions.windows import WHOLE, over
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.relational import add_columns, select
@@ -36,11 +36,6 @@ def assemble_features(frame: DataFrame) -> DataFrame:
     return select(frame, *others, features=vector)
 
 
-def drop_incomplete(features: DataFrame, targets: Targets = TARGETS) -> DataFrame:
-    """The labelled rows of a stored feature table, which lacks the panel's ``labelled`` flag."""
-    return features.where(all_present([*FEATURES, *targets.horizons]))
-
-
 def training_matrix(labelled: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """Each labelled row once per horizon, with the features in model order and a ``label``."""
     stacked = select(labelled, *BAR_KEY, *FEATURES, by_horizon(targets.horizons, label="{horizon}"))
@@ -70,8 +65,3 @@ def training_window(panel: DataFrame, years: float | None = WINDOW_YEARS) -> Dat
     """The labelled rows from each series' ``cutoff`` on. Their features still see all history."""
     dated = add_columns(panel.where("labelled"), cutoff=window_cutoff("true", years))
     return dated.where("cutoff IS NULL OR date >= cutoff")
-
-
-def labels_in_window(labels: DataFrame, window: DataFrame) -> DataFrame:
-    """Of labels kept apart from the features, those whose bar is in the training ``window``."""
-    return labels.join(window, BAR_KEY, "left_semi")

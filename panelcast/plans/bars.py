@@ -71,15 +71,26 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bar_revisions(load_table(spark, data_dir, "daily_bars"))
 
 
-def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    min_bars: int = incidents.MIN_RESTATED_BARS,
+    tolerance: float = incidents.RESTATEMENT_TOLERANCE,
+) -> DataFrame:
     """Downloads that rescaled a series' history, which outdates its earlier logged prices."""
-    return incidents.split_restatements(bar_revisions(spark, data_dir))
+    deliveries = load_table(spark, data_dir, "daily_bars")
+    return incidents.split_restatements(deliveries, min_bars, tolerance)
 
 
-def trading_halts(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
+def trading_halts(
+    spark: SparkSession,
+    data_dir: str,
+    history: History = SNAPSHOT,
+    min_bars: int = incidents.MIN_HALTED_BARS,
+) -> DataFrame:
     """Stretches of flat prices without volume, and the return with which trading resumed."""
     current = bars.current_bars(load_deliveries(spark, data_dir, history))
-    return incidents.trading_halts(alignment.fill_gaps(current, ["close", "volume"]))
+    return incidents.trading_halts(current, min_bars)
 
 
 def scan_context(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:

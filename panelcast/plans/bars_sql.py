@@ -97,16 +97,17 @@ SPLIT_RESTATEMENTS_SQL = f"""
 SELECT series_id, fetched_at, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
        median(ratio) AS factor
 FROM (SELECT *, new_close / old_close AS ratio FROM ({BAR_REVISIONS_SQL}))
+JOIN (SELECT series_id, min(date) AS series_start FROM daily_bars
+      WHERE {usable("close")} IS NOT NULL GROUP BY series_id) USING (series_id)
 WHERE new_close <> old_close GROUP BY series_id, fetched_at
-HAVING n_bars >= 10 AND factor NOT BETWEEN 0.99 AND 1.01
+HAVING n_bars >= if(first_date = min(series_start), 2, 10) AND factor NOT BETWEEN 0.99 AND 1.01
    AND quantile_cont(ratio, 0.9) <= 1.01 * quantile_cont(ratio, 0.1)
 """
 
 TRADING_HALTS_SQL = f"""
 WITH halted AS (
     SELECT series_id, date, row_number() OVER w AS bar_no, ln(lead(close) OVER w / close) AS ret
-    FROM (SELECT series_id, date, {nearest("close")} AS close, {nearest("volume")} AS volume
-          FROM ({BARS_IN_HISTORY_SQL}))
+    FROM ({BARS_IN_HISTORY_SQL}) WHERE close IS NOT NULL AND volume IS NOT NULL
     WINDOW w AS ({SERIES_ORDER}) QUALIFY volume = 0 AND close = lag(close) OVER w)
 SELECT series_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars,
        last(ret ORDER BY date) AS reopen_ret

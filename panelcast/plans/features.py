@@ -11,7 +11,7 @@ from panelcast.functions.expressions import literal
 from panelcast.jobs.features import FeatureStore
 from panelcast.operators import events, features
 from panelcast.operators.alignment import filled_closes
-from panelcast.operators.bars import BAR_KEY, bar_dates, current_closes
+from panelcast.operators.bars import bar_dates, current_closes
 from panelcast.operators.relational import select
 from panelcast.plans.inputs import SNAPSHOT, SNAPSHOT_DAY, load_deliveries, load_market
 from panelcast.settings import EVENT_LIMIT, TARGETS, History, Targets
@@ -67,7 +67,7 @@ def latest_features(spark: SparkSession, data_dir: str, history: History = SNAPS
 
     Only series that are ``complete`` and have a ``last_labelled_date`` get a forecast.
     """
-    return features.latest_features(load_market(spark, data_dir, history).panel())
+    return features.latest_features(load_market(spark, data_dir, history).latest())
 
 
 def latest_labelled_row(
@@ -86,13 +86,14 @@ def refresh_features(
 ) -> DataFrame:
     """Bring the stored feature table up to date with the deliveries fetched from ``since`` on.
 
-    An empty store is first built from the earlier deliveries. ``is_new`` marks added rows.
+    An empty store is first built from the earlier deliveries. ``is_new`` marks the rows that this
+    update added, also when it is applied again.
     """
     market = load_market(spark, data_dir, history)
     stored = FeatureStore(spark, store or new_folder(spark, "features"))
     if not stored.table.exists():
         earlier = market.deliveries.where(f"fetched_at < {literal(since)}")
         stored.rebuild(replace(market, deliveries=earlier))
-    before = select(stored.table.read(), *BAR_KEY, existed="true")
-    after = stored.refresh(market, market.deliveries.where(f"fetched_at >= {literal(since)}"))
-    return select(after.join(before, BAR_KEY, "left"), *after.columns, is_new="existed IS NULL")
+    update, name = market.deliveries.where(f"fetched_at >= {literal(since)}"), since.isoformat()
+    after = stored.refresh(market, update, name)
+    return select(after, "* EXCEPT (added_by)", is_new=f"added_by <=> {literal(name)}")

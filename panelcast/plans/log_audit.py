@@ -29,6 +29,17 @@ def logged_forecast_accuracy(
     return log_audit.track_record(log, current_closes(deliveries))
 
 
+def split_adjusted_actuals(
+    spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
+) -> DataFrame:
+    """What came of each logged forecast, measured only on today's bars.
+
+    The log's own actuals divide by the close that the run saw, and so book a later split as a loss.
+    """
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    return log_audit.split_adjusted_actuals(log, current_closes(deliveries))
+
+
 def target_date_mismatches(
     spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,16 @@ SELECT series_id, horizon, count(*) AS n, {FIVE_METRICS}
 FROM ({FORECAST_OUTCOMES_SQL}) WHERE {IS_SCORABLE} GROUP BY series_id, horizon
 """
 
+SPLIT_ADJUSTED_ACTUALS_SQL = f"""
+SELECT f.series_id, as_of_close_date, horizon, run_seq, pred_for, last_close,
+       b.close AS as_of_close, f.close AS actual_close, ln(f.close / b.close) AS actual_ret,
+       {finite("actual_ret")} - {finite("pred")} AS ret_error,
+       b.close / {usable("last_close")} AS restatement
+FROM ({FORECAST_OUTCOMES_SQL}) f
+LEFT JOIN ({BARS_IN_HISTORY_SQL}) b ON b.series_id = f.series_id AND b.date = as_of_close_date
+WHERE pred_for IS NOT NULL
+"""
+
 TARGET_DATE_MISMATCHES_SQL = f"""
 SELECT series_id, as_of_close_date, horizon, pred_for, trading_date,
        (trading_date - pred_for)::INT AS shift_days,

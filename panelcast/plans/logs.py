@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.jobs.ingest import import_logs
+from panelcast.jobs.ingest import import_logs, merge_logs
 from panelcast.operators import forecast_log, forecasts, log_text
 from panelcast.plans.inputs import SNAPSHOT, load_deliveries, open_log
 from panelcast.settings import History
@@ -80,9 +80,7 @@ def merge_legacy_logs(spark: SparkSession, data_dir: str, log_path: str | None =
 
     The newest forecast of each day wins; ``file_path`` is set where it came from a file.
     """
-    log = open_log(spark, data_dir, log_path)
-    files = load_table(spark, data_dir, "log_files")
-    return import_logs(files, log.table.folder.path, merge_with=log.read())
+    return merge_logs(load_table(spark, data_dir, "log_files"), open_log(spark, data_dir, log_path))
 
 
 def sanitize_columns(spark: SparkSession, data_dir: str) -> DataFrame:

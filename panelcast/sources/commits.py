@@ -1,8 +1,8 @@
 """Writing to a folder without ever overwriting it.
 
-Each write goes to a new numbered subfolder, a *commit*, and counts once Spark has put its
-``_SUCCESS`` marker there. A job that stops half way therefore leaves the earlier data readable,
-and a job may read the very table it is about to replace. A folder takes one writer at a time.
+Each write goes to a new numbered subfolder, a *commit*, and counts once its ``_SUCCESS`` marker is
+there. A job that stops half way therefore leaves the earlier data readable, and a job may read the
+very table it is about to replace. A write that would hide another job's fails before its marker.
 
 Nothing is deleted here. :meth:`CommitFolder.superseded` lists what a retention job may remove.
 """
@@ -10,20 +10,23 @@ Nothing is deleted here. :meth:`CommitFolder.superseded` lists what a retention
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from panelcast.errors import ConcurrentWriteError
 from panelcast.sources import filesystem
 
 FULL = "full"
 DELTA = "delta"
+MERGED = "merged"
 
-_COMMIT_PATH = re.compile(rf"(.*/commit_no=(\d+)/commit_kind=({FULL}|{DELTA}))(?:/_SUCCESS)?")
+_COMMIT_PATH = re.compile(r"(.*/commit_no=(\d+)/commit_kind=(\w+))(?:/_SUCCESS)?")
 
 
 class Commit(NamedTuple):
-    """A whole new version of the data (``full``), or changes to the last one (``delta``)."""
+    """A new version of all data (``full``) or some partitions (``merged``), or a ``delta``."""
 
     number: int
     kind: str
@@ -53,13 +56,30 @@ class CommitFolder:
         live = self.live()
         return [commit for commit in self._list() if live and commit.number < live[0].number]
 
-    def write(self, writer: DataFrameWriter, kind: str = FULL) -> Commit:
-        """Run ``writer`` into the next commit."""
+    def write(self, writer: DataFrameWriter) -> Commit:
+        """Run ``writer`` into the next full commit."""
+        commit = self.stage(writer, FULL)
+        self.publish(commit)
+        return commit
+
+    def stage(self, writer: DataFrameWriter, kind: str) -> Commit:
+        """Run ``writer`` into the next commit, which does not count yet."""
         number = 1 + max((commit.number for commit in self._list()), default=0)
         path = f"{self.path}/commit_no={number}/commit_kind={kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path)
         return Commit(number, kind, path)
 
+    def publish(self, commit: Commit, based_on: Sequence[Commit] | None = None) -> None:
+        """Let a staged commit count, unless a rewrite has overtaken it.
+
+        A rewrite names the live commits that it is ``based_on``, and fails if there are others now.
+        """
+        rivals = [c for c in self._list() if c.number >= commit.number and c[:2] != commit[:2]]
+        overtaken = any(rival.kind != DELTA or rival.number == commit.number for rival in rivals)
+        if overtaken or based_on is not None and not set(self.live()) <= set(based_on):
+            raise ConcurrentWriteError(f"another job wrote to {self.path} meanwhile; run again")
+        filesystem.touch(self.spark, f"{commit.path}/_SUCCESS")
+
     def _list(self, suffix: str = "") -> list[Commit]:
         pattern = f"{filesystem.escape(self.path)}/commit_no=*/commit_kind=*{suffix}"
         matches = map(_COMMIT_PATH.fullmatch, filesystem.glob(self.spark, pattern))

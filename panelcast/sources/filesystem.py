@@ -6,13 +6,23 @@ import re
 
 from pyspark.sql import SparkSession
 
+_FILE_UTIL = "org.apache.hadoop.fs.FileUtil"
+_ARRAY_UTILS = "org.apache.commons.lang3.ArrayUtils"
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob ``pattern``; a plain path matches itself."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
-    matches = path.getFileSystem(configuration).globStatus(path)
-    return [status.getPath().toString() for status in matches or ()]
+    file_system, path = _locate(spark, pattern)
+    matches = getattr(spark._jvm, _FILE_UTIL).stat2Paths(file_system.globStatus(path))
+    # Fetched as one string, since every call into the JVM is slow. Each path starts with a scheme.
+    listed = getattr(spark._jvm, _ARRAY_UTILS).toString(matches)[1:-1]
+    return re.split(r",(?=[\w+.-]+:/)", listed) if listed else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -23,3 +33,8 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def escape(path: str) -> str:
     """A pattern that matches only ``path``, even if it holds glob characters."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

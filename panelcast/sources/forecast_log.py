@@ -18,8 +18,11 @@ from panelcast.operators.forecast_log import (
 from panelcast.operators.relational import empty_table, keep_latest, select
 from panelcast.schemas import log_schema
 from panelcast.settings import TARGETS, Targets
+from panelcast.sources.layout import Layout
 from panelcast.sources.stored import GroupTable
 
+BY_AS_OF_DATE = Layout("as_of_close_date")
+
 
 class ForecastLog:
     """The log at ``path``. Until its first write it consists of ``seed``, an earlier history.
@@ -34,13 +37,17 @@ class ForecastLog:
         seed: DataFrame | None = None,
         targets: Targets = TARGETS,
     ) -> None:
-        self.table = GroupTable(spark, path, LOG_KEY)
+        self.table = GroupTable(spark, path, LOG_KEY, BY_AS_OF_DATE)
         self._targets = targets
         self._schema = log_schema(targets)
         self._seed = empty_table(spark, self._schema) if seed is None else self._conform(seed)
 
     def read(self) -> DataFrame:
         """The current row of every series and as-of date."""
+        return self.with_origin().drop("file_path")
+
+    def with_origin(self) -> DataFrame:
+        """:meth:`read`, with the ``file_path`` of imported rows if there has been an import."""
         return self._rows() if self.table.exists() else keep_last_forecast(self._seed)
 
     def next_run_seq(self) -> int:
@@ -72,7 +79,8 @@ class ForecastLog:
     def settle(self, deliveries: DataFrame) -> None:
         """Fill in the actuals that the price feed now gives. Only changed rows are written."""
         closes = current_closes(self.relevant(deliveries))
-        self.table.put(backfill_actuals(self.read(), closes, self._targets, self.table.exists()))
+        changed_only = self.table.exists()
+        self.table.put(backfill_actuals(self.with_origin(), closes, self._targets, changed_only))
 
     def _rows(self) -> DataFrame:
         return self._conform(self.table.read()) if self.table.exists() else self._seed

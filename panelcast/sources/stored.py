@@ -1,107 +1,207 @@
-"""Parquet tables that take updates.
+"""Partitioned Parquet tables that take updates.
 
-An update writes only the rows it brings, and readers combine them with the older rows. Applying
-an update twice gives the same table as applying it once, so jobs and streams can simply be
-retried. After :data:`MAX_DELTAS` updates a table is rewritten, which keeps reads cheap.
+An update writes only the rows it brings, and readers combine them with the older rows of the
+partitions they ask for. Applying an update twice gives the same table as applying it once, so jobs
+and streams can simply be retried. A partition is rewritten after :data:`MAX_DELTAS` updates of its
+own, which keeps reads cheap and leaves all other partitions alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from panelcast.functions.expressions import one_of, quoted
+from panelcast.functions.expressions import literal, literals, one_of, quoted
 from panelcast.operators.relational import add_columns, aggregate, keep_latest, select, union_all
-from panelcast.sources.commits import DELTA, FULL, Commit, CommitFolder
+from panelcast.sources import filesystem
+from panelcast.sources.commits import DELTA, FULL, MERGED, Commit, CommitFolder
+from panelcast.sources.layout import EMPTY, Layout
 
 MAX_DELTAS = 16
-MAX_LISTED_SERIES = 256
 
-_BOOKKEEPING = [StructField("cleared", BooleanType()), StructField("commit_no", IntegerType())]
+_BOOKKEEPING = [
+    StructField("cleared", BooleanType()),
+    StructField("commit_no", IntegerType()),
+    StructField("part", StringType()),
+]
+
+# A partition folder of a commit, or a data file of one that has no partitions.
+_ENTRY = re.compile(r".*/commit_no=(\d+)/commit_kind=\w+/part(?:=(\w+)|-[^/]+)")
+
+
+class _Version(NamedTuple):
+    """The live ``commits``, and by partition those that hold its rows, oldest first."""
+
+    commits: list[Commit]
+    partitions: dict[str, list[Commit]]
 
 
 class StoredTable:
-    """A table in a :class:`CommitFolder` that is replaced whole. Subclasses update by ``keys``."""
+    """A table in a :class:`CommitFolder` that is replaced whole. Subclasses update by ``keys``.
+
+    The ``layout`` may only use key columns. Without one, the table is a single nameless partition.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), layout: Layout | None = None
+    ) -> None:
         self.spark = spark
         self.keys = list(keys)
+        self.layout = layout
         self.folder = CommitFolder(spark, path)
         self._schemas: dict[int, StructType] = {}
+        self._last_read: list[Commit] | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.folder.live())
 
-    def read(self, touching: DataFrame | None = None) -> DataFrame:
+    def read(self, touching: DataFrame | None = None, since: date | None = None) -> DataFrame:
         """The table as it is now; later updates do not show in the result.
 
-        ``touching`` restricts it to the rows that match on its columns, which must be keys.
+        ``touching`` restricts it to the rows that match on its columns, which must be keys, and
+        ``since`` to those whose layout day is no earlier. Other partitions are not even listed.
         """
-        commits = self.folder.live()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        rows = self._scan(commits)
-        columns = _data_columns(rows)
+        version = self._version()
+        self._last_read, wanted = version.commits, set(version.partitions)
+        if self.layout and "" not in wanted:
+            if since is not None:
+                wanted = self.layout.since(since, wanted)
+            if touching is not None and len(wanted) > 1:
+                wanted = self.layout.touched(touching, wanted)
+        rows = self._scan(version, wanted)
+        if since is not None:
+            rows = rows.where(f"{self.layout.day} >= {literal(since)}")
         if touching is not None:
-            rows = rows.join(touching.distinct(), touching.columns, "left_semi")
-        return select(self._combine(rows) if len(commits) > 1 else rows, *columns)
-
-    def read_series(self, series: DataFrame) -> DataFrame:
-        """All rows of the ``series_id`` values in ``series``.
-
-        A short list becomes a filter on the scan, which then skips most of a compacted table.
-        """
-        series = series.select("series_id")
-        listed = series.distinct().limit(MAX_LISTED_SERIES + 1).collect()
-        if len(listed) > MAX_LISTED_SERIES:
-            return self.read(touching=series)
-        return self.read().where(one_of("series_id", [row.series_id for row in listed]))
+            matched = rows.join(touching.distinct(), touching.columns, "left_semi")
+            rows = select(matched, *map(quoted, rows.columns))
+        return self._current(rows, any(len(version.partitions[name]) > 1 for name in wanted))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them read back."""
-        return self._write(rows, FULL)
+        """Make ``rows`` the whole table, and return them read back.
 
-    def compact(self) -> DataFrame:
-        """Fold all updates into one commit, sorted by the keys."""
-        return self.replace(self.read().orderBy(*self.keys))
+        This fails if another job has written to the table since it was last read.
+        """
+        return self._write(rows, FULL, based_on=self._last_read)
+
+    def compact(self, min_deltas: int = 1) -> DataFrame:
+        """Rewrite the partitions that have had ``min_deltas`` updates, and return the table."""
+        self._compact(min_deltas)
+        return self.read()
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will need."""
+        version = self._version()
+        merged_away = [
+            _folder(commit.path, name)
+            for name, commits in self._holders(version.commits).items()
+            for commit in commits
+            if commit not in version.partitions[name]
+        ]
+        return [commit.path for commit in self.folder.superseded()] + merged_away
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The surviving rows among those of several commits."""
         raise TypeError(f"{self.folder.path} has updates; open it with the class that wrote them")
 
+    def _current(self, rows: DataFrame, updated: bool) -> DataFrame:
+        hidden = {"commit_kind", *(field.name for field in _BOOKKEEPING)}
+        columns = [quoted(name) for name in rows.columns if name not in hidden]
+        return select((self._combine(rows) if updated else rows).where("cleared IS NULL"), *columns)
+
     def _update(self, rows: DataFrame) -> DataFrame:
-        earlier = len(self.folder.live())
-        written = self._write(rows, DELTA if earlier else FULL)
-        if earlier >= MAX_DELTAS:
-            self.compact()
+        if not self.exists():
+            return self._write(rows, FULL, based_on=[])
+        partitions = self._version().partitions
+        if self.layout and "" in partitions:
+            self.replace(self.read())
+            return self._update(rows)
+        written = self._write(rows, DELTA, existing=partitions)
+        if max(map(len, partitions.values())) >= MAX_DELTAS:
+            self._compact(MAX_DELTAS)
         return written
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _compact(self, min_deltas: int) -> None:
+        version = self._version()
+        due = {name for name, commits in version.partitions.items() if len(commits) > min_deltas}
+        if due:
+            rows = self._current(self._scan(version, due), updated=True)
+            kind = FULL if due == set(version.partitions) else MERGED
+            self._write(rows, kind, existing=due, based_on=version.commits)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        existing: Collection[str] = (),
+        based_on: Sequence[Commit] | None = None,
+    ) -> DataFrame:
         # Prices and returns hardly repeat, so building a dictionary for them is wasted work.
         plain = {f"parquet.enable.dictionary#{n}": False for n, t in rows.dtypes if t == "double"}
-        commit = self.folder.write(rows.write.format("parquet").options(**plain), kind)
-        self._schemas[commit.number] = rows.schema
-        written = self._scan([commit])
-        return select(written.where("cleared IS NULL"), *_data_columns(written))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """One scan of all ``commits``. Columns match by name and are null where they are absent."""
+        writer = rows.write
+        if self.layout:
+            dealt = add_columns(rows, part=self.layout.partition(self.spark, existing))
+            if kind == MERGED:
+                # A partition that has lost all its rows still needs a folder to say so.
+                each = f"explode(array({literals(existing)}))"
+                dealt = union_all([dealt, select(self.spark.range(1), part=each, cleared="true")])
+            ordered = dealt.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
+            writer = ordered.write.partitionBy("part")
+        commit = self.folder.stage(writer.format("parquet").options(**plain), kind)
+        partitions = self._holders([commit])
+        if not partitions and kind == FULL:
+            rows.limit(0).write.parquet(_folder(commit.path, EMPTY))
+        self.folder.publish(commit, based_on)
+        self._schemas[commit.number], self._last_read = rows.schema, None
+        if not partitions:
+            return rows.limit(0).drop("cleared")
+        return self._current(self._scan(_Version([commit], partitions), partitions), updated=False)
+
+    def _version(self) -> _Version:
+        commits = self.folder.live()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+        partitions = {}
+        for name, holders in self._holders(commits).items():
+            rewrites = [index for index, commit in enumerate(holders) if commit.kind != DELTA]
+            partitions[name] = holders[max(rewrites, default=0) :]
+        return _Version(commits, partitions)
+
+    def _holders(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
+        """By partition, those of the ``commits`` that wrote to it."""
+        by_number = {commit.number: commit for commit in commits}
+        numbers = "{" + ",".join(map(str, by_number)) + "}"
+        pattern = f"{filesystem.escape(self.folder.path)}/commit_no={numbers}/commit_kind=*/part*"
+        entries = filter(None, map(_ENTRY.fullmatch, filesystem.glob(self.spark, pattern)))
+        holders: dict[str, list[Commit]] = {}
+        for number, name in sorted({(int(entry[1]), entry[2] or "") for entry in entries}):
+            holders.setdefault(name, []).append(by_number[number])
+        return holders
+
+    def _scan(self, version: _Version, wanted: Collection[str]) -> DataFrame:
+        """One scan of the ``wanted`` partitions. Columns match by name, and are null if absent."""
+        partitions = version.partitions
+        samples = {c.number: _folder(c.pattern, n) for n in partitions for c in partitions[n]}
         fields: dict[str, StructField] = {}
-        for commit in commits:
-            if commit.number not in self._schemas:
-                self._schemas[commit.number] = self.spark.read.parquet(commit.pattern).schema
-            fields |= {field.name: field for field in self._schemas[commit.number]}
+        for number, sample in sorted(samples.items()):
+            if number not in self._schemas:
+                self._schemas[number] = self.spark.read.parquet(sample).schema
+            fields |= {field.name: field for field in self._schemas[number]}
         fields |= {field.name: field for field in _BOOKKEEPING}
+
         reader = self.spark.read.schema(StructType(list(fields.values())))
-        return reader.option("basePath", self.folder.path).parquet(*(c.pattern for c in commits))
+        paths = [_folder(commit.pattern, name) for name in wanted for commit in partitions[name]]
+        rows = reader.option("basePath", self.folder.path).parquet(*paths or samples.values())
+        return rows.where(one_of("part", sorted(wanted))) if len(wanted) < len(partitions) else rows
 
 
-def _data_columns(scan: DataFrame) -> list[str]:
-    hidden = {"commit_kind", *(field.name for field in _BOOKKEEPING)}
-    return [quoted(name) for name in scan.columns if name not in hidden]
+def _folder(commit_path: str, partition: str) -> str:
+    return f"{commit_path}/part={partition}" if partition else commit_path
 
 
 class LatestTable(StoredTable):
@@ -111,9 +211,14 @@ class LatestTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_by: Sequence[str] = (),
+        layout: Layout | None = None,
     ) -> None:
-        super().__init__(spark, path, keys)
+        super().__init__(spark, path, keys, layout)
         self.order_by = list(order_by)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -143,8 +248,7 @@ class GroupTable(StoredTable):
         # Only the deltas are aggregated. While they are small, the full commit is not shuffled.
         deltas = rows.where(f"commit_kind = '{DELTA}'")
         last_update = aggregate(deltas, self.keys, _updated="max(commit_no)")
-        current = "cleared IS NULL AND commit_no >= coalesce(_updated, 0)"
-        return rows.join(last_update, self.keys, "left").where(current)
+        return rows.join(last_update, self.keys, "left").where("commit_no >= coalesce(_updated, 0)")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

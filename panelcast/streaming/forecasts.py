@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, clean_values, scan_bars
-from panelcast.operators.evaluation import PER_SERIES, forecast_metrics, pool_fold_predictions
+from panelcast.operators.evaluation import PER_SERIES, forecast_metrics, pool_metrics
 from panelcast.operators.forecast_log import (
     LOG_KEY,
     RUN_ORDER,
@@ -14,11 +14,13 @@ from panelcast.operators.forecast_log import (
     settle_forecasts,
 )
 from panelcast.operators.forecasts import SCORE_KEY, forecast_log_rows
-from panelcast.operators.relational import select, union_all
+from panelcast.operators.relational import add_columns, select, union_all
 from panelcast.settings import TARGETS, History, Targets
+from panelcast.sources.forecast_log import BY_AS_OF_DATE
+from panelcast.sources.layout import BY_BAR_DATE, BY_SERIES, Layout
 from panelcast.sources.stored import GroupTable, LatestTable
 from panelcast.streaming.maintained import MaintainedTable
-from panelcast.workspace import cached
+from panelcast.workspace import materialize
 
 _FORECAST_KEY = [*LOG_KEY, "horizon"]
 
@@ -31,8 +33,8 @@ class ScoreLog(MaintainedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, targets: Targets = TARGETS) -> None:
-        super().__init__(folder, GroupTable(spark, f"{folder}/log", LOG_KEY))
-        self.scores = LatestTable(spark, f"{folder}/scores", SCORE_KEY)
+        super().__init__(folder, GroupTable(spark, f"{folder}/log", LOG_KEY, BY_AS_OF_DATE))
+        self.scores = LatestTable(spark, f"{folder}/scores", SCORE_KEY, layout=Layout("as_of_date"))
         self.targets = targets
 
     def update(self, batch: DataFrame) -> None:
@@ -42,23 +44,27 @@ class ScoreLog(MaintainedTable):
 
 
 class RunningMetrics(MaintainedTable):
-    """The evaluation metrics per series and horizon, as a stateful streaming aggregation.
+    """The evaluation metrics per series and horizon.
 
-    The state holds the key of every prediction seen, so use the RocksDB state store at scale. It
-    keeps the number of shuffle partitions that the session had at the first start.
+    The stream keeps no state. Predictions are stored to tell repeats apart, a batch measures anew
+    only the years of a series that it touches, and the metrics are pooled from those of the years.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, targets: Targets = TARGETS) -> None:
-        super().__init__(folder, GroupTable(spark, f"{folder}/metrics", PER_SERIES))
+        super().__init__(folder, GroupTable(spark, f"{folder}/metrics", PER_SERIES, BY_SERIES))
+        keys, by_year = [*PER_SERIES, "year"], Layout("year", months=12)
+        self.predictions = LatestTable(spark, f"{folder}/rows", [*keys, "date"], layout=by_year)
+        self.years = GroupTable(spark, f"{folder}/years", keys, BY_SERIES)
         self.targets = targets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return forecast_metrics(pool_fold_predictions([stream]), PER_SERIES, self.targets)
+        return add_columns(stream, year="trunc(date, 'year')")
 
     def update(self, batch: DataFrame) -> None:
-        self.table.put(batch)
+        touched = self.predictions.upsert(batch).select("series_id", "year")
+        predictions = self.predictions.read(touched)
+        self.years.put(forecast_metrics(predictions, self.years.keys, self.targets))
+        self.table.put(pool_metrics(self.years.read(touched.drop("year")), PER_SERIES))
 
 
 def settlement_events(log: DataFrame, deliveries: DataFrame, history: History) -> DataFrame:
@@ -78,9 +84,12 @@ class Settlements(MaintainedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, targets: Targets = TARGETS) -> None:
-        super().__init__(folder, GroupTable(spark, f"{folder}/settled", _FORECAST_KEY))
-        self.forecasts = LatestTable(spark, f"{folder}/forecasts", _FORECAST_KEY, RUN_ORDER)
-        self.closes = LatestTable(spark, f"{folder}/closes", BAR_KEY, ["fetched_at"])
+        key, by_day = _FORECAST_KEY, BY_AS_OF_DATE
+        super().__init__(folder, GroupTable(spark, f"{folder}/settled", key, by_day))
+        self.forecasts = LatestTable(spark, f"{folder}/forecasts", key, RUN_ORDER, by_day)
+        # Which forecasts are, or once were, waiting for the close of each day.
+        self.waiting = LatestTable(spark, f"{folder}/waiting", [*key, "date"], layout=BY_BAR_DATE)
+        self.closes = LatestTable(spark, f"{folder}/closes", BAR_KEY, ["fetched_at"], BY_BAR_DATE)
         self.targets = targets
 
     def update(self, batch: DataFrame) -> None:
@@ -88,18 +97,13 @@ class Settlements(MaintainedTable):
         delivered = select(batch.where("delivered IS NOT NULL"), "delivered.*")
         needed = [*_FORECAST_KEY, *RUN_ORDER, "last_close", "pred_for", "ret"]
         new_forecasts = self.forecasts.upsert(select(log_by_horizon(logged, self.targets), *needed))
-        new_closes = self.closes.upsert(delivered)
-
-        with cached(self._affected(new_forecasts, new_closes)) as affected:
-            closes = self.closes.read(touching=select(affected, "series_id", date="pred_for"))
-            outcome = ["run_seq", "pred_for", "actual_close", "actual_ret", "ret_error"]
-            settled = select(settle_forecasts(affected, closes), *_FORECAST_KEY, *outcome)
-            self.table.put(settled, groups=affected)
-
-    def _affected(self, new_forecasts: DataFrame, new_closes: DataFrame) -> DataFrame:
-        """The current forecasts that were just logged, or whose target day was just delivered."""
-        rerun = self.forecasts.read(touching=new_forecasts.select(*LOG_KEY))
-        waiting = self.forecasts.read(touching=new_closes.select("series_id"))
-        days = select(new_closes, "series_id", pred_for="date")
-        due = waiting.join(days, days.columns, "left_semi")
-        return union_all([rerun, due]).distinct()
+        targeted = new_forecasts.where("pred_for IS NOT NULL")
+        self.waiting.upsert(select(targeted, *_FORECAST_KEY, date="pred_for"))
+        due = self.waiting.read(touching=self.closes.upsert(delivered).select(*BAR_KEY))
+
+        keys = materialize(union_all(rows.select(*_FORECAST_KEY) for rows in (new_forecasts, due)))
+        affected = materialize(self.forecasts.read(touching=keys))
+        days = select(affected.where("pred_for IS NOT NULL"), "series_id", date="pred_for")
+        settled = settle_forecasts(affected, self.closes.read(touching=days))
+        outcome = ["run_seq", "pred_for", "actual_close", "actual_ret", "ret_error"]
+        self.table.put(select(settled, *_FORECAST_KEY, *outcome), groups=affected)

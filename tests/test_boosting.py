@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.errors import NoModelsError, NoTrainingRowsError
-from panelcast.models import inspection, per_series, pooled, residuals, totals
+from panelcast.models import cohorts, inspection, per_series, pooled, residuals, totals
 from panelcast.models.params import BoostingParams, objectives_for
 from panelcast.models.scoring import predict, staged_losses
 from panelcast.settings import FEATURES, TARGETS, Targets
@@ -81,7 +81,9 @@ def test_training_survives_the_loss_of_everything_cached(spark, rows, monkeypatc
     assert_same_models(pooled.train_models(rows, NEXT_DAY, BRIEF), undisturbed)
 
 
-def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows):
+@pytest.mark.parametrize("at_once", [1, 8])
+def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows, monkeypatch, at_once):
+    monkeypatch.setattr(pooled, "COHORTS_AT_ONCE", at_once)
     early = "date < DATE '2013-01-01'"
     bundles = pooled.fit_cohorts(rows, {7: early, 8: "true", 9: "false"}, OBJECTIVES, BRIEF)
     assert {key: b.train_rows for key, b in bundles.items()} == {7: 1096, 8: 4000}
@@ -89,6 +91,22 @@ def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows):
     assert_same_models(bundles[7], pooled.train_models(rows.where(early), NEXT_DAY, BRIEF))
 
 
+@pytest.mark.parametrize("factor", [1e-4, 1e-12, 1e6])
+def test_scaling_the_labels_scales_the_predictions_alike(rows, bundle, factor):
+    scaled = rows.withColumn("t1", rows["t1"] * factor)
+    predicted = pooled.train_models(scaled, NEXT_DAY, replace(PARAMS, rounds=2))
+    expected = replace(bundle, boosted=bundle.boosted[:2]).predict(UNSEEN_COLUMNS)
+    np.testing.assert_allclose(predicted.predict(UNSEEN_COLUMNS) / factor, expected, atol=1e-8)
+
+
+def test_features_that_hardly_leave_one_keep_all_their_edges(rows):
+    narrow = rows.selectExpr("date", "t1", "transform(features, x -> 1 + x / 1e4) AS features")
+    marked, flags = narrow.selectExpr("*", "true AS member"), {0: "member"}
+    facts = cohorts.count_cohorts(marked, flags, ["t1"])
+    edges = cohorts.profile_cohorts(marked, 1, flags, facts, OBJECTIVES, max_bins=64)[0].edges
+    assert (np.diff(edges) > 0).all()
+
+
 def test_training_without_rows_fails(rows):
     with pytest.raises(NoTrainingRowsError):
         pooled.train_models(rows.where("t1 > 1"), NEXT_DAY, BRIEF)

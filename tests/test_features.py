@@ -11,7 +11,9 @@ from panelcast.errors import NoBarsError, UnreadySeriesError
 from panelcast.functions.expressions import all_present
 from panelcast.jobs.features import FeatureStore, build_base
 from panelcast.operators import alignment, events, features, folds, training_sets
-from panelcast.plans.features import forward_returns
+from panelcast.operators.quality import latest_summary, series_summary
+from panelcast.operators.relational import replace_columns
+from panelcast.plans.features import forward_returns, refresh_features
 from panelcast.plans.inputs import SNAPSHOT, load_market
 from panelcast.plans.quality import validate_series
 from panelcast.settings import FEATURES
@@ -42,7 +44,9 @@ def test_context_off_the_calendar_is_never_carried_forward(spark):
 
 def test_filling_in_one_sort_equals_forward_then_backward(market):
     columns = ["close", "volume"]
-    in_turn = alignment.backward_fill(alignment.forward_fill(market.bars(), columns), columns)
+    newest_first = "(PARTITION BY series_id ORDER BY date DESC)"
+    later = {name: f"last({name}, true) OVER {newest_first}" for name in columns}
+    in_turn = replace_columns(alignment.forward_fill(market.bars(), columns), **later)
     assert_same_rows(alignment.fill_gaps(market.bars(), columns), in_turn)
 
 
@@ -75,6 +79,15 @@ def test_completeness_flags_agree_with_the_columns(market, backfill):
     assert built.where("series_id = 'CLEAN' AND labelled").count() == 260 - 26 - lost
 
 
+@pytest.mark.parametrize("backfill", [True, False])
+def test_the_newest_rows_alone_give_the_summary_of_the_whole_panel(market, backfill):
+    seen = replace(market, backdrop=replace(market.backdrop, backfill=backfill))
+    windowed = training_sets.with_training_window(seen.model_panel(), years=0.25)
+    expected = series_summary(windowed, train_rows="count_if(in_window)")
+    summary = latest_summary(seen.latest(window_years=0.25))
+    assert values(summary, *expected.columns) == values(expected, *expected.columns)
+
+
 def test_a_series_ignores_other_series_row_order_and_repeats(market, panel):
     alone = market.deliveries.where("series_id = 'BUSY'")
     shuffled = replace(market, deliveries=alone.union(alone).repartition(5))
@@ -113,17 +126,25 @@ def test_the_base_job_reports_series_left_out(spark, market, tmp_path, caplog):
         build_base(market.until(date(2016, 1, 1)))
 
 
-def test_a_refresh_rewrites_only_the_touched_series(spark, market, tmp_path):
+def test_a_refresh_writes_only_the_rows_that_change(spark, market, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.rebuild(market)
     late = [{**row, "fetched_at": evening(date(2025, 7, 9))} for row in bars("FLAT", weekdays(2))]
     update = table(spark, "daily_bars", late)
     updated = replace(market, deliveries=market.deliveries.unionByName(update))
 
-    store.refresh(updated, update)
-    assert_same_rows(store.refresh(updated, update), features.feature_table(updated.panel()))
-    written = spark.read.parquet(store.table.folder.live()[-1].path)
-    assert set(values(written, "series_id")) == {"FLAT"}
+    # Two corrected bars, the one before them for its t1, and the two whose t5 they end.
+    for rows_written in (5, 0):
+        refreshed = store.refresh(updated, update, "late").drop("added_by")
+        assert_same_rows(refreshed, features.feature_table(updated.panel()))
+        written = spark.read.schema(BAR_KEY).parquet(store.table.folder.live()[-1].path)
+        assert values(written, "series_id") == ["FLAT"] * rows_written
+
+
+def test_a_repeated_refresh_returns_the_same_rows(spark, odd_dir, tmp_path):
+    first, again = (refresh_features(spark, odd_dir, store=str(tmp_path)) for _ in range(2))
+    assert not first.where("is_new").isEmpty()
+    assert_same_rows(again, first, tolerance=0)
 
 
 def test_labels_kept_apart_match_the_training_matrix(spark, odd_dir, panel):
@@ -132,12 +153,11 @@ def test_labels_kept_apart_match_the_training_matrix(spark, odd_dir, panel):
     matrix = training_sets.training_matrix(window).select(*columns).toArrow()
     labels = forward_returns(spark, odd_dir)
     assert window.count() < panel.where("labelled").count()
-    assert_same_rows(training_sets.labels_in_window(labels, window).select(*columns), matrix)
-    assert_same_rows(features.join_targets(window, labels).select(*columns), matrix)
+    assert_same_rows(window.join(labels, ["series_id", "date"]).select(*columns), matrix)
 
 
 def test_a_published_feature_table_gives_the_same_training_matrix(panel):
-    published = training_sets.drop_incomplete(features.feature_table(panel))
+    published = features.feature_table(panel).where(all_present([*FEATURES, "t1", "t5"]))
     assert_same_rows(*map(training_sets.training_matrix, (published, panel.where("labelled"))))
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from panelcast.operators import point_in_time
+from panelcast.operators import point_in_time, relational
 from panelcast.operators.forecasts import forecast_log_rows, forecast_report
 from panelcast.operators.requests import valid_requests
 from tests.odd_tables import LAST_DAY, bars, evening, weekdays
@@ -45,7 +45,7 @@ def test_the_report_rounds_halves_away_from_zero(spark):
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
 def test_a_run_sees_the_closes_of_its_time_however_old(spark, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(point_in_time, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     original = bars("S", weekdays(150), [float(n) for n in range(1, 151)])
     withdrawn = [{**row, "close": None, "fetched_at": evening(LAST_DAY, 2)} for row in original[3:]]
     runs = [

@@ -11,6 +11,7 @@ from panelcast.jobs.alerts import record_alerts
 from panelcast.jobs.research import run_research
 from panelcast.models.params import BoostingParams
 from panelcast.operators.retraining import retrain_reason
+from panelcast.plans import logs
 from panelcast.plans.inputs import load_market, open_log
 from panelcast.schemas import log_schema
 from panelcast.settings import Targets
@@ -58,7 +59,11 @@ def test_a_rerun_loads_the_models_and_replaces_its_log_rows(spark, market, model
     assert (first.reason, again.reason) == ("no_models", "loaded")
     assert [commit.number for commit in CommitFolder(spark, model_dir).live()] == [1]
     assert_same_rows(again.forecasts, first.forecasts, tolerance=0)
-    assert ("HALTED", "latest_incomplete") in values(first.skipped, "series_id", "reason")
+    for run in (first, again):
+        skipped = dict(values(run.skipped, "series_id", "reason"))
+        assert (skipped["HALTED"], skipped["EARLY"]) == ("latest_incomplete", "no_bars")
+        accounted_for = sorted([*skipped, *set(values(run.forecasts, "series_id"))])
+        assert accounted_for == sorted(set(values(market.deliveries, "series_id")))
 
     logged = values(log.read(), "series_id", "run_seq", "pred_price_t5", "q_ret_t5_0_9")
     five_days = again.forecasts.where("horizon = 't5'")
@@ -109,6 +114,25 @@ def test_catching_up_closes_the_holes_and_keeps_the_rest(spark, odd_dir, market,
     assert_same_rows(log.read().where("run_seq <= 3"), before)
 
 
+def test_one_log_keeps_its_columns_through_import_forecast_upsert_and_settling(
+    spark, odd_dir, market, model_dir, log
+):
+    path, columns = log.table.folder.path, list(log_schema())
+    merged = logs.merge_legacy_logs(spark, odd_dir, path)
+    assert_same_rows(logs.merge_legacy_logs(spark, odd_dir, path), merged, tolerance=0)
+    daily.run_daily(market, model_dir, log, SETTINGS)
+    assert logs.upsert_forecast_log(spark, odd_dir, path).columns == columns
+    assert logs.backfill_actuals(spark, odd_dir, log_path=path).columns == columns
+    assert log.read().count() > merged.count()
+
+
+def test_evaluating_in_the_same_passes_leaves_the_models_as_they_are(market, model_dir, log):
+    always = replace(SETTINGS, retrain="always")
+    plain = daily.run_daily(market, model_dir, log, always)
+    evaluated = daily.run_daily(market, model_dir, log, replace(always, evaluate=True))
+    assert_same_rows(evaluated.forecasts, plain.forecasts, tolerance=1e-12)
+
+
 def test_jobs_say_why_they_cannot_run(market, model_dir, log):
     with pytest.raises(NoBarsError):
         daily.run_daily(market.until(date(2020, 1, 1)), model_dir, log, SETTINGS)

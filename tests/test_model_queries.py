@@ -1,12 +1,13 @@
 """Queries that train models: their exact parts against SQL, and their accuracy on unseen days."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.plans import forecasts, models
+from panelcast.plans import models, previews
 from panelcast.plans.evaluation_sql import BASELINE_METRICS_SQL
 from panelcast.plans.features_sql import FEATURES_SQL, LATEST_FEATURES_SQL, MISSING_FEATURES
 from panelcast.plans.training_sets_sql import (
@@ -15,6 +16,7 @@ from panelcast.plans.training_sets_sql import (
     TRAINING_WINDOW_SQL,
 )
 from panelcast.settings import TARGETS
+from tests import odd_tables
 from tests.support import data_folder, run_sql, to_pandas
 
 SPLIT = date(2025, 1, 1)
@@ -88,7 +90,7 @@ def assert_sound_forecasts(result):
 
 
 def test_point_models_beat_the_mean_without_leaking(run, labelled, training):
-    result = run(models.fit_point_model)
+    result = run(previews.fit_point_model)
     assert_actuals(result, labelled[labelled["date"] >= SPLIT])
     for horizon, rows in result.groupby("horizon"):
         error, naive = (((rows["actual"] - rows[c]) ** 2).mean() for c in ("pred", "baseline"))
@@ -97,7 +99,7 @@ def test_point_models_beat_the_mean_without_leaking(run, labelled, training):
 
 
 def test_quantile_models_are_calibrated_and_beat_a_constant(run, training):
-    for horizon, rows in run(models.fit_quantile_models).groupby("horizon"):
+    for horizon, rows in run(previews.fit_quantile_models).groupby("horizon"):
         for band, level in TARGETS.bands.items():
             naive = pinball(rows["actual"], training[horizon].quantile(level), level)
             assert (rows["actual"] <= rows[band]).mean() == pytest.approx(level, abs=0.05)
@@ -105,7 +107,7 @@ def test_quantile_models_are_calibrated_and_beat_a_constant(run, training):
 
 
 def test_direction_probabilities_beat_the_base_rate(run, training):
-    for horizon, rows in run(models.direction_probability).groupby("horizon"):
+    for horizon, rows in run(previews.direction_probability).groupby("horizon"):
         brier, naive = (((rows[c] - rows["went_up"]) ** 2).mean() for c in ("p_up", "base_rate"))
         np.testing.assert_allclose(rows["base_rate"], (training[horizon] > 0).mean())
         assert rows["p_up"].between(0, 1).all()
@@ -113,7 +115,7 @@ def test_direction_probabilities_beat_the_base_rate(run, training):
 
 
 def test_the_bundle_beats_every_constant_and_survives_saving(run, window):
-    result = run(models.train_model_bundle)
+    result = run(previews.train_model_bundle)
     assert len(result) == 8
     for row in result.itertuples():
         assert (row.train_rows, row.trained_through) == (len(window), window["date"].max())
@@ -122,7 +124,7 @@ def test_the_bundle_beats_every_constant_and_survives_saving(run, window):
 
 
 def test_every_model_ranks_every_feature(run):
-    result = run(models.feature_importance)
+    result = run(previews.feature_importance)
     for _, rows in result.groupby(["horizon", "model"]):
         assert sorted(rows["gain_rank"]) == list(range(1, 26))
         assert (rows["splits"] > 0).equals(rows["gain"] > 0)
@@ -130,7 +132,7 @@ def test_every_model_ranks_every_feature(run):
 
 
 def test_losses_fall_tree_by_tree(run, training):
-    for model, rows in run(models.boosting_loss_curve).sort_values("round_no").groupby("model"):
+    for model, rows in run(previews.boosting_loss_curve).sort_values("round_no").groupby("model"):
         best = best_constant_loss(training["t1"], model)
         assert list(rows["round_no"]) == list(range(21))
         np.testing.assert_allclose(rows["constant_loss"], best)
@@ -139,8 +141,45 @@ def test_losses_fall_tree_by_tree(run, training):
         assert rows["test_loss"].iloc[-1] < rows["test_loss"].iloc[0]
 
 
+def test_models_of_a_steady_drift_start_at_the_best_constant_and_beat_it(spark, tmp_path):
+    # Made-up funds that earn nearly the same every day.
+    rng, days = np.random.default_rng(0), odd_tables.weekdays(651)
+    closes = 100 * np.exp(rng.normal(2e-4, 2e-6, (12, len(days))).cumsum(axis=1))
+    funds = [bar for n, own in enumerate(closes) for bar in odd_tables.bars(f"F{n}", days, own)]
+    context = [*odd_tables.bars("MARKET", days), *odd_tables.bars("^VOLIDX", days)]
+    odd_tables.write_table(tmp_path, "daily_bars", funds)
+    odd_tables.write_table(tmp_path, "context_bars", context)
+
+    short = replace(previews.CURVE, rounds=2)
+    curve = to_pandas(models.boosting_loss_curve(spark, str(tmp_path), params=short))
+    for _, rows in curve.sort_values("round_no").groupby("model"):
+        assert rows["train_loss"].iloc[0] == pytest.approx(rows["constant_loss"].iloc[0], 1e-9, 0)
+        assert (np.diff(rows["train_loss"]) < 0).all()
+    bundle = to_pandas(previews.train_model_bundle(spark, str(tmp_path)))
+    assert list(bundle["train_loss"] < bundle["constant_loss"]) == [True] * 8
+
+
+def test_pooled_and_own_models_are_compared_on_the_same_rows(run, labelled, training):
+    result = run(previews.pooled_versus_per_series)
+    age = training.groupby("series_id")["date"].transform("max") - training["date"]
+    window, tested = training[age <= timedelta(1095)], labelled[labelled["date"] >= SPLIT]
+    assert len(result) == 2 * tested["series_id"].nunique()
+    for row in result.itertuples():
+        own, unseen = (r.loc[r.series_id == row.series_id, row.horizon] for r in (window, tested))
+        naive = np.sqrt(((unseen - own.mean()) ** 2).mean())
+        assert (row.train_rows, row.test_rows) == (len(own), len(unseen))
+        assert row.baseline_rmse == pytest.approx(naive, nan_ok=True)
+        assert len(own) >= 40 or row.own_rmse == pytest.approx(naive, nan_ok=True)
+        assert row.winner == ("own" if row.own_rmse < row.pooled_rmse else "pooled")
+    for _, rows in result.dropna().groupby("horizon"):
+        means = rows.filter(regex="rmse|pinball").mul(rows["test_rows"], axis=0).sum()
+        ratios = means / means["baseline_rmse"]
+        assert 0.7 < ratios["pooled_rmse"] < 1 and 0.7 < ratios["own_rmse"] < 1.1
+        assert ratios[["pooled_pinball", "own_pinball"]].between(0.15, 0.45).all()
+
+
 def test_training_windows_are_compared_on_the_same_rows(run, labelled, training):
-    result = run(models.compare_training_windows)
+    result = run(previews.compare_training_windows)
     tested = labelled[labelled["date"] >= SPLIT]
     age = training.groupby("series_id")["date"].transform("max") - training["date"]
     for row in result.itertuples():
@@ -153,7 +192,7 @@ def test_training_windows_are_compared_on_the_same_rows(run, labelled, training)
 
 
 def test_out_of_fold_predictions_cover_the_test_blocks(run, labelled):
-    result, plan = run(models.out_of_fold_predictions), sql(PANEL_FOLDS_SQL)
+    result, plan = run(previews.out_of_fold_predictions), sql(PANEL_FOLDS_SQL)
     assert_actuals(result, labelled[labelled["date"] >= plan["test_start"].min()])
     placed = result.merge(plan, on="fold")
     assert placed["date"].between(placed["test_start"], placed["test_end"]).all()
@@ -163,7 +202,7 @@ def test_out_of_fold_predictions_cover_the_test_blocks(run, labelled):
 
 
 def test_series_evaluated_alone_fall_back_on_constants_when_short(run):
-    result, baseline = run(models.per_series_evaluate_cv), sql(BASELINE_METRICS_SQL)
+    result, baseline = run(previews.per_series_evaluate_cv), sql(BASELINE_METRICS_SQL)
     both = result.merge(baseline, on=["series_id", "horizon", "n"], suffixes=("", "_constant"))
     short = both[both["n"] <= 35]
     assert len(result) == len(baseline) == len(both) > len(short) > 0
@@ -173,7 +212,7 @@ def test_series_evaluated_alone_fall_back_on_constants_when_short(run):
 
 
 def test_the_weekly_backtest_uses_each_weeks_monday(run):
-    result = run(models.weekly_retrain_backtest)
+    result = run(previews.weekly_retrain_backtest)
     period = "date BETWEEN '2025-06-02' AND '2025-06-29'"
     assert_actuals(result, sql(f"FROM ({FEATURES_SQL}) WHERE {MISSING_FEATURES} = 0 AND {period}"))
     assert list(result["model_date"]) == [day - timedelta(day.weekday()) for day in result["date"]]
@@ -183,7 +222,7 @@ def test_the_weekly_backtest_uses_each_weeks_monday(run):
 
 
 def test_the_nightly_job_forecasts_every_ready_series(run, ready, window):
-    result = run(forecasts.daily_forecast)
+    result = run(previews.daily_forecast)
     assert_starts_from(result, ready)
     assert_sound_forecasts(result)
     sizes = window["series_id"].value_counts()
@@ -194,7 +233,7 @@ def test_the_nightly_job_forecasts_every_ready_series(run, ready, window):
 
 
 def test_inference_uses_last_weeks_models(run, ready, labelled):
-    result = run(forecasts.daily_inference)
+    result = run(previews.daily_inference)
     known_then = labelled[labelled["label_date"] <= date(2025, 6, 23)]
     assert_starts_from(result, ready)
     assert_sound_forecasts(result)
@@ -202,7 +241,7 @@ def test_inference_uses_last_weeks_models(run, ready, labelled):
 
 
 def test_the_evaluation_before_retraining_shows_skill(run):
-    result = run(forecasts.evaluate_retrain_forecast)
+    result = run(previews.evaluate_retrain_forecast)
     assert sorted(result["horizon"]) == HORIZONS
     for row in result.itertuples():
         assert row.mae <= row.rmse < row.zero_rmse
@@ -210,14 +249,14 @@ def test_the_evaluation_before_retraining_shows_skill(run):
 
 
 def test_a_replay_forecasts_from_the_past_and_adds_the_outcome(run):
-    result = run(forecasts.replay_forecast).rename(columns={"as_of_date": "date"})
+    result = run(previews.replay_forecast).rename(columns={"as_of_date": "date"})
     assert result["date"].max() < date(2025, 6, 2)
     assert_sound_forecasts(result)
     assert_actuals(result, sql(FEATURES_SQL).merge(result[["series_id", "date"]].drop_duplicates()))
 
 
 def test_the_research_run_pairs_forecasts_with_metrics(run, ready, labelled):
-    result = run(forecasts.research_forecast)
+    result = run(previews.research_forecast)
     tested = labelled[labelled["date"] >= sql(PANEL_FOLDS_SQL)["test_start"].min()]
     assert_starts_from(result, ready)
     assert_sound_forecasts(result)
@@ -227,7 +266,7 @@ def test_the_research_run_pairs_forecasts_with_metrics(run, ready, labelled):
 
 
 def test_every_series_can_have_its_own_models(run, ready, window):
-    result = run(forecasts.per_series_forecast)
+    result = run(previews.per_series_forecast)
     means = window.groupby("series_id")[HORIZONS].mean()
     moved = (result["ret"] - result["mean_label"]).abs() > 1e-12
     assert_starts_from(result, ready)
@@ -242,14 +281,14 @@ def test_catching_up_covers_exactly_the_missed_days(run, window):
         SELECT min(as_of_close_date) < f.date AND NOT bool_or(as_of_close_date = f.date)
         FROM forecast_log l WHERE l.series_id = f.series_id)""")
     trained_on = set(keys(window, "series_id", "date"))
-    result = run(forecasts.catch_up_forecasts)
+    result = run(previews.catch_up_forecasts)
     expected = [(*key, key in trained_on) for key in keys(missed, "series_id", "date")]
     assert keys(result, "series_id", "as_of_date", "in_sample") == sorted(expected * 2)
     assert_sound_forecasts(result)
 
 
 def test_alerts_follow_the_confidence(run, ready):
-    result = run(forecasts.direction_alerts)
+    result = run(previews.direction_alerts)
     expected = np.select([result["p_up"] >= 0.7, result["p_up"] <= 0.3], ["up", "down"], "none")
     assert_starts_from(result, ready)
     assert list(result["alert"]) == list(expected)

@@ -71,6 +71,7 @@ STATEMENTS = {
     logs.merge_legacy_logs: logs_sql.CONSOLIDATED_LOG_SQL,
     logs.sanitize_columns: logs_sql.HEADER_NAMES_SQL,
     log_audit.logged_forecast_accuracy: log_audit_sql.TRACK_RECORD_SQL,
+    log_audit.split_adjusted_actuals: log_audit_sql.SPLIT_ADJUSTED_ACTUALS_SQL,
     log_audit.target_date_mismatches: log_audit_sql.TARGET_DATE_MISMATCHES_SQL,
     log_audit.missing_forecast_days: log_audit_sql.MISSING_FORECAST_DAYS_SQL,
     log_audit.stale_forecasts: log_audit_sql.STALE_FORECASTS_SQL,

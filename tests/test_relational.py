@@ -25,8 +25,8 @@ def test_the_latest_row_wins_whole(spark, order_by):
     assert sorted(map(tuple, latest.collect())) == [(*rows[1], 3), (*rows[3], 1)]
 
 
-@pytest.mark.parametrize("split_by_hour", [True, False])
-def test_as_of_join_matches_brute_force(spark, split_by_hour):
+@pytest.mark.parametrize("change_count", [None, 62])
+def test_as_of_join_matches_brute_force(spark, change_count):
     rng = random.Random(0)
     changes = [
         (key, at, rng.choice([None, rng.random()]), rng.choice([None] * 9 + [rng.random()]))
@@ -46,7 +46,8 @@ def test_as_of_join_matches_brute_force(spark, split_by_hour):
         ["key"],
         "asked",
         "changed",
-        split_by_hour,
+        "id",
+        change_count,
     )
     expected = [(number, state(key, at, 2), state(key, at, 3)) for number, key, at in probes]
     assert values(joined, "id", "a", "b") == expected
@@ -60,9 +61,9 @@ def test_previous_rows_are_found_within_and_across_hours(spark):
     assert values(linked, "n", "previous.n", "is_last") == expected
 
 
-@pytest.mark.parametrize("max_hot_keys", [1, 10])
-def test_salted_join_keeps_every_row_once(spark, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(relational, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("max_broadcast", [1, 10])
+def test_salted_join_keeps_every_row_once(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", max_broadcast)
     keys = ["hot"] * 90 + ["warm"] * 25 + ["cold", "unknown"]
     names = frame(spark, "key STRING, name STRING", {(key, key.upper()) for key in keys[:-1]})
     rows = frame(spark, "id INT, key STRING", enumerate(keys))
@@ -86,10 +87,3 @@ def test_exact_quantiles_match_a_sort_despite_heavy_ties(spark, count):
     ordered = np.sort(numbers.toArrow()["x"])
     expected = {("x", tenths / 10): ordered[(count * tenths - 1) // 10] for tenths in (1, 5, 9)}
     assert exact_quantiles(numbers, expected) == expected
-
-
-def test_column_names_are_made_safe_unless_they_would_collide(spark):
-    named = spark.range(1).selectExpr("1 AS `q_ret_t1_0.1`", "2 AS `^IDX`")
-    assert relational.sanitize_columns(named).columns == ["q_ret_t1_0_1", "_IDX"]
-    with pytest.raises(ValueError, match="a_b"):
-        relational.sanitize_columns(named.toDF("a.b", "a b"))

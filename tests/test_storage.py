@@ -1,5 +1,6 @@
 """Readers, stored tables and the forecast log: reruns, stops and round trips."""
 
+import re
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from panelcast import workspace
-from panelcast.errors import MissingColumnsError, NoBarsError
+from panelcast.errors import ConcurrentWriteError, MissingColumnsError, NoBarsError
 from panelcast.functions.numeric import finite
 from panelcast.jobs import ingest
 from panelcast.operators.bars import audited_bars, scan_bars
@@ -20,7 +21,9 @@ from panelcast.plans.inputs import SNAPSHOT, open_log
 from panelcast.schemas import log_csv_schema, log_schema
 from panelcast.settings import Targets
 from panelcast.sources import stored
+from panelcast.sources.commits import DELTA
 from panelcast.sources.forecast_log import ForecastLog
+from panelcast.sources.layout import BUCKETS_SETTING, Layout
 from panelcast.sources.log_csv import export_log, read_export, read_log_files
 from panelcast.sources.reports import report
 from panelcast.sources.tables import load_table, read_table
@@ -110,14 +113,79 @@ def test_late_old_versions_lose_and_compaction_changes_nothing(spark, tmp_path,
     assert [commit.kind for commit in latest.folder.live()] == ["full", "delta"]
 
 
-@pytest.mark.parametrize("max_listed", [1, 9])
-def test_some_series_read_the_same_by_filter_and_by_join(spark, tmp_path, monkeypatch, max_listed):
-    monkeypatch.setattr(stored, "MAX_LISTED_SERIES", max_listed)
-    names = frame(spark, "series_id STRING", [("a",), ("it's",), ("other",)])
-    series = stored.LatestTable(spark, str(tmp_path), ["series_id"])
-    series.upsert(names)
-    wanted = series.upsert(names.where("series_id <> 'other'"))
-    assert values(series.read_series(wanted), "series_id") == ["a", "it's"]
+def monthly_rows(spark, months, series=range(300), version=0):
+    rows = [(f"S{n}", date(2025, month, 3), version) for n in series for month in months]
+    return frame(spark, "series_id STRING, date DATE, version INT", rows)
+
+
+@pytest.fixture
+def monthly(spark, tmp_path):
+    """A table of 300 series in three months and two buckets, opened after its first write."""
+
+    def open_table():
+        return stored.GroupTable(spark, str(tmp_path), ["series_id", "date"], Layout("date"))
+
+    spark.conf.set(BUCKETS_SETTING, "2")
+    open_table().put(monthly_rows(spark, (4, 5, 6)))
+    spark.conf.unset(BUCKETS_SETTING)
+    return open_table()
+
+
+def partitions_read(rows):
+    return {re.search(r"commit_no=(\d+).*part=(\w+)", file).groups() for file in rows.inputFiles()}
+
+
+def test_reads_scan_only_the_partitions_of_their_keys(spark, monthly, capsys):
+    night = monthly.read(touching=monthly_rows(spark, [6]).drop("version"))
+    night.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(202506_0of2,202506_1of2\)", plan)
+    assert partitions_read(night) == {("1", "202506_0of2"), ("1", "202506_1of2")}
+    assert night.count() == 300
+
+    history = monthly.read(frame(spark, "series_id STRING", [("S7",)]), since=date(2025, 5, 2))
+    assert values(history, "series_id", "month(date)") == [("S7", 5), ("S7", 6)]
+    assert len(partitions_read(history)) == 2
+    assert monthly.read(touching=monthly_rows(spark, [9]).drop("version")).isEmpty()
+
+
+def test_compaction_leaves_other_partitions_alone(spark, monthly, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_DELTAS", 2)
+    for version in (1, 2):
+        monthly.put(monthly_rows(spark, [6], version=version), groups=monthly_rows(spark, [5]))
+    assert {(commit, name[:6]) for commit, name in partitions_read(monthly.read())} == {
+        ("1", "202504"),
+        ("4", "202505"),
+        ("4", "202506"),
+    }
+    assert len(monthly.superseded()) == 12
+    monthly.put(monthly_rows(spark, [5], [7], version=3))
+    counts = monthly.read().groupBy("date", "version").count()
+    expected = [(4, 0, 300), (5, 3, 1), (6, 2, 300)]
+    assert values(counts, "month(date)", "version", "count") == expected
+
+
+@pytest.mark.parametrize("months", [[], [4]])
+def test_an_empty_or_unpartitioned_table_takes_partitioned_updates(spark, tmp_path, months):
+    stored.write_snapshot(monthly_rows(spark, months, [1]), str(tmp_path))
+    for update in ([], [5]):
+        rows = stored.GroupTable(spark, str(tmp_path), ["series_id", "date"], Layout("date"))
+        rows.put(monthly_rows(spark, update, [1]))
+        assert values(rows.read(), "month(date)") == months + update
+
+
+def test_a_rewrite_fails_rather_than_hide_another_writers_update(spark, monthly):
+    before = monthly.read()
+    other = stored.GroupTable(spark, monthly.folder.path, monthly.keys, monthly.layout)
+    other.put(monthly_rows(spark, [7], [1]))
+    with pytest.raises(ConcurrentWriteError):
+        monthly.replace(before)
+    assert monthly.read().count() == 901
+
+    overtaken = other.folder.stage(monthly_rows(spark, [8], [1]).write, DELTA)
+    monthly.replace(monthly.read())
+    with pytest.raises(ConcurrentWriteError):
+        other.folder.publish(overtaken)
 
 
 def test_groups_are_replaced_whole_and_can_vanish_and_return(spark, tmp_path):
@@ -164,7 +232,8 @@ def test_settling_writes_only_what_changes(spark, tmp_path):
     deliveries = table(spark, "daily_bars", odd_tables.bars("S", [date(2025, 6, 3)]))
     for rows_written in (1, 0):
         log.settle(deliveries)
-        assert spark.read.parquet(log.table.folder.live()[-1].path).count() == rows_written
+        written = spark.read.schema("run_seq LONG").parquet(log.table.folder.live()[-1].path)
+        assert written.count() == rows_written
         assert values(log.read(), "run_seq", "actual_close_t1") == [(1, 100.0), (2, None)]
 
 

@@ -6,10 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.models.params import BoostingParams
+from panelcast.models.quantiles import LogGrid, RadixSelect
 from panelcast.models.trees import (
     NO_SPLIT,
-    LogGrid,
-    Trees,
+    Growth,
+    fit_exact_quantile_leaves,
     split_leaves,
     split_sums,
     to_bins,
@@ -29,11 +30,11 @@ def block():
 
 def grow(bins, residuals, **overrides):
     params = BoostingParams(**{"max_bins": 8, "feature_share": 1, "learning_rate": 1, **overrides})
-    trees = Trees.roots(len(LEVELS))
+    growth = Growth.start(len(LEVELS))
     for _ in range(params.depth):
-        sums = split_sums(trees, bins, residuals, LEVELS, params.max_bins)
-        trees = split_leaves(trees, sums, LEVELS, params, withheld_features(len(bins), params)[0])
-    return trees
+        sums = split_sums(growth, bins, residuals, LEVELS, params.max_bins)
+        growth = split_leaves(growth, sums, LEVELS, params, withheld_features(len(bins), params)[0])
+    return growth.trees
 
 
 def test_the_root_split_is_the_best_of_all_candidates(block):
@@ -66,6 +67,29 @@ def test_leaves_respect_their_limits_and_hold_penalised_means(block):
         assert trees.value[0, leaf] == pytest.approx(inside.sum() / (len(inside) + 0.5))
 
 
+def test_depth_can_be_set_apart_from_the_leaves(block):
+    trees = grow(*block, max_leaves=31, max_depth=2)
+    assert len(np.unique(trees.leaves(block[0])[0])) == trees.value.shape[1] == 4
+
+
+def test_a_single_block_gives_its_leaves_their_exact_quantiles(block):
+    bins, residuals = block
+    trees = fit_exact_quantile_leaves(grow(*block, max_leaves=6), bins, residuals, LEVELS, 1)
+    leaves = trees.leaves(bins)[1]
+    for leaf in np.unique(leaves):
+        inside = residuals[1, leaves == leaf]
+        assert trees.value[1, leaf] == np.quantile(inside, 0.2, method="inverted_cdf")
+
+
+@given(st.lists(st.floats(allow_nan=False) | st.sampled_from([0.0, 1.0, 1 + 1e-15]), min_size=1))
+def test_radix_selection_finds_exact_ranks_from_counts_of_parts(numbers):
+    ranks = np.array([0, len(numbers) // 2, len(numbers) - 1])
+    search = RadixSelect(ranks, [16] * 4)
+    for _ in range(4):
+        search.narrow(sum(map(search.count, np.array_split(np.array(numbers), 3))))
+    assert search.values.tolist() == np.sort(numbers)[ranks].tolist()
+
+
 @pytest.mark.parametrize("l2_penalty", [0, 0.5])
 def test_nothing_is_split_without_a_signal(block, l2_penalty):
     trees = grow(block[0], np.full((2, 600), 0.1), l2_penalty=l2_penalty)
