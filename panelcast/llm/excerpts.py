@@ -138,6 +138,7 @@ def cut_out(
         per_doc = np.searchsorted(row, np.arange(docs.num_rows + 1))
         runs = np.diff(np.column_stack([low, high]).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
+        kept_offsets = offsets - arrays.offsets_of(high - low)[per_doc]
         spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
         return pa.table(
             {
@@ -145,7 +146,7 @@ def cut_out(
                 "size": sizes,
                 "n_removed": np.diff(arrays.offsets_of(end - start)[per_doc]),
                 "spans": arrays.list_column(spans, per_doc),
-                "kept": arrays.binary_column(kept, offsets - arrays.offsets_of(high - low)[per_doc]),
+                "kept": arrays.binary_column(kept, kept_offsets),
             }
         )
 

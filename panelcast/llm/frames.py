@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelcast.operators.relational import add_columns
+from panelcast.operators.relational import add_columns, shuffle_partitions
 from panelcast.session import temporary_setting
 from panelcast.workspace import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` reliably, and let Spark drop the shuffle files that led to it."""
     with temporary_setting(frame.sparkSession, _DROP_SHUFFLE_FILES, "true"):

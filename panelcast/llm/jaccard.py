@@ -54,7 +54,7 @@ def jaccard_join(
     columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must lie above 0 and at most at 1")
+        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator()
     rows = settle(incidence_rows(Shelves.of(docs, shelf_bytes), shingle_words, ratio))
     sets = aggregate(rows.where("size > 0"), ["digest"], original="min(doc_id)", copies="count(*)")

@@ -3,7 +3,7 @@
 A *unit* is a word, or a stem that it shares with its other forms; each distinct word of a document
 is one use of its units. A unit is abusive if nearly all its uses are in toxic documents, and more
 than chance explains. The copies of one toxic document would make all its rare words look so. They
-always come with the same stronger unit, though, so the uses that one other unit explains count once.
+always come with the same stronger unit, so the uses that one other unit explains count only once.
 """
 
 from __future__ import annotations

@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.llm import arrays
-from panelcast.llm.frames import settle, shuffle_partitions
+from panelcast.llm.frames import settle
 from panelcast.llm.hamming import SUBSTRING_BITS, BinaryCoder, MultiIndex, distances
-from panelcast.operators.relational import add_columns, aggregate, empty_table, select, spread
+from panelcast.operators.relational import (
+    add_columns,
+    aggregate,
+    empty_table,
+    select,
+    shuffle_partitions,
+    spread,
+)
 
 _RESULT_TYPES = {"query_id": "BIGINT", "rank": "INT", "vec_id": "BIGINT", "score": "DOUBLE"}
 _CALIBRATION_QUERIES = 512
@@ -149,7 +156,7 @@ def _search_shard(
             if len(rows) > min(k, len(ids) - 1):
                 break
         rows = rows[ids[rows] != query_id]
-        # Summed row by row, equal vectors get equal scores, which a matrix product does not promise.
+        # Summed row by row, equal vectors get equal scores, unlike in a matrix product.
         scores = np.einsum("ij,j->i", stored.take(rows, axis=0), query)
         contenders = np.flatnonzero(~(scores < np.sort(scores)[-k:].min(initial=np.inf)))
         best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import lookup, one_of, quoted
 from panelcast.llm import arrays
-from panelcast.llm.frames import settle, shuffle_partitions
+from panelcast.llm.frames import settle
 from panelcast.llm.pretokens import character_classes, piece_offsets
 from panelcast.llm.round_robin import Rotation
 from panelcast.llm.vocabulary import Vocabulary
-from panelcast.operators.relational import add_columns, aggregate, select
+from panelcast.operators.relational import add_columns, aggregate, select, shuffle_partitions
 
 WINDOW = 1024
 MAX_QUEUES = 64
@@ -54,7 +54,7 @@ def pack_documents(
     """
     weights = dict(weights or {})
     if window < 1 or min(weights.values(), default=1) <= 0 or sum(weights.values()) > 1 + 1e-9:
-        raise ValueError("the window and the weights must be positive, and weights sum to at most 1")
+        raise ValueError("window and weights must be positive, and the weights sum to at most 1")
     id_type = np.min_scalar_type(max(len(vocabulary.tokens) - 1, end_id))
     texts = select(docs, doc_id="BIGINT(doc_id)", source=quoted(source_column), text="text")
     encoded = settle(_tokenize(texts, vocabulary, end_id, id_type))
@@ -90,7 +90,9 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return select(sequences, "sequence_id", "n_tokens", offsets="parts.offset", ids=ids)
 
 
-def _tokenize(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenize(
+    texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype
+) -> DataFrame:
     classes = character_classes()
 
     def tokenize(batches: Batches) -> Batches:

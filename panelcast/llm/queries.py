@@ -132,7 +132,8 @@ def pii_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -
     publicly known key is used, which is only good for trying the operator out.
     """
     key = key or spark.conf.get(SURROGATE_KEY_SETTING, "not a secret")
-    rewritten = surrogates.replace_personal_data(load(spark, data_dir).select("doc_id", "text"), key)
+    docs = load(spark, data_dir).select("doc_id", "text")
+    rewritten = surrogates.replace_personal_data(docs, key)
     return select(rewritten, "doc_id", "text", "entities", n_entities="BIGINT(size(entities))")
 
 

@@ -91,7 +91,9 @@ class Rotation:
         high = np.minimum(after[:, queue], (starts + lengths)[document])
         return Pieces(document, low - starts[document], high - low, visit + low - before[:, queue])
 
-    def _visits(self, queue: int, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _visits(
+        self, queue: int, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a document and a cycle that takes tokens from it."""
         if self.quantum[0, queue] >> CREDIT_BITS:
             first = self.cycle_of(queue, starts)

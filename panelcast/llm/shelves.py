@@ -20,8 +20,13 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.expressions import literal, quoted
 from panelcast.llm import arrays
-from panelcast.llm.frames import shuffle_partitions
-from panelcast.operators.relational import add_columns, aggregate, select, union_all
+from panelcast.operators.relational import (
+    add_columns,
+    aggregate,
+    select,
+    shuffle_partitions,
+    union_all,
+)
 
 SHELF_BYTES = 4 << 20
 

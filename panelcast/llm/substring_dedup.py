@@ -57,8 +57,8 @@ def remove_repeated_passages(
     index = settle(shelves.count_keys(anchors.blocks_and_probes))
     hits = shelves.read(anchors.hits, EXCERPT_SCHEMA, index=index)
     repeats = settle(find_repeats(hits, anchors.extend, keep_first=True, rows_at_once=CROWDED_HITS))
-    results = {"n_words": "size", "n_removed": "n_removed", "spans": "spans", "text": "STRING(kept)"}
-    return cut_out(shelves, repeats, _locate, carry, **results)
+    counts = {"n_words": "size", "n_removed": "n_removed"}
+    return cut_out(shelves, repeats, _locate, carry, **counts, spans="spans", text="STRING(kept)")
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,8 @@ class _Anchors:
         doc_ids = docs["doc_id"].to_numpy()[arrays.owner_at(words.offsets, first)]
         spans = Spans(doc_ids, before[first], before[first] + end - first)
         data, places = words.spaced()
-        return Excerpts(spans, keys, lead, data, places[first], places[end]).to_send(keep_first=True)
+        excerpts = Excerpts(spans, keys, lead, data, places[first], places[end])
+        return excerpts.to_send(keep_first=True)
 
     def extend(self, hits: pa.Table) -> Spans:
         """For the hits of some whole blocks, how far each agrees with earlier hits."""

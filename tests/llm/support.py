@@ -21,7 +21,8 @@ def documents(spark: SparkSession, texts: Texts | list[tuple]) -> DataFrame:
 
 def prose(rng: random.Random, count: int) -> list[str]:
     """``count`` invented words, hardly any of them twice."""
-    return ["".join(rng.choices("abcdefghijklmnoprstuvwé", k=rng.randint(3, 8))) for _ in range(count)]
+    letters = "abcdefghijklmnoprstuvwé"
+    return ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(count)]
 
 
 def patchwork(seed: int, count: int = 60) -> Texts:
@@ -32,10 +33,9 @@ def patchwork(seed: int, count: int = 60) -> Texts:
         for _ in range(rng.randint(0, 3)):
             source = rng.choice([*written, words])
             start = rng.randint(0, len(source))
-            words = words + source[start : start + rng.randint(1, 70)] + prose(rng, rng.randint(0, 2))
+            words += source[start : start + rng.randint(1, 70)] + prose(rng, rng.randint(0, 2))
         written.append(rng.choice(written) if written and rng.random() < 0.1 else words)
-    blanks = [" "] * 30 + ["\n", "\t ", "  "]
-    texts = ["".join(word + rng.choice(blanks) for word in words) for words in written]
+    texts = [rng.choice([" ", " ", " ", " ", "\n", "\t  "]).join(words) for words in written]
     texts += [*ODD_TEXTS, texts[7], "ab " * 150, "x" * 450]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
 

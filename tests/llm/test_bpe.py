@@ -30,11 +30,11 @@ def both(name: str):
     if name.endswith(".json"):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        return load_tokenizer(path), lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return load_tokenizer(path), lambda t: tokenizer.encode(t, add_special_tokens=False).ids
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return load_ranks(path), encoding.encode_ordinary
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return load_ranks(path), library.encode_ordinary
 
 
 def assert_round_trip(spark, rows, *sizes):

@@ -17,7 +17,8 @@ GOOD, BAD = " ".join(prose(random.Random(0), 40)), "too short"
 
 def test_signals_match_brute_force_without_python_or_a_shuffle(spark):
     long = " ".join(prose(random.Random(1), 30_000))
-    texts = patchwork(3) | {600: "a #\n\n \n \na #\nb <|>\na #\r\nb <|>", 601: f"{long} {long[:99]}"}
+    texts = patchwork(3) | {600: "a #\n\n \n \na #\nb <|>\na #\r\nb <|>"}
+    texts[601] = f"{long} {long[:99]}"
     texts |= {602 + extra: "a " * (7 + extra) for extra in range(3)}
     signals = text_signals(documents(spark, texts).selectExpr("*", "'host' AS source"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -37,8 +38,8 @@ def test_the_prior_is_recovered_from_hosts_of_unequal_size():
 
 def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
     hosts = {f"site{n}.example": (20 - n % 8, n % 8) for n in range(40)}
-    hosts |= {"https://www.Spam.example/a": (4, 20), "spam.example:80": (4, 20), "tiny.example": (1, 2)}
-    hosts[None] = (1, 30)
+    hosts |= {"https://www.Spam.example/a": (4, 20), "spam.example:80": (4, 20)}
+    hosts |= {"tiny.example": (1, 2), None: (1, 30)}
     texts = [(t, host) for host, (good, bad) in hosts.items() for t in [GOOD] * good + [BAD] * bad]
     judged = judge_by_host(frame(spark, SCHEMA, [(n, *row) for n, row in enumerate(texts)]))
     sound = judged.where("size(failed_rules) = 0")
@@ -51,7 +52,7 @@ def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
 
 def test_odd_rows_are_each_judged(spark):
     rows = [(1, GOOD, "a"), (1, GOOD, "a"), (None, GOOD, ""), (2, None, None), (3, "# " * 30, "a")]
-    docs = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS host", "2 AS words", "3 AS kept", "4 AS i")
+    docs = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS host", "2 AS words", "3 AS kept")
     assert values(judge_by_host(docs), "doc_id", "host", "failed_rules", "kept") == [
         (None, None, [], True),
         (1, "a", [], True),

@@ -23,7 +23,8 @@ def drifting_copies(seed: int) -> dict:
             at = rng.randint(0, len(words))
             words[at : at + rng.randint(0, 2)] = prose(rng, rng.randint(0, 2))
         written.append(words)
-    texts = [*map(" ".join, written), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b " * 9, "b a " * 4]
+    texts = [*map(" ".join, written), *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["ONE", "É", "é", "a b " * 9, "b a " * 4]
     return dict(zip(rng.sample(range(-999, 999), len(texts)), texts))
 
 
@@ -35,7 +36,7 @@ def test_sparse_and_dense_columns_add_up_to_the_overlaps():
     rng = np.random.default_rng(0)
     density = np.repeat([0.01, 0.5], [3000, 2500])
     left, right = (rng.random((rows, len(density))) < density for rows in (70, 50))
-    found = overlap_counts(left.nonzero()[1], left.sum(axis=1), right.nonzero()[1], right.sum(axis=1))
+    found = overlap_counts(left.nonzero()[1], left.sum(1), right.nonzero()[1], right.sum(1))
     assert (found == left.astype(int) @ right.T).all()
 
 

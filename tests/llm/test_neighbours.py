@@ -51,11 +51,13 @@ def test_recall_on_vectors_of_unequal_length(spark, settings, least_recall):
     expected = brute_force(vectors, range(0, 3000, 10), 10)
     assert [row[:2] for row in rows] == [row[:2] for row in expected]
     assert recall([row[:3] for row in rows], expected) >= least_recall
-    assert [row[3] for row in rows] == pytest.approx([vectors[q] @ vectors[n] for q, _, n, _ in rows])
+    products = [vectors[query] @ vectors[neighbour] for query, _, neighbour, _ in rows]
+    assert [row[3] for row in rows] == pytest.approx(products)
 
 
 def test_ties_unusable_vectors_repeated_rows_and_clashing_columns(spark):
-    usable = [(0, [1, 0]), (5, [2, 1]), (4, [2, 1]), (4, [2, 1]), (3, [-1]), (2, [0, 7]), (2, [0, 3])]
+    usable = [(0, [1, 0]), (5, [2, 1]), (4, [2, 1]), (4, [2, 1]), (3, [-1])]
+    usable += [(2, [0, 7]), (2, [0, 3])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [*usable, *enumerate(unusable, 10), (None, [9, 9])]
     stored = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS vector", "2 AS rank", "3 AS shard")

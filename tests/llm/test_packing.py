@@ -34,7 +34,8 @@ def serve_one_by_one(totals: np.ndarray, weights: np.ndarray, window: int) -> li
 
 def corpus(sources: list[str | None], count: int) -> list[tuple]:
     rng = random.Random(0)
-    return [(n, " ".join(prose(rng, rng.randint(0, 40))), rng.choice(sources)) for n in range(count)]
+    texts = (" ".join(prose(rng, rng.randint(0, 40))) for _ in range(count))
+    return [(doc_id, text, rng.choice(sources)) for doc_id, text in enumerate(texts)]
 
 
 def ids_of(piece) -> list[int]:
@@ -49,7 +50,7 @@ def assert_whole(pieces, rows, window):
         for doc_id, text, source in rows
         for token in enumerate([*library(text or ""), 0])
     )
-    found = ((p.doc_id, p.source, *token) for p in pieces for token in enumerate(ids_of(p), p.start))
+    found = ((p.doc_id, p.source, *each) for p in pieces for each in enumerate(ids_of(p), p.start))
     assert Counter(found) == expected
     assert all(0 < p.length == len(ids_of(p)) <= window - p.offset for p in pieces)
     places = (p.sequence_id * window + p.offset + n for p in pieces for n in range(p.length))
@@ -95,7 +96,8 @@ def test_every_sequence_holds_the_target_mixture(spark, weights):
 
 
 def test_odd_rows_are_packed_whole_and_alike_in_any_layout(spark):
-    rows = corpus([None, "", "it's", "d", "e"], 40) + [(n, text, "d") for n, text in enumerate(ODD_TEXTS)]
+    rows = corpus([None, "", "it's", "d", "e"], 40)
+    rows += [(n, text, "d") for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, "no id", "e"), (99, "long " * 30_000, "e")]
     docs = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS ids", "2 AS queue", "3 AS start")
     vocabulary = both(TOKENIZER_FILE)[0]

@@ -113,7 +113,8 @@ def test_nearest_embeddings(spark):
 
 
 def test_host_verdicts(spark, texts):
-    for (doc_id, text), row in zip(texts.items(), rows_of(queries.host_verdicts, spark), strict=True):
+    found = rows_of(queries.host_verdicts, spark)
+    for (doc_id, text), row in zip(texts.items(), found, strict=True):
         signals = brute_force.quality_signals(text)
         failed = signals[0] < 20 or 100 * signals[4] > 30 * signals[0]
         assert row[:7] == (doc_id, *signals, failed) and not (failed and row[7])
@@ -122,7 +123,7 @@ def test_host_verdicts(spark, texts):
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     folder = data_folder("sf0.001")
     schema = "doc_id long, text string, lang string, source string, n_chars long"
-    odd = frame(spark, schema, [(-n, text, None, None, None) for n, text in enumerate(ODD_TEXTS, 1)])
+    odd = frame(spark, schema, [(-n, odd, None, None, None) for n, odd in enumerate(ODD_TEXTS, 1)])
     docs = queries.load(spark, folder).union(odd).selectExpr("*", "1 AS score", "2 AS others")
     layout, seen = docs.dtypes, [by_id(docs)]
     for name, stage in corpus_pipeline.STAGES[:-1]:

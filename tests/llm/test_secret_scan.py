@@ -68,7 +68,8 @@ def test_odd_rows_are_redacted_in_place(spark):
     clean = values(scanned.where("size(secrets) = 0"), "redacted", order_by="doc_id")
     redacted = values(scanned.where("size(secrets) > 0"), "secrets.kind", "redacted", "spans")
     assert clean == ODD_TEXTS
-    assert redacted == [(["assign", "hex", "entropy"], f'{long}token: "[SECRET]" and [SECRET]', 3)] * 2
+    expected = ["assign", "hex", "entropy"], f'{long}token: "[SECRET]" and [SECRET]', 3
+    assert redacted == [expected] * 2
     assert "Exchange" not in plan_of(scanned)
 
 

@@ -41,7 +41,7 @@ def test_formats_and_surrounding_text_are_kept(rewritten):
     assert [entity.kind for entity in rewritten[3].entities] == ["card", "card", "ssn", "ipv4"]
     assert (shape(card), shape(number)) == ("9999 9999 9999 9999", "999-99-9999")
     assert [0 < int(octet) < 255 for octet in address.split(".")] == [True] * 4
-    doubled = (sum(divmod(int(digit) * (1 + n % 2), 10)) for n, digit in enumerate(plain_card[::-1]))
+    doubled = (sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(plain_card[::-1]))
     assert card[0] == "4" and sum(doubled) % 10 == 0
 
 

@@ -71,7 +71,8 @@ def test_the_model_learns_terms_and_generalises_to_unseen_documents(spark):
     texts = {doc_id: text(toxic) for doc_id, toxic in labels}
     copies = range(1000, 1030)
     texts |= dict.fromkeys(copies, "zorblax zorblax bystander")
-    texts |= {-1: "you zorblaks quagling, vexnnog", -2: 'the word "zorblax" is rude', -3: "bystander"}
+    texts |= {-1: "you zorblaks quagling, vexnnog", -2: 'the word "zorblax" is rude'}
+    texts[-3] = "bystander"
     known = [*labels[:600], *((doc_id, 1) for doc_id in copies), (None, 1), (5, None), (0, 1)]
     docs = documents(spark, texts)
     model = train_toxicity(docs, frame(spark, "doc_id long, toxic int", known))
@@ -86,7 +87,8 @@ def test_odd_rows_are_scored_in_place(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "text " * 200_000 + "idiot")] * 2]
     docs = documents(spark, rows).selectExpr("*", "'x' AS score", "'y' AS evidence", "1 AS other")
     scored = score_toxicity(docs, ToxicityModel(LEXICON))
-    assert values(scored, "score >= 0.5", "other") == [(False, 1)] * len(ODD_TEXTS) + [(True, 1)] * 2
+    expected = [(False, 1)] * len(ODD_TEXTS) + [(True, 1)] * 2
+    assert values(scored, "score >= 0.5", "other") == expected
     assert "Exchange" not in plan_of(scored)
 
 
