@@ -96,10 +96,11 @@ class Growth(NamedTuple):
         """The sums of all leaves, from those of the smaller ones."""
         if self.sums is None:
             return of_smaller
-        of_larger, flipped = self.sums - of_smaller, self.smaller[:, :, None, None] == 1
-        left = np.where(flipped, of_larger, of_smaller)
-        right = np.where(flipped, of_smaller, of_larger)
-        return np.stack([left, right], axis=3).reshape(*left.shape[:2], -1, *left.shape[3:])
+        kinds, models, nodes, *cells = of_smaller.shape
+        both, node = np.empty((kinds, models, nodes, 2, *cells)), np.indices((models, nodes))
+        both[:, node[0], node[1], self.smaller] = of_smaller
+        both[:, node[0], node[1], 1 - self.smaller] = self.sums - of_smaller
+        return both.reshape(kinds, models, 2 * nodes, *cells)
 
 
 def split_sums(

@@ -9,13 +9,15 @@ own, which keeps reads cheap and leaves all other partitions alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+from panelcast.errors import ConcurrentWriteError
 from panelcast.functions.expressions import literal, literals, one_of, quoted
 from panelcast.operators.relational import add_columns, aggregate, keep_latest, select, union_all
 from panelcast.sources import filesystem
@@ -97,13 +99,16 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders that no new reader will need."""
         version = self._version()
+        # The last full commit always stays, since it marks where the table begins.
+        needed = {version.commits[0]}.union(*version.partitions.values())
+        unneeded = [commit for commit in version.commits if commit not in needed]
         merged_away = [
             _folder(commit.path, name)
-            for name, commits in self._holders(version.commits).items()
+            for name, commits in self._holders(sorted(needed)).items()
             for commit in commits
             if commit not in version.partitions[name]
         ]
-        return [commit.path for commit in self.folder.superseded()] + merged_away
+        return [commit.path for commit in (*self.folder.superseded(), *unneeded)] + merged_away
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The surviving rows among those of several commits."""
@@ -123,7 +128,9 @@ class StoredTable:
             return self._update(rows)
         written = self._write(rows, DELTA, existing=partitions)
         if max(map(len, partitions.values())) >= MAX_DELTAS:
-            self._compact(MAX_DELTAS)
+            # If another job gets in between, the next update compacts instead.
+            with suppress(ConcurrentWriteError):
+                self._compact(MAX_DELTAS)
         return written
 
     def _compact(self, min_deltas: int) -> None:
@@ -150,8 +157,7 @@ class StoredTable:
                 # A partition that has lost all its rows still needs a folder to say so.
                 each = f"explode(array({literals(existing)}))"
                 dealt = union_all([dealt, select(self.spark.range(1), part=each, cleared="true")])
-            ordered = dealt.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
-            writer = ordered.write.partitionBy("part")
+            writer = dealt.hint("rebalance", "part").write.partitionBy("part")
         commit = self.folder.stage(writer.format("parquet").options(**plain), kind)
         partitions = self._holders([commit])
         if not partitions and kind == FULL:
@@ -187,18 +193,21 @@ class StoredTable:
         """One scan of the ``wanted`` partitions. Columns match by name, and are null if absent."""
         partitions = version.partitions
         samples = {c.number: _folder(c.pattern, n) for n in partitions for c in partitions[n]}
-        fields: dict[str, StructField] = {}
-        for number, sample in sorted(samples.items()):
-            if number not in self._schemas:
-                self._schemas[number] = self.spark.read.parquet(sample).schema
-            fields |= {field.name: field for field in self._schemas[number]}
-        fields |= {field.name: field for field in _BOOKKEEPING}
-
-        reader = self.spark.read.schema(StructType(list(fields.values())))
+        reader = self.spark.read.schema(self._schema(samples))
         paths = [_folder(commit.pattern, name) for name in wanted for commit in partitions[name]]
         rows = reader.option("basePath", self.folder.path).parquet(*paths or samples.values())
         return rows.where(one_of("part", sorted(wanted))) if len(wanted) < len(partitions) else rows
 
+    def _schema(self, samples: Mapping[int, str]) -> StructType:
+        """The columns in a folder of each commit, in the order of the oldest, and bookkeeping."""
+        numbers = sorted(samples)
+        for group in (numbers[:1], numbers[1:]):
+            if unknown := [number for number in group if number not in self._schemas]:
+                found = self.spark.read.parquet(*map(samples.get, unknown), mergeSchema=True)
+                self._schemas |= dict.fromkeys(unknown, found.schema)
+        fields = [*(field for number in numbers for field in self._schemas[number]), *_BOOKKEEPING]
+        return StructType(list({field.name: field for field in fields}.values()))
+
 
 def _folder(commit_path: str, partition: str) -> str:
     return f"{commit_path}/part={partition}" if partition else commit_path

@@ -158,7 +158,8 @@ def test_compaction_leaves_other_partitions_alone(spark, monthly, monkeypatch):
         ("4", "202505"),
         ("4", "202506"),
     }
-    assert len(monthly.superseded()) == 12
+    # Both deltas whole, and four partitions of the first commit.
+    assert ["part=" in path for path in monthly.superseded()] == [False] * 2 + [True] * 4
     monthly.put(monthly_rows(spark, [5], [7], version=3))
     counts = monthly.read().groupBy("date", "version").count()
     expected = [(4, 0, 300), (5, 3, 1), (6, 2, 300)]
