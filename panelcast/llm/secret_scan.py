@@ -158,6 +158,6 @@ def scan_secrets(
         fields = [pa.array(found, pa.list_(_SPAN_TYPE)), pa.array(redacted, pa.string())]
         return pa.StructArray.from_arrays(fields, ["spans", "redacted"])
 
-    return docs.withColumn("secrets", scan("text")).withColumns(
+    return docs.withColumn("secrets", scan(F.make_valid_utf8("text"))).withColumns(
         {"secrets": F.col("secrets.spans"), "redacted": F.coalesce("secrets.redacted", "text")}
     )

@@ -79,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     log_odds = f"{literal(model.bias)} + {literal(model.slope)} * log1p(evidence.evidence)"
     results = {name: F.col(f"evidence.{name}") for name in ("n_hits", "n_quoted", "evidence")}
     results["score"] = F.expr(f"1 / (1 + exp(-({log_odds})))")
-    return docs.withColumn("evidence", read("text")).withColumns(results)
+    return docs.withColumn("evidence", read(F.make_valid_utf8("text"))).withColumns(results)
 
 
 def _fit_curve(

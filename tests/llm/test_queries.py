@@ -34,9 +34,13 @@ def kept(items, removed: list[bool]) -> list:
     return [item for item, gone in zip(items, removed, strict=True) if not gone]
 
 
+def texts_of(scale: str) -> dict[int, str]:
+    return table("documents", scale).set_index("doc_id").text.sort_index().to_dict()
+
+
 @pytest.fixture(scope="module")
 def texts():
-    return table("documents").set_index("doc_id").text.sort_index().to_dict()
+    return texts_of("sf0.001")
 
 
 def test_suffix_dedup(spark, texts):
@@ -81,8 +85,8 @@ def test_bpe_round_trip(spark, texts):
     assert rows_of(queries.bpe_round_trip, spark) == expected
 
 
-def test_secret_spans(spark, texts):
-    found = rows_of(queries.secret_spans, spark)
+def test_secret_spans(spark):
+    texts, found = texts_of("sf0.01"), rows_of(queries.secret_spans, spark, "sf0.01")
     assert sum(row[1] for row in found) > 0
     for (doc_id, text), row in zip(texts.items(), found, strict=True):
         tokens = [match.span(1) for match in re.finditer('token = "([0-9a-f]{40})"', text)]
@@ -123,7 +127,9 @@ def test_host_verdicts(spark, texts):
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     folder = data_folder("sf0.001")
     schema = "doc_id long, text string, lang string, source string, n_chars long"
-    odd = frame(spark, schema, [(-n, odd, None, None, None) for n, odd in enumerate(ODD_TEXTS, 1)])
+    # The credential is made up for the test.
+    extra = [*ODD_TEXTS, f'token = "{"5e" * 20}"']
+    odd = frame(spark, schema, [(-n, text, None, None, None) for n, text in enumerate(extra, 1)])
     docs = queries.load(spark, folder).union(odd).selectExpr("*", "1 AS score", "2 AS others")
     layout, seen = docs.dtypes, [by_id(docs)]
     for name, stage in corpus_pipeline.STAGES[:-1]:
