@@ -34,9 +34,12 @@ def encode(
     vocabulary: Vocabulary,
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id`` and the token ``ids`` of its text, whatever the size of the chunks.
 
+    ``round_trip`` adds what :func:`decode` would, but without a second Python worker per task.
+
     A null text is empty. Every row is returned, also repeated ones and those without a
     ``doc_id``. Other columns are ignored.
     """
@@ -48,13 +51,16 @@ def encode(
         for batch in arrays.small_batches(batches, "data"):
             data, offsets = arrays.bytes_of(batch["data"])
             ids = vocabulary.encode(data, piece_offsets(data, offsets, classes), offsets)
-            yield batch.select(["doc_id"]).append_column("ids", ids)
+            decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     texts = select(docs, doc_id="BIGINT(doc_id)", data="BINARY(coalesce(text, ''))")
     fits = f"length(data) <= {chunk_bytes + overlap_bytes}"
     chunks = _pretokenise(_cut(texts.where(f"NOT {fits}"), chunk_bytes, overlap_bytes), classes)
     stitched = _encode_runs(_stitch(chunks, chunk_bytes, overlap_bytes), vocabulary)
-    return texts.where(fits).mapInArrow(encode_whole, "doc_id long, ids array<int>").union(stitched)
+    if round_trip:
+        stitched = decode(stitched, vocabulary)
+    return texts.where(fits).mapInArrow(encode_whole, stitched.schema).union(stitched)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -97,7 +97,7 @@ def bpe_round_trip(
     """Per document: its number of tokens, and digests of the ids and of their decoded bytes."""
     tokens = vocabulary.load_ranks(tokenizer_path(RANKS_FILE, tokenizer_dir))
     return select(
-        bpe.decode(bpe.encode(load(spark, data_dir), tokens), tokens),
+        bpe.encode(load(spark, data_dir), tokens, round_trip=True),
         "doc_id",
         n_tokens="BIGINT(size(ids))",
         ids_sha256="sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256)",

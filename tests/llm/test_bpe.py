@@ -40,7 +40,7 @@ def both(name: str):
 def assert_round_trip(spark, rows, *sizes):
     vocabulary, library = both(RANKS_FILE)
     docs = documents(spark, rows).selectExpr("*", "1 AS ids", "2 AS data", "3 AS chunk")
-    found = bpe.decode(bpe.encode(docs, vocabulary, *sizes), vocabulary).collect()
+    found = bpe.encode(docs, vocabulary, *sizes, round_trip=True).collect()
     expected = [(doc_id, library(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
