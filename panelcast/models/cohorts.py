@@ -22,9 +22,12 @@ from panelcast.models.totals import Parts, total_by_key
 from panelcast.operators.relational import select
 from panelcast.settings import FEATURES
 
-# The bits found in each pass: all of a label's quantiles, and of bin edges more than a float has.
+# The bits found in each pass: all of a label's quantiles, and of bin edges as many as matter.
 _LABEL_DIGITS = (16, 16, 16, 16)
-_EDGE_DIGITS = (14, 8, 8, 8)
+_EDGE_DIGITS = (13, 7, 7, 7)
+
+# The share of a bin's rows by which its edge may be off.
+_EDGE_SLACK = 0.25
 
 
 class Cohort(NamedTuple):
@@ -65,25 +68,28 @@ def profile_cohorts(
 ) -> dict[int, Cohort]:
     """A few passes that select the quantiles of every feature and label, cohort by cohort."""
     banded = [objective for objective in objectives if objective.level is not None]
-    wanted = [(np.array([objective.level]), _LABEL_DIGITS) for objective in banded]
-    wanted += [(np.arange(1, max_bins) / max_bins, _EDGE_DIGITS)] * len(FEATURES)
-    searches = {
-        key: [RadixSelect(quantile_ranks(levels, fact.n), digits) for levels, digits in wanted]
-        for key, fact in facts.items()
-    }
+    edge_levels = np.arange(1, max_bins) / max_bins
+
+    def searches_for(n: int) -> list[RadixSelect]:
+        start_ranks = quantile_ranks(np.array([[objective.level] for objective in banded]), n)
+        starts = [RadixSelect(ranks, _LABEL_DIGITS) for ranks in start_ranks]
+        edge_ranks, slack = quantile_ranks(edge_levels, n), int(_EDGE_SLACK * n / max_bins)
+        return starts + [RadixSelect(edge_ranks, _EDGE_DIGITS, slack) for _ in FEATURES]
+
+    searches = {key: searches_for(fact.n) for key, fact in facts.items()}
 
     def count(batch: pa.RecordBatch) -> Parts:
+        labels = as_columns(batch, [objective.horizon for objective in banded])
+        columns = [*labels, *unpack_features(batch["features"])]
         for key, own in searches.items():
-            if members := batch.filter(batch[flags[key]]):
-                labels = as_columns(members, [objective.horizon for objective in banded])
-                columns = [*labels, *unpack_features(members["features"])]
-                yield key, np.concatenate([s.count(column) for s, column in zip(own, columns)])
-
-    for _ in _LABEL_DIGITS:
-        for key, counts in total_by_key(rows, tasks, count).items():
-            ends = np.cumsum([search.size for search in searches[key]])
-            for search, part in zip(searches[key], np.split(counts, ends)):
-                search.narrow(part)
+            members = np.flatnonzero(batch[flags[key]])
+            for number, (search, column) in enumerate(zip(own, columns)):
+                if not search.done and len(counts := search.count(column[members])):
+                    yield (key, number), counts
+
+    while not all(search.done for own in searches.values() for search in own):
+        for (key, number), counts in total_by_key(rows, tasks, count).items():
+            searches[key][number].narrow(counts)
 
     cohorts = {}
     for key, fact in facts.items():

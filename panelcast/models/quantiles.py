@@ -20,17 +20,18 @@ class RadixSelect:
 
     Doubles sort like integers once their sign is handled, so counting the next ``digits`` of the
     values that share the bits found so far narrows each rank down. With 64 bits in all it is exact.
+    It stops early once no rank has more than ``slack`` candidates left.
     """
 
-    def __init__(self, ranks: np.ndarray, digits: Sequence[int]) -> None:
-        self._ranks, self._digits = ranks.copy(), list(digits)
+    def __init__(self, ranks: np.ndarray, digits: Sequence[int], slack: int = 0) -> None:
+        self._ranks, self._digits, self._slack = ranks.copy(), list(digits), slack
         self._found = np.zeros(len(ranks), np.uint64)
         self._open_bits = 64
 
     @property
-    def size(self) -> int:
-        """The number of counts in this pass."""
-        return len(np.unique(self._found)) << self._digits[0]
+    def done(self) -> bool:
+        """Whether no further pass is needed."""
+        return not self._digits
 
     @property
     def values(self) -> np.ndarray:
@@ -39,14 +40,16 @@ class RadixSelect:
         return np.where(keys >= _SIGN, keys ^ _SIGN, ~keys).view(np.float64)
 
     def count(self, values: np.ndarray) -> np.ndarray:
-        """This pass's counts for some of the column's ``values``."""
-        bits = (values + 0.0).view(np.uint64)
-        keys = np.where(bits >= _SIGN, ~bits, bits | _SIGN)
-        width, prefixes = np.uint64(self._digits[0]), np.unique(self._found)
-        heads = keys >> np.uint64(self._open_bits) - width
-        slots = prefixes.searchsorted(heads >> width).clip(max=len(prefixes) - 1)
-        cells = slots << int(width) | (heads % (np.uint64(1) << width)).astype(np.intp)
-        return np.bincount(cells[prefixes[slots] == heads >> width], minlength=self.size)
+        """This pass's counts for some of the column's ``values``; empty if none matters."""
+        bits = (values + 0.0).view(np.int64)
+        keys = bits.view(np.uint64) ^ ((bits >> 63).view(np.uint64) | _SIGN)
+        width, prefixes = self._digits[0], np.unique(self._found)
+        digits = keys >> np.uint64(self._open_bits - width)
+        heads = digits >> np.uint64(width)
+        slots = prefixes.searchsorted(heads)
+        hits = np.flatnonzero(prefixes.take(slots, mode="clip") == heads)
+        cells = slots[hits] << width | digits[hits].view(np.int64) & (1 << width) - 1
+        return np.bincount(cells, minlength=len(prefixes) << width if len(hits) else 0)
 
     def narrow(self, counts: np.ndarray) -> None:
         """End a pass, given the counts of all rows."""
@@ -56,6 +59,8 @@ class RadixSelect:
         self._ranks -= (own * passed).sum(axis=1)
         self._found = self._found << np.uint64(width) | passed.sum(axis=1).astype(np.uint64)
         self._open_bits -= width
+        if own[np.arange(len(own)), passed.sum(axis=1)].max() <= self._slack:
+            self._digits = []
 
 
 class LogGrid(NamedTuple):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 # About this many partial totals meet in any one place, whatever the size of the cluster.
 FAN_IN = 32
 
-Parts = Iterable[tuple[int, np.ndarray]]
+Parts = Iterable[tuple[Hashable, np.ndarray]]
 
 _CODEC = "zstd"
 _PARTIAL = StructType([StructField("totals", BinaryType())])
@@ -22,7 +22,7 @@ _PARTIAL = StructType([StructField("totals", BinaryType())])
 
 def total_by_key(
     frame: DataFrame, partitions: int, summarize: Callable[[pa.RecordBatch], Parts]
-) -> dict[int, np.ndarray]:
+) -> dict[Hashable, np.ndarray]:
     """The sum, per key, of the arrays that ``summarize`` yields for each batch of ``frame``.
 
     Each task sends on one partial total. If ``frame`` has many ``partitions``, executors merge
@@ -44,7 +44,7 @@ def total_by_key(
     return _add(_unpack(row.totals for row in partial.collect()))
 
 
-def _pack(totals: dict[int, np.ndarray]) -> bytes:
+def _pack(totals: dict[Hashable, np.ndarray]) -> bytes:
     """Histograms are mostly zeros, so they travel compressed."""
     packed = pa.BufferOutputStream()
     with pa.CompressedOutputStream(packed, _CODEC) as stream:
@@ -58,8 +58,8 @@ def _unpack(partials: Iterable[bytes]) -> Parts:
             yield from pickle.loads(stream.read()).items()
 
 
-def _add(parts: Parts) -> dict[int, np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
+def _add(parts: Parts) -> dict[Hashable, np.ndarray]:
+    totals: dict[Hashable, np.ndarray] = {}
     for key, part in parts:
         if key in totals:
             totals[key] += part

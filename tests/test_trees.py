@@ -85,8 +85,8 @@ def test_a_single_block_gives_its_leaves_their_exact_quantiles(block):
 def test_radix_selection_finds_exact_ranks_from_counts_of_parts(numbers):
     ranks = np.array([0, len(numbers) // 2, len(numbers) - 1])
     search = RadixSelect(ranks, [16] * 4)
-    for _ in range(4):
-        search.narrow(sum(map(search.count, np.array_split(np.array(numbers), 3))))
+    while not search.done:
+        search.narrow(sum(filter(len, map(search.count, np.array_split(np.array(numbers), 3)))))
     assert search.values.tolist() == np.sort(numbers)[ranks].tolist()
 
 
