@@ -43,16 +43,24 @@ ALLOW_LIST = (
     r"^(?:[A-Za-z][a-z]{2,}(?![a-z])|[A-Z]{2,}(?![^\W_])|[a-z]{0,2}[0-9]{0,4}(?:[+/_-]|$))+$",
 )
 
-_SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_RESULT_TYPE = "spans array<struct<kind: string, start: long, end: long>>, redacted string"
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}
+)
+_RESULT_TYPE = (
+    "spans array<struct<kind: string, start: long, end: long, value_start: long>>, redacted string"
+)
 
 
 class Span(NamedTuple):
-    """A finding, in code points. The end is exclusive."""
+    """A finding, in code points. The end is exclusive.
+
+    The secret itself begins at ``value_start``, which in an assignment comes after the name.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:
@@ -97,7 +105,7 @@ class SecretScanner:
     def scan(self, text: str) -> list[Span]:
         """All findings, by start and then by kind."""
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for kind, (pattern, least) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
@@ -122,26 +130,26 @@ class SecretScanner:
             if entropy >= threshold:
                 continues = stretches and start <= stretches[-1].end
                 first = stretches.pop().start if continues else start
-                stretches.append(Span("entropy", first, start + window))
+                stretches.append(Span("entropy", first, start + window, first))
         return stretches
 
 
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], placeholder]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            parts += [text[done:start], placeholder]
+        done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
 def scan_secrets(
     docs: DataFrame, scanner: SecretScanner = SecretScanner(), placeholder: str = "[SECRET]"
 ) -> DataFrame:
-    """Add ``secrets``, a list of ``(kind, start, end)``, and ``redacted``, the text without them.
+    """Add ``secrets``, a list of :class:`Span`, and ``redacted``, the text without them.
 
-    Of an assignment such as ``token = "..."`` only the value is the secret. Overlapping findings
-    give way to one ``placeholder``.
+    An assignment such as ``token = "..."`` is reported from its name on, but only its value is
+    redacted. Overlapping values give way to one ``placeholder``.
 
     Every row is scanned on its own, without a shuffle and in time linear in its length, so
     repeated rows stay repeated. A null text has no secrets and stays null. Other columns pass

@@ -89,8 +89,8 @@ def test_secret_spans(spark):
     texts, found = texts_of("sf0.01"), rows_of(queries.secret_spans, spark, "sf0.01")
     assert sum(row[1] for row in found) > 0
     for (doc_id, text), row in zip(texts.items(), found, strict=True):
-        tokens = [match.span(1) for match in re.finditer('token = "([0-9a-f]{40})"', text)]
-        spans = ",".join(f"assign:{start}:{end},hex:{start}:{end}" for start, end in tokens)
+        tokens = list(re.finditer('token = "([0-9a-f]{40})', text))
+        spans = ",".join(f"assign:{t.start()}:{t.end()},hex:{t.start(1)}:{t.end()}" for t in tokens)
         assert row == (doc_id, len(tokens), 0, len(tokens), sha256(spans), spans)
 
 

@@ -27,16 +27,16 @@ def test_incremental_entropy_equals_counting_afresh(text, window):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", 11, 43), ("hex", 11, 43)]),
-        ("'API_KEY': 'abc.defg'", [("assign", 12, 20)]),
+        (f'😀 Token = "{HEX}"', [("assign", 2, 43, 11), ("hex", 11, 43, 11)]),
+        ("'API_KEY': 'abc.defg'", [("assign", 1, 20, 12)]),
         ("passwd=short12", []),
-        ("token=secret=12345678", [("assign", 6, 21)]),
+        ("token=secret=12345678", [("assign", 0, 21, 6)]),
         ("token=secret: 12345678", []),
         ("paſſword=12345678", []),
-        ("AKIA0000EXAMPLE1 AKIA0000EXAMPLE", [("access", 0, 16)]),
-        ("0" * 32 + " " + "0" * 31, [("hex", 0, 32)]),
-        (HEX.upper(), [("entropy", 0, 32)]),
-        (f"see {RANDOM}.", [("entropy", 4, 37)]),
+        ("AKIA0000EXAMPLE1 AKIA0000EXAMPLE", [("access", 0, 16, 0)]),
+        ("0" * 32 + " " + "0" * 31, [("hex", 0, 32, 0)]),
+        (HEX.upper(), [("entropy", 0, 32, 0)]),
+        (f"see {RANDOM}.", [("entropy", 4, 37, 4)]),
         ("123e4567-e89b-12d3-a456-426614174000", []),
         (f"sha512-{RANDOM}", []),
         ("src/main/QuickBrownFoxJumpsOverLazyDog_v2", []),
@@ -48,7 +48,7 @@ def test_findings(text, expected):
 
 
 def test_a_random_stretch_is_found_inside_a_long_dull_candidate():
-    ((kind, start, end),) = SecretScanner().scan("A1" * 5000 + RANDOM + "A1" * 5000)
+    ((kind, start, end, _),) = SecretScanner().scan("A1" * 5000 + RANDOM + "A1" * 5000)
     assert kind == "entropy"
     assert 9980 < start <= 10_000 and 10_033 <= end < 10_053
 
