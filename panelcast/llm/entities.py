@@ -30,6 +30,9 @@ GIVEN_NAMES = {
 # Forms of address, after which a capitalised word is a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 
+# Lower-case words that can stand before a surname.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van der", "von", "von der")
+
 # Surname endings that show a gender, and are therefore kept.
 GENDERED_ENDINGS = "ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου"
 
@@ -45,12 +48,20 @@ ALPHABETS = (
     (r"\p{IsHan}", "王李张刘陈杨黄赵周吴明华文平安"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
+_HEX_ALPHABET = (("[0-9a-f]", "0123456789abcdef"),)
 
+_HEXTET = "(?::[0-9A-Fa-f]{1,4})"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 STRUCTURED_KINDS = {
     "email": (
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
     ),
+    "iban": (
+        "[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})"
+        "(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: [0-9]{1,3})?)"
+    ),
+    # Only public addresses, in 2000::/3, can point to a person.
+    "ipv6": f"[23][0-9A-Fa-f]{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
     "ipv4": rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
     "card": "[0-9]{15,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
@@ -69,18 +80,21 @@ _NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}{0,30}+(?:-\p{Lu}\p{L}{1,30}+)?"
 def mention_pattern(text: str, given_names: Iterable[str]) -> str:
     """A regular expression for all mentions in ``text``.
 
-    A person is recognised by a title, or by a known given name before a surname. Each part of the
-    name then counts wherever it stands in that text, also on its own.
+    A person is recognised by a title, or by a known given name before a surname. The name runs on
+    for up to four capitalised words, across initials and particles, which stay as they are. Each
+    of those words then counts wherever it stands in that text, also on its own.
     """
     title = rf"(?:{'|'.join(TITLES.split())})\.? "
     given = f"(?:{'|'.join(given_names)}) "
-    person = rf"(?=\p{{Lu}}){_START}(?:(?:{title}){{1,3}}|(?={given}))((?:{given}){{0,3}}{_NAME})"
+    part = rf"(?!{title})(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) )?{_NAME}"
+    person = rf"(?=\p{{Lu}}){_START}(?:(?:{title}){{1,3}}|(?={given})){part}(?: {part}){{0,3}}"
     people = f"regexp_extract_all({text}, {literal(person + _END)}, 0)"
     named = f"filter({people}, person -> size(array_distinct(split(person, ' '))) > 1)"
-    parts = f"split(regexp_replace(array_join({named}, ' '), {literal(_START + title)}, ''), ' ')"
+    untitled = literal(f"{_START}(?!{title}){_NAME}")
+    parts = f"regexp_extract_all(array_join({named}, ' '), {untitled}, 0)"
     names = f"nullif(array_join(reverse(array_sort(array_distinct({parts}))), '|'), '')"
-    email, *numbers = STRUCTURED_KINDS.values()
-    structured = literal(f"{_START}(?:{email}|(?=[0-9+(])(?:{'|'.join(numbers)})")
+    email, iban, *numbers = STRUCTURED_KINDS.values()
+    structured = literal(f"{_START}(?:{email}|{iban}|(?=[0-9+(])(?:{'|'.join(numbers)})")
     return f"concat(concat_ws('|', {structured}, {names}), {literal(')' + _END)})"
 
 
@@ -94,21 +108,23 @@ def identity_of(kind: str, mention: str) -> str:
     """What all spellings of an entity share. A phone number's country code is no part of it."""
     digits = f"regexp_replace({mention}, '[^0-9]', '')"
     return f"""CASE WHEN {kind} = 'phone' THEN right({digits}, {_NATIONAL_DIGITS})
+        WHEN {kind} = 'iban' THEN replace({mention}, ' ', '')
         WHEN {one_of(kind, _NUMBER_KINDS)} THEN {digits} ELSE lower({mention}) END"""
 
 
 def invent(kind: str, identity: str, seed: str, extra: int) -> str:
     """An identity of the same kind and shape, drawn from ``seed`` and ``extra`` characters longer.
 
-    Addresses keep their top-level domain, cards their first digit and a valid check digit, and
-    surnames their script, their pattern of vowels and an ending that shows a gender.
+    Addresses keep their top-level domain, cards their first digit, bank accounts their country,
+    both with valid check digits, and surnames their script, their pattern of vowels and an ending
+    that shows a gender.
     """
 
-    def scramble(template: str) -> str:
+    def scramble(template: str, alphabets: Iterable[tuple[str, str]] = ALPHABETS) -> str:
         branches = " ".join(
             f"WHEN c RLIKE {literal(pattern)} "
             f"THEN substr({literal(letters)}, pmod(xxhash64({seed}, i), {len(letters)}) + 1, 1)"
-            for pattern, letters in ALPHABETS
+            for pattern, letters in alphabets
         )
         return _map_characters(template, f"CASE {branches} ELSE c END")
 
@@ -123,7 +139,13 @@ def invent(kind: str, identity: str, seed: str, extra: int) -> str:
         for place, choices in enumerate((223, 254, 254, 254))
     )
     account = f"left({identity}, 1) || {scramble(f'substr({identity}, 3) || {digits}')}"
+    country = f"left({identity}, 2)"
+    domestic = f"upper({scramble(f'substr({identity}, 5) || {digits}')})"
+    iban = f"{country} || {_iban_check_digits(country, 'domestic')} || domestic"
+    network = scramble(f"substr({identity}, 2) || {digits}", _HEX_ALPHABET)
     return f"""CASE {kind}
+        WHEN 'iban' THEN {let("domestic", domestic, iban)}
+        WHEN 'ipv6' THEN left({identity}, 1) || {network}
         WHEN 'email' THEN {scramble_before("[.][^.]+")}
         WHEN 'name' THEN {scramble_before("|".join([*GENDERED_ENDINGS.split(), ""]))}
         WHEN 'ipv4' THEN concat_ws('.', {octets}) || {scramble(digits)}
@@ -137,6 +159,8 @@ def spell_like(kind: str, mention: str, identity: str, surrogate: str) -> str:
     digit = f"IF(c RLIKE '[0-9]' AND {place} > 0, substr({surrogate}, {place}, 1), c)"
     number = f"{_map_characters(mention, digit)} || substr({surrogate}, length({identity}) + 1)"
     return f"""CASE WHEN {one_of(kind, _NUMBER_KINDS)} THEN {number}
+        WHEN {kind} = 'iban' AND contains({mention}, ' ')
+            THEN trim(regexp_replace({surrogate}, '(....)', '$1 '))
         WHEN {mention} = upper({mention}) THEN upper({surrogate})
         WHEN {kind} = 'name' THEN replace(initcap(replace({surrogate}, '-', '- ')), ' ', '')
         WHEN {mention} <> lower({mention}) THEN initcap({surrogate}) ELSE {surrogate} END"""
@@ -147,6 +171,12 @@ def _map_characters(text: str, expression: str) -> str:
     return f"array_join(transform(split({text}, ''), (c, i) -> {expression}), '')"
 
 
+def _iban_check_digits(country: str, domestic: str) -> str:
+    step = "(rest, d) -> (rest * IF(d > '9', 100, 10) + INT(conv(d, 36, 10))) % 97"
+    remainder = f"aggregate(split({domestic} || {country} || '00', ''), 0, {step})"
+    return f"lpad(STRING(98 - {remainder}), 2, '0')"
+
+
 def _luhn_digit(digits: str) -> str:
     doubled = "INT(d) * 2 - IF(INT(d) > 4, 9, 0)"
     terms = f"transform(split(reverse({digits}), ''), (d, k) -> IF(k % 2 = 0, {doubled}, INT(d)))"

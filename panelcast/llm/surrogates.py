@@ -74,7 +74,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``entities``: the ``(kind, surrogate)`` of each mention in order.
 
-    Names, e-mail and IPv4 addresses, and phone, card and social security numbers are replaced.
+    Names, e-mail and IP addresses, IBANs, and phone, card and social security numbers are replaced.
     ``given_names`` holds names separated by spaces, per script and gender. The result depends only
     on ``key`` and the corpus. Whoever has the key, or the query plans, can test guesses about the
     originals, so keep both private.

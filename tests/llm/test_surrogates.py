@@ -1,5 +1,6 @@
 """Surrogates for personal data. Every person, address and number here is made up for the test."""
 
+import ipaddress
 import re
 
 import pytest
@@ -98,3 +99,47 @@ def test_surrogates_stay_distinct_when_their_format_is_used_up(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert replace_personal_data(documents(spark, {}), "key").collect() == []
+
+
+LONG_FORMS = [
+    "Mrs Zelda Fitzwarren wrote; Fitzwarren signed.",
+    "John Quillon Abernathy met John F. Kestrel and Dr. J. R. van der Heyden.",
+    "Mr Smithers Mrs. Jonquil",
+    "Pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000 or GB82 WEST 1234 5698 7654 32 SOON",
+    "From 2001:db8::8a2e:7334 and 2001:DB8::8A2E:7334 and 2001:db8:0:1:2:3:4:5.",
+    "Mark the Date. At 2024:10:11 use std::add in Room AB12 2020.",
+]
+
+
+@pytest.fixture(scope="module")
+def long_forms(spark):
+    docs = documents(spark, dict(enumerate(LONG_FORMS)))
+    return [row.text for row in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_no_word_of_a_long_name_is_left(long_forms):
+    names = "Zelda|Fitzwarren|John|Quillon|Abernathy|Kestrel|Heyden|Smithers|Jonquil"
+    assert not re.search(names, " ".join(long_forms))
+    assert re.fullmatch(r"Mrs \w+ (\w+) wrote; \1 signed\.", long_forms[0])
+    shape = r"(\w+) \w+ \w+ met \1 F\. \w+ and Dr\. J\. R\. van der \w+\."
+    assert re.fullmatch(shape, long_forms[1])
+    assert re.fullmatch(r"Mr \w+ Mrs\. \w+", long_forms[2])
+
+
+def test_bank_accounts_keep_their_country_grouping_and_valid_check_digits(long_forms):
+    shape = r"Pay (DE\d\d(?: \d{4}){4} \d\d) or (DE\d{20}) or (GB\d\d [A-Z]{4} [\d ]{17}) SOON"
+    accounts = re.fullmatch(shape, long_forms[3]).groups()
+    grouped, plain, other = (account.replace(" ", "") for account in accounts)
+    assert grouped == plain and plain not in LONG_FORMS[3]
+    for account in (plain, other):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_ipv6_addresses_stay_valid_and_keep_their_case(long_forms):
+    lower, upper, other = re.fullmatch(r"From (.+) and (.+) and (.+)\.", long_forms[4]).groups()
+    assert upper == lower.upper() and "2001:db8" not in long_forms[4].lower()
+    assert ipaddress.IPv6Address(lower) != ipaddress.IPv6Address(other)
+
+
+def test_lookalikes_of_long_forms_are_left_alone(long_forms):
+    assert long_forms[5] == LONG_FORMS[5]
