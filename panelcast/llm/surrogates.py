@@ -45,28 +45,30 @@ def assign_surrogates(
     """A distinct ``surrogate`` for each ``kind`` and ``identity`` in ``found``.
 
     A drawn value is refused if it is a real value of the corpus or already given out. If several
-    entities draw the same value, the smallest keeps it. The others draw again.
+    entities draw the same value, the smallest keeps it. The others draw again. Each attempt reads
+    ``found`` and writes one checkpoint.
     """
     swaps = _swap_given_names(key, given_names)
-    real = settle(found.select("kind", "identity").distinct())
-    is_given = one_of("identity", swaps)
     swapped = f"map({literals(itertools.chain(*swaps.items()))})[identity]"
-    assigned = [add_columns(real.where(is_given), surrogate=swapped)]
-    reserved = add_columns(real, surrogate="identity")
+    # A value that is taken enters as a claim without an identity, which comes before all others.
+    first = "row_number() OVER (PARTITION BY kind, surrogate ORDER BY identity NULLS FIRST) = 1"
+    won = f"{one_of('identity', swaps)} OR {first} AND NOT {one_of('surrogate', swaps)}"
 
-    pending = real.where(f"NOT {is_given}")
+    pending, assigned = found.select("kind", "identity").distinct(), []
+    taken = [select(pending, "kind", surrogate="identity")]
     for attempt in itertools.count():
         inner, outer = (literal(_keyed(key, f"{part}:{attempt}")) for part in ("inner", "outer"))
         seed = f"sha2({outer} || sha2(concat_ws(':', {inner}, kind, identity), 256), 256)"
-        draw = entities.invent("kind", "identity", "seed", attempt // ATTEMPTS_PER_LENGTH)
-        drawn = settle(select(add_columns(pending, seed=seed), "kind", "identity", surrogate=draw))
-        if drawn.isEmpty():
+        invented = entities.invent("kind", "identity", "seed", attempt // ATTEMPTS_PER_LENGTH)
+        draw = f"coalesce({swapped}, {invented})"
+        drawn = select(add_columns(pending, seed=seed), "kind", "identity", surrogate=draw)
+        claims = add_columns(union_all([drawn, *taken]), won=won)
+        tried = settle(claims.where("identity IS NOT NULL"))
+        assigned.append(tried.where("won").drop("won"))
+        taken.append(assigned[-1].drop("identity"))
+        pending = tried.where("NOT won")
+        if not pending.count():
             return union_all(assigned)
-        free = drawn.where(f"NOT {one_of('surrogate', swaps)}").join(
-            union_all([reserved, *assigned]), ["kind", "surrogate"], "left_anti"
-        )
-        assigned.append(settle(aggregate(free, ["kind", "surrogate"], identity="min(identity)")))
-        pending = drawn.join(assigned[-1], ["kind", "identity"], "left_anti")
 
 
 def replace_personal_data(
