@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -92,3 +94,72 @@ def edit_distance(a: str, b: str) -> int:
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
     return row[-1]
+
+
+def cheapest_repair(rows: list[tuple[str, str | None]]) -> tuple[int, str, list[str | None]]:
+    """For rows of role and fault: least cost and audit, and each edit's role, by shortest path."""
+    follows = {"": "su", "s": "u", "u": "a", "a": "u"}
+    waiting, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, place, last, roles = heapq.heappop(waiting)
+        if place == len(rows) and last in ("", "a"):
+            return cost, audit, list(roles)
+        if (place, last) in done:
+            continue
+        done.add((place, last))
+        moves = [(3, "I", 0, role) for role in ("user", "assistant")]
+        if place < len(rows):
+            own, fault = rows[place]
+            moves.append((4, "D", 1, None))
+            if fault not in ("blank", "duplicate"):
+                extra = 3 * (fault == "truncated")
+                moves.append((extra, "K", 1, own))
+                moves += [(3 + extra, "R", 1, role) for role in ("user", "assistant")]
+        for price, edit, step, role in moves:
+            if role is None or role and role[0] in follows[last]:
+                after = last if role is None else role[0]
+                reached = cost + price, audit + edit, place + step, after, (*roles, role)
+                heapq.heappush(waiting, reached)
+
+
+def conversation_report(turns: list[tuple]) -> tuple:
+    """Gaps, fault counts, illegal pairs, cost, audit and digest of rows of turn, role and text."""
+    filled = [(turn, *(" " if v is None else v for v in rest)) for turn, *rest in turns]
+    rows = sorted(filled, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    faults, seen = [], set()
+    for _, role, text in rows:
+        ending = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
+        tests = {"blank": not ending, "duplicate": (role, text) in seen}
+        tests["truncated"] = ending not in ".!?"
+        faults.append(next((fault for fault, holds in tests.items() if holds), None))
+        seen.add((role, text))
+    cost, audit, roles = cheapest_repair([(row[1], fault) for row, fault in zip(rows, faults)])
+    texts = iter(row[2] for row in rows)
+    edited = [(role, "" if edit == "I" else next(texts)) for edit, role in zip(audit, roles)]
+    lines = "\n".join(f"{role}:{text}" for role, text in edited if role is not None)
+    numbers = {row[0] for row in rows} - {None}
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:])),
+        cost,
+        audit,
+        hashlib.sha256(lines.encode()).hexdigest(),
+    )
+
+
+def spelling_groups(occurrences: list[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Word, form, root, count, near words and the form's count, by trying out every single edit."""
+    n = {w: c for w, c in Counter(occurrences).items() if len(w) >= min_length and c >= min_count}
+    known, letters, near, forms = set(n), {"", *"".join(n)}, {}, {}
+    for word in n:
+        cuts = [(word[:i], word[j:]) for i in range(len(word) + 1) for j in (i, i + 1)]
+        near[word] = ({a + letter + b for a, b in cuts for letter in letters} - {word}) & known
+        best = min(near[word], key=lambda other: (-n[other], other), default=None)
+        if best and n[best] >= 2 * n[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n[w], len(near[w]), n.get(forms.get(w))) for w in n)
