@@ -27,3 +27,7 @@ class UnreadySeriesError(InputError):
 
 class ConcurrentWriteError(InputError):
     """Another job changed a stored table during this one's write, which was therefore not kept."""
+
+
+class FitPausedError(Exception):
+    """A fit stopped where it was told to. Its trees are stored, and the next run goes on."""

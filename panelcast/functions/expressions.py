@@ -96,3 +96,8 @@ def all_present(columns: Iterable[str]) -> str:
 def count_true(conditions: Iterable[str]) -> str:
     """How many of ``conditions`` hold in a row."""
     return "(" + " + ".join(f"IF({condition}, 1, 0)" for condition in conditions) + ")"
+
+
+def rows_digest(columns: Iterable[str], only: str = "true") -> str:
+    """An aggregate that sums up the ``only`` rows' values, whatever their order; null for none."""
+    return f"sum(IF({only}, CAST(xxhash64({', '.join(columns)}) AS DECIMAL(28)), NULL))"

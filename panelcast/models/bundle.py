@@ -12,13 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from panelcast.models.params import POINT, Objective
-from panelcast.models.trees import Trees, predict
+from panelcast.models.trees import Tree, round_outputs
 from panelcast.settings import FEATURES
 
-_DOUBLES = pa.list_(pa.float64())
-_TREE = pa.struct(
-    {"feature": pa.list_(pa.int32()), "cut": _DOUBLES, "gain": _DOUBLES, "value": _DOUBLES}
-)
+TREE_FIELDS = {
+    **dict.fromkeys(("leaf", "feature"), pa.list_(pa.int32())),
+    **dict.fromkeys(("cut", "gain", "value"), pa.list_(pa.float64())),
+}
 
 # One row per model. Plain columns keep saved models queryable and free of pickled code.
 MODEL_SCHEMA = pa.schema(
@@ -30,7 +30,7 @@ MODEL_SCHEMA = pa.schema(
         "train_rows": pa.int64(),
         "trained_through": pa.date32(),
         "start": pa.float64(),
-        "trees": pa.list_(_TREE),
+        "trees": pa.list_(pa.struct(TREE_FIELDS)),
     }
 )
 
@@ -39,7 +39,8 @@ MODEL_SCHEMA = pa.schema(
 class Bundle:
     """Independent models that were trained on the same rows.
 
-    Its size follows from the boosting settings alone, never from the amount of training data.
+    ``boosted`` holds, round by round, a tree per model. Its size follows from the boosting settings
+    alone, never from the amount of training data.
     """
 
     objectives: tuple[Objective, ...]
@@ -47,7 +48,7 @@ class Bundle:
     train_rows: int
     trained_through: date
     start: np.ndarray
-    boosted: Sequence[Trees]
+    boosted: Sequence[Sequence[Tree]]
 
     @property
     def mean_labels(self) -> dict[str, float]:
@@ -57,7 +58,10 @@ class Bundle:
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """Predictions as models by rows, for ``columns`` given as features by rows."""
-        return predict(self.start, self.boosted, columns)
+        total = np.repeat(self.start[:, None], columns.shape[1], axis=1)
+        for trees in self.boosted:
+            total += round_outputs(trees, columns)
+        return total
 
     def to_table(self) -> pa.Table:
         """The models as rows of :data:`MODEL_SCHEMA`."""
@@ -70,10 +74,7 @@ class Bundle:
                 "train_rows": self.train_rows,
                 "trained_through": self.trained_through,
                 "start": self.start[index],
-                "trees": [
-                    {name: part[index].tolist() for name, part in trees._asdict().items()}
-                    for trees in self.boosted
-                ],
+                "trees": [trees[index]._asdict() for trees in self.boosted],
             }
             for index, objective in enumerate(self.objectives)
         ]
@@ -89,14 +90,14 @@ class Bundle:
             trained_through=rows[0]["trained_through"],
             start=np.array([row["start"] for row in rows]),
             boosted=[
-                Trees(*(np.array([tree[name] for tree in trees]) for name in Trees._fields))
+                [Tree(*(tree[name] for name in Tree._fields)) for tree in trees]
                 for trees in zip(*(row["trees"] for row in rows), strict=True)
             ],
         )
 
 
 def quantile_levels(objectives: Sequence[Objective]) -> np.ndarray:
-    """The objectives' levels as the tree arithmetic takes them: NaN for a point model."""
+    """The objectives' levels as numbers: NaN for a point model."""
     return np.array([objective.level for objective in objectives], dtype=np.float64)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from panelcast.functions.expressions import struct_of
+from panelcast.functions.expressions import rows_digest, struct_of
 from panelcast.models.bundle import as_columns, unpack_features
 from panelcast.models.params import Objective
 from panelcast.models.quantiles import RadixSelect, quantile_ranks
@@ -47,8 +47,9 @@ class Cohort(NamedTuple):
 def count_cohorts(
     rows: DataFrame, flags: Mapping[int, str], labels: Sequence[str]
 ) -> dict[int, Row]:
-    """For each cohort that has rows: their number ``n``, last date, and summaries of labels."""
-    measures = {"n": "count(*)", "through": "max(date)"}
+    """Per cohort that has rows: their number ``n``, last date, ``digest`` and label summaries."""
+    digest = rows_digest(["date", "features", *labels])
+    measures = {"n": "count(*)", "through": "max(date)", "digest": digest}
     measures |= {f"{call}_{n}": f"{call}({n})" for call in ("avg", "min", "max") for n in labels}
     per_cohort = {
         flag: struct_of({name: f"{call} FILTER (WHERE {flag})" for name, call in measures.items()})

@@ -14,7 +14,7 @@ POINT = "point"
 class BoostingParams:
     """Settings shared by all models of a fit. The defaults are the production settings.
 
-    Trees grow level by level, to ``max_depth`` or else just deep enough to hold ``max_leaves``.
+    Trees grow best first up to ``max_leaves``, to any depth unless ``max_depth`` is set.
     """
 
     rounds: int = 600
@@ -36,22 +36,17 @@ class BoostingParams:
             "feature_share": 0 < self.feature_share <= 1,
             "l2_penalty": self.l2_penalty >= 0,
             "max_bins": 2 <= self.max_bins <= 255,
-            "max_depth": self.max_depth is None or 1 <= self.max_depth <= 8,
+            "max_depth": self.max_depth is None or self.max_depth >= 1,
         }
         for name, valid in in_range.items():
             if not valid:
                 raise ValueError(f"{name} is out of range: {getattr(self, name)}")
 
-    @property
-    def depth(self) -> int:
-        """The levels of a tree; each takes one pass."""
-        return self.max_depth or (self.max_leaves - 1).bit_length()
-
 
 PRODUCTION = BoostingParams()
 
-# A few large steps: most of the accuracy in 16 passes over the data instead of 3,600.
-QUICK = BoostingParams(rounds=4, learning_rate=0.45, max_leaves=8, max_bins=32)
+# Trees of the full size, in fewer and larger steps: most of the accuracy in a 30th of the time.
+QUICK = BoostingParams(rounds=20, learning_rate=0.15)
 
 
 @dataclass(frozen=True)

@@ -1,28 +1,23 @@
-"""Data-parallel boosting of models that are pooled over all series.
+"""Boosting models that are pooled over all series.
 
-The training rows are binned once and stay cached on the executors. Each tree level is one Spark
-job, in which tasks build histograms of their rows and only the totals come back. Every row takes
-part in every job; nothing is sampled, and no step depends on how the rows are partitioned.
-
-All models of several cohorts advance in the same jobs, so five folds of eight models take as many
-jobs as a single model.
+The training rows are binned once. Every row then takes part in every tree; nothing is sampled, and
+no step depends on how the rows are partitioned. All models of several cohorts advance in the same
+jobs, so five folds of eight models take as many jobs as a single model.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from panelcast.errors import NoTrainingRowsError
 from panelcast.functions.numeric import is_finite
-from panelcast.models.bundle import Bundle, quantile_levels
-from panelcast.models.cohorts import count_cohorts, profile_cohorts
+from panelcast.models.bundle import Bundle
+from panelcast.models.cohorts import Cohort, count_cohorts, profile_cohorts
+from panelcast.models.growth import Round
 from panelcast.models.params import (
     PRODUCTION,
     BoostingParams,
@@ -30,19 +25,14 @@ from panelcast.models.params import (
     horizons_of,
     objectives_for,
 )
-from panelcast.models.residuals import Residuals
-from panelcast.models.trees import (
-    Growth,
-    Trees,
-    fit_quantile_leaves,
-    leaf_counts,
-    split_leaves,
-    split_sums,
-    withheld_features,
-)
+from panelcast.models.progress import Progress
+from panelcast.models.residuals import CopiedRows, SpreadRows, binned_blocks
 from panelcast.operators.relational import select
 from panelcast.settings import FEATURES, TARGETS, Targets
 
+# Up to this size, 29 MB once it is binned, a cohort is copied to each of its models' tasks.
+MAX_COPIED_ROWS = 1_000_000
+
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -52,14 +42,15 @@ COHORTS_AT_ONCE = 8
 # The key of the cohort that takes every row.
 ALL_ROWS = -1
 
-logger = logging.getLogger(__name__)
-
 
 def train_models(
-    rows: DataFrame, targets: Targets = TARGETS, params: BoostingParams = PRODUCTION
+    rows: DataFrame,
+    targets: Targets = TARGETS,
+    params: BoostingParams = PRODUCTION,
+    progress: Progress | None = None,
 ) -> Bundle:
     """Fit a point model and all quantile models per horizon, and fail if there are no ``rows``."""
-    bundles = fit_cohorts(rows, {ALL_ROWS: "true"}, objectives_for(targets), params)
+    bundles = fit_cohorts(rows, {ALL_ROWS: "true"}, objectives_for(targets), params, progress)
     return require_fitted(bundles.get(ALL_ROWS))
 
 
@@ -75,16 +66,20 @@ def fit_cohorts(
     conditions: Mapping[int, str],
     objectives: Sequence[Objective],
     params: BoostingParams = PRODUCTION,
+    progress: Progress | None = None,
 ) -> dict[int, Bundle]:
     """Fit one bundle per condition on the rows that meet it, unless there are none.
 
     ``rows`` needs ``date``, ``features`` and the objectives' targets. It is read several times,
     so it should be cached. Not even a bundle's bin edges depend on rows outside its cohort.
+
+    With ``progress``, a fit of the same rows and settings that stopped earlier is taken up after
+    its last stored tree, and ends with the bundles that it would have reached without the stop.
     """
     keys, bundles = list(conditions), {}
     for first in range(0, len(keys), COHORTS_AT_ONCE):
         group = {key: conditions[key] for key in keys[first : first + COHORTS_AT_ONCE]}
-        bundles |= _fit_together(rows, group, objectives, params)
+        bundles |= _fit_together(rows, group, objectives, params, progress)
     return bundles
 
 
@@ -93,8 +88,9 @@ def _fit_together(
     conditions: Mapping[int, str],
     objectives: Sequence[Objective],
     params: BoostingParams,
+    progress: Progress | None,
 ) -> dict[int, Bundle]:
-    labels, levels = horizons_of(objectives), quantile_levels(objectives)
+    labels = horizons_of(objectives)
     flags = {key: f"_cohort_{index}" for index, key in enumerate(conditions)}
     membership = {
         flags[key]: f"coalesce(({condition}) AND {is_finite(*labels)}, false)"
@@ -108,19 +104,16 @@ def _fit_together(
     tasks = _task_count(rows, sum(fact.n for fact in facts.values()))
     rows = rows.drop("date").coalesce(tasks)
     cohorts = profile_cohorts(rows, tasks, flags, facts, objectives, params.max_bins)
-    with closing(Residuals(rows, tasks, cohorts, objectives)) as residuals:
-        boosted = list(_boost(residuals, list(cohorts), levels, params))
-    return {
-        key: Bundle(
-            tuple(objectives),
-            FEATURES,
-            cohort.train_rows,
-            cohort.trained_through,
-            cohort.start,
-            boosted=[t[key].unbinned(cohort.edges).in_units(cohort.unit, levels) for t in boosted],
-        )
-        for key, cohort in cohorts.items()
-    }
+    blocks = binned_blocks(rows, cohorts, objectives)
+    levels = {(key, n): each.level for key in cohorts for n, each in enumerate(objectives)}
+    contents = {key: (fact.n, fact.digest) for key, fact in facts.items()}
+    identity = (contents, FEATURES, tuple(objectives), params)
+    if max(fact.n for fact in facts.values()) <= MAX_COPIED_ROWS:
+        boosted = _boost(CopiedRows(blocks, levels, params), params.rounds, progress, identity)
+    else:
+        with closing(SpreadRows(blocks, tasks, levels, params)) as spread:
+            boosted = _boost(spread, params.rounds, progress, identity)
+    return {key: _bundle(key, cohort, objectives, boosted) for key, cohort in cohorts.items()}
 
 
 def _task_count(rows: DataFrame, row_count: int) -> int:
@@ -131,20 +124,29 @@ def _task_count(rows: DataFrame, row_count: int) -> int:
 
 
 def _boost(
-    residuals: Residuals, cohorts: Sequence[int], levels: np.ndarray, params: BoostingParams
-) -> Iterator[dict[int, Trees]]:
-    """Yield the trees of all cohorts, one boosting step at a time."""
-    histograms = partial(split_sums, levels=levels, max_bins=params.max_bins)
-    for number, withheld in enumerate(withheld_features(len(FEATURES), params), start=1):
-        logger.info("growing tree %d of %d", number, params.rounds)
-        growing = dict.fromkeys(cohorts, Growth.start(len(levels)))
-        for _ in range(params.depth):
-            for_tasks = {key: growth._replace(sums=None) for key, growth in growing.items()}
-            for key, sums in residuals.total(histograms, for_tasks).items():
-                growing[key] = split_leaves(growing[key], sums, levels, params, withheld)
-        trees = {key: growth.trees for key, growth in growing.items()}
-        if not np.isnan(levels).all():
-            for key, counts in residuals.total(partial(leaf_counts, levels=levels), trees).items():
-                trees[key] = fit_quantile_leaves(trees[key], counts, levels, params.learning_rate)
-        residuals.subtract(trees)
-        yield trees
+    rows: CopiedRows | SpreadRows, rounds: int, progress: Progress | None, identity: object
+) -> list[Round]:
+    """The trees of all rounds: those that ``progress`` has for this ``identity``, then new ones."""
+    if progress is None:
+        return rows.boost(range(rounds))
+    boosted = progress.resume(identity)
+    for trees in boosted:
+        rows.subtract(trees)
+    for stretch in progress.stretches(len(boosted), rounds):
+        grown = rows.boost(stretch)
+        progress.save(stretch, grown, rounds)
+        boosted += grown
+    return boosted
+
+
+def _bundle(
+    key: int, cohort: Cohort, objectives: Sequence[Objective], boosted: Sequence[Round]
+) -> Bundle:
+    """One cohort's models, freed from its bins and units."""
+    scales = [(unit, each.level) for unit, each in zip(cohort.unit.tolist(), objectives)]
+    finished = [
+        [trees[key, n].unbinned(cohort.edges).scaled(*scale) for n, scale in enumerate(scales)]
+        for trees in boosted
+    ]
+    facts = (cohort.train_rows, cohort.trained_through, cohort.start)
+    return Bundle(tuple(objectives), FEATURES, *facts, finished)

@@ -92,11 +92,16 @@ class LogGrid(NamedTuple):
         """How many of ``values`` lie in each cell."""
         return np.bincount(self.cells(values), minlength=self.size)
 
-    def quantile(self, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    def values(self, cells: np.ndarray) -> np.ndarray:
+        """The end of each of the ``cells`` that is nearer to zero."""
+        steps = cells - self.zero
+        octave, fraction = np.divmod(np.abs(steps), 1 << self.bits)
+        size = np.ldexp(1 + fraction / (1 << self.bits), octave + self.min_exponent)
+        return np.sign(steps) * size
+
+    def quantile(self, counts: np.ndarray, levels: np.ndarray | float) -> np.ndarray:
         """The quantiles of counts that lie along the last axis; zero where there are no rows."""
         seen = counts.cumsum(axis=-1)
         total = seen[..., -1]
-        steps = (seen < (levels * total)[..., None]).sum(axis=-1) - self.zero
-        octave, fraction = np.divmod(np.abs(steps), 1 << self.bits)
-        size = np.ldexp(1 + fraction / (1 << self.bits), octave + self.min_exponent)
-        return np.sign(steps) * size * (total > 0)
+        cells = (seen <= quantile_ranks(levels, total)[..., None]).sum(axis=-1)
+        return self.values(cells) * (total > 0)

@@ -1,97 +1,196 @@
-"""The training rows as they stay on the executors while models are boosted."""
+"""The training rows of pooled models as they stay on the executors while these are boosted.
+
+A model's key is its cohort and its number there. Residuals, and so the trees that are fitted to
+them, are in their cohort's units. They are rounded alike after every tree, so the models depend
+neither on where the trees are grown nor on when residuals are cached or a fit is resumed.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelcast.functions.expressions import lookup
+from panelcast.models.blocks import RESIDUAL_GRID, PooledBlock
 from panelcast.models.bundle import as_columns, unpack_features
 from panelcast.models.cohorts import Cohort
-from panelcast.models.params import Objective
+from panelcast.models.growth import Path, Round, TrainingRows
+from panelcast.models.params import BoostingParams, Objective
 from panelcast.models.totals import Parts, total_by_key
-from panelcast.models.trees import Trees, to_bins
+from panelcast.models.trees import Tree, to_bins
+from panelcast.operators.relational import add_columns, select
+from panelcast.settings import FEATURES
 from panelcast.workspace import materialize
 
 # Tasks replay the newest trees on top of the cached residuals. After this many the residuals are
 # cached anew, and after this many of those refreshes their lineage is cut.
-TREES_PER_REFRESH = 3
+TREES_PER_REFRESH = 2
 REFRESHES_PER_CHECKPOINT = 8
 
 # A block packs an Arrow batch of rows: one byte per feature and a 32-bit residual per model.
 _BLOCK_SCHEMA = "cohort BIGINT, row_count BIGINT, bins BINARY, residuals BINARY"
+_RESIDUAL = np.dtype(np.float32)
+
+Key = tuple[int, int]
+
+
+def binned_blocks(
+    rows: DataFrame, cohorts: Mapping[int, Cohort], objectives: Sequence[Objective]
+) -> DataFrame:
+    """Each cohort's ``rows`` in blocks, with the residuals of the models' starting constants."""
+    targets = [objective.horizon for objective in objectives]
+
+    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, cohort in cohorts.items():
+                if members := batch.filter(batch[cohort.flag]):
+                    bins = to_bins(unpack_features(members["features"]), cohort.edges)
+                    unexplained = as_columns(members, targets) - cohort.start[:, None]
+                    yield _pack(key, bins, unexplained / cohort.unit[:, None])
 
-CohortTrees = Mapping[int, Trees]
-Model = TypeVar("Model")
+    return materialize(rows.mapInArrow(bin_rows, _BLOCK_SCHEMA))
 
 
-class Residuals:
-    """Binned training rows, with what the models so far leave unexplained. Close it when done.
+class SpreadRows(TrainingRows):
+    """Data-parallel boosting, for any number of rows. Close it when done.
 
-    Residuals, and so the trees that are fitted to them, are in their cohort's units.
+    The blocks stay cached where they are. Each level of a round of trees is one Spark job, in which
+    tasks add up their own rows for all models and only the totals come back.
     """
 
+    look_ahead = True
+
     def __init__(
         self,
-        rows: DataFrame,
+        blocks: DataFrame,
         tasks: int,
-        cohorts: Mapping[int, Cohort],
-        objectives: Sequence[Objective],
+        levels: Mapping[Key, float | None],
+        params: BoostingParams,
     ) -> None:
-        targets = [objective.horizon for objective in objectives]
-
-        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key, cohort in cohorts.items():
-                    if members := batch.filter(batch[cohort.flag]):
-                        bins = to_bins(unpack_features(members["features"]), cohort.edges)
-                        unexplained = as_columns(members, targets) - cohort.start[:, None]
-                        yield _pack(key, bins, unexplained / cohort.unit[:, None])
-
-        self._blocks = materialize(rows.mapInArrow(bin_rows, _BLOCK_SCHEMA)).persist()
-        self._tasks = tasks
-        self._newest: tuple[CohortTrees, ...] = ()
+        super().__init__(levels, len(FEATURES), params)
+        self._blocks, self._tasks = blocks.persist(), tasks
+        self._reader = _BlockReader(levels, params)
         self._refreshes = 0
 
-    def total(
-        self,
-        statistic: Callable[[Model, np.ndarray, np.ndarray], np.ndarray],
-        trees: Mapping[int, Model],
-    ) -> dict[int, np.ndarray]:
-        """One job: ``statistic`` of each cohort's growing ``trees``, summed over all its rows."""
-        if len(self._newest) >= TREES_PER_REFRESH:
-            self._refresh()
-        newest = self._newest
+    def sums(self, nodes: Sequence[tuple[Key, Path]]) -> list[np.ndarray]:
+        def add_up(block: PooledBlock) -> Parts:
+            own = [node for node in nodes if node[0] in block.levels]
+            return zip(own, block.sums(own))
 
-        def summarize(blocks: pa.RecordBatch) -> Parts:
-            for cohort, bins, residuals in _unpack(blocks, newest):
-                yield cohort, statistic(trees[cohort], bins, residuals)
+        totals = self._total(add_up)
+        return [totals[node] for node in nodes]
 
-        return total_by_key(self._blocks, self._tasks, summarize)
+    def leaf_quantiles(self, trees: Round) -> dict[Key, np.ndarray]:
+        def count(block: PooledBlock) -> Parts:
+            own = block.levels.keys() & trees.keys()
+            return ((key, block.leaf_counts(key, trees[key])) for key in own)
 
-    def subtract(self, trees: CohortTrees) -> None:
-        """Account for finished trees in all later jobs."""
-        self._newest += (trees,)
+        totals = self._total(count)
+        return {key: RESIDUAL_GRID.quantile(totals[key], self.levels[key]) for key in trees}
+
+    def subtract(self, trees: Round) -> None:
+        self._reader = self._reader._replace(newest=(*self._reader.newest, trees))
 
     def close(self) -> None:
         """Release the cache."""
         self._blocks.unpersist()
 
+    def _total(self, summarize: Callable[[PooledBlock], Parts]) -> dict:
+        if len(self._reader.newest) >= TREES_PER_REFRESH:
+            self._refresh()
+        reader = self._reader
+
+        def parts_of(batch: pa.RecordBatch) -> Parts:
+            return (part for _, block in reader.read(batch) for part in summarize(block))
+
+        return total_by_key(self._blocks, self._tasks, parts_of)
+
     def _refresh(self) -> None:
-        newest = self._newest
-        fresh = self._blocks.mapInArrow(
-            lambda batches: (_pack(*block) for b in batches for block in _unpack(b, newest)),
-            _BLOCK_SCHEMA,
-        )
+        reader = self._reader
+
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for cohort, block in reader.read(batch):
+                    yield _pack(cohort, block.bins, np.array(list(block.residuals.values())))
+
+        fresh = self._blocks.mapInArrow(repack, _BLOCK_SCHEMA)
         self._refreshes += 1
         if self._refreshes % REFRESHES_PER_CHECKPOINT == 0:
             fresh = materialize(fresh)
         fresh.persist().count()
         self._blocks.unpersist()
-        self._blocks, self._newest = fresh, ()
+        self._blocks, self._reader = fresh, reader._replace(newest=())
+
+
+class CopiedRows:
+    """Model-parallel boosting, only for cohorts that were counted and found small.
+
+    As in a broadcast join, the task of each model gets a copy of its cohort's blocks. It then needs
+    nobody else's sums, and grows many trees in one job where :class:`SpreadRows` needs hundreds.
+    """
+
+    def __init__(
+        self, blocks: DataFrame, levels: Mapping[Key, float | None], params: BoostingParams
+    ) -> None:
+        first_tasks = {cohort: task for task, (cohort, model) in enumerate(levels) if model == 0}
+        models = f"explode(sequence(0, {len(levels) // len(first_tasks) - 1}))"
+        width = f"INT(row_count * {_RESIDUAL.itemsize})"
+        copies = select(
+            add_columns(blocks, model=models),
+            "cohort",
+            "row_count",
+            "bins",
+            residuals=f"substr(residuals, model * {width} + 1, {width})",
+            task=f"{lookup('cohort', first_tasks)} + model",
+        )
+        self._copies = copies.repartitionById(len(levels), "task")
+        self._levels, self._params = levels, params
+        self._boosted: list[Round] = []
+
+    def boost(self, rounds: range) -> list[Round]:
+        """One job that does what :meth:`TrainingRows.boost` does."""
+        levels, params, earlier = self._levels, self._params, self._boosted
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            copy = pa.Table.from_batches(batches)
+            key = list(levels)[copy["task"][0].as_py()]
+            _, bins, residuals = zip(*_unpack(copy))
+            block = PooledBlock(np.hstack(bins), np.hstack(residuals), {key: levels[key]}, params)
+            for trees in earlier:
+                block.subtract(trees)
+            grown = [tuple(trees[key]) for trees in block.boost(rounds)]
+            yield pa.record_batch({"model": [pickle.dumps((key, grown))]})
+
+        found = self._copies.mapInArrow(grow, "model BINARY").collect()
+        models = dict(pickle.loads(row.model) for row in found)
+        boosted = [dict(zip(models, map(Tree._make, trees))) for trees in zip(*models.values())]
+        self._boosted += boosted
+        return boosted
+
+    def subtract(self, trees: Round) -> None:
+        """Account for finished trees in all later jobs."""
+        self._boosted.append(trees)
+
+
+class _BlockReader(NamedTuple):
+    """Opens packed blocks inside a task, and brings them up to date with the ``newest`` trees."""
+
+    levels: Mapping[Key, float | None]
+    params: BoostingParams
+    newest: tuple[Round, ...] = ()
+
+    def read(self, packed: pa.RecordBatch) -> Iterator[tuple[int, PooledBlock]]:
+        for cohort, bins, residuals in _unpack(packed):
+            own = {key: level for key, level in self.levels.items() if key[0] == cohort}
+            block = PooledBlock(bins, residuals.copy(), own, self.params)
+            for trees in self.newest:
+                block.subtract(trees)
+            yield cohort, block
 
 
 def _pack(cohort: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
@@ -100,20 +199,16 @@ def _pack(cohort: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatc
             "cohort": [cohort],
             "row_count": [bins.shape[1]],
             "bins": [bins.tobytes()],
-            "residuals": [residuals.astype(np.float32).tobytes()],
+            "residuals": [residuals.astype(_RESIDUAL).tobytes()],
         }
     )
 
 
-def _unpack(
-    blocks: pa.RecordBatch, newest: Sequence[CohortTrees]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's cohort, bins and residuals, after the ``newest`` trees."""
-    for key, row_count, packed_bins, packed_residuals in zip(*blocks.columns):
-        cohort, shape = key.as_py(), (-1, row_count.as_py())
-        bins = np.frombuffer(packed_bins.as_buffer(), np.uint8).reshape(shape)
-        stored = np.frombuffer(packed_residuals.as_buffer(), np.float32).reshape(shape)
-        residuals = stored.astype(np.float64)
-        for trees in newest:
-            residuals -= trees[cohort].outputs(bins)
-        yield cohort, bins, residuals
+def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for cohort, row_count, bins, residuals, *_ in zip(*packed.columns):
+        shape = (-1, row_count.as_py())
+        yield (
+            cohort.as_py(),
+            np.frombuffer(bins.as_buffer(), np.uint8).reshape(shape),
+            np.frombuffer(residuals.as_buffer(), _RESIDUAL).reshape(shape),
+        )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.expressions import literal, one_of, rows_of
 from panelcast.models.bundle import Bundle, as_columns, quantile_levels, unpack_features
 from panelcast.models.params import POINT, Objective
+from panelcast.models.trees import round_outputs
 from panelcast.operators.relational import aggregate, select
 
 
@@ -77,7 +78,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, subsets: Mapping[str, str]) -
                 error = as_columns(chosen, targets) - bundle.start[:, None]
                 sums = [loss(error).sum(axis=1)]
                 for trees in bundle.boosted:
-                    error -= trees.outputs(columns)
+                    error -= round_outputs(trees, columns)
                     sums.append(loss(error).sum(axis=1))
                 yield pa.record_batch(
                     {

@@ -1,9 +1,4 @@
-"""The arithmetic of histogram trees.
-
-Everything a tree needs to know about the data is a sum over rows. The functions here compute
-such sums for one block of rows, and turn their totals into splits and leaf values; who adds the
-blocks up is the caller's business. Arrays hold several models side by side on their first axis.
-"""
+"""Regression trees of any shape, each stored as the list of splits that made it."""
 
 from __future__ import annotations
 
@@ -12,63 +7,41 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.models.params import BoostingParams
-from panelcast.models.quantiles import LogGrid, quantile_ranks
-
-# No bin lies above this cut, so a node that has it sends all rows to the left.
-NO_SPLIT = 255
-
-# A split must improve on its leaf by more than this share, or the gain is only rounding noise.
-_NEGLIGIBLE_GAIN = 1e-9
-
-# For residuals in units of the labels' range, so that it fits labels of any size and spread.
-RESIDUAL_GRID = LogGrid(bits=4, min_exponent=-40, max_exponent=2)
-
 
-class Trees(NamedTuple):
-    """One complete binary tree per model, its inner nodes listed level by level.
+class Tree(NamedTuple):
+    """All rows start in leaf 0, and split ``n`` moves some from ``leaf[n]`` to leaf ``n + 1``.
 
-    A row goes right if its value of ``feature`` exceeds ``cut``. Cuts are bin numbers during
-    training and feature values in a finished model. ``value`` holds the leaves' outputs.
+    Those are the rows whose ``feature[n]`` exceeds ``cut[n]``. Cuts are bin numbers during training
+    and feature values in a finished model. ``value`` holds the leaves' outputs. The size of a tree
+    and the time to apply it follow from its leaves, however deep it is.
     """
 
-    feature: np.ndarray
-    cut: np.ndarray
-    gain: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def roots(cls, models: int) -> Trees:
-        """Trees that consist of a single leaf."""
-        none = np.empty((models, 0))
-        return cls(none.astype(np.intp), none.astype(np.uint8), none, np.zeros((models, 1)))
+    leaf: Sequence[int]
+    feature: Sequence[int]
+    cut: Sequence[float]
+    gain: Sequence[float]
+    value: Sequence[float]
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """Each model's leaf for each row of ``columns``, which is features by rows."""
-        node = np.zeros((len(self.value), columns.shape[1]), np.uint8)
-        width = 1
-        while width <= self.feature.shape[1]:
-            level = slice(width - 1, 2 * width - 1)
-            # Comparing whole columns for all nodes is faster than gathering each row's own value.
-            right = columns[self.feature[:, level]] > self.cut[:, level, None]
-            right &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
-            node = 2 * node + right.any(axis=1)
-            width *= 2
-        return node
+        """The leaf of each row of ``columns``, which is features by rows."""
+        place = np.zeros(columns.shape[1], np.uint8)
+        for new, (leaf, feature, cut) in enumerate(zip(self.leaf, self.feature, self.cut), start=1):
+            moves = (place == leaf) & (columns[feature] > cut)
+            np.maximum(place, moves.view(np.uint8) * np.uint8(new), out=place)
+        return place
 
-    def outputs(self, columns: np.ndarray) -> np.ndarray:
-        """Each model's leaf value for each row."""
-        return np.stack([value.take(leaf) for value, leaf in zip(self.value, self.leaves(columns))])
+    def outputs(self, columns: np.ndarray, dtype: np.dtype = np.float64) -> np.ndarray:
+        """The leaf value of each row."""
+        return np.array(self.value, dtype).take(self.leaves(columns))
 
-    def unbinned(self, edges: np.ndarray) -> Trees:
-        """The same trees, cutting at feature values instead of bin numbers."""
-        split = self.cut != NO_SPLIT
-        return self._replace(cut=np.where(split, edges[self.feature, self.cut * split], np.inf))
+    def unbinned(self, edges: np.ndarray) -> Tree:
+        """The same tree, cutting at feature values instead of bin numbers."""
+        return self._replace(cut=edges[list(self.feature), list(self.cut)].tolist())
 
-    def in_units(self, units: np.ndarray, levels: np.ndarray) -> Trees:
-        """The same trees for labels ``units`` times as large. Pinball gains have no unit."""
-        squares = np.where(np.isnan(levels), units**2, 1)
-        return self._replace(value=self.value * units[:, None], gain=self.gain * squares[:, None])
+    def scaled(self, unit: float, level: float | None) -> Tree:
+        """The same tree for labels ``unit`` times as large. Pinball gains have no unit."""
+        gain = [gain * unit**2 for gain in self.gain] if level is None else self.gain
+        return self._replace(gain=gain, value=[value * unit for value in self.value])
 
 
 def to_bins(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -76,168 +49,6 @@ def to_bins(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([e.searchsorted(column) for e, column in zip(edges, columns)], np.uint8)
 
 
-class Growth(NamedTuple):
-    """Trees in the making, with the :func:`split_sums` of their last level's nodes.
-
-    Of the two leaves under a node only the ``smaller``, 0 or 1, has its rows added up. The sums of
-    the other are what is left of the node's.
-    """
-
-    trees: Trees
-    smaller: np.ndarray
-    sums: np.ndarray | None = None
-
-    @classmethod
-    def start(cls, models: int) -> Growth:
-        """Trees that consist of a single leaf."""
-        return cls(Trees.roots(models), np.zeros((models, 1), np.uint8))
-
-    def all_sums(self, of_smaller: np.ndarray) -> np.ndarray:
-        """The sums of all leaves, from those of the smaller ones."""
-        if self.sums is None:
-            return of_smaller
-        kinds, models, nodes, *cells = of_smaller.shape
-        both, node = np.empty((kinds, models, nodes, 2, *cells)), np.indices((models, nodes))
-        both[:, node[0], node[1], self.smaller] = of_smaller
-        both[:, node[0], node[1], 1 - self.smaller] = self.sums - of_smaller
-        return both.reshape(kinds, models, 2 * nodes, *cells)
-
-
-def split_sums(
-    growth: Growth, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray, max_bins: int
-) -> np.ndarray:
-    """Row counts and gradient sums by model, smaller leaf, feature and bin.
-
-    ``levels`` is NaN for squared loss, whose gradient is the residual. The pinball gradient only
-    depends on the residual's sign, so those models count positive residuals instead.
-    """
-    shape = (growth.smaller.shape[1], len(bins), max_bins)
-    per_leaf = len(bins) * max_bins
-    size = shape[0] * per_leaf
-    slots = np.add(bins.T, np.arange(0, per_leaf, max_bins, dtype=np.uint16), order="C")
-    sums = np.empty((2, len(levels), size))
-    for model, leaf in enumerate(growth.trees.leaves(bins)):
-        rows = np.flatnonzero(growth.smaller[model].take(leaf >> 1) == leaf & 1)
-        first_cell, own = (leaf[rows] >> 1).astype(np.intp) * per_leaf, residuals[model, rows]
-        if np.isnan(levels[model]):
-            cells = (slots.take(rows, axis=0) + first_cell[:, None]).ravel()
-            sums[0, model] = np.bincount(cells, minlength=size)
-            sums[1, model] = np.bincount(cells, own.repeat(len(bins)), size)
-        else:
-            cells = (slots.take(rows, axis=0) + (first_cell + size * (own > 0))[:, None]).ravel()
-            sums[:, model] = np.bincount(cells, minlength=2 * size).reshape(2, size)
-            sums[0, model] += sums[1, model]
-    return sums.reshape(2, len(levels), *shape)
-
-
-def split_leaves(
-    growth: Growth,
-    sums: np.ndarray,
-    levels: np.ndarray,
-    params: BoostingParams,
-    withheld: np.ndarray,
-) -> Growth:
-    """Grow the trees by one level, spending the leaves that are left on the largest gains.
-
-    The new leaves hold their penalised mean gradient, which is final for squared loss.
-    """
-    trees, sums = growth.trees, growth.all_sums(sums)
-    rows, gradient = sums
-    gradient = gradient - np.fmax(1 - levels, 0)[:, None, None, None] * rows
-    all_rows, all_gradient = rows[:, :, 0].sum(axis=2), gradient[:, :, 0].sum(axis=2)
-
-    roomy = all_rows >= 2 * params.min_leaf_rows
-    choice, gain = np.zeros(roomy.shape, np.intp), np.zeros(roomy.shape)
-    choice[roomy], gain[roomy] = _best_splits(rows[roomy], gradient[roomy], params, withheld)
-    spare_leaves = params.max_leaves - 1 - (trees.cut != NO_SPLIT).sum(axis=1, keepdims=True)
-    split = (gain > 0) & (np.argsort(-gain, kind="stable").argsort() < spare_leaves)
-    feature = choice // params.max_bins * split
-    cut = np.where(split, choice % params.max_bins, NO_SPLIT).astype(np.uint8)
-
-    chosen = (*np.indices(split.shape), feature)
-    goes_left = np.arange(params.max_bins) <= cut[:, :, None]
-    left_rows, left_gradient = ((part[chosen] * goes_left).sum(axis=2) for part in (rows, gradient))
-    left = _step(left_rows, left_gradient, params)
-    right = _step(all_rows - left_rows, all_gradient - left_gradient, params)
-    grown = Trees(
-        np.hstack([trees.feature, feature]),
-        np.hstack([trees.cut, cut]),
-        np.hstack([trees.gain, gain * split]),
-        params.learning_rate * np.dstack([left, right]).reshape(len(split), -1),
-    )
-    return Growth(grown, (2 * left_rows > all_rows).astype(np.uint8), sums)
-
-
-def _step(rows: np.ndarray, gradient: np.ndarray, params: BoostingParams) -> np.ndarray:
-    return gradient / np.maximum(rows + params.l2_penalty, 1)
-
-
-def _best_splits(
-    rows: np.ndarray, gradient: np.ndarray, params: BoostingParams, withheld: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each leaf's features by bins: the flat index of the best cut, and its gain or zero."""
-    left_rows, left = rows.cumsum(axis=2), gradient.cumsum(axis=2)
-    right_rows, right = left_rows[:, :, -1:] - left_rows, left[:, :, -1:] - left
-    fit = left * _step(left_rows, left, params) + right * _step(right_rows, right, params)
-
-    # Single precision hides the rounding noise of the sums, so equal gains stay tied.
-    gains = (fit - fit[:, :, -1:]).astype(np.float32)
-    gains *= np.minimum(left_rows, right_rows) >= params.min_leaf_rows
-    gains[:, withheld] = 0
-    gains = gains.reshape(-1, rows.shape[1] * rows.shape[2])
-    best = gains.max(axis=1)
-    return gains.argmax(axis=1), best * (best > _NEGLIGIBLE_GAIN * fit[:, 0, -1])
-
-
-def withheld_features(count: int, params: BoostingParams) -> np.ndarray:
-    """For each tree of a fit, the random few of ``count`` features that it may not split on."""
-    offered = max(1, round(count * params.feature_share))
-    draws = np.random.default_rng(params.seed).random((params.rounds, count))
-    return draws.argsort(axis=1)[:, offered:]
-
-
-def leaf_counts(
-    trees: Trees, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray
-) -> np.ndarray:
-    """For the quantile models, the distribution of the residuals in each leaf."""
-    banded = ~np.isnan(levels)
-    shape = (banded.sum(), trees.value.shape[1], RESIDUAL_GRID.size)
-    leaf = trees.leaves(bins)[banded] + shape[1] * np.arange(shape[0])[:, None]
-    cells = leaf * shape[2] + RESIDUAL_GRID.cells(residuals[banded])
-    return np.bincount(cells.ravel(), minlength=np.prod(shape)).reshape(shape)
-
-
-def fit_quantile_leaves(
-    trees: Trees, counts: np.ndarray, levels: np.ndarray, learning_rate: float
-) -> Trees:
-    """Let each leaf of a quantile model step toward the quantile of its residuals.
-
-    The step never overshoots that quantile and the loss is convex, so the loss cannot rise.
-    """
-    banded = ~np.isnan(levels)
-    value = trees.value.copy()
-    value[banded] = learning_rate * RESIDUAL_GRID.quantile(counts, levels[banded, None])
-    return trees._replace(value=value)
-
-
-def fit_exact_quantile_leaves(
-    trees: Trees, bins: np.ndarray, residuals: np.ndarray, levels: np.ndarray, learning_rate: float
-) -> Trees:
-    """:func:`fit_quantile_leaves` where one block holds all rows, so that they can be sorted."""
-    value, leaves = trees.value.copy(), trees.leaves(bins)
-    for model in np.flatnonzero(~np.isnan(levels)):
-        order = residuals[model].argsort()
-        by_leaf = order[leaves[model, order].argsort(kind="stable")]
-        sizes = np.bincount(leaves[model], minlength=value.shape[1])
-        places = sizes.cumsum() - sizes + quantile_ranks(levels[model], sizes)
-        value[model] = learning_rate * residuals[model, by_leaf.take(places, mode="clip")]
-        value[model, sizes == 0] = 0
-    return trees._replace(value=value)
-
-
-def predict(start: np.ndarray, boosted: Sequence[Trees], columns: np.ndarray) -> np.ndarray:
-    """Each model's prediction for each row: its starting constant plus all its trees."""
-    total = np.repeat(start[:, None], columns.shape[1], axis=1)
-    for trees in boosted:
-        total += trees.outputs(columns)
-    return total
+def round_outputs(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    """What one round, with a tree per model, adds to the predictions, as models by rows."""
+    return np.array([tree.outputs(columns) for tree in trees])

@@ -1,4 +1,4 @@
-"""The queries that train models, with a few small trees: results in seconds instead of minutes.
+"""The queries that train models, with fewer trees: results in seconds instead of minutes.
 
 They use every row, but take no paths, so that such models can never end up in a lasting store. For
 real runs call the functions of the same names in :mod:`~panelcast.plans.models` and
@@ -13,11 +13,11 @@ from panelcast.models.params import PRODUCTION, QUICK
 from panelcast.plans import forecasts, models
 from panelcast.plans.inputs import SNAPSHOT_DAY
 
-# Small steps, so that the curve shows the start of a production fit.
-CURVE = replace(QUICK, rounds=20, learning_rate=PRODUCTION.learning_rate, max_leaves=4)
+# The start of a production fit.
+CURVE = replace(PRODUCTION, rounds=20)
 
 # A few hundred rows support only small trees and cautious steps.
-QUICK_PER_SERIES = replace(QUICK, learning_rate=0.25, max_leaves=4, max_bins=16)
+QUICK_PER_SERIES = replace(QUICK, rounds=4, learning_rate=0.25, max_leaves=4, max_bins=16)
 
 
 def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

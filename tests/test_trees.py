@@ -5,19 +5,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelcast.models.blocks import Block
 from panelcast.models.params import BoostingParams
 from panelcast.models.quantiles import LogGrid, RadixSelect
-from panelcast.models.trees import (
-    NO_SPLIT,
-    Growth,
-    fit_exact_quantile_leaves,
-    split_leaves,
-    split_sums,
-    to_bins,
-    withheld_features,
-)
+from panelcast.models.trees import to_bins
 
-LEVELS = np.array([np.nan, 0.2])
+LEVELS = {"point": None, "band": 0.2}
+
+
+class CountingBlock(Block):
+    """Counts the requests for sums, each of which is a job where the rows are spread out."""
+
+    requests = 0
+
+    def sums(self, nodes):
+        self.requests += 1
+        return super().sums(nodes)
 
 
 @pytest.fixture
@@ -28,57 +31,105 @@ def block():
     return bins, np.array([signal, signal + 0.6])
 
 
+@pytest.fixture
+def steep():
+    """Labels that triple from bin to bin, so that the best tree peels off one bin after another."""
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, 16, (3, 2000), dtype=np.uint8)
+    return bins, np.array([3.0 ** bins[0] + rng.normal(0, 1, 2000), rng.normal(0, 1, 2000)])
+
+
+def rows_of(bins, residuals, **overrides):
+    usual = {"max_bins": int(bins.max()) + 1, "feature_share": 1, "learning_rate": 1}
+    return CountingBlock(bins, residuals.copy(), LEVELS, BoostingParams(**{**usual, **overrides}))
+
+
 def grow(bins, residuals, **overrides):
-    params = BoostingParams(**{"max_bins": 8, "feature_share": 1, "learning_rate": 1, **overrides})
-    growth = Growth.start(len(LEVELS))
-    for _ in range(params.depth):
-        sums = split_sums(growth, bins, residuals, LEVELS, params.max_bins)
-        growth = split_leaves(growth, sums, LEVELS, params, withheld_features(len(bins), params)[0])
-    return growth.trees
+    return rows_of(bins, residuals, **overrides).boost(range(1))[0].values()
 
 
-def test_the_root_split_is_the_best_of_all_candidates(block):
-    bins, residuals = block
-    trees = grow(bins, residuals, max_leaves=2)
+def gradients(residuals):
+    return residuals[0], np.where(residuals[1] > 0, 0.2, -0.8)
+
+
+def depth(tree):
+    depths = [0]
+    for leaf in tree.leaf:
+        depths[leaf] += 1
+        depths.append(depths[leaf])
+    return max(depths)
+
+
+def greedy_splits(bins, gradient, max_leaves):
+    """Leaf, feature, cut and gain of each split, by trying all cuts of all leaves every time."""
+
+    def fit(rows):
+        return gradient[rows].sum() ** 2 / (rows.sum() + 0.5)
+
+    leaves, splits = [np.ones(len(gradient), bool)], []
+    while len(leaves) < max_leaves:
+        tried = [
+            (-np.float32(fit(left) + fit(rows & ~left) - fit(rows)), leaf, feature, cut)
+            for leaf, rows in enumerate(leaves)
+            for feature, column in enumerate(bins)
+            for cut in range(column.max())
+            if 20 <= (left := rows & (column <= cut)).sum() <= rows.sum() - 20
+        ]
+        gaining = [split for split in tried if -split[0] > 1e-9 * fit(leaves[split[1]])]
+        if not gaining:
+            return splits
+        loss, leaf, feature, cut = min(gaining)
+        splits.append((leaf, feature, cut, pytest.approx(-loss)))
+        leaves.append(leaves[leaf] & (bins[feature] > cut))
+        leaves[leaf] = leaves[leaf] & (bins[feature] <= cut)
+    return splits
+
+
+@pytest.mark.parametrize("max_leaves", [2, 9])
+def test_every_split_is_the_best_of_all_candidates(block, max_leaves):
+    for tree, gradient in zip(grow(*block, max_leaves=max_leaves), gradients(block[1])):
+        assert list(zip(*tree[:4])) == greedy_splits(block[0], gradient, max_leaves)
+
+
+def test_a_tree_of_31_leaves_grows_as_deep_as_its_gains_lead(steep):
+    trees = list(grow(*steep))
+    for tree, gradient in zip(trees, gradients(steep[1])):
+        assert list(zip(*tree[:4])) == greedy_splits(steep[0], gradient, 31)
+        assert depth(tree) > 8
+    assert len(trees[1].value) == 31
 
-    def fit(gradient):
-        return gradient.sum() ** 2 / (len(gradient) + 0.5)
 
-    for model, gradient in enumerate([residuals[0], np.where(residuals[1] > 0, 0.2, -0.8)]):
-        gain, feature, cut = max(
-            (fit(gradient[bins[f] <= c]) + fit(gradient[bins[f] > c]) - fit(gradient), f, c)
-            for f in range(4)
-            for c in range(7)
-        )
-        assert (trees.feature[model, 0], trees.cut[model, 0]) == (feature, cut)
-        assert trees.gain[model, 0] == pytest.approx(gain)
+def test_looking_ahead_gives_the_same_trees_in_about_a_request_per_level(steep):
+    stepwise, ahead = (rows_of(*steep, learning_rate=0.1) for _ in range(2))
+    ahead.look_ahead = True
+    boosted = ahead.boost(range(5))
+    assert boosted == stepwise.boost(range(5))
+    levels = sum(max(map(depth, trees.values())) + 1 for trees in boosted)
+    assert ahead.requests <= levels < stepwise.requests
 
 
 def test_leaves_respect_their_limits_and_hold_penalised_means(block):
     bins, residuals = block
-    trees = grow(bins, residuals, max_leaves=6, min_leaf_rows=40)
-    leaves = trees.leaves(bins)
-    sizes = [np.unique(of_model, return_counts=True)[1] for of_model in leaves]
-    # The quantile model stops short: all residuals right of its root have the same sign.
-    assert [len(of_model) for of_model in sizes] == [6, 5]
+    point, _ = trees = grow(bins, residuals, max_leaves=6, min_leaf_rows=40)
+    sizes = [np.bincount(tree.leaves(bins)) for tree in trees]
+    assert [len(of_model) for of_model in sizes] == [6, 6]
     assert min(np.concatenate(sizes)) >= 40
-    for leaf in np.unique(leaves[0]):
-        inside = residuals[0, leaves[0] == leaf]
-        assert trees.value[0, leaf] == pytest.approx(inside.sum() / (len(inside) + 0.5))
+    for leaf, value in enumerate(point.value):
+        inside = residuals[0, point.leaves(bins) == leaf]
+        assert value == pytest.approx(inside.sum() / (len(inside) + 0.5))
 
 
 def test_depth_can_be_set_apart_from_the_leaves(block):
-    trees = grow(*block, max_leaves=31, max_depth=2)
-    assert len(np.unique(trees.leaves(block[0])[0])) == trees.value.shape[1] == 4
+    point, _ = grow(*block, max_leaves=31, max_depth=2)
+    assert len(np.unique(point.leaves(block[0]))) == len(point.value) == 4
 
 
 def test_a_single_block_gives_its_leaves_their_exact_quantiles(block):
     bins, residuals = block
-    trees = fit_exact_quantile_leaves(grow(*block, max_leaves=6), bins, residuals, LEVELS, 1)
-    leaves = trees.leaves(bins)[1]
-    for leaf in np.unique(leaves):
-        inside = residuals[1, leaves == leaf]
-        assert trees.value[1, leaf] == np.quantile(inside, 0.2, method="inverted_cdf")
+    _, band = grow(*block, max_leaves=6)
+    for leaf, value in enumerate(band.value):
+        inside = residuals[1, band.leaves(bins) == leaf]
+        assert value == np.quantile(inside, 0.2, method="inverted_cdf")
 
 
 @given(st.lists(st.floats(allow_nan=False) | st.sampled_from([0.0, 1.0, 1 + 1e-15]), min_size=1))
@@ -93,20 +144,20 @@ def test_radix_selection_finds_exact_ranks_from_counts_of_parts(numbers):
 @pytest.mark.parametrize("l2_penalty", [0, 0.5])
 def test_nothing_is_split_without_a_signal(block, l2_penalty):
     trees = grow(block[0], np.full((2, 600), 0.1), l2_penalty=l2_penalty)
-    assert (trees.cut == NO_SPLIT).all()
+    assert not any(tree.cut for tree in trees)
 
 
 def test_only_a_share_of_the_features_is_offered(block):
     trees = grow(*block, feature_share=0.25)
-    assert len(set(trees.feature[trees.cut != NO_SPLIT])) == 1
+    assert len({feature for tree in trees for feature in tree.feature}) == 1
 
 
 def test_finished_trees_route_values_as_their_bins_were_routed(block):
     columns = block[0] * 0.5
     edges = np.tile([0, 0.5, 0.5, 1.2, 2, 2.7, 3], (4, 1))
     bins = to_bins(columns, edges)
-    trees = grow(bins, block[1], max_leaves=11)
-    assert np.array_equal(trees.unbinned(edges).leaves(columns), trees.leaves(bins))
+    for tree in grow(bins, block[1], max_leaves=11):
+        assert np.array_equal(tree.unbinned(edges).leaves(columns), tree.leaves(bins))
 
 
 @settings(deadline=None)
