@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import log_audit
+from panelcast.operators import calibration, log_audit
 from panelcast.operators.bars import bar_dates, current_bars, current_closes
 from panelcast.plans.inputs import SNAPSHOT, load_deliveries, open_log
 from panelcast.settings import History
@@ -87,3 +87,12 @@ def recent_forecast_bands(
 def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts that were made more than once, and how much the runs disagree."""
     return log_audit.rerun_differences(load_table(spark, data_dir, "forecast_log"))
+
+
+def calibrate_bands(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """The logged bands as they should have been for 80% coverage, going by each series' own record.
+
+    Only out-of-fold outcomes that were known on a forecast's as-of date count toward its margin.
+    """
+    predictions = load_table(spark, data_dir, "fold_predictions")
+    return calibration.calibrate_bands(open_log(spark, data_dir, log_path).read(), predictions)

@@ -100,3 +100,25 @@ FROM (SELECT *, unnest(['t1', 't5']) AS horizon, unnest([pred_ret_t1, pred_ret_t
       FROM forecast_log)
 WHERE isfinite(ret) GROUP BY series_id, as_of_close_date, horizon HAVING runs > 1
 """
+
+CALIBRATED_BANDS_SQL = f"""
+WITH misses AS (
+    SELECT DISTINCT series_id, horizon, date, greatest(q10 - actual, actual - q90) AS miss,
+           list_filter(list_transform(range(1, 8), lambda n: date + n::INT),
+                       lambda d: isodow(d) < 6)[IF(horizon = 't1', 1, 5)] AS known_on
+    FROM fold_predictions WHERE isfinite(actual) AND isfinite(q10) AND isfinite(q90)
+),
+margins AS (
+    SELECT f.series_id, as_of_close_date, f.horizon, q10, q90, {usable("last_close")} AS close,
+           count(miss) AS n, list(miss ORDER BY miss)[(4 * (count(miss) + 1) + 4) // 5] AS margin
+    FROM ({_BY_HORIZON}) f
+    LEFT JOIN misses m
+        ON m.series_id = f.series_id AND m.horizon = f.horizon AND known_on <= as_of_close_date
+    WHERE isfinite(q10) AND isfinite(q90)
+    GROUP BY ALL
+)
+SELECT series_id, as_of_close_date, horizon, n, margin,
+       q10 - coalesce(margin, 0) AS low_ret, q90 + coalesce(margin, 0) AS high_ret,
+       close * exp(low_ret) AS low_price, close * exp(high_ret) AS high_price
+FROM margins
+"""
