@@ -15,20 +15,21 @@ from panelcast import settings
 from panelcast.errors import InputError
 from panelcast.jobs import daily, ingest
 from panelcast.jobs.alerts import run_alerts
+from panelcast.jobs.per_series import run_per_series
 from panelcast.jobs.requests import run_requests
 from panelcast.jobs.research import run_research
-from panelcast.jobs.schedule import Schedule
+from panelcast.jobs.schedule import PerSeriesSchedule, Schedule
 from panelcast.market import Backdrop, Market
 from panelcast.models.direction import ALERT_CONFIDENCE
 from panelcast.models.params import PRODUCTION, QUICK
 from panelcast.operators.bars import scan_bars
 from panelcast.operators.relational import replace_columns
 from panelcast.session import build_session
+from panelcast.sources.bucketed import publish_bucketed, read_bucketed
 from panelcast.sources.forecast_log import ForecastLog
-from panelcast.sources.log_csv import export_log, read_log_files
+from panelcast.sources.log_csv import export_log, read_log_lines
 from panelcast.sources.tables import FILE_FORMATS, read_table, stream_table
 from panelcast.streaming.feeds import AllFeedsForecasts, feed_events
-from panelcast.workspace import materialize
 
 _PRESETS = {"production": PRODUCTION, "quick": QUICK}
 
@@ -49,8 +50,7 @@ _OPTIONS = {
     },
     "retrain": {
         "choices": settings.RETRAIN_POLICIES,
-        "default": settings.DEFAULT_RETRAIN_POLICY,
-        "help": "when to replace saved models; missing ones are always trained",
+        "help": "when to replace saved models: by default never, or weekly for a scheduled night",
     },
     "window-years": {"type": int, "default": settings.WINDOW_YEARS, "help": "0 trains on all"},
     "cv": {"action": "store_true", "help": "run the walk-forward evaluation first"},
@@ -67,12 +67,16 @@ _OPTIONS = {
     "watchlist": {"help": "series to account for even if they have no bars"},
     "at": {"type": datetime.fromisoformat, "help": "UTC time of the run, if not the present one"},
     "requests": {"required": True, "help": "run requests, each with its own series and settings"},
+    "per-series": {"action": "store_true", "help": "give every series its own models"},
+    "publish": {"help": "folder for a bucketed copy of the bars, which features never shuffle"},
+    "bucketed": {"action": "store_true", "help": "--bars is a folder that ingest has published"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
 _HISTORY = ("today", "start", "end", "end-policy")
 _PARQUET_FEEDS = ("bars", "context", "earnings", "market-symbol", "volatility-symbol")
 _FEEDS = (*_PARQUET_FEEDS, "format")
+_MARKET = (*_FEEDS, "bucketed", *_HISTORY)
 
 
 def _history(args: argparse.Namespace) -> settings.History:
@@ -98,13 +102,21 @@ def _backdrop(spark: SparkSession, args: argparse.Namespace, history: settings.H
 
 
 def _market(spark: SparkSession, args: argparse.Namespace) -> Market:
-    return Market(_deliveries(spark, args), _backdrop(spark, args, _history(args)))
+    bars = read_bucketed(spark, args.bars) if args.bucketed else _deliveries(spark, args)
+    return Market(bars, _backdrop(spark, args, _history(args)))
 
 
-def _feeds(spark: SparkSession, args: argparse.Namespace) -> Market:
+def _feeds(spark: SparkSession, args: argparse.Namespace, deliveries: DataFrame) -> Market:
     """The market for jobs that work out for themselves where history ends."""
     open_ended = settings.History(getattr(args, "start", date.min), date.max)
-    return Market(_deliveries(spark, args), _backdrop(spark, args, open_ended))
+    return Market(deliveries, _backdrop(spark, args, open_ended))
+
+
+def _run_settings(
+    args: argparse.Namespace, retrain: str = settings.DEFAULT_RETRAIN_POLICY
+) -> daily.RunSettings:
+    boosting = _PRESETS[args.boosting]
+    return daily.RunSettings(args.retrain or retrain, args.window_years, boosting=boosting)
 
 
 def _preview(rows: DataFrame) -> None:
@@ -119,7 +131,7 @@ def _preview(rows: DataFrame) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or retrain the models, forecast every series and log the forecasts."""
-    how = daily.RunSettings(args.retrain, args.window_years, args.cv, _PRESETS[args.boosting])
+    how = replace(_run_settings(args), evaluate=args.cv)
     log = ForecastLog(spark, args.log)
     run = daily.run_daily(_market(spark, args), args.models_dir, log, how, args.report)
     print(f"Models: {run.reason}, trained through {run.bundle.trained_through}")
@@ -129,22 +141,23 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _night(spark: SparkSession, args: argparse.Namespace) -> None:
-    """One scheduled night: take in new bars, retrain weekly, forecast, log and settle."""
-    feeds = _feeds(spark, args)
+    """One scheduled night: take in new files, load or retrain, forecast, log and settle."""
+    feeds = _feeds(spark, args, stream_table(spark, "daily_bars", args.bars, None, args.format))
     if args.watchlist:
         watchlist = read_table(spark, "watchlist", args.watchlist, args.format)
         feeds = replace(feeds, watchlist=watchlist)
     reports = args.report or f"{args.store}/reports"
-    schedule = Schedule(spark, args.store, reports, ForecastLog(spark, args.log))
-    how = daily.RunSettings("weekly", args.window_years, boosting=_PRESETS[args.boosting])
-    _preview(schedule.run_night(feeds, args.at, how))
+    kind = PerSeriesSchedule if args.per_series else Schedule
+    schedule = kind(spark, args.store, reports, ForecastLog(spark, args.log))
+    _preview(schedule.run_night(feeds, args.at, _run_settings(args, "weekly")))
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out a table of run requests, each with its own settings."""
     requests = read_table(spark, "run_requests", args.requests, args.format)
     log, params = ForecastLog(spark, args.log), _PRESETS[args.boosting]
-    _preview(run_requests(requests, _feeds(spark, args), args.models_dir, log, params))
+    feeds = _feeds(spark, args, _deliveries(spark, args))
+    _preview(run_requests(requests, feeds, args.models_dir, log, params))
 
 
 def _research(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,12 +166,11 @@ def _research(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _per_series(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train separate models for every series, forecast with them and log the forecasts."""
-    how = daily.RunSettings(window_years=args.window_years, boosting=_PRESETS[args.boosting])
-    market = _market(spark, args)
-    forecasts = materialize(daily.run_per_series(market, args.models_dir, how, args.report))
-    daily.log_forecasts(ForecastLog(spark, args.log), forecasts, how.targets)
-    _preview(forecasts)
+    """Load or retrain each series' own models, forecast with them and log the forecasts."""
+    market, log = _market(spark, args), ForecastLog(spark, args.log)
+    run = run_per_series(market, args.models_dir, log, _run_settings(args), args.report)
+    print(f"Trained {run.retrained_series} series")
+    _preview(run.forecasts)
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,6 +202,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge downloaded bars into a clean stored table."""
     bars = ingest.ingest_bars(_deliveries(spark, args), args.store, _history(args), args.series)
+    if args.publish:
+        publish_bucketed(bars, args.publish)
     print(f"The table holds {bars.count()} bars")
 
 
@@ -200,8 +214,8 @@ def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge forecast logs kept as CSV into the stored log."""
-    files = read_log_files(spark, args.files, args.series_id)
-    merged = ingest.merge_logs(files, ForecastLog(spark, args.log), args.quarantine)
+    lines = read_log_lines(spark, args.files, args.series_id)
+    merged = ingest.merge_logs(lines, ForecastLog(spark, args.log), args.quarantine)
     print(f"The log holds {merged.count()} rows")
 
 
@@ -213,17 +227,18 @@ def _export_log(spark: SparkSession, args: argparse.Namespace) -> None:
 _MODELS_AND_LOG = ("models-dir", "log")
 _OUTPUTS = (*_MODELS_AND_LOG, "report")
 _TRAINING = ("window-years", "boosting")
+_SCHEDULE = ("watchlist", "start", "at", "retrain", "per-series", "store", "log", "report")
 
 _COMMANDS = {
-    "daily": (_daily, (*_FEEDS, *_HISTORY, *_TRAINING, "retrain", "cv", *_OUTPUTS)),
-    "night": (_night, (*_FEEDS, "watchlist", "start", "at", *_TRAINING, "store", "log", "report")),
+    "daily": (_daily, (*_MARKET, *_TRAINING, "retrain", "cv", *_OUTPUTS)),
+    "night": (_night, (*_FEEDS, *_TRAINING, *_SCHEDULE)),
     "requests": (_requests, (*_FEEDS, "requests", "boosting", *_MODELS_AND_LOG)),
-    "per-series": (_per_series, (*_FEEDS, *_HISTORY, *_TRAINING, *_OUTPUTS)),
-    "alerts": (_alerts, (*_FEEDS, *_HISTORY, *_TRAINING, "confidence", "store")),
-    "research": (_research, (*_FEEDS, *_HISTORY, "boosting")),
-    "catch-up": (_catch_up, (*_FEEDS, *_HISTORY, "window-years", *_MODELS_AND_LOG)),
+    "per-series": (_per_series, (*_MARKET, *_TRAINING, "retrain", *_OUTPUTS)),
+    "alerts": (_alerts, (*_MARKET, *_TRAINING, "confidence", "store")),
+    "research": (_research, (*_MARKET, "boosting")),
+    "catch-up": (_catch_up, (*_MARKET, "window-years", *_MODELS_AND_LOG)),
     "stream": (_stream, (*_PARQUET_FEEDS, "start", *_MODELS_AND_LOG, "store", "every")),
-    "ingest": (_ingest, ("bars", "format", *_HISTORY, "series", "store")),
+    "ingest": (_ingest, ("bars", "format", *_HISTORY, "series", "store", "publish")),
     "settle": (_settle, ("bars", "format", *_HISTORY, "log")),
     "import-log": (_import_log, ("files", "series-id", "log", "quarantine")),
     "export-log": (_export_log, ("log", "store")),

@@ -11,11 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import literal
-from panelcast.market import Market
+from panelcast.jobs.readiness import assess, panel_summary
+from panelcast.market import Market, PanelSource
 from panelcast.models.bundle import Bundle
 from panelcast.models.params import PRODUCTION, BoostingParams
-from panelcast.models.per_series import predict_per_series, train_per_series
 from panelcast.models.pooled import train_models
+from panelcast.models.progress import Progress
 from panelcast.models.scoring import predict
 from panelcast.models.validation import evaluate_and_train, out_of_fold_predictions
 from panelcast.operators.bars import require_bars
@@ -23,13 +24,7 @@ from panelcast.operators.evaluation import evaluation_summary
 from panelcast.operators.features import AS_OF_COLUMNS
 from panelcast.operators.forecasts import as_forecasts, as_scores, forecast_log_rows
 from panelcast.operators.log_audit import unlogged_rows
-from panelcast.operators.quality import (
-    latest_summary,
-    ready_series,
-    series_summary,
-    skipped_series,
-    with_absent_series,
-)
+from panelcast.operators.quality import latest_summary
 from panelcast.operators.relational import select
 from panelcast.operators.retraining import retrain_reason
 from panelcast.operators.training_sets import training_window, with_training_window
@@ -41,14 +36,8 @@ from panelcast.settings import (
     Targets,
 )
 from panelcast.sources.forecast_log import ForecastLog
-from panelcast.sources.model_store import (
-    load_models,
-    require_models,
-    save_models,
-    save_series_models,
-)
-from panelcast.sources.reports import report
-from panelcast.workspace import cached, materialize
+from panelcast.sources.model_store import load_models, require_models, save_models
+from panelcast.workspace import cached, materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +77,7 @@ class DailyRun:
 
 
 def run_daily(
-    market: Market,
+    market: PanelSource,
     model_dir: str,
     log: ForecastLog,
     settings: RunSettings,
@@ -98,10 +87,10 @@ def run_daily(
     """Forecast every ready series from its newest bar, and put the forecasts in the log.
 
     All other series are listed at ``report_path``. Models and log are each changed in one step and
-    in that order, so a run that stops anywhere can just be started again.
+    in that order, so a run that stops anywhere can just be started again. A long fit then goes on
+    from its last stored trees.
     """
-    spark, targets, years = market.deliveries.sparkSession, settings.targets, settings.window_years
-    require_bars(market.in_view())
+    spark, targets, years = market.backdrop.spark, settings.targets, settings.window_years
     bundle = None if settings.retrain == "always" else load_models(spark, model_dir, targets)
 
     with ExitStack() as caches:
@@ -109,17 +98,16 @@ def run_daily(
         if bundle is None or settings.evaluate:
             panel = with_training_window(market.model_panel(targets), years)
             training = caches.enter_context(cached(panel)).where("in_window")
-            summary = _summarize(panel)
+            summary = panel_summary(panel)
         else:
-            summary = materialize(latest_summary(market.latest(targets, years)))
-        statuses, skipped = _account_for_series(market, summary, report_path)
-        latest = ready_series(summary)
-        as_of = select(latest, day="max(as_of_date)").first().day
+            summary = latest_summary(market.latest(targets, years))
+        latest, as_of, statuses, skipped = assess(summary, market.expected_series(), report_path)
         reason = retrain_reason(settings.retrain, as_of, models_load=bundle is not None)
         if reason != "loaded" and training is None:
             window = training_window(market.model_panel(targets), years)
             training = caches.enter_context(cached(window))
-        metrics, trained = _learn(training, settings, train=reason != "loaded")
+        progress = Progress(spark, model_dir)
+        metrics, trained = _learn(training, settings, progress, train=reason != "loaded")
 
     if trained is not None:
         save_models(spark, bundle := trained, model_dir)
@@ -131,16 +119,17 @@ def run_daily(
 
 
 def _learn(
-    training: DataFrame | None, settings: RunSettings, train: bool
+    training: DataFrame | None, settings: RunSettings, progress: Progress, train: bool
 ) -> tuple[DataFrame | None, Bundle | None]:
     """The metrics if the settings ask for them, and new models if ``train`` does."""
     targets, params = settings.targets, settings.boosting
     if not settings.evaluate:
-        return None, train_models(training, targets, params) if train else None
+        return None, train_models(training, targets, params, progress) if train else None
     if train:
-        tested, bundle = evaluate_and_train(training, targets, params)
+        tested, bundle = evaluate_and_train(training, targets, params, progress=progress)
     else:
-        tested, bundle = out_of_fold_predictions(training, targets.interval_only(), params), None
+        interval, bundle = targets.interval_only(), None
+        tested = out_of_fold_predictions(training, interval, params, progress=progress)
     metrics = materialize(evaluation_summary(tested, ["horizon"], targets))
     for horizon in metrics.orderBy("horizon").collect():
         logger.info("walk-forward evaluation of %s", horizon.line)
@@ -151,27 +140,13 @@ def train_and_save(market: Market, model_dir: str, settings: RunSettings) -> Bun
     """Only the training half of a run: fit the bundle on the training window and save it."""
     require_bars(market.in_view())
     panel = market.model_panel(settings.targets)
+    progress = Progress(panel.sparkSession, model_dir)
     with cached(training_window(panel, settings.window_years)) as training:
-        bundle = train_models(training, settings.targets, settings.boosting)
+        bundle = train_models(training, settings.targets, settings.boosting, progress)
     save_models(panel.sparkSession, bundle, model_dir)
     return bundle
 
 
-def run_per_series(
-    market: Market, model_dir: str, settings: RunSettings, report_path: str | None = None
-) -> DataFrame:
-    """Train, save and apply a separate set of models for every ready series."""
-    targets = settings.targets
-    require_bars(market.in_view())
-    with cached(with_training_window(market.model_panel(targets), settings.window_years)) as panel:
-        summary = _summarize(panel)
-        _account_for_series(market, summary, report_path)
-        trained = train_per_series(panel.where("in_window"), targets, settings.boosting)
-        models = save_series_models(trained, model_dir)
-    predicted = predict_per_series(ready_series(summary), models, targets)
-    return as_forecasts(predicted, targets, details=["train_rows", "mean_label"])
-
-
 def catch_up(market: Market, model_dir: str, log: ForecastLog, settings: RunSettings) -> DataFrame:
     """Forecast the days that the log skipped, with the saved models, and add them to the log.
 
@@ -187,26 +162,14 @@ def catch_up(market: Market, model_dir: str, log: ForecastLog, settings: RunSett
         "features",
         in_sample=f"in_window AND date <= {literal(bundle.trained_through)}",
     )
-    forecasts = materialize(forecast_next(bundle, missed, targets, details=["in_sample"]))
-    if flattered := forecasts.where("in_sample").count():
+    scored = forecast_next(bundle, missed, targets, details=["in_sample"])
+    forecasts, counts = materialize_with(scored, in_sample="count_if(in_sample)")
+    if flattered := counts["in_sample"]:
         logger.warning("%d catch-up forecasts are for days the models were trained on", flattered)
     log_forecasts(log, forecasts, targets)
     return forecasts
 
 
-def _summarize(panel: DataFrame) -> DataFrame:
-    # The summary is hundreds of times smaller than the panel and needs that many fewer partitions.
-    return materialize(series_summary(panel, train_rows="count_if(in_window)").hint("rebalance"))
-
-
-def _account_for_series(
-    market: Market, summary: DataFrame, report_path: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The status of every expected series, and the stored report of those that are skipped."""
-    statuses = with_absent_series(summary, market.expected_series())
-    return statuses, report(skipped_series(statuses), "series were skipped", report_path)
-
-
 def forecast_next(
     bundle: Bundle, latest: DataFrame, targets: Targets = TARGETS, details: Sequence[str] = ()
 ) -> DataFrame:
@@ -215,16 +178,10 @@ def forecast_next(
 
 
 def log_forecasts(
-    log: ForecastLog,
-    forecasts: DataFrame,
-    targets: Targets,
-    run_seq: int | None = None,
-    now: datetime | None = None,
+    log: ForecastLog, forecasts: DataFrame, targets: Targets, now: datetime | None = None
 ) -> None:
     """Log ``forecasts`` as one run, stamped with ``now`` or else the present time."""
-    now = now or utc_now()
-    run_seq = log.next_run_seq() if run_seq is None else run_seq
-    scores = as_scores(forecasts, literal(run_seq), literal(now), targets)
+    scores = as_scores(forecasts, literal(log.next_run_seq()), literal(now or utc_now()), targets)
     log.overwrite(forecast_log_rows(scores, targets))
 
 

@@ -54,23 +54,23 @@ def ingest_unadjusted_bars(deliveries: DataFrame, store: str) -> DataFrame:
 
 
 def import_logs(
-    files: DataFrame, store: str, quarantine: str | None = None, targets: Targets = TARGETS
+    lines: DataFrame, store: str, quarantine: str | None = None, targets: Targets = TARGETS
 ) -> DataFrame:
     """Store the sound lines of CSV logs as typed rows; the others go to ``quarantine``."""
-    with _sound_rows(files, quarantine, targets) as rows:
+    with _sound_rows(lines, quarantine, targets) as rows:
         return write_snapshot(rows, store)
 
 
 def merge_logs(
-    files: DataFrame, log: ForecastLog, quarantine: str | None = None, targets: Targets = TARGETS
+    lines: DataFrame, log: ForecastLog, quarantine: str | None = None, targets: Targets = TARGETS
 ) -> DataFrame:
     """Merge the sound lines of CSV logs into ``log``, and return it with each row's origin."""
-    with _sound_rows(files, quarantine, targets) as rows:
+    with _sound_rows(lines, quarantine, targets) as rows:
         return log.table.replace(merge_legacy_rows(log.with_origin(), rows, targets))
 
 
 @contextmanager
-def _sound_rows(files: DataFrame, quarantine: str | None, targets: Targets) -> Iterator[DataFrame]:
-    with cached(parse_lines(files, targets)) as lines:
-        report(rejected_lines(lines), "damaged log lines were set aside", quarantine)
-        yield accepted_rows(lines)
+def _sound_rows(lines: DataFrame, quarantine: str | None, targets: Targets) -> Iterator[DataFrame]:
+    with cached(parse_lines(lines, targets)) as parsed:
+        report(rejected_lines(parsed), "damaged log lines were set aside", quarantine)
+        yield accepted_rows(parsed)

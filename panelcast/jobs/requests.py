@@ -1,15 +1,17 @@
 """Carrying out a whole table of run requests in one job, each as if it had run alone.
 
-The requests are the unit of parallelism. Each sees one series, so its history is bounded by the
-calendar and a task fits its models in memory.
+A request sees one series, so its history is bounded by the calendar and a task fits its models in
+memory. Requests that train on the same rows, as those of one day mostly do, share a single *fit*.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import literals
-from panelcast.functions.windows import WHOLE, over
+from panelcast.functions.expressions import literal, literals, rows_digest
+from panelcast.functions.windows import WHOLE, lagged, over
 from panelcast.market import Market
 from panelcast.models.params import PRODUCTION, BoostingParams
 from panelcast.models.per_series import (
@@ -17,7 +19,7 @@ from panelcast.models.per_series import (
     predict_per_series,
     train_per_series,
 )
-from panelcast.operators.arrivals import RUN_KEY
+from panelcast.operators.arrivals import RUN_KEY, RUNS_PER_SALT
 from panelcast.operators.evaluation import evaluation_summary
 from panelcast.operators.features import feature_panel
 from panelcast.operators.forecasts import (
@@ -28,13 +30,21 @@ from panelcast.operators.forecasts import (
 )
 from panelcast.operators.point_in_time import requested_bars
 from panelcast.operators.quality import ready_series, series_summary
-from panelcast.operators.relational import add_columns, keep_latest, select
+from panelcast.operators.relational import (
+    add_columns,
+    aggregate,
+    keep_latest,
+    only_keys,
+    salted_join,
+    select,
+    union_all,
+)
 from panelcast.operators.requests import resolve_requests
 from panelcast.operators.training_sets import assemble_features
-from panelcast.settings import TARGETS, Targets
+from panelcast.settings import FEATURE_SPAN_BARS, TARGETS, Targets
 from panelcast.sources.forecast_log import ForecastLog
-from panelcast.sources.model_store import save_series_models
-from panelcast.workspace import cached, materialize
+from panelcast.sources.model_store import SeriesModels
+from panelcast.workspace import cached, materialize, materialize_with
 
 _BY = "request_id"
 _DETAILS = ("train_rows", "mean_label")
@@ -51,26 +61,23 @@ def run_requests(
     """Per request and horizon: its ``status`` and, if that is ``ok``, its forecast and evaluation.
 
     A request has its own dates and training window, sees only what had been delivered when it
-    started, and always trains. The models of each series' last successful request are saved, and
-    all forecasts are logged under their request's id and time, so that the last one wins.
+    started, and always trains. The models of each series' last successful request replace that
+    series' saved ones, and all forecasts are logged under their request's id and time, so that the
+    last one wins.
     """
     resolved = resolve_requests(requests)
     valid = resolved.where("status = 'ok'").drop("status")
-    with cached(_panel(valid, feeds, targets)) as panel:
-        summary = materialize(series_summary(panel, RUN_KEY))
-        training = panel.where("in_window")
-        models = materialize(train_per_series(training, targets, params, _BY))
-        interval = targets.interval_only()
-        tested = cross_validate_per_series(training.where("cv"), interval, params, by=_BY)
-        metrics = materialize(evaluation_summary(tested, [_BY, "horizon"], targets))
-
-    ready = ready_series(summary).join(valid.select(_BY, "run_at"), _BY)
-    predicted = predict_per_series(ready, models, targets, _BY)
-    forecasts = materialize(as_forecasts(predicted, targets, [_BY, *_DETAILS]))
-    last_runs = keep_latest(ready.select(*RUN_KEY, "run_at"), ["series_id"], ["run_at", _BY])
-    save_series_models(last_runs.join(models, _BY).drop(_BY, "run_at"), model_dir)
-    timed = forecasts.join(valid.select(_BY, "run_at"), _BY)
-    log.merge(forecast_log_rows(as_scores(timed, _BY, "run_at", targets), targets))
+    with ExitStack() as caches:
+        rows, summary = _histories(valid, feeds, targets, caches)
+        ready = ready_series(summary).join(valid.select(_BY, "run_at", "cv"), _BY)
+        ready = _with_fingerprints(ready, (params, targets))
+        models, metrics = _fit_once(rows, ready, params, targets)
+
+    results = materialize(_share_results(ready, models, metrics, targets))
+    last_runs = keep_latest(ready.select(*RUN_KEY, "run_at", "fit"), ["series_id"], ["run_at", _BY])
+    owners = select(last_runs, "fit", "series_id", trained_on="date(run_at)")
+    SeriesModels(requests.sparkSession, model_dir).save(owners.join(models, "fit").drop("fit"))
+    log.merge(forecast_log_rows(as_scores(results, _BY, "run_at", targets), targets))
 
     horizons = f"explode(array({literals(targets.horizons)}))"
     outcomes = select(
@@ -80,24 +87,96 @@ def run_requests(
         series_id="series_id",
         status="IF(status = 'ok', coalesce(found, 'no_bars'), status)",
     )
-    results = forecasts.drop("series_id").join(metrics, [_BY, "horizon"], "left")
+    evaluation = {"n": "n", "zero_rmse": "zero_rmse", "cv_line": "line"}
     return select(
-        outcomes.join(results, [_BY, "horizon"], "left"),
+        outcomes.join(results.drop("series_id"), [_BY, "horizon"], "left"),
         *outcomes.columns,
         *forecast_columns(targets, _DETAILS)[2:],
-        "n",
-        "zero_rmse",
-        cv_line="line",
+        **{name: f"IF(cv, {column}, NULL)" for name, column in evaluation.items()},
     )
 
 
-def _panel(requests: DataFrame, feeds: Market, targets: Targets) -> DataFrame:
-    """Of each request's own model panel, the newest row and those ``in_window``."""
+def _histories(
+    requests: DataFrame, feeds: Market, targets: Targets, caches: ExitStack
+) -> tuple[DataFrame, DataFrame]:
+    """All requests' training rows, and a summary of each request with a ``digest`` of its rows.
+
+    Only a request's window and warm-up are read at first. Fills reach back without limit, and a
+    halt moves the window, so the few requests that this leaves open are redone from all their bars.
+    """
+    content = ["date", "features", *targets.horizons]
+    halves = ", ".join(rows_digest([str(seed), *content], "in_window") for seed in (1, 2))
+    measures = {"digest": f"concat_ws(':', {halves})", "conclusive": "bool_and(conclusive)"}
+    rows, summaries = [], []
+    for label_bars in (max(targets.steps), None):
+        panel = caches.enter_context(cached(_panel(requests, feeds, targets, label_bars)))
+        summary, counts = materialize_with(
+            series_summary(panel, RUN_KEY, **measures), open="count_if(NOT conclusive)"
+        )
+        rows.append(panel.where("in_window AND conclusive"))
+        summaries.append(summary.where("conclusive"))
+        if not counts["open"]:
+            break
+        requests = only_keys(requests, summary.where("NOT conclusive").select(_BY), counts["open"])
+    return union_all(rows), union_all(summaries)
+
+
+def _panel(
+    requests: DataFrame, feeds: Market, targets: Targets, label_bars: int | None
+) -> DataFrame:
+    """Of each request's own model panel, the newest row and those ``in_window``.
+
+    They are ``conclusive`` if every input had a value before the warm-up of the window's first row.
+    """
     backdrop = feeds.backdrop
-    bars = requested_bars(requests, feeds.deliveries, backdrop.context_bars, backdrop.symbols)
-    panel = feature_panel(bars, backdrop.events, targets, backdrop.backfill, _BY)
-    with_settings = panel.join(requests.select(_BY, "window_days", "cv"), _BY)
+    context = (backdrop.context_bars, backdrop.symbols)
+    bars = requested_bars(requests, feeds.deliveries, *context, label_bars)
+    panel = feature_panel(bars, backdrop.events, targets, backdrop.backfill, _BY, ["whole"])
     age = f"datediff({over('max(IF(labelled, date, NULL))', WHOLE, _BY)}, date)"
-    in_window = f"labelled AND coalesce({age} <= window_days, true)"
-    needed = add_columns(with_settings, in_window=in_window).where("in_window OR is_newest")
-    return assemble_features(needed.drop("known_from", "label_date"))
+    marked = add_columns(
+        panel.join(requests.select(_BY, "window_days"), _BY),
+        too_old=f"coalesce({age} > window_days, false)",
+        warmed_up=f"{lagged('date', FEATURE_SPAN_BARS - 2, _BY)} >= known_from",
+    )
+    judged = add_columns(
+        marked,
+        in_window="labelled AND NOT too_old",
+        conclusive=over("bool_or(whole OR too_old AND warmed_up IS TRUE)", WHOLE, _BY),
+    )
+    needed = judged.where("in_window OR is_newest")
+    scaffolding = ("known_from", "label_date", "whole", "too_old", "warmed_up")
+    return assemble_features(needed.drop(*scaffolding))
+
+
+def _with_fingerprints(ready: DataFrame, settings: object) -> DataFrame:
+    """Add ``fit``, of the training rows and ``settings``, and ``task``, also of the as-of row."""
+    fit = f"sha2(to_json(struct(series_id, digest, {literal(repr(settings))})), 256)"
+    task = "sha2(to_json(struct(fit, as_of_date, last_close, features)), 256)"
+    return add_columns(add_columns(ready, fit=fit), task=task)
+
+
+def _fit_once(
+    rows: DataFrame, ready: DataFrame, params: BoostingParams, targets: Targets
+) -> tuple[DataFrame, DataFrame]:
+    """Per ``fit``, from its first request's rows: the models, and metrics if any request asks."""
+    firsts = materialize(aggregate(ready, ["fit"], **{_BY: f"min({_BY})"}, cv="bool_or(cv)"))
+    training, names = rows.join(firsts.drop("fit"), _BY), firsts.drop("cv")
+    models = train_per_series(training, targets, params, _BY)
+    interval = targets.interval_only()
+    tested = cross_validate_per_series(training.where("cv"), interval, params, by=_BY)
+    metrics = evaluation_summary(tested, [_BY, "horizon"], targets)
+    return tuple(materialize(each.join(names, _BY).drop(_BY)) for each in (models, metrics))
+
+
+def _share_results(
+    ready: DataFrame, models: DataFrame, metrics: DataFrame, targets: Targets
+) -> DataFrame:
+    """Score each distinct ``task`` once, and hand its rows to however many requests have it."""
+    as_of = ready.select("task", "fit", "series_id", "as_of_date", "last_close", "features")
+    predicted = predict_per_series(as_of.distinct(), models, targets, "fit", ["task", "train_rows"])
+    forecasts = as_forecasts(predicted, targets, ["task", "fit", *_DETAILS])
+    measured = forecasts.join(metrics, ["fit", "horizon"], "left")
+    answers = aggregate(measured, ["task"], rows="collect_list(struct(* EXCEPT (task, fit)))")
+    asking = ready.select(_BY, "run_at", "cv", "task")
+    shared = salted_join(asking, answers, "task", _BY, RUNS_PER_SALT)
+    return select(shared, _BY, "run_at", "cv", "inline(rows)")

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.alignment import join_context, scan_context
 from panelcast.operators.bars import current_bars, project_ohlcv, scan_bars
@@ -31,6 +32,10 @@ class Backdrop:
     symbols: Mapping[str, str] = field(default_factory=CONTEXT_SYMBOLS.copy)
     backfill: bool = True
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.context_bars.sparkSession
+
     @cached_property
     def context(self) -> DataFrame:
         """The market and volatility closes by date."""
@@ -62,6 +67,20 @@ class Backdrop:
         return latest_rows(joined, self.events, targets, self.backfill, window_years)
 
 
+class PanelSource(Protocol):
+    """What the nightly jobs need of a :class:`Market`, which describes these methods."""
+
+    backdrop: Backdrop
+
+    def expected_series(self) -> DataFrame: ...
+
+    def latest(self, targets: Targets, window_years: int) -> DataFrame: ...
+
+    def model_panel(self, targets: Targets) -> DataFrame: ...
+
+    def only(self, series: DataFrame) -> Market: ...
+
+
 @dataclass(frozen=True)
 class Market:
     """All deliveries of the price feed, with their backdrop and any ``watchlist`` of series."""
@@ -95,6 +114,10 @@ class Market:
         """Only each series' newest row of the panel, at a fraction of its cost."""
         return self.backdrop.latest(self.bars(), targets, window_years)
 
+    def only(self, series: DataFrame) -> Market:
+        """The same market with no bars but those of the ``series``."""
+        return replace(self, deliveries=self.bars().join(series, "series_id", "left_semi"))
+
     def until(self, end: date) -> Market:
         """The same market as if no bar or context were dated ``end`` or later."""
         history = replace(self.backdrop.history, end=end)

@@ -65,13 +65,14 @@ def arrival_calendars(deliveries: DataFrame, values: Sequence[str] = ()) -> Data
 
 
 def with_visible_dates(
-    requests: DataFrame, calendars: DataFrame, limit: int | None = None
+    requests: DataFrame, calendars: DataFrame, limit: int | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The valid requests that saw any bar, with ``n_bars``, their ``first_date`` and ``dates``.
 
     The dates are listed newest first. With a ``limit``, pages are only opened until it is reached.
+    The ``carried`` columns of the requests are kept.
     """
-    runs = select(requests, *RUN_KEY, "run_at", "start_date", "history_end")
+    runs = select(requests, *RUN_KEY, *carried, "run_at", "start_date", "history_end")
     if limit is None:
         visible = f"IF({_WHOLLY_VISIBLE}, page.dates, {_VISIBLE_PART})"
         dates = f"flatten(transform(pages, page -> {visible}))"

@@ -46,3 +46,22 @@ def event_proximity_flag(
         er_flag="INT(event_date IS NOT NULL)",
         event_date="event_date",
     )
+
+
+def flag_event_days(
+    bars: DataFrame, events: DataFrame, radius_days: int = EVENT_RADIUS_DAYS
+) -> DataFrame:
+    """Add only ``er_flag``, to ``bars`` that have at most one row per series and date.
+
+    Each series' flagged days are joined as one short list. The join is on the series alone, so it
+    shares the partitioning of the windows that follow, or that of a bucketed table.
+    """
+    near = f"sequence(date_sub(event_date, {radius_days}), date_add(event_date, {radius_days}))"
+    # Spark would rather move the bars than lists that it knows to be partitioned by series already.
+    lists = {"series_id": "first(series)", "_flagged": f"flatten(collect_list({near}))"}
+    flagged = aggregate(events.withColumnRenamed("series_id", "series"), ["series"], **lists)
+    return select(
+        bars.join(flagged.drop("series").hint("shuffle_hash"), "series_id", "left"),
+        "* EXCEPT (_flagged)",
+        er_flag="INT(array_contains(_flagged, date) IS TRUE)",
+    )

@@ -27,13 +27,14 @@ from panelcast.functions.windows import (
 )
 from panelcast.operators.alignment import LEFT_OUT_REASON, date_if_present, fill_gaps
 from panelcast.operators.bars import BAR_KEY
-from panelcast.operators.events import event_proximity_flag
+from panelcast.operators.events import event_proximity_flag, flag_event_days
 from panelcast.operators.relational import add_columns, keep_latest, select
 from panelcast.operators.training_sets import in_trailing_window
 from panelcast.settings import FEATURES, FEATURE_SPAN_BARS, TARGETS, WINDOW_YEARS, Targets
 
-# The columns that features are computed from.
-FEATURE_INPUTS = ("high", "low", "close", "volume", "spy", "vix")
+# The columns that features are computed from: those of the bar itself, and the context.
+OWN_INPUTS = ("high", "low", "close", "volume")
+FEATURE_INPUTS = (*OWN_INPUTS, "spy", "vix")
 
 # For each input, the feature that needs the most history. Filled inputs have no inner gaps, so a
 # row that has these has all features, and a query that only counts rows need not compute the rest.
@@ -109,12 +110,13 @@ def feature_panel(
     targets: Targets = TARGETS,
     backfill: bool = True,
     by: str = SERIES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The *panel*: one row per bar with its close, features, targets and bookkeeping.
 
     ``bars`` are current bars joined with the context and not yet filled. Without ``backfill``,
-    leading gaps stay open instead of taking values from the future. The bookkeeping columns
-    cost nothing unless they are selected:
+    leading gaps stay open instead of taking values from the future. The ``carried`` columns of the
+    bars are kept. The bookkeeping columns cost nothing unless they are selected:
 
     ``left_out``
         Why the series has no usable base rows; null for all others.
@@ -128,7 +130,7 @@ def feature_panel(
         The first date by which every input column of the series has had a value.
     """
     first_seen = ", ".join(earliest_value(date_if_present(name), by) for name in FEATURE_INPUTS)
-    dated = add_columns(event_proximity_flag(bars, events), known_from=f"greatest({first_seen})")
+    dated = add_columns(_with_event_flag(bars, events, by), known_from=f"greatest({first_seen})")
     base = add_columns(
         fill_gaps(dated, FEATURE_INPUTS, by, backfill),
         left_out=LEFT_OUT_REASON,
@@ -138,7 +140,7 @@ def feature_panel(
     )
     return select(
         with_features(base, by),
-        *dict.fromkeys([by, *feature_columns(targets)]),
+        *dict.fromkeys([by, *feature_columns(targets), *carried]),
         "left_out",
         "is_newest",
         "label_date",
@@ -163,6 +165,14 @@ def feature_table(panel: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     return select(usable_series(panel), *feature_columns(targets))
 
 
+def has_all_features() -> str:
+    """Whether a filled bar gets all features, told from its inputs without a sliding aggregate."""
+    traded = over("max(IF(volume > 0, date, NULL))", SO_FAR)
+    long_enough = [lagged(name, FEATURE_SPAN_BARS - 1) for name in ("close", "spy")]
+    long_enough += [lagged("vix", 10), lagged("volume", 9), "high", "low"]
+    return f"({all_present(long_enough)} AND coalesce({traded} >= {lagged('date', 9)}, false))"
+
+
 def latest_rows(
     bars: DataFrame,
     events: DataFrame,
@@ -172,16 +182,12 @@ def latest_rows(
 ) -> DataFrame:
     """The newest row of each series' :func:`feature_panel`, without the features of older rows.
 
-    It adds the series' ``last_labelled_date`` and the ``train_rows`` in its training window. Which
-    older rows are labelled shows from their inputs, without any sliding aggregate.
+    It adds the series' ``n_bars``, its ``last_labelled_date``, the ``train_rows`` in its training
+    window and its ``first_volume``.
     """
-    traded = over("max(IF(volume > 0, date, NULL))", SO_FAR)
-    long_enough = [lagged(name, FEATURE_SPAN_BARS - 1) for name in ("close", "spy")]
-    long_enough += [lagged("vix", 10), lagged("volume", 9), "high", "low"]
     flagged = add_columns(
         fill_gaps(bars, FEATURE_INPUTS, backfill=backfill),
-        labelled=f"""{all_present([*long_enough, ahead("date", max(targets.steps))])}
-            AND coalesce({traded} >= {lagged("date", 9)}, false)""",
+        labelled=f"{has_all_features()} AND {ahead('date', max(targets.steps))} IS NOT NULL",
         **_trim_marks(SERIES),
     )
     counted = add_columns(
@@ -191,6 +197,8 @@ def latest_rows(
             in_window=in_trailing_window("labelled", window_years),
         ),
         train_rows=over("count_if(in_window)", WHOLE),
+        n_bars=over("count(*)", WHOLE),
+        first_volume=earliest_value("volume"),
     )
     newest = _newest_with_features(counted, events, SERIES)
     return add_columns(newest, complete=all_present(_LAST_FEATURES_TO_APPEAR))
@@ -219,6 +227,11 @@ def newest_feature_rows(
     return _newest_with_features(marked, events, by)
 
 
+def _with_event_flag(bars: DataFrame, events: DataFrame, by: str) -> DataFrame:
+    """A series may have any number of histories, which only a join by day spreads out."""
+    return flag_event_days(bars, events) if by == SERIES else event_proximity_flag(bars, events)
+
+
 def _trim_marks(by: str) -> dict[str, str]:
     return {
         "_in_span": f"{ahead('date', FEATURE_SPAN_BARS, by)} IS NULL",
@@ -228,7 +241,7 @@ def _trim_marks(by: str) -> dict[str, str]:
 
 def _newest_with_features(marked: DataFrame, events: DataFrame, by: str) -> DataFrame:
     featured = with_features(marked.where("_in_span"), by)
-    newest = event_proximity_flag(featured.where("_is_newest"), events)
+    newest = _with_event_flag(featured.where("_is_newest"), events, by)
     return select(newest, "* EXCEPT (_in_span, _is_newest)", left_out=LEFT_OUT_REASON)
 
 

@@ -1,8 +1,9 @@
 """Parsing forecast logs that were kept as CSV text.
 
 The files differ in their columns and many were edited by hand, so each is read by its own header.
-Spark's CSV reader wants one layout for all files and keeps no line numbers. *Files* have the
-columns ``file_path``, ``series_id`` and ``content``; fields are never quoted or padded.
+Spark's CSV reader wants one layout for all files and keeps no line numbers. Fields are never quoted
+or padded. *Files* have the columns ``file_path``, ``series_id`` and ``content``. *Lines* have the
+first two, their ``line_no`` from 1, the ``line`` itself and their file's ``header``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ _LINE_END = literal(r"\r?\n")
 _HEADER = f"split(content, {_LINE_END}, 2)[0]"
 _ORIGIN = ("file_path", "line_no", "series_id")
 
+LINE_COLUMNS = (*_ORIGIN, "line", "header")
+
 # Spark's casts forgive padding, partial dates and words like "inf", so the form is checked first.
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _FIELD_FORMS = {
@@ -42,11 +45,19 @@ def header_names(files: DataFrame) -> DataFrame:
     return add_columns(names, collides="count(*) OVER (PARTITION BY file_path, clean_name) > 1")
 
 
-def parse_lines(files: DataFrame, targets: Targets = TARGETS) -> DataFrame:
+def split_lines(files: DataFrame) -> DataFrame:
+    """The lines of ``files``. Parsing costs far more than splitting, so they are spread out."""
+    headed = add_columns(files, header=_HEADER)
+    lines = select(headed, "*", f"posexplode(split(content, {_LINE_END})) AS (pos, line)")
+    numbered = select(add_columns(lines, line_no="pos + 1"), *LINE_COLUMNS)
+    return numbered.repartition("file_path", "line_no")
+
+
+def parse_lines(lines: DataFrame, targets: Targets = TARGETS) -> DataFrame:
     """One row per data line, with typed columns and a ``reason`` if the line is damaged."""
     layout = log_csv_schema(targets)
     kinds = {safe_name(name): kind for name, kind in layout.items()}
-    fields = add_columns(_data_lines(files, list(layout)), fields="split(line, ',')")
+    fields = add_columns(_data_lines(lines, list(layout)), fields="split(line, ',')")
     texts = add_columns(fields, texts="transform(places, n -> coalesce(get(fields, n), ''))")
     # The numbers share one loop; a parser per column is too much code for the JVM to compile.
     numbers = add_columns(texts, numbers=f"transform(texts, text -> {_parse('text', 'DOUBLE')})")
@@ -73,24 +84,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return select(lines.where("reason IS NOT NULL"), *_ORIGIN, "reason", "line")
 
 
-def _data_lines(files: DataFrame, names: list[str]) -> DataFrame:
+def _data_lines(lines: DataFrame, names: list[str]) -> DataFrame:
     """Non-empty lines, each with its header's ``width`` and the ``places`` of ``names`` in it."""
-    described = add_columns(
-        add_columns(files, header=f"split({_HEADER}, ',')"),
-        width="size(header)",
-        places=f"transform(array({literals(names)}), n -> INT(array_position(header, n)) - 1)",
+    # Nearly all files have the usual header, which needs no search.
+    searched = f"transform(array({literals(names)}), n -> INT(array_position(named, n)) - 1)"
+    usual = f"header = {literal(','.join(names))}"
+    return add_columns(
+        add_columns(lines.where("line_no > 1 AND line <> ''"), named="split(header, ',')"),
+        width="size(named)",
+        places=f"IF({usual}, sequence(0, {len(names) - 1}), {searched})",
     )
-    lines = select(
-        described,
-        "file_path",
-        "series_id",
-        "width",
-        "places",
-        f"posexplode(split(content, {_LINE_END})) AS (pos, line)",
-    )
-    numbered = add_columns(lines.where("pos > 0 AND line <> ''"), line_no="pos + 1")
-    # Parsing costs far more than splitting, so the lines of a long file are spread out first.
-    return numbered.repartition("file_path", "line_no")
 
 
 def _parse(text: str, kind: str) -> str:
@@ -99,13 +102,12 @@ def _parse(text: str, kind: str) -> str:
     return f"IF({text} RLIKE {form}, {finite(value) if kind == 'DOUBLE' else value}, NULL)"
 
 
-def exported_lines(files: DataFrame) -> DataFrame:
+def exported_lines(lines: DataFrame) -> DataFrame:
     """The lines of exported files, header included, with their date and count of empty fields."""
-    lines = select(files, "series_id", f"posexplode(split(content, {_LINE_END})) AS (pos, line)")
     return select(
         lines.where("line <> ''"),
         "series_id",
-        line_no="pos + 1",
+        "line_no",
         as_of_close_date="try_cast(split_part(line, ',', 2) AS DATE)",
         empty_fields="size(filter(split(line, ','), field -> field = ''))",
         line="line",

@@ -17,7 +17,12 @@ from panelcast.operators.alignment import date_if_present
 from panelcast.operators.arrivals import RUN_KEY, arrival_calendars, with_visible_dates
 from panelcast.operators.as_of import as_of_join
 from panelcast.operators.bars import BAR_KEY, DELIVERY_KEY, distinct_deliveries
-from panelcast.operators.features import AS_OF_COLUMNS, FEATURE_INPUTS, newest_feature_rows
+from panelcast.operators.features import (
+    AS_OF_COLUMNS,
+    FEATURE_INPUTS,
+    OWN_INPUTS,
+    newest_feature_rows,
+)
 from panelcast.operators.relational import (
     add_columns,
     aggregate,
@@ -26,12 +31,9 @@ from panelcast.operators.relational import (
     replace_columns,
     select,
 )
-from panelcast.settings import CONTEXT_SYMBOLS, FEATURES, FEATURE_SPAN_BARS
+from panelcast.settings import CONTEXT_SYMBOLS, FEATURES, FEATURE_SPAN_BARS, SPARE_BARS
 from panelcast.workspace import materialize
 
-# Bars looked at beyond those strictly needed, so that short gaps can be filled at once.
-SPARE_BARS = 10
-
 
 def requested_history(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per valid request: how many bars it saw, their first and last date, and the last close."""
@@ -57,7 +59,6 @@ def point_in_time_features(
     symbols: Mapping[str, str] = CONTEXT_SYMBOLS,
 ) -> DataFrame:
     """Per valid request, the newest feature row that it could have built."""
-    own_inputs = [name for name in FEATURE_INPUTS if name not in symbols]
     # The oldest bar that the features read has to be filled from itself or from a bar before it.
     far_enough = f"(age >= {FEATURE_SPAN_BARS - 1} OR date = first_date)"
     conclusive = " AND ".join(
@@ -67,11 +68,11 @@ def point_in_time_features(
 
     def answer(runs: DataFrame) -> DataFrame:
         bars = _with_context_closes(_one_row_per_bar(runs), context_bars, symbols)
-        bars = _with_bar_values(bars, runs, deliveries, own_inputs)
+        bars = _with_bar_values(bars, runs, deliveries, OWN_INPUTS)
         newest = newest_feature_rows(add_columns(bars, conclusive=conclusive), events, "request_id")
         return select(newest, "request_id", *AS_OF_COLUMNS, *FEATURES, "left_out", "conclusive")
 
-    rows = _replay(requests, arrival_calendars(deliveries, own_inputs), FEATURE_SPAN_BARS, answer)
+    rows = _replay(requests, arrival_calendars(deliveries, OWN_INPUTS), FEATURE_SPAN_BARS, answer)
     return rows.where("left_out IS NULL").drop("left_out")
 
 
@@ -80,13 +81,24 @@ def requested_bars(
     deliveries: DataFrame,
     context_bars: DataFrame,
     symbols: Mapping[str, str] = CONTEXT_SYMBOLS,
+    label_bars: int | None = None,
 ) -> DataFrame:
-    """Per valid request, every bar that it saw, with the context that it saw; not filled."""
-    runs = materialize(with_visible_dates(requests, arrival_calendars(deliveries)))
+    """Per valid request, the bars that it saw, with the context that it saw; not filled.
+
+    Given the ``label_bars`` that its longest target takes, a history is cut down to the request's
+    training window and the warm-up before it, each with some bars to spare. ``whole`` says whether
+    nothing was cut.
+    """
+    runs = with_visible_dates(requests, arrival_calendars(deliveries), carried=["window_days"])
+    if label_bars is not None:
+        too_old = f"datediff(get(dates, {label_bars + SPARE_BARS}), day) > window_days"
+        needed = f"size(dates) - size(filter(dates, day -> {too_old}))"
+        kept = f"slice(dates, 1, {needed} + {FEATURE_SPAN_BARS + SPARE_BARS})"
+        runs = replace_columns(runs, dates=kept)
+    runs = materialize(select(runs, *RUN_KEY, "run_at", "dates", whole="size(dates) = n_bars"))
     bars = _with_context_closes(_one_row_per_bar(runs), context_bars, symbols)
-    own_inputs = [name for name in FEATURE_INPUTS if name not in symbols]
-    seen = _with_bar_values(bars, runs, deliveries, own_inputs)
-    return select(seen, *RUN_KEY, "date", *FEATURE_INPUTS)
+    seen = _with_bar_values(bars, runs, deliveries, OWN_INPUTS)
+    return select(seen, *RUN_KEY, "date", *FEATURE_INPUTS, "whole")
 
 
 def _ends_search(column: str) -> str:

@@ -41,14 +41,14 @@ def series_summary(
 
 
 def latest_summary(latest: DataFrame) -> DataFrame:
-    """The same summary, with ``train_rows``, from the series' latest rows instead of a panel."""
+    """The same summary, with ``n_bars`` and ``train_rows``, from the series' latest rows."""
     problems = {
         "no_training_rows": "last_labelled_date IS NULL",
         "latest_incomplete": "NOT complete",
     }
     status = f"coalesce(left_out, {first_match(problems, 'ok')})"
     assembled = assemble_features(latest)
-    return select(assembled, *AS_OF_COLUMNS, "features", "train_rows", status=status)
+    return select(assembled, *AS_OF_COLUMNS, "features", "n_bars", "train_rows", status=status)
 
 
 def ready_series(summary: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from panelcast.operators.bars import bar_dates, current_closes
 from panelcast.operators.relational import select
 from panelcast.plans.inputs import SNAPSHOT, SNAPSHOT_DAY, load_deliveries, load_market
 from panelcast.settings import EVENT_LIMIT, TARGETS, History, Targets
+from panelcast.sources.bucketed import publish_bucketed, read_bucketed
 from panelcast.sources.tables import load_table
 from panelcast.workspace import new_folder
 
@@ -62,6 +63,19 @@ def build_features(spark: SparkSession, data_dir: str, history: History = SNAPSH
     return features.feature_table(load_market(spark, data_dir, history).panel())
 
 
+def bucketed_features(
+    spark: SparkSession, data_dir: str, history: History = SNAPSHOT, store: str | None = None
+) -> DataFrame:
+    """:func:`build_features` for repeated use: from bucketed bars, which it never shuffles.
+
+    ``store`` names bars that were published earlier; otherwise those of the data folder are.
+    """
+    market = load_market(spark, data_dir, history)
+    if store is None:
+        publish_bucketed(market.deliveries, store := new_folder(spark, "bucketed-bars"))
+    return features.feature_table(market.backdrop.panel(read_bucketed(spark, store)))
+
+
 def latest_features(spark: SparkSession, data_dir: str, history: History = SNAPSHOT) -> DataFrame:
     """What tonight's forecasts would be made from: one feature row per series.
 

@@ -10,7 +10,7 @@ from panelcast.market import Backdrop, Market
 from panelcast.operators.bars import scan_bars
 from panelcast.settings import History
 from panelcast.sources.forecast_log import ForecastLog
-from panelcast.sources.tables import load_table
+from panelcast.sources.tables import load_table, stream_table, table_path
 from panelcast.workspace import new_folder
 
 # The day a data folder is read on by default. It is fixed so that results can be reproduced.
@@ -38,6 +38,12 @@ def load_market(spark: SparkSession, data_dir: str, history: History = SNAPSHOT)
     return Market(deliveries, load_backdrop(spark, data_dir, history))
 
 
+def follow_market(spark: SparkSession, data_dir: str, inbox: str | None = None) -> Market:
+    """The backdrop, with a stream of the files that arrive in ``inbox`` or the price feed."""
+    files = stream_table(spark, "daily_bars", inbox or table_path(data_dir, "daily_bars"))
+    return Market(files, load_backdrop(spark, data_dir))
+
+
 def open_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> ForecastLog:
     """The stored log at ``log_path``, or in a new place. It starts as the data folder's log."""
     seed = load_table(spark, data_dir, "forecast_log")

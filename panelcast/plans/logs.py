@@ -71,8 +71,8 @@ def import_log_csv(spark: SparkSession, data_dir: str, store: str | None = None)
 
     Lines that cannot be trusted go to a report instead of failing the import.
     """
-    files = load_table(spark, data_dir, "log_files")
-    return import_logs(files, store or new_folder(spark, "imported-log"))
+    lines = log_text.split_lines(load_table(spark, data_dir, "log_files"))
+    return import_logs(lines, store or new_folder(spark, "imported-log"))
 
 
 def merge_legacy_logs(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -80,7 +80,8 @@ def merge_legacy_logs(spark: SparkSession, data_dir: str, log_path: str | None =
 
     The newest forecast of each day wins; ``file_path`` is set where it came from a file.
     """
-    return merge_logs(load_table(spark, data_dir, "log_files"), open_log(spark, data_dir, log_path))
+    lines = log_text.split_lines(load_table(spark, data_dir, "log_files"))
+    return merge_logs(lines, open_log(spark, data_dir, log_path))
 
 
 def sanitize_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,9 @@ FEATURES = (
 # The longest feature spans 21 returns, which takes 22 bars.
 FEATURE_SPAN_BARS = 22
 
+# Bars looked at beyond those strictly needed, so that short gaps can be filled at once.
+SPARE_BARS = 10
+
 
 @dataclass(frozen=True)
 class Targets:

@@ -1,8 +1,10 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +21,38 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return re.split(r",(?=[\w+.-]+:/)", listed) if listed else []
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at exactly ``path``."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.isFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in and below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Let a small file appear whole, and say whether it did: an existing one is left alone."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    return not file_system.exists(location) and file_system.rename(draft, location)
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.expressions import literal, quoted
+from panelcast.functions.expressions import quoted
 from panelcast.operators.bars import current_closes
 from panelcast.operators.forecast_log import (
     LOG_KEY,
@@ -27,7 +27,8 @@ BY_AS_OF_DATE = Layout("as_of_close_date")
 class ForecastLog:
     """The log at ``path``. Until its first write it consists of ``seed``, an earlier history.
 
-    Rows always replace each other whole. Columns of other horizons or quantiles are kept.
+    Rows always replace each other whole. Columns of other horizons or quantiles are kept. Logging
+    and settling read only the months that they change, however long the log is.
     """
 
     def __init__(
@@ -37,7 +38,14 @@ class ForecastLog:
         seed: DataFrame | None = None,
         targets: Targets = TARGETS,
     ) -> None:
-        self.table = GroupTable(spark, path, LOG_KEY, BY_AS_OF_DATE)
+        days = ", ".join(["as_of_close_date", *(f"pred_for_{name}" for name in targets.horizons)])
+        peaks = {
+            "run_seq": "run_seq",
+            "days_before_1970": f"-unix_date(least({days}))",
+            "days_ahead": f"datediff(greatest({days}), as_of_close_date)",
+            "days_back": f"datediff(as_of_close_date, least({days}))",
+        }
+        self.table = GroupTable(spark, path, LOG_KEY, BY_AS_OF_DATE, peaks)
         self._targets = targets
         self._schema = log_schema(targets)
         self._seed = empty_table(spark, self._schema) if seed is None else self._conform(seed)
@@ -52,13 +60,11 @@ class ForecastLog:
 
     def next_run_seq(self) -> int:
         """A run number above all logged ones."""
-        return select(self._rows(), next="coalesce(max(run_seq), 0) + 1").first().next
+        return self._peak("run_seq") + 1
 
     def relevant(self, deliveries: DataFrame) -> DataFrame:
         """``deliveries`` without the years of bars before the first day that the log mentions."""
-        days = ["as_of_close_date", *(f"pred_for_{h}" for h in self._targets.horizons)]
-        first_day = select(self._rows(), day=f"min(least({', '.join(days)}))").first().day
-        return deliveries.where(f"date >= {literal(first_day)}")
+        return deliveries.where(f"date >= date_from_unix_date({-self._peak('days_before_1970')})")
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, each replacing a logged row unless that one stems from a later run."""
@@ -67,20 +73,32 @@ class ForecastLog:
             return
         rivals = self.table.read(touching=rows.select(*LOG_KEY))
         winners = keep_latest(append_forecasts(rivals, rows), LOG_KEY, [*RUN_ORDER, "is_new"])
-        self.table.put(winners.where("is_new").drop("is_new"))
+        self.table.put(self._conform(winners.where("is_new").drop("is_new")))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Add ``rows``, each replacing a logged row whatever that one's time stamp claims."""
         if self.table.exists():
-            self.table.put(keep_last_forecast(rows))
+            self.table.put(self._conform(keep_last_forecast(rows)))
         else:
             self._start(rows, ["is_new", *RUN_ORDER])
 
-    def settle(self, deliveries: DataFrame) -> None:
-        """Fill in the actuals that the price feed now gives. Only changed rows are written."""
+    def settle(self, deliveries: DataFrame) -> DataFrame:
+        """Fill in the actuals that ``deliveries`` give. Writes and returns only changed rows."""
         closes = current_closes(self.relevant(deliveries))
-        changed_only = self.table.exists()
-        self.table.put(backfill_actuals(self.with_origin(), closes, self._targets, changed_only))
+        if not self.table.exists():
+            return self.table.put(backfill_actuals(self.read(), closes, self._targets))
+        reach = (-self._peak("days_ahead"), self._peak("days_back"))
+        first, last = (f"trunc(date_add(date, {days}), 'month')" for days in reach)
+        months = f"explode(sequence({first}, {last}, INTERVAL 1 MONTH))"
+        near = select(self.relevant(deliveries), "series_id", as_of_close_date=months)
+        waiting = self._conform(self.table.read(touching=near, whole_partitions=True))
+        return self.table.put(backfill_actuals(waiting, closes, self._targets, changed_only=True))
+
+    def _peak(self, name: str) -> int:
+        version = self.table.versions.latest()
+        if version.number:
+            return version.peaks.get(name, 0)
+        return select(self._seed, peak=f"max({self.table.peaks[name]})").first().peak or 0
 
     def _rows(self) -> DataFrame:
         return self._conform(self.table.read()) if self.table.exists() else self._seed

@@ -6,15 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from panelcast.operators.relational import select
+from panelcast.operators.relational import select, shuffle_partitions
 
 BUCKETS_SETTING = "spark.panelcast.store.buckets"
 
-# The partition that keeps the columns of a table without rows.
-EMPTY = "empty"
-
 # Unless the setting says otherwise, a new table gets a bucket per so many shuffle partitions.
 _SHUFFLE_PARTITIONS_PER_BUCKET = 256
 
@@ -30,37 +27,29 @@ class Layout:
     day: str | None = None
     months: int = 1
 
-    def partition(self, spark: SparkSession, existing: Collection[str]) -> str:
-        """SQL for the name of a row's partition, in a table that has the ``existing`` ones."""
-        return f"concat({self._period()}, '_', {_bucket(spark, existing)})"
-
-    def touched(self, keys: DataFrame, existing: Collection[str]) -> set[str]:
+    def partition(self, rows: DataFrame, existing: Collection[str]) -> str:
+        """SQL for the name of a row's partition, without any half that ``rows`` have no key for."""
+        period = bucket = "''"
+        if self.day in rows.columns:
+            month = f"month({self.day}) - (month({self.day}) - 1) % {self.months}"
+            period = f"lpad(STRING(year({self.day}) * 100 + {month}), 6, '0')"
+        if "series_id" in rows.columns:
+            default = max(shuffle_partitions(rows) // _SHUFFLE_PARTITIONS_PER_BUCKET, 1)
+            chosen = rows.sparkSession.conf.get(BUCKETS_SETTING, str(default))
+            count = int(next((name.rpartition("of")[2] for name in existing if name), chosen))
+            bucket = f"pmod(xxhash64(series_id), {count}), 'of{count}'"
+        return f"concat({period}, '_', {bucket})"
+
+    def touched(self, keys: DataFrame, existing: Collection[str]) -> list[str]:
         """The ``existing`` partitions that rows matching ``keys`` can lie in."""
-        period = self._period() if self.day in keys.columns else "''"
-        bucket = _bucket(keys.sparkSession, existing) if "series_id" in keys.columns else "''"
-        wanted = set(map(tuple, select(keys, period=period, bucket=bucket).distinct().collect()))
-        halves = {name: name.partition("_")[::2] for name in existing}
-        return {n for n, (p, b) in halves.items() if wanted & {(p, b), (p, ""), ("", b), ("", "")}}
-
-    def since(self, day: date, existing: Collection[str]) -> set[str]:
-        """The ``existing`` partitions that rows from ``day`` on can lie in."""
-        first = f"{day.year:04}{day.month - (day.month - 1) % self.months:02}"
-        return {name for name in existing if name >= first}
-
-    def _period(self) -> str:
-        if self.day is None:
-            return "'all'"
-        month = f"month({self.day}) - (month({self.day}) - 1) % {self.months}"
-        return f"lpad(STRING(year({self.day}) * 100 + {month}), 6, '0')"
-
-
-def _bucket(spark: SparkSession, existing: Collection[str]) -> str:
-    count = next((name.rpartition("of")[2] for name in existing if "of" in name), None)
-    if count is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        default = max(partitions // _SHUFFLE_PARTITIONS_PER_BUCKET, 1)
-        count = spark.conf.get(BUCKETS_SETTING, str(default))
-    return f"concat(pmod(xxhash64(series_id), {int(count)}), 'of{int(count)}')"
+        found = select(keys, name=self.partition(keys, existing)).distinct().collect()
+        wanted = {row.name for row in found}
+        halves = {name: name.split("_") for name in existing}
+        return [name for name, (p, b) in halves.items() if wanted & {name, f"{p}_", f"_{b}", "_"}]
+
+    def period_start(self, day: date) -> date:
+        """The first day of the period that ``day`` lies in."""
+        return date(day.year, day.month - (day.month - 1) % self.months, 1)
 
 
 BY_SERIES = Layout()

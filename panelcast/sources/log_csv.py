@@ -8,14 +8,20 @@ from panelcast.functions.expressions import literal
 from panelcast.functions.numeric import finite
 from panelcast.functions.text import safe_name
 from panelcast.operators.forecast_log import RUN_ORDER
-from panelcast.operators.relational import add_columns, select, spread
+from panelcast.operators.log_text import LINE_COLUMNS
+from panelcast.operators.relational import add_columns, aggregate, select, spread
 from panelcast.schemas import log_csv_schema
 from panelcast.settings import TARGETS, Targets
-from panelcast.sources.commits import CommitFolder
+from panelcast.sources import filesystem
+from panelcast.sources.versions import Version, Versions
+from panelcast.workspace import materialize
 
 # Spark gives the folder of an empty id a placeholder name.
 _EXPORT_FOLDER = literal("/series=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$")
 
+_BLOCK = ["file_path", "block"]
+_CARRIAGE_RETURN = literal(r"\r\z")
+
 _CSV_OPTIONS = {
     "header": True,
     "dateFormat": "yyyy-MM-dd",
@@ -28,7 +34,7 @@ _CSV_OPTIONS = {
 def export_log(log: DataFrame, path: str, targets: Targets = TARGETS) -> None:
     """Write a current log as ``series=<id>/*.csv``, in the order in which its rows were made.
 
-    The export is a new commit under ``path``, so it replaces an earlier one whole. Ids are
+    The export is a new version under ``path``, so it replaces an earlier one whole. Ids are
     percent-encoded to suit any file system. A file has at most one line per calendar day.
     """
     columns = {
@@ -38,34 +44,59 @@ def export_log(log: DataFrame, path: str, targets: Targets = TARGETS) -> None:
     by_series = spread(add_columns(log, series="url_encode(series_id)"), "series")
     ordered = by_series.sortWithinPartitions("series", *RUN_ORDER, "as_of_close_date")
     writer = select(ordered, "series", **columns).write.partitionBy("series")
-    CommitFolder(log.sparkSession, path).write(writer.format("csv").options(**_CSV_OPTIONS))
+    versions = Versions(log.sparkSession, path)
+    last = versions.latest()
+    folder = last.next_folder()
+    writer.options(**_CSV_OPTIONS).csv(f"{versions.path}/{folder}")
+    versions.publish(Version(last.number + 1, {"": [folder]}, {}, {}))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The files of the last export to ``path``."""
-    commits = CommitFolder(spark, path).live()
-    if not commits:
+    """The lines of the last export to ``path``, as :func:`read_log_lines` gives them."""
+    version = Versions(spark, path).latest()
+    if not version.number:
         raise FileNotFoundError(f"nothing has been exported to {path}")
-    return read_log_files(spark, commits[-1].pattern)
+    return read_log_lines(spark, filesystem.escape(f"{path}/{version.partitions[''][0]}"))
+
 
+def read_log_lines(spark: SparkSession, path: str, series_id: str | None = None) -> DataFrame:
+    """The *lines* of the ``*.csv`` logs at or below ``path``; see :mod:`~.operators.log_text`.
 
-def read_log_files(spark: SparkSession, path: str, series_id: str | None = None) -> DataFrame:
-    """The ``*.csv`` logs at or below ``path``, as ``file_path``, ``series_id`` and ``content``.
+    A large file is read in blocks by several tasks. Each counts its own lines, and a table with a
+    row per block then gives every line its number in the file and the file's header.
 
     The files have no series column. Each belongs to ``series_id`` if that is given, else to the
     series of its export folder, else to the series it is named after.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    location = _unescaped("_metadata.file_path")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    # The running numbers depend on how blocks are dealt to tasks, so they are pinned.
+    lines = materialize(
+        select(
+            text,
+            file_path="_metadata.file_path",
+            block="_metadata.file_block_start",
+            running="monotonically_increasing_id()",
+            line=f"regexp_replace(value, {_CARRIAGE_RETURN}, '')",
+        )
+    )
+    firsts = {"first": "min(running)", "first_line": "min_by(line, running)"}
+    in_file = "OVER (PARTITION BY file_path ORDER BY block)"
+    blocks = select(
+        aggregate(lines, _BLOCK, size="count(*)", **firsts),
+        *_BLOCK,
+        series_id=_series_of_file() if series_id is None else literal(series_id),
+        header=f"first(first_line) {in_file}",
+        offset=f"sum(size) {in_file} - size - first + 1",
+    )
+    numbered = add_columns(lines.join(blocks, _BLOCK), line_no="INT(running + offset)")
+    return select(numbered, *LINE_COLUMNS)
+
+
+def _series_of_file() -> str:
+    location = _unescaped("file_path")
     folder = _unescaped(f"regexp_extract({location}, {_EXPORT_FOLDER})")
     name = f"regexp_extract({location}, '([^/]*)[.]csv$')"
-    from_location = f"IF({location} RLIKE {_EXPORT_FOLDER}, url_decode({folder}), {name})"
-    return select(
-        files,
-        file_path="_metadata.file_path",
-        series_id=from_location if series_id is None else literal(series_id),
-        content="value",
-    )
+    return f"IF({location} RLIKE {_EXPORT_FOLDER}, url_decode({folder}), {name})"
 
 
 def _unescaped(path: str) -> str:

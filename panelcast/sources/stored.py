@@ -2,215 +2,171 @@
 
 An update writes only the rows it brings, and readers combine them with the older rows of the
 partitions they ask for. Applying an update twice gives the same table as applying it once, so jobs
-and streams can simply be retried. A partition is rewritten after :data:`MAX_DELTAS` updates of its
-own, which keeps reads cheap and leaves all other partitions alone.
+and streams can simply be retried. Nothing is deleted here.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from panelcast.errors import ConcurrentWriteError
-from panelcast.functions.expressions import literal, literals, one_of, quoted
-from panelcast.operators.relational import add_columns, aggregate, keep_latest, select, union_all
+from panelcast.functions.expressions import literal, one_of, quoted
+from panelcast.operators.relational import (
+    add_columns,
+    aggregate,
+    empty_table,
+    keep_latest,
+    select,
+    union_all,
+)
+from panelcast.schemas import ddl
 from panelcast.sources import filesystem
-from panelcast.sources.commits import DELTA, FULL, MERGED, Commit, CommitFolder
-from panelcast.sources.layout import EMPTY, Layout
+from panelcast.sources.layout import Layout
+from panelcast.sources.versions import Version, Versions
+from panelcast.workspace import observed
 
+# A partition's updates are merged once there are so many, which keeps reads cheap.
 MAX_DELTAS = 16
 
-_BOOKKEEPING = [
-    StructField("cleared", BooleanType()),
-    StructField("commit_no", IntegerType()),
-    StructField("part", StringType()),
-]
+_BOOKKEEPING = {"cleared": "boolean", "write_no": "int", "write_id": "string", "part": "string"}
 
-# A partition folder of a commit, or a data file of one that has no partitions.
-_ENTRY = re.compile(r".*/commit_no=(\d+)/commit_kind=\w+/part(?:=(\w+)|-[^/]+)")
-
-
-class _Version(NamedTuple):
-    """The live ``commits``, and by partition those that hold its rows, oldest first."""
-
-    commits: list[Commit]
-    partitions: dict[str, list[Commit]]
+Partitions = Mapping[str, Sequence[str]]
 
 
 class StoredTable:
-    """A table in a :class:`CommitFolder` that is replaced whole. Subclasses update by ``keys``.
+    """A table that is replaced whole. Subclasses update it by ``keys``.
 
     The ``layout`` may only use key columns. Without one, the table is a single nameless partition.
+    ``peaks`` names integer expressions whose greatest value ever written is to be remembered.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        layout: Layout | None = None,
+        peaks: Mapping[str, str] | None = None,
     ) -> None:
-        self.spark = spark
-        self.keys = list(keys)
-        self.layout = layout
-        self.folder = CommitFolder(spark, path)
-        self._schemas: dict[int, StructType] = {}
-        self._last_read: list[Commit] | None = None
+        self.spark, self.keys, self.layout, self.peaks = spark, list(keys), layout, peaks or {}
+        self.versions = Versions(spark, path)
+        self.path = self.versions.path
+        self._last_read: Version | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.folder.live())
+        return self.versions.latest().number > 0
 
-    def read(self, touching: DataFrame | None = None, since: date | None = None) -> DataFrame:
-        """The table as it is now; later updates do not show in the result.
+    def read(
+        self,
+        touching: DataFrame | None = None,
+        since: date | None = None,
+        whole_partitions: bool = False,
+        version: Version | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or was in ``version``; later updates do not show in the result.
 
-        ``touching`` restricts it to the rows that match on its columns, which must be keys, and
-        ``since`` to those whose layout day is no earlier. Other partitions are not even listed.
+        ``touching`` restricts it to the rows that match on its columns, which must be keys, or to
+        the ``whole_partitions`` of those. ``since`` restricts it to the rows whose layout day is
+        no earlier. Other partitions are not even listed.
         """
-        version = self._version()
-        self._last_read, wanted = version.commits, set(version.partitions)
-        if self.layout and "" not in wanted:
+        version = self._last_read = version or self.versions.latest()
+        if not version.number:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        names = list(version.partitions)
+        if self.layout and "" not in names:
             if since is not None:
-                wanted = self.layout.since(since, wanted)
-            if touching is not None and len(wanted) > 1:
-                wanted = self.layout.touched(touching, wanted)
-        rows = self._scan(version, wanted)
+                first = self.layout.period_start(since)
+                names = [name for name in names if name >= f"{first.year:04}{first.month:02}"]
+            if touching is not None and len(names) > 1:
+                names = self.layout.touched(touching, names)
+        wanted = {name: version.partitions[name] for name in names}
+        rows = self._scan(version.columns, wanted)
         if since is not None:
             rows = rows.where(f"{self.layout.day} >= {literal(since)}")
-        if touching is not None:
-            matched = rows.join(touching.distinct(), touching.columns, "left_semi")
-            rows = select(matched, *map(quoted, rows.columns))
-        return self._current(rows, any(len(version.partitions[name]) > 1 for name in wanted))
+        if touching is not None and not whole_partitions:
+            rows = rows.join(touching.distinct(), touching.columns, "left_semi")
+        if any(len(folders) > 1 for folders in wanted.values()):
+            rows = self._combine(rows, wanted)
+        return _visible(rows, version.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them read back.
+        """Make ``rows`` the whole table, unless it changed since it was read; return them."""
+        return self._write(rows, self._last_read or self.versions.latest(), kept={})
 
-        This fails if another job has written to the table since it was last read.
-        """
-        return self._write(rows, FULL, based_on=self._last_read)
-
-    def compact(self, min_deltas: int = 1) -> DataFrame:
-        """Rewrite the partitions that have had ``min_deltas`` updates, and return the table."""
-        self._compact(min_deltas)
-        return self.read()
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will need."""
-        version = self._version()
-        # The last full commit always stays, since it marks where the table begins.
-        needed = {version.commits[0]}.union(*version.partitions.values())
-        unneeded = [commit for commit in version.commits if commit not in needed]
-        merged_away = [
-            _folder(commit.path, name)
-            for name, commits in self._holders(sorted(needed)).items()
-            for commit in commits
-            if commit not in version.partitions[name]
-        ]
-        return [commit.path for commit in (*self.folder.superseded(), *unneeded)] + merged_away
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """The surviving rows among those of several commits."""
-        raise TypeError(f"{self.folder.path} has updates; open it with the class that wrote them")
-
-    def _current(self, rows: DataFrame, updated: bool) -> DataFrame:
-        hidden = {"commit_kind", *(field.name for field in _BOOKKEEPING)}
-        columns = [quoted(name) for name in rows.columns if name not in hidden]
-        return select((self._combine(rows) if updated else rows).where("cleared IS NULL"), *columns)
+    def compact(self) -> DataFrame:
+        """Rewrite the table without its superseded rows, and return it."""
+        return self.replace(self.read())
+
+    def live_folders(self) -> list[str]:
+        """The data that readers need. A retention job may remove other subfolders once old."""
+        return self._folders(self.versions.latest().partitions)
+
+    def _combine(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """The surviving rows among those of several writes to the ``partitions``."""
+        raise TypeError(f"{self.path} has updates; open it with the class that wrote them")
 
     def _update(self, rows: DataFrame) -> DataFrame:
-        if not self.exists():
-            return self._write(rows, FULL, based_on=[])
-        partitions = self._version().partitions
-        if self.layout and "" in partitions:
-            self.replace(self.read())
-            return self._update(rows)
-        written = self._write(rows, DELTA, existing=partitions)
-        if max(map(len, partitions.values())) >= MAX_DELTAS:
-            # If another job gets in between, the next update compacts instead.
-            with suppress(ConcurrentWriteError):
-                self._compact(MAX_DELTAS)
+        if self.layout and "" in self.versions.latest().partitions:
+            self.compact()
+        version = self.versions.latest()
+        written = self._write(rows, version, kept=version.partitions)
+        if any(len(folders) >= MAX_DELTAS for folders in version.partitions.values()):
+            self._merge_updates(self.versions.latest())
         return written
 
-    def _compact(self, min_deltas: int) -> None:
-        version = self._version()
-        due = {name for name, commits in version.partitions.items() if len(commits) > min_deltas}
-        if due:
-            rows = self._current(self._scan(version, due), updated=True)
-            kind = FULL if due == set(version.partitions) else MERGED
-            self._write(rows, kind, existing=due, based_on=version.commits)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        existing: Collection[str] = (),
-        based_on: Sequence[Commit] | None = None,
-    ) -> DataFrame:
+    def _merge_updates(self, version: Version) -> None:
+        """A partition's first write is only rewritten along once the updates are half its size."""
+        kept, merged = dict(version.partitions), {}
+        for name, folders in version.partitions.items():
+            if len(folders) > MAX_DELTAS:
+                base, older = self._folders({name: folders[:2]})
+                spared = filesystem.size(self.spark, base) > 2 * filesystem.size(self.spark, older)
+                kept[name], merged[name] = folders[:spared], folders[spared:]
+        rows = self._combine(self._scan(version.columns, merged), merged)
+        hides_older = one_of("coalesce(part, '')", [name for name in merged if kept[name]])
+        needed = rows.where(f"cleared IS NULL OR {hides_older}")
+        self._write(select(needed, *map(quoted, version.columns), "cleared"), version, kept)
+
+    def _write(self, rows: DataFrame, version: Version, kept: Partitions) -> DataFrame:
+        """Publish the version after ``version``: the ``kept`` folders, and one of ``rows``."""
+        folder, own = version.next_folder(), {n: t for n, t in rows.dtypes if n != "cleared"}
+        if self.layout:
+            dealt = add_columns(rows, part=self.layout.partition(rows, version.partitions))
+            rows = dealt.hint("rebalance", "part")
+        rows, measured = observed(rows, **{name: f"max({e})" for name, e in self.peaks.items()})
         # Prices and returns hardly repeat, so building a dictionary for them is wasted work.
-        plain = {f"parquet.enable.dictionary#{n}": False for n, t in rows.dtypes if t == "double"}
-        writer = rows.write
+        plain = {f"parquet.enable.dictionary#{n}": False for n, t in own.items() if t == "double"}
+        path, names = f"{self.path}/{folder}", [""]
+        rows.write.options(**plain).parquet(path, partitionBy="part" if self.layout else None)
         if self.layout:
-            dealt = add_columns(rows, part=self.layout.partition(self.spark, existing))
-            if kind == MERGED:
-                # A partition that has lost all its rows still needs a folder to say so.
-                each = f"explode(array({literals(existing)}))"
-                dealt = union_all([dealt, select(self.spark.range(1), part=each, cleared="true")])
-            writer = dealt.hint("rebalance", "part").write.partitionBy("part")
-        commit = self.folder.stage(writer.format("parquet").options(**plain), kind)
-        partitions = self._holders([commit])
-        if not partitions and kind == FULL:
-            rows.limit(0).write.parquet(_folder(commit.path, EMPTY))
-        self.folder.publish(commit, based_on)
-        self._schemas[commit.number], self._last_read = rows.schema, None
-        if not partitions:
-            return rows.limit(0).drop("cleared")
-        return self._current(self._scan(_Version([commit], partitions), partitions), updated=False)
-
-    def _version(self) -> _Version:
-        commits = self.folder.live()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        partitions = {}
-        for name, holders in self._holders(commits).items():
-            rewrites = [index for index, commit in enumerate(holders) if commit.kind != DELTA]
-            partitions[name] = holders[max(rewrites, default=0) :]
-        return _Version(commits, partitions)
-
-    def _holders(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
-        """By partition, those of the ``commits`` that wrote to it."""
-        by_number = {commit.number: commit for commit in commits}
-        numbers = "{" + ",".join(map(str, by_number)) + "}"
-        pattern = f"{filesystem.escape(self.folder.path)}/commit_no={numbers}/commit_kind=*/part*"
-        entries = filter(None, map(_ENTRY.fullmatch, filesystem.glob(self.spark, pattern)))
-        holders: dict[str, list[Commit]] = {}
-        for number, name in sorted({(int(entry[1]), entry[2] or "") for entry in entries}):
-            holders.setdefault(name, []).append(by_number[number])
-        return holders
-
-    def _scan(self, version: _Version, wanted: Collection[str]) -> DataFrame:
-        """One scan of the ``wanted`` partitions. Columns match by name, and are null if absent."""
-        partitions = version.partitions
-        samples = {c.number: _folder(c.pattern, n) for n in partitions for c in partitions[n]}
-        reader = self.spark.read.schema(self._schema(samples))
-        paths = [_folder(commit.pattern, name) for name in wanted for commit in partitions[name]]
-        rows = reader.option("basePath", self.folder.path).parquet(*paths or samples.values())
-        return rows.where(one_of("part", sorted(wanted))) if len(wanted) < len(partitions) else rows
-
-    def _schema(self, samples: Mapping[int, str]) -> StructType:
-        """The columns in a folder of each commit, in the order of the oldest, and bookkeeping."""
-        numbers = sorted(samples)
-        for group in (numbers[:1], numbers[1:]):
-            if unknown := [number for number in group if number not in self._schemas]:
-                found = self.spark.read.parquet(*map(samples.get, unknown), mergeSchema=True)
-                self._schemas |= dict.fromkeys(unknown, found.schema)
-        fields = [*(field for number in numbers for field in self._schemas[number]), *_BOOKKEEPING]
-        return StructType(list({field.name: field for field in fields}.values()))
-
-
-def _folder(commit_path: str, partition: str) -> str:
-    return f"{commit_path}/part={partition}" if partition else commit_path
+            found = filesystem.glob(self.spark, f"{filesystem.escape(path)}/part=*")
+            names = [each.rpartition("=")[2] for each in found]
+
+        added, peaks = dict.fromkeys(names, [folder]), dict(version.peaks)
+        peaks |= {n: max(p, peaks.get(n, p)) for n, p in measured().items() if p is not None}
+        both = {name: [*kept.get(name, ()), *added.get(name, ())] for name in {**kept, **added}}
+        columns = {**version.columns, **own} if kept else own
+        partitions = {name: folders for name, folders in both.items() if folders}
+        self.versions.publish(Version(version.number + 1, partitions, columns, peaks))
+        self._last_read = None
+        return _visible(self._scan(own, added), own)
+
+    def _scan(self, columns: Mapping[str, str], partitions: Partitions) -> DataFrame:
+        """One scan of the ``partitions``. Columns match by name, and are null where absent."""
+        schema, paths = columns | _BOOKKEEPING, map(filesystem.escape, self._folders(partitions))
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*paths) if partitions else empty_table(self.spark, schema)
+
+    def _folders(self, partitions: Partitions) -> list[str]:
+        parts = ((folder, name) for name, folders in partitions.items() for folder in folders)
+        return [f"{self.path}/{folder}" + (name and f"/part={name}") for folder, name in parts]
+
+
+def _visible(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return select(rows.where("cleared IS NULL"), *map(quoted, columns))
 
 
 class LatestTable(StoredTable):
@@ -232,9 +188,9 @@ class LatestTable(StoredTable):
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Offer ``rows`` to the table without reading it. Returns the candidates written."""
-        return self._update(self._combine(rows))
+        return self._update(self._combine(rows, {}))
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def _combine(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         if self.order_by:
             return keep_latest(rows, self.keys, self.order_by)
         return rows.dropDuplicates(self.keys)
@@ -253,11 +209,12 @@ class GroupTable(StoredTable):
             rows = union_all([rows, cleared])
         return self._update(rows)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        # Only the deltas are aggregated. While they are small, the full commit is not shuffled.
-        deltas = rows.where(f"commit_kind = '{DELTA}'")
-        last_update = aggregate(deltas, self.keys, _updated="max(commit_no)")
-        return rows.join(last_update, self.keys, "left").where("commit_no >= coalesce(_updated, 0)")
+    def _combine(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        # Only the updates are aggregated. While they are small, the first write is not shuffled.
+        later = {each.rpartition("=")[2] for folders in partitions.values() for each in folders[1:]}
+        updates = rows.where(one_of("write_id", sorted(later)))
+        last_update = aggregate(updates, self.keys, _updated="max(write_no)")
+        return rows.join(last_update, self.keys, "left").where("write_no >= coalesce(_updated, 0)")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from panelcast.functions.expressions import quoted
 from panelcast.operators.relational import empty_table, require_columns, select
-from panelcast.schemas import TABLES, ddl
+from panelcast.schemas import TABLES, Schema, ddl
 from panelcast.sources import filesystem
 
 FILE_FORMATS = ("parquet", "csv")
@@ -53,12 +54,7 @@ def read_table(
     require_columns(found.columns, _REQUIRED_COLUMNS.get(name, schema), path)
     if file_format == "parquet":
         return spark.read.schema(ddl(schema)).parquet(path)
-
-    # A CSV schema applies by position, so it follows the header, which all files must share.
-    layout = {column: schema.get(column, "STRING") for column in found.columns}
-    typed = spark.read.csv(path, ddl(layout), **_CSV_OPTIONS)
-    columns = {n: quoted(n) if n in layout else f"CAST(NULL AS {t})" for n, t in schema.items()}
-    return select(typed, **columns)
+    return _typed_csv(spark.read, path, found.columns, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,10 +68,36 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Follow a folder in which Parquet files of the table ``name`` keep arriving."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    """Follow a folder in which files of the table ``name`` keep arriving; or a single file.
+
+    CSV files must share their header, and one has to be there already.
+    """
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if filesystem.is_file(spark, path):
+        # Spark only follows folders and patterns.
+        path = f"{filesystem.escape(path[:-1])}[{path[-1]}]"
+    # By default Spark skips a file that is a week older than the newest, however late it lands.
+    reader = reader.option("maxFileAge", "36500d")
+    if file_format == "parquet":
+        return reader.schema(ddl(TABLES[name])).parquet(path)
+    header = spark.read.csv(path, header=True).columns
+    require_columns(header, _REQUIRED_COLUMNS.get(name, TABLES[name]), path)
+    return _typed_csv(reader, path, header, TABLES[name])
+
+
+def _typed_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], schema: Schema
+) -> DataFrame:
+    # A CSV schema applies by position, so it follows the header, which all files must share.
+    layout = {column: schema.get(column, "STRING") for column in header}
+    typed = reader.csv(path, ddl(layout), **_CSV_OPTIONS)
+    columns = {n: quoted(n) if n in layout else f"CAST(NULL AS {t})" for n, t in schema.items()}
+    return select(typed, **columns)

@@ -19,7 +19,7 @@ from panelcast.settings import TARGETS, History, Targets
 from panelcast.sources.forecast_log import BY_AS_OF_DATE
 from panelcast.sources.layout import BY_BAR_DATE, BY_SERIES, Layout
 from panelcast.sources.stored import GroupTable, LatestTable
-from panelcast.streaming.maintained import MaintainedTable
+from panelcast.streaming.maintained import MaintainedTable, tagged, untagged
 from panelcast.workspace import materialize
 
 _FORECAST_KEY = [*LOG_KEY, "horizon"]
@@ -73,7 +73,7 @@ def settlement_events(log: DataFrame, deliveries: DataFrame, history: History) -
     A stream-stream join cannot take back a row once a correction supersedes it.
     """
     closes = clean_values(select(scan_bars(deliveries, history), *DELIVERY_KEY, "close"))
-    return union_all([select(log, logged="struct(*)"), select(closes, delivered="struct(*)")])
+    return tagged(logged=log, delivered=closes)
 
 
 class Settlements(MaintainedTable):
@@ -93,8 +93,7 @@ class Settlements(MaintainedTable):
         self.targets = targets
 
     def update(self, batch: DataFrame) -> None:
-        logged = select(batch.where("logged IS NOT NULL"), "logged.*")
-        delivered = select(batch.where("delivered IS NOT NULL"), "delivered.*")
+        logged, delivered = untagged(batch, "logged"), untagged(batch, "delivered")
         needed = [*_FORECAST_KEY, *RUN_ORDER, "last_close", "pred_for", "ret"]
         new_forecasts = self.forecasts.upsert(select(log_by_horizon(logged, self.targets), *needed))
         targeted = new_forecasts.where("pred_for IS NOT NULL")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.functions.expressions import named
 from panelcast.session import temporary_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +45,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """``frame``, and a function that gives the aggregate ``measures`` once an action has read it.
+
+    They are taken as the rows pass by, so they start no job of their own.
+    """
+    if not measures:
+        return frame, dict
+    observation = Observation()
+    return frame.observe(observation, *map(F.expr, named(measures))), lambda: observation.get
+
+
+def materialize_with(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the aggregate ``measures`` of the rows from the same job."""
+    watched, measured = observed(frame, **measures)
+    return materialize(watched), measured()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached inside the block. Lost partitions are recomputed from lineage."""

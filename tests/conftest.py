@@ -1,9 +1,11 @@
 """Fixtures shared by all tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.session import build_session
-from tests.odd_tables import write_odd_tables
+from panelcast.sources.tables import stream_table
+from tests.odd_tables import arrow_table, write_odd_tables
 
 _TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
@@ -17,7 +19,8 @@ _TEST_CONF = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    folders = ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    shared = {setting: str(tmp_path_factory.mktemp("shared")) for setting in folders}
     session = build_session("local[4]", {**_TEST_CONF, **shared})
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -29,3 +32,18 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Drops rows into a table's inbox as a new file, and returns a stream over that inbox."""
+
+    def drop(name, rows):
+        inbox = tmp_path / name
+        inbox.mkdir(exist_ok=True)
+        file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(name, rows), tmp_path / "landing")
+        (tmp_path / "landing").rename(file)
+        return stream_table(spark, name, str(inbox), files_per_batch=1)
+
+    return drop

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.schemas import TABLES, ddl
+from panelcast.sources.stored import StoredTable
 from tests.odd_tables import arrow_table
 
 
@@ -92,3 +93,22 @@ def assert_same_rows(
 
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def last_written(stored: StoredTable) -> DataFrame:
+    """The rows in the files that the last write to a stored table added."""
+    version = stored.versions.latest()
+    reader = stored.spark.read.schema(ddl(version.columns))
+    return reader.parquet(f"{stored.path}/write_no={version.number}")
+
+
+def partitions_scanned(monkeypatch: pytest.MonkeyPatch, stored: StoredTable) -> set[str]:
+    """A set that gathers the period of each partition of ``stored`` that is scanned from now on."""
+    periods, scan = set(), stored._scan
+
+    def watched(columns, partitions):
+        periods.update(name.partition("_")[0] for name in partitions)
+        return scan(columns, partitions)
+
+    monkeypatch.setattr(stored, "_scan", watched)
+    return periods

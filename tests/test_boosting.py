@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.errors import NoModelsError, NoTrainingRowsError
+from panelcast.errors import FitPausedError, NoModelsError, NoTrainingRowsError
 from panelcast.models import cohorts, inspection, per_series, pooled, residuals, totals
 from panelcast.models.params import BoostingParams, objectives_for
+from panelcast.models.progress import Progress
 from panelcast.models.scoring import predict, staged_losses
 from panelcast.settings import FEATURES, TARGETS, Targets
 from panelcast.sources import model_store
@@ -63,6 +64,7 @@ def test_models_recover_the_mean_and_the_spread(spark, bundle):
 
 def test_partitioning_merging_and_checkpoints_do_not_change_the_models(rows, monkeypatch):
     plain = pooled.train_models(rows, NEXT_DAY, BRIEF)
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
     monkeypatch.setattr(pooled, "MAX_ROWS_PER_TASK", 900)
     monkeypatch.setattr(totals, "FAN_IN", 2)
     monkeypatch.setattr(residuals, "TREES_PER_REFRESH", 1)
@@ -77,12 +79,51 @@ def test_training_survives_the_loss_of_everything_cached(spark, rows, monkeypatc
 
     undisturbed = pooled.train_models(rows, NEXT_DAY, BRIEF)
     monkeypatch.setattr(residuals, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
     monkeypatch.setattr(residuals, "total_by_key", total_after_loss)
     assert_same_models(pooled.train_models(rows, NEXT_DAY, BRIEF), undisturbed)
 
 
-@pytest.mark.parametrize("at_once", [1, 8])
-def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows, monkeypatch, at_once):
+def attempts(progress):
+    return values(progress.trees().where("model_no = 0"), "attempt", order_by="round_no")
+
+
+def test_a_fit_that_stops_resumes_to_the_same_bundle(spark, rows, bundle, tmp_path, monkeypatch):
+    path, full_size = str(tmp_path), BoostingParams(rounds=6)
+    uninterrupted = pooled.train_models(rows, NEXT_DAY, full_size)
+    model_store.save_models(spark, bundle, path)
+    with pytest.raises(FitPausedError, match="3 of 6"):
+        pooled.train_models(rows, NEXT_DAY, full_size, Progress(spark, path, 2, pause_at=3))
+    # Made-up remains of a save that was cut off.
+    remains = next((tmp_path / "_progress").iterdir()) / "_temporary"
+    remains.mkdir()
+    (remains / "part-0.parquet").write_text("half a file")
+    assert_same_models(model_store.load_models(spark, path, NEXT_DAY), bundle)
+
+    with monkeypatch.context() as patch, pytest.raises(FitPausedError):
+        patch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+        patch.setattr(residuals, "REFRESHES_PER_CHECKPOINT", 1)
+        pooled.train_models(rows, NEXT_DAY, full_size, Progress(spark, path, pause_at=4))
+    progress = Progress(spark, path)
+    resumed = pooled.train_models(rows.repartition(3), NEXT_DAY, full_size, progress)
+    assert attempts(progress) == [1, 1, 1, 2, 3, 3]
+    assert resumed.boosted == uninterrupted.boosted
+    assert {len(tree.value) for trees in resumed.boosted for tree in trees} == {31}
+
+
+def test_progress_of_other_rows_or_settings_is_left_alone(spark, rows, tmp_path):
+    with pytest.raises(FitPausedError):
+        pooled.train_models(rows, NEXT_DAY, BRIEF, Progress(spark, str(tmp_path), pause_at=1))
+    assert model_store.load_models(spark, str(tmp_path), NEXT_DAY) is None
+    corrected = rows.selectExpr("date", "features", "IF(date = '2011-01-01', 0, t1) AS t1")
+    for other, params in ((corrected, BRIEF), (rows, replace(BRIEF, seed=7))):
+        pooled.train_models(other, NEXT_DAY, params, progress := Progress(spark, str(tmp_path), 2))
+        assert attempts(progress) == [1, 1, 1]
+
+
+@pytest.mark.parametrize(("at_once", "copied_rows"), [(1, 4000), (8, 4000), (8, 2000)])
+def test_a_cohort_is_trained_as_if_no_other_rows_existed(rows, monkeypatch, at_once, copied_rows):
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", copied_rows)
     monkeypatch.setattr(pooled, "COHORTS_AT_ONCE", at_once)
     early = "date < DATE '2013-01-01'"
     bundles = pooled.fit_cohorts(rows, {7: early, 8: "true", 9: "false"}, OBJECTIVES, BRIEF)
@@ -160,7 +201,7 @@ def test_a_bundle_loads_whole_or_not_at_all(spark, bundle, tmp_path):
 
 def test_a_series_own_models_load_alone_and_score_alike_in_sql_and_python(spark, rows, tmp_path):
     trained = per_series.train_per_series(rows, NEXT_DAY, replace(PARAMS, max_leaves=7))
-    models = model_store.save_series_models(trained, str(tmp_path))
+    models = model_store.SeriesModels(spark, str(tmp_path)).save(trained)
     latest = spark.createDataFrame(UNSEEN[:60]).selectExpr(
         "series_id", "date AS as_of_date", "1D AS last_close", "features"
     )

@@ -19,7 +19,7 @@ from panelcast.plans.quality import validate_series
 from panelcast.settings import FEATURES
 from panelcast.workspace import materialize
 from tests.odd_tables import bars, evening, weekdays
-from tests.support import assert_same_rows, frame, table, values
+from tests.support import assert_same_rows, last_written, frame, table, values
 
 BAR_KEY = "series_id STRING, date DATE"
 
@@ -137,8 +137,7 @@ def test_a_refresh_writes_only_the_rows_that_change(spark, market, tmp_path):
     for rows_written in (5, 0):
         refreshed = store.refresh(updated, update, "late").drop("added_by")
         assert_same_rows(refreshed, features.feature_table(updated.panel()))
-        written = spark.read.schema(BAR_KEY).parquet(store.table.folder.live()[-1].path)
-        assert values(written, "series_id") == ["FLAT"] * rows_written
+        assert values(last_written(store.table), "series_id") == ["FLAT"] * rows_written
 
 
 def test_a_repeated_refresh_returns_the_same_rows(spark, odd_dir, tmp_path):

@@ -1,12 +1,13 @@
 """The forecasting jobs: when they train, what they log, and how they fail."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from panelcast.errors import NoBarsError, NoTrainingRowsError
-from panelcast.jobs import daily
+from panelcast.jobs import daily, per_series
 from panelcast.jobs.alerts import record_alerts
 from panelcast.jobs.research import run_research
 from panelcast.models.params import BoostingParams
@@ -15,9 +16,10 @@ from panelcast.plans import logs
 from panelcast.plans.inputs import load_market, open_log
 from panelcast.schemas import log_schema
 from panelcast.settings import Targets
-from panelcast.sources.commits import CommitFolder
 from panelcast.sources.forecast_log import ForecastLog
-from tests.support import assert_same_rows, frame, values
+from panelcast.sources.model_store import SeriesModels
+from panelcast.sources.versions import Versions
+from tests.support import assert_same_rows, frame, last_written, values
 
 SETTINGS = daily.RunSettings(boosting=BoostingParams(rounds=1, learning_rate=0.5, max_leaves=2))
 MONDAY, TUESDAY = date(2025, 6, 23), date(2025, 6, 24)
@@ -57,7 +59,7 @@ def test_a_rerun_loads_the_models_and_replaces_its_log_rows(spark, market, model
     again = daily.run_daily(market, model_dir, log, SETTINGS)
 
     assert (first.reason, again.reason) == ("no_models", "loaded")
-    assert [commit.number for commit in CommitFolder(spark, model_dir).live()] == [1]
+    assert Versions(spark, model_dir).latest().number == 1
     assert_same_rows(again.forecasts, first.forecasts, tolerance=0)
     for run in (first, again):
         skipped = dict(values(run.skipped, "series_id", "reason"))
@@ -70,6 +72,35 @@ def test_a_rerun_loads_the_models_and_replaces_its_log_rows(spark, market, model
     assert logged == values(five_days, "series_id", "2", "price", "q90")
 
 
+def test_guards_and_counts_start_no_job_of_their_own(market, model_dir, log, monkeypatch, caplog):
+    daily.run_daily(market, model_dir, log, SETTINGS)
+    caplog.clear()
+    for action in ("collect", "count", "first", "head", "isEmpty", "take"):
+        monkeypatch.setattr(type(market.deliveries), action, lambda *_: pytest.fail("a scan"))
+    assert daily.run_daily(market, model_dir, log, SETTINGS).reason == "loaded"
+    assert re.search(r"\d+ series were skipped", caplog.text)
+    with pytest.raises(NoBarsError):
+        daily.run_daily(market.until(date(2020, 1, 1)), model_dir, log, SETTINGS)
+
+
+def test_series_train_only_when_due_and_keep_each_others_models(
+    spark, market, model_dir, log, monkeypatch
+):
+    first = per_series.run_per_series(market, model_dir, log, SETTINGS)
+    store = SeriesModels(spark, model_dir)
+    store.save(store.table.read().where("series_id = 'BUSY' AND model <> 'q50'"))
+    mended = per_series.run_per_series(market, model_dir, log, SETTINGS)
+    assert set(values(first.forecasts, "reason")) == {"no_models"}
+    assert values(mended.forecasts.where("reason <> 'loaded'"), "series_id") == ["BUSY"] * 2
+    assert values(last_written(store.table), "series_id") == ["BUSY"] * 8
+
+    monkeypatch.setattr(per_series, "train_per_series", lambda *_: pytest.fail("a fit"))
+    loaded = per_series.run_per_series(market, model_dir, log, SETTINGS)
+    assert loaded.retrained_series == 0
+    assert_same_rows(*(run.forecasts.drop("reason", "trained_on") for run in (loaded, first)))
+    assert_same_rows(loaded.skipped, first.skipped)
+
+
 def test_the_weekly_policy_follows_the_data_and_warns_of_look_ahead(market, model_dir, log, caplog):
     weekly = replace(SETTINGS, retrain="weekly")
     assert daily.run_daily(market, model_dir, log, weekly).reason == "monday"
@@ -117,7 +148,7 @@ def test_catching_up_closes_the_holes_and_keeps_the_rest(spark, odd_dir, market,
 def test_one_log_keeps_its_columns_through_import_forecast_upsert_and_settling(
     spark, odd_dir, market, model_dir, log
 ):
-    path, columns = log.table.folder.path, list(log_schema())
+    path, columns = log.table.path, list(log_schema())
     merged = logs.merge_legacy_logs(spark, odd_dir, path)
     assert_same_rows(logs.merge_legacy_logs(spark, odd_dir, path), merged, tolerance=0)
     daily.run_daily(market, model_dir, log, SETTINGS)

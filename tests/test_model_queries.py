@@ -123,6 +123,17 @@ def test_the_bundle_beats_every_constant_and_survives_saving(run, window):
         assert row.reloaded_loss == row.train_loss < row.constant_loss == best
 
 
+def test_the_full_fit_goes_on_after_a_stop_and_keeps_learning(run, window):
+    result = run(models.resume_full_training).sort_values("round_no")
+    assert len(result) == 48
+    assert set(keys(result, "train_rows", "max_leaves")) == {(len(window), 31)}
+    for (horizon, model), rows in result.groupby(["horizon", "model"]):
+        best = best_constant_loss(window[horizon], model)
+        assert keys(rows, "round_no", "attempt") == [(100 * n, 1 + (n > 3)) for n in range(1, 7)]
+        np.testing.assert_allclose(rows["constant_loss"], best)
+        assert (np.diff(rows["train_loss"]) < 0).all() and 0 < rows["train_loss"].min() < 0.9 * best
+
+
 def test_every_model_ranks_every_feature(run):
     result = run(previews.feature_importance)
     for _, rows in result.groupby(["horizon", "model"]):

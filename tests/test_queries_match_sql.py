@@ -40,6 +40,7 @@ STATEMENTS = {
     features.rolling_return_stats: features_sql.ROLLING_RETURN_STATS_SQL,
     features.forward_returns: features_sql.FORWARD_RETURNS_SQL,
     features.build_features: features_sql.FEATURES_SQL,
+    features.bucketed_features: features_sql.FEATURES_SQL,
     features.latest_features: features_sql.LATEST_FEATURES_SQL,
     features.latest_labelled_row: features_sql.LATEST_LABELLED_ROWS_SQL,
     features.refresh_features: features_sql.REFRESHED_FEATURES_SQL,
@@ -78,6 +79,7 @@ STATEMENTS = {
     log_audit.crossed_bands: log_audit_sql.CROSSED_BANDS_SQL,
     log_audit.recent_forecast_bands: log_audit_sql.RECENT_BANDS_SQL,
     log_audit.rerun_differences: log_audit_sql.RERUN_DIFFERENCES_SQL,
+    log_audit.calibrate_bands: log_audit_sql.CALIBRATED_BANDS_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.csv
@@ -14,21 +15,29 @@ from panelcast.errors import ConcurrentWriteError, MissingColumnsError, NoBarsEr
 from panelcast.functions.numeric import finite
 from panelcast.jobs import ingest
 from panelcast.operators.bars import audited_bars, scan_bars
-from panelcast.operators.log_text import accepted_rows, parse_lines
+from panelcast.operators.log_text import accepted_rows, parse_lines, split_lines
 from panelcast.operators.relational import select
 from panelcast.plans import logs
 from panelcast.plans.inputs import SNAPSHOT, open_log
 from panelcast.schemas import log_csv_schema, log_schema
+from panelcast.session import temporary_setting
 from panelcast.settings import Targets
-from panelcast.sources import stored
-from panelcast.sources.commits import DELTA
+from panelcast.sources import filesystem, stored
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.layout import BUCKETS_SETTING, Layout
-from panelcast.sources.log_csv import export_log, read_export, read_log_files
+from panelcast.sources.log_csv import export_log, read_export, read_log_lines
 from panelcast.sources.reports import report
 from panelcast.sources.tables import load_table, read_table
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, table, to_pandas, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    last_written,
+    partitions_scanned,
+    table,
+    to_pandas,
+    values,
+)
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 VERSIONS = "key STRING, version INT"
@@ -91,6 +100,10 @@ def test_an_empty_report_warns_nobody(spark, caplog):
     assert "findings" not in caplog.text
 
 
+def writes_of(paths):
+    return {int(re.search(r"write_no=(\d+)", path)[1]) for path in paths}
+
+
 def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
     numbers = stored.GroupTable(spark, str(tmp_path / "odd [name] {1}"), ["id"])
     numbers.replace(spark.range(3))
@@ -100,7 +113,7 @@ def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
 
     numbers.replace(numbers.read().where("id > 0"))
     assert values(numbers.read(), "id") == [1, 2]
-    assert [commit.number for commit in numbers.folder.superseded()] == [1, 2]
+    assert writes_of(numbers.live_folders()) == {2}
 
 
 def test_late_old_versions_lose_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
@@ -110,7 +123,7 @@ def test_late_old_versions_lose_and_compaction_changes_nothing(spark, tmp_path,
         latest = stored.LatestTable(spark, str(tmp_path), ["key"], ["version"])
         latest.upsert(frame(spark, VERSIONS, batch))
     assert values(latest.read(), "key", "version") == [("a", 2), ("b", 3)]
-    assert [commit.kind for commit in latest.folder.live()] == ["full", "delta"]
+    assert writes_of(latest.live_folders()) == {4, 5}
 
 
 def monthly_rows(spark, months, series=range(300), version=0):
@@ -132,14 +145,11 @@ def monthly(spark, tmp_path):
 
 
 def partitions_read(rows):
-    return {re.search(r"commit_no=(\d+).*part=(\w+)", file).groups() for file in rows.inputFiles()}
+    return {re.search(r"write_no=(\d+).*part=(\w+)", file).groups() for file in rows.inputFiles()}
 
 
-def test_reads_scan_only_the_partitions_of_their_keys(spark, monthly, capsys):
+def test_reads_scan_only_the_partitions_of_their_keys(spark, monthly):
     night = monthly.read(touching=monthly_rows(spark, [6]).drop("version"))
-    night.explain()
-    plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: \[part#\d+ IN \(202506_0of2,202506_1of2\)", plan)
     assert partitions_read(night) == {("1", "202506_0of2"), ("1", "202506_1of2")}
     assert night.count() == 300
 
@@ -153,19 +163,41 @@ def test_compaction_leaves_other_partitions_alone(spark, monthly, monkeypatch):
     monkeypatch.setattr(stored, "MAX_DELTAS", 2)
     for version in (1, 2):
         monthly.put(monthly_rows(spark, [6], version=version), groups=monthly_rows(spark, [5]))
-    assert {(commit, name[:6]) for commit, name in partitions_read(monthly.read())} == {
-        ("1", "202504"),
-        ("4", "202505"),
-        ("4", "202506"),
-    }
-    # Both deltas whole, and four partitions of the first commit.
-    assert ["part=" in path for path in monthly.superseded()] == [False] * 2 + [True] * 4
+    found = {(write, name[:6]) for write, name in partitions_read(monthly.read())}
+    assert found == {("1", "202504"), ("4", "202506")}
+    assert len(monthly.live_folders()) == 4
     monthly.put(monthly_rows(spark, [5], [7], version=3))
     counts = monthly.read().groupBy("date", "version").count()
     expected = [(4, 0, 300), (5, 3, 1), (6, 2, 300)]
     assert values(counts, "month(date)", "version", "count") == expected
 
 
+def test_small_updates_are_merged_without_rewriting_what_they_update(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_DELTAS", 2)
+    rows = stored.GroupTable(spark, str(tmp_path), ["series_id", "date"], Layout("date"))
+    rows.put(monthly_rows(spark, [6], range(5_000)))
+    for version in (1, 2, 3):
+        rows.put(monthly_rows(spark, [6], [0], version), groups=monthly_rows(spark, [6], [version]))
+    assert writes_of(rows.live_folders()) == {1, 6}
+    assert values(rows.read().groupBy("version").count(), "version", "count") == [(0, 4996), (3, 1)]
+
+
+def test_the_500th_update_lists_no_more_than_the_20th(spark, monthly, monkeypatch):
+    def listed_by_update(number):
+        while (version := monthly.versions.latest()).number < number - 1:
+            Path(monthly.path, version.next_folder(), "part=202506_0of2").mkdir(parents=True)
+            monthly.versions.publish(version._replace(number=version.number + 1))
+        listed, glob = [], filesystem.glob
+        with monkeypatch.context() as patch:
+            patch.setattr(filesystem, "glob", lambda *a: listed.extend(found := glob(*a)) or found)
+            reopened = stored.GroupTable(spark, monthly.path, monthly.keys, monthly.layout)
+            reopened.put(monthly_rows(spark, [6], [7], number))
+            assert reopened.versions.latest().number == number
+        return len(listed), len(reopened.compact().inputFiles())
+
+    assert listed_by_update(20) == listed_by_update(500) == (1, 6)
+
+
 @pytest.mark.parametrize("months", [[], [4]])
 def test_an_empty_or_unpartitioned_table_takes_partitioned_updates(spark, tmp_path, months):
     stored.write_snapshot(monthly_rows(spark, months, [1]), str(tmp_path))
@@ -177,16 +209,16 @@ def test_an_empty_or_unpartitioned_table_takes_partitioned_updates(spark, tmp_pa
 
 def test_a_rewrite_fails_rather_than_hide_another_writers_update(spark, monthly):
     before = monthly.read()
-    other = stored.GroupTable(spark, monthly.folder.path, monthly.keys, monthly.layout)
+    other = stored.GroupTable(spark, monthly.path, monthly.keys, monthly.layout)
     other.put(monthly_rows(spark, [7], [1]))
     with pytest.raises(ConcurrentWriteError):
         monthly.replace(before)
     assert monthly.read().count() == 901
 
-    overtaken = other.folder.stage(monthly_rows(spark, [8], [1]).write, DELTA)
+    overtaken = other.versions.latest()
     monthly.replace(monthly.read())
     with pytest.raises(ConcurrentWriteError):
-        other.folder.publish(overtaken)
+        other.versions.publish(overtaken._replace(number=overtaken.number + 1))
 
 
 def test_groups_are_replaced_whole_and_can_vanish_and_return(spark, tmp_path):
@@ -233,11 +265,28 @@ def test_settling_writes_only_what_changes(spark, tmp_path):
     deliveries = table(spark, "daily_bars", odd_tables.bars("S", [date(2025, 6, 3)]))
     for rows_written in (1, 0):
         log.settle(deliveries)
-        written = spark.read.schema("run_seq LONG").parquet(log.table.folder.live()[-1].path)
-        assert written.count() == rows_written
+        assert last_written(log.table).count() == rows_written
         assert values(log.read(), "run_seq", "actual_close_t1") == [(1, 100.0), (2, None)]
 
 
+def test_logging_and_settling_read_only_the_months_they_can_change(spark, tmp_path, monkeypatch):
+    def forecast(as_of, pred_for, run_seq):
+        keys = {"series_id": "S", "as_of_close_date": as_of, "run_seq": run_seq}
+        return {**keys, "pred_for_t5": pred_for, "last_close": 10.0}
+
+    old = [forecast(date(2024, month, 3), date(2024, month, 10), 50) for month in range(1, 13)]
+    new = forecast(date(2025, 5, 30), date(2025, 6, 6), 7)
+    ForecastLog(spark, str(tmp_path)).merge(table(spark, "forecast_log", [*old, new]))
+
+    log = ForecastLog(spark, str(tmp_path))
+    scanned = partitions_scanned(monkeypatch, log.table)
+    log.overwrite(log_rows(spark, (6, 6, log.next_run_seq())))
+    settled = log.settle(table(spark, "daily_bars", odd_tables.bars("S", [date(2025, 6, 6)])))
+    assert scanned == {"202505", "202506"}
+    assert values(settled, "run_seq", "actual_close_t5") == [(7, 100.0)]
+    assert log.next_run_seq() == 52
+
+
 def test_an_exported_log_reads_back_exactly(spark, odd_dir, tmp_path):
     lines = to_pandas(logs.export_log_csv(spark, odd_dir, store=str(tmp_path)))
     log = open_log(spark, odd_dir).read()
@@ -269,11 +318,32 @@ def test_damaged_lines_are_quarantined_with_their_reason(spark, tmp_path):
         ",2025-06-04,1.5\n"
         "2025-06-05 22:0"
     )
-    files, quarantine = read_log_files(spark, str(tmp_path)), str(tmp_path / "quarantine")
-    accepted = ingest.import_logs(files, str(tmp_path / "log"), quarantine=quarantine)
+    lines, quarantine = read_log_lines(spark, str(tmp_path)), str(tmp_path / "quarantine")
+    accepted = ingest.import_logs(lines, str(tmp_path / "log"), quarantine=quarantine)
     assert values(accepted, "series_id", "line_no", "last_close") == [("A+B 1", 2, 1.5)]
     assert dict(values(spark.read.parquet(quarantine), "line_no", "reason")) == {
         3: "invalid_as_of_close_date",
         5: "missing_date_generated",
         6: "wrong_field_count",
     }
+
+
+def test_a_large_log_is_read_by_several_tasks_with_the_same_line_numbers(spark, tmp_path):
+    # Made-up logs: a long one with blank, damaged and CRLF lines, and one of another layout.
+    sound = "2025-06-02 22:00:00,2025-06-02,{}"
+    kinds = [f"{sound}\n", "\n", "é,{}\n", f"{sound}\r\n"]
+    long = "".join(kinds[n % 7 % 4].format(n) for n in range(2, 3000))
+    contents = {
+        "LONG": f"date_generated,as_of_close_date,last_close\r\n{long}cut of",
+        "SHORT": "last_close,as_of_close_date,date_generated\n2,2025-06-02,2025-06-02 22:00:00\n",
+        "EMPTY": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        assert len(set(values(spark.read.text(str(tmp_path)), "spark_partition_id()"))) > 10
+        in_blocks = parse_lines(read_log_lines(spark, str(tmp_path))).drop("file_path")
+    cells = [{"file_path": name, "series_id": name, "content": c} for name, c in contents.items()]
+    whole = parse_lines(split_lines(table(spark, "log_files", cells))).drop("file_path")
+    assert_same_rows(in_blocks, whole, tolerance=0)
+    assert set(values(accepted_rows(in_blocks), "line_no - last_close")) == {0}
