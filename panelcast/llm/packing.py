@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import lookup, one_of, quoted
+from panelcast.functions.expressions import lookup, quoted
 from panelcast.llm import arrays
-from panelcast.llm.frames import settle
+from panelcast.llm.frames import look_up, settle
 from panelcast.llm.pretokens import character_classes, piece_offsets
-from panelcast.llm.round_robin import Rotation
+from panelcast.llm.round_robin import CREDIT_BITS, Pieces, Rotation
 from panelcast.llm.vocabulary import Vocabulary
+from panelcast.operators.ranking import with_rank
 from panelcast.operators.relational import add_columns, aggregate, select, shuffle_partitions
 
 WINDOW = 1024
-MAX_QUEUES = 64
+
+# A rotation serves this many queues without weights. More are served by rotations inside it.
+FAN_OUT = 64
 
 _PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, "
@@ -35,7 +39,7 @@ def pack_documents(
     weights: Mapping[str, float] | None = None,
     end_id: int = 0,
     source_column: str = "source",
-    max_queues: int = MAX_QUEUES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens without gaps.
 
@@ -43,8 +47,9 @@ def pack_documents(
     pseudo-random order, and deficit round-robin draws from the queues. ``weights`` gives sources
     their target share of a sequence; the other sources divide the rest by their size, so that by
     default every sequence mirrors the corpus. A source that runs dry leaves its share to the
-    others, and only the last sequence can be short. Beyond ``max_queues`` sources, the smallest
-    share one queue, as do rows without a source.
+    others, and only the last sequence can be short. Rows without a source have a queue too. Beyond
+    ``fan_out`` sources, a group of queues takes its turn as one and passes it round inside, on as
+    many levels as needed, so every source keeps its share however many there are.
 
     Per piece: ``doc_id``, ``source``, ``doc_tokens``, its ``start`` in the document, ``length``,
     ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian 32-bit integers.
@@ -55,22 +60,35 @@ def pack_documents(
     weights = dict(weights or {})
     if window < 1 or min(weights.values(), default=1) <= 0 or sum(weights.values()) > 1 + 1e-9:
         raise ValueError("window and weights must be positive, and the weights sum to at most 1")
+    if fan_out < 2:
+        raise ValueError(f"a rotation needs room for two queues, got {fan_out}")
     id_type = np.min_scalar_type(max(len(vocabulary.tokens) - 1, end_id))
     texts = select(docs, doc_id="BIGINT(doc_id)", source=quoted(source_column), text="text")
     encoded = settle(_tokenize(texts, vocabulary, end_id, id_type))
 
-    sources, totals = _queue_sizes(encoded, weights, max(max_queues, len(weights)))
-    rotation = Rotation.plan(totals, _shares(sources, totals, weights), window)
-    numbers = {source: number for number, source in enumerate(sources)}
-    queued = add_columns(encoded, queue=f"coalesce({lookup('source', numbers)}, {len(sources)})")
+    sizes = settle(aggregate(encoded, ["source"], tokens="sum(doc_tokens)"))
+    routes = _routes(sizes, sorted(weights), fan_out)
+    tokens = dict(aggregate(routes, ["turn"], tokens="sum(tokens)").collect())
+    turns = range(max([len(weights), *(turn + 1 for turn in tokens)]))
+    totals = np.array([tokens.get(turn, 0) for turn in turns], np.int64)
+    outermost = Rotation.plan(totals, _shares(totals, weights), window)
 
     def cut(batches: Batches) -> Batches:
+        @lru_cache(1_024)
+        def inner(totals: tuple[int, ...], window: int) -> Rotation:
+            return Rotation.plan(np.array(totals), np.array(totals), window)
+
         for batch in arrays.small_batches(batches, "ids"):
-            queues = batch["queue"].to_numpy()
-            for queue in np.unique(queues):
-                yield _cut_queue(batch.filter(queues == queue), queue, rotation, window, id_type)
+            edges = arrays.run_offsets(batch["number"].to_numpy())
+            for own in (batch[first:end] for first, end in zip(edges, edges[1:])):
+                route = [(outermost, own["turn"][0].as_py())]
+                for step in own["inside"][0].as_py():
+                    rotation, turn = route[-1]
+                    per_cycle = max(int(rotation.quantum[0, turn]) >> CREDIT_BITS, 1)
+                    route.append((inner(tuple(step["totals"]), per_cycle), step["turn"]))
+                yield _cut_queue(own, route, window, id_type)
 
-    return _line_up(queued).mapInArrow(cut, _PIECE_SCHEMA)
+    return _line_up(encoded, routes.drop("tokens")).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -113,47 +131,69 @@ def _tokenize(
     return texts.mapInArrow(tokenize, "doc_id long, source string, doc_tokens long, ids binary")
 
 
-def _queue_sizes(
-    encoded: DataFrame, weights: Mapping[str, float], limit: int
-) -> tuple[list[str], np.ndarray]:
-    """The sources with a queue of their own, and the tokens per queue. The last takes the rest."""
-    sizes = settle(aggregate(encoded, ["source"], tokens="sum(doc_tokens)"))
-    order = (F.expr(one_of("source", weights)).desc(), F.desc("tokens"), "source")
-    own = dict(sorted(sizes.where("source IS NOT NULL").orderBy(*order).take(limit)))
-    (everything,) = aggregate(sizes, [], tokens="coalesce(sum(tokens), 0)").first()
-    return list(own), np.array([*own.values(), everything - sum(own.values())], dtype=np.int64)
-
+def _routes(sizes: DataFrame, weighted: Sequence[str], fan_out: int) -> DataFrame:
+    """Each source's ``number``, its ``turn`` in the outermost rotation, and the way ``inside``.
 
-def _shares(sources: list[str], totals: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
-    given = np.array([*(weights.get(source, 0.0) for source in sources), 0.0])
+    That lists, from the outside in, its turn in each further rotation and the tokens of all queues
+    there. The ``weighted`` sources have the first turns to themselves.
+    """
+    direct = "CAST(array() AS ARRAY<STRUCT<turn: BIGINT, totals: ARRAY<BIGINT>>>)"
+    first_turns = lookup("source", {source: turn for turn, source in enumerate(weighted)})
+    sizes = add_columns(sizes, turn=f"BIGINT({first_turns})", inside=direct)
+    others = sizes.where("turn IS NULL")
+    ranked = with_rank(add_columns(others, everything="0"), "everything", ["source"])
+    kept, queues = ["source", "tokens", "rank"], others.count()
+    routes = select(ranked, *kept, "inside", turn="rank - 1")
+    while queues > fan_out:
+        members = aggregate(routes, ["turn"], tokens="sum(tokens)")
+        group, in_order = f"turn DIV {fan_out}", "sort_array(collect_list(struct(turn, tokens)))"
+        groups = aggregate(add_columns(members, ring=group), ["ring"], totals=f"{in_order}.tokens")
+        grouped = look_up(add_columns(routes, ring=group), groups, "ring", "source")
+        inside = f"array_prepend(inside, struct(turn % {fan_out} AS turn, totals))"
+        routes = settle(select(grouped, *kept, inside=inside, turn="ring"))
+        queues = math.ceil(queues / fan_out)
+    shared = ["source", "tokens", "inside"]
+    first = select(sizes.where("turn IS NOT NULL"), *shared, "turn", number="-turn")
+    return first.union(select(routes, *shared, turn=f"turn + {len(weighted)}", number="rank"))
+
+
+def _shares(totals: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
+    given = np.zeros(len(totals))
+    given[: len(weights)] = [weights[source] for source in sorted(weights)]
     others = np.where(given > 0, 0, totals)
     # Sources for which no share is left still have to be emptied, after the others.
     left = max(1 - given.sum(), 1e-9)
     return given + left * others / max(others.sum(), 1)
 
 
-def _line_up(queued: DataFrame) -> DataFrame:
-    """Add ``ahead``, the number of tokens before a document in its queue.
+def _line_up(encoded: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add its source's route to each document, and ``ahead``, the tokens before it in its queue.
 
     Each queue is cut into lanes by the leading bits of its sort key, so that no task sees a whole
     source and the order does not depend on the number of lanes.
     """
+    queued = add_columns(encoded, queue="struct(source)")
+    routes = add_columns(routes, queue="struct(source)").drop("source")
     lane_bits = shuffle_partitions(queued).bit_length()
     laned = add_columns(queued, lane=f"shiftright(xxhash64(doc_id), {64 - lane_bits})")
     lanes = aggregate(laned, ["queue", "lane"], tokens="sum(doc_tokens)")
     before_lane = "sum(tokens) OVER (PARTITION BY queue ORDER BY lane) - tokens"
     in_lane = """sum(doc_tokens) OVER (PARTITION BY queue, lane
         ORDER BY xxhash64(doc_id), doc_id, source, ids ROWS UNBOUNDED PRECEDING) - doc_tokens"""
-    placed = laned.join(select(lanes, "queue", "lane", before=before_lane), ["queue", "lane"])
+    routed = select(lanes, "queue", "lane", before=before_lane).join(routes, "queue")
+    placed = laned.join(routed, ["queue", "lane"])
     return add_columns(placed, ahead=f"before + {in_lane}")
 
 
 def _cut_queue(
-    docs: pa.RecordBatch, queue: int, rotation: Rotation, window: int, id_type: np.dtype
+    docs: pa.RecordBatch, route: Sequence[tuple[Rotation, int]], window: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     """The pieces of some documents of one queue, in the order of their tokens."""
-    visits = rotation.place(queue, docs["ahead"].to_numpy(), docs["doc_tokens"].to_numpy())
-    pieces = visits.cut_at_multiples(window)
+    lengths, numbers = docs["doc_tokens"].to_numpy(), np.arange(len(docs))
+    pieces = Pieces(numbers, np.zeros_like(lengths), lengths, docs["ahead"].to_numpy())
+    for rotation, turn in reversed(route):
+        pieces = pieces.through(rotation, turn)
+    pieces = pieces.cut_at_multiples(window)
     ids = arrays.bytes_of(docs["ids"])[0].view(id_type).astype("<u4")
     return pa.record_batch(
         {

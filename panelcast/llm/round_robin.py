@@ -30,6 +30,12 @@ class Pieces(NamedTuple):
     length: np.ndarray
     position: np.ndarray
 
+    def through(self, rotation: Rotation, queue: int) -> Pieces:
+        """The same tokens after the stream that they lie in has waited in ``queue``."""
+        outer = rotation.place(queue, self.position, self.length)
+        inner = outer.document
+        return outer._replace(document=self.document[inner], start=self.start[inner] + outer.start)
+
     def cut_at_multiples(self, window: int) -> Pieces:
         """The same tokens, in pieces that cross no border between windows."""
         end = self.position + self.length

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm.packing import assemble_sequences, pack_documents
+from panelcast.llm.packing import FAN_OUT, assemble_sequences, pack_documents
 from panelcast.llm.round_robin import CREDIT_BITS, Rotation, quanta
 from panelcast.session import temporary_setting
 from tests.llm.support import ODD_TEXTS, prose
@@ -95,16 +95,36 @@ def test_every_sequence_holds_the_target_mixture(spark, weights):
         assert np.abs(errors.cumsum()).max() <= 3
 
 
+def test_each_of_500_sources_keeps_its_share_as_in_a_sequential_pass(spark):
+    sources = [f"host{number:03}" for number in range(500)]
+    rows = [(n, text, sources[n % 500]) for n, text, _ in corpus([None], 700)]
+    pieces = pack_documents(frame(spark, SCHEMA, rows), both(TOKENIZER_FILE)[0]).collect()
+    assert_whole(pieces, rows, 1024)
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    stream = np.repeat([int(p.source[4:]) for p in in_order], [p.length for p in in_order])
+
+    totals = np.bincount(stream)
+    groups = np.split(totals, range(FAN_OUT, 500, FAN_OUT))
+    sizes = np.array(list(map(sum, groups)))
+    inner = list(map(serve_one_by_one, groups, groups, quanta(sizes, 1024) >> CREDIT_BITS))
+    outer = serve_one_by_one(sizes, sizes, 1024)
+    assert stream.tolist() == [group * FAN_OUT + inner[group][n][0] for group, n in outer]
+    for source, total in enumerate(totals):
+        ahead = np.cumsum((stream == source) - total / len(stream))[1023::1024]
+        assert np.abs(np.diff(ahead)).max() <= 3
+        assert np.abs(ahead).max() <= 1024 * total / len(stream) + 2
+
+
 def test_odd_rows_are_packed_whole_and_alike_in_any_layout(spark):
     rows = corpus([None, "", "it's", "d", "e"], 40)
     rows += [(n, text, "d") for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, "no id", "e"), (99, "long " * 30_000, "e")]
     docs = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS ids", "2 AS queue", "3 AS start")
     vocabulary = both(TOKENIZER_FILE)[0]
-    pieces = pack_documents(docs, vocabulary, max_queues=3).collect()
+    pieces = pack_documents(docs, vocabulary, fan_out=2).collect()
     assert_whole(pieces, rows, 1024)
     with temporary_setting(spark, "spark.sql.shuffle.partitions", "19"):
-        again = pack_documents(docs.repartition(3), vocabulary, max_queues=3).collect()
+        again = pack_documents(docs.repartition(3), vocabulary, fan_out=2).collect()
     assert Counter(again) == Counter(pieces)
 
 
