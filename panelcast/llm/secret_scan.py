@@ -26,20 +26,23 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "entropy")
 
-# Character classes from narrow to wide: the pattern, the size of the alphabet, and the share of
-# the greatest possible entropy from which a window counts as random.
+# Character classes: the pattern of a run, the size of the alphabet, and the share of the greatest
+# possible entropy from which a window counts as random.
 CHARACTER_CLASSES = (
-    (r"[0-9a-f]+|[0-9A-F]+", 16, 0.75),
-    (r"[0-9a-z]+|[0-9A-Z]+=*", 36, 0.80),
-    (r".+", 64, 0.84),
+    (r"[0-9a-f]+", 16, 0.75),
+    (r"[0-9A-F]+", 16, 0.75),
+    (r"[0-9a-z]+", 36, 0.80),
+    (r"[0-9A-Z]+=*", 36, 0.80),
+    (r"\S+", 64, 0.84),
 )
 
-# Strings that can look random but are no secrets. A candidate is dropped if one is found in it.
+# Stretches of a candidate that can look random but are no secrets: numbers and dates, UUIDs,
+# integrity hashes of published files, stand-ins, and identifiers or paths made of words.
 ALLOW_LIST = (
-    r"^[0-9+/_-]+$",  # numbers and dates
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
-    r"^sha(?:1|256|384|512)-",  # integrity hashes of published files
-    r"(?i:example|placeholder|changeme|abcdefgh|01234567|xxxxxx)",  # stand-ins
+    r"^[0-9+/_-]+$",
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"^sha(?:1|256|384|512)-.*",
+    r"(?<![^\W_])[^\W_]*(?i:example|placeholder|changeme|abcdefgh|01234567|xxxxxx)[^\W_]*",
     r"^(?:[A-Za-z][a-z]{2,}(?![a-z])|[A-Z]{2,}(?![^\W_])|[a-z]{0,2}[0-9]{0,4}(?:[+/_-]|$))+$",
 )
 
@@ -85,8 +88,9 @@ class SecretScanner:
     """What counts as a secret.
 
     Candidates for the entropy test are runs of at least ``min_length`` base64 characters. The
-    ``allow_list`` holds regular expressions and suppresses only such candidates, never a match of
-    the fixed patterns. Its last default entry accepts identifiers and paths made of words.
+    window slides over each character class's own runs in them, so a prefix does not hide a key. The
+    ``allow_list`` holds regular expressions. They suppress only the stretch of a candidate that
+    they match, and never a match of the fixed patterns.
     """
 
     min_length: int = 20
@@ -119,20 +123,29 @@ class SecretScanner:
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def _random_stretches(self, candidate: str, offset: int) -> list[Span]:
-        """The parts of ``candidate`` that are covered by windows of high entropy for its class."""
-        if any(re.search(allowed, candidate) for allowed in self.allow_list):
-            return []
-        _, alphabet, share = next(c for c in CHARACTER_CLASSES if re.fullmatch(c[0], candidate))
-        window = min(self.window, len(candidate))
-        threshold = share * math.log2(min(alphabet, window))
+        """The parts of ``candidate`` that are covered by windows of high entropy."""
         stretches: list[Span] = []
-        for start, entropy in enumerate(window_entropies(candidate, window), offset):
-            if entropy >= threshold:
-                continues = stretches and start <= stretches[-1].end
-                first = stretches.pop().start if continues else start
-                stretches.append(Span("entropy", first, start + window, first))
+        for start, end in sorted(self._random_windows(candidate, offset)):
+            if stretches and start <= stretches[-1].end:
+                start, end = stretches[-1].start, max(end, stretches.pop().end)
+            stretches.append(Span("entropy", start, end, start))
         return stretches
 
+    def _random_windows(self, candidate: str, offset: int) -> Iterator[tuple[int, int]]:
+        for allowed in self.allow_list:
+            candidate = re.sub(allowed, lambda match: " " * len(match[0]), candidate)
+        for pattern, alphabet, share in CHARACTER_CLASSES:
+            for run in re.finditer(pattern, candidate):
+                if len(run[0]) < self.min_length or self._allows(run[0]):
+                    continue
+                window = min(self.window, len(run[0]))
+                threshold = share * math.log2(min(alphabet, window))
+                entropies = enumerate(window_entropies(run[0], window), offset + run.start())
+                yield from ((at, at + window) for at, entropy in entropies if entropy >= threshold)
+
+    def _allows(self, run: str) -> bool:
+        return any(re.fullmatch(allowed, run) for allowed in self.allow_list)
+
 
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0

@@ -3,17 +3,25 @@
 import base64
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelcast.llm.secret_scan import SecretScanner, scan_secrets, window_entropies
+from panelcast.llm.secret_scan import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    SecretScanner,
+    scan_secrets,
+    window_entropies,
+)
 from tests.llm.support import ODD_TEXTS, documents, plan_of
 from tests.support import values
 
 HEX = "9f3b7a1c5e8d2046bb17c9e0a4f6d385"
+UUID = "123e4567-e89b-12d3-a456-426614174000"
 RANDOM = "q7Zk2Lw9Xv4Rb8Nc1Tj6Hy3Md5Gs0PfAe"
 
 
@@ -60,6 +68,55 @@ def test_nearly_all_random_keys_are_found_unless_allowed():
     assert not any(map(SecretScanner(allow_list=(".{40}",)).scan, keys))
 
 
+@pytest.mark.parametrize("prefix", ["key_", "sk-", "/example/", f"{UUID}/"])
+def test_neither_a_prefix_nor_an_allowed_neighbour_hides_a_key(prefix):
+    rng = random.Random(1)
+    for encode, size in ((base64.b16encode, 20), (base64.b64encode, 30)):
+        keys = (encode(rng.randbytes(size)).decode() for _ in range(300))
+        found = [SecretScanner().scan(prefix + key) for key in keys]
+        assert sum(any(span.end >= len(prefix) + 32 for span in spans) for spans in found) >= 294
+
+
+def plain_scan(text: str) -> list[tuple[str, int, int]]:
+    """All spans, with every window counted afresh and every character marked on its own."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *match.span()) for match in assigned if len(match[2]) >= 8]
+    for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
+        spans += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+
+    random_at = [False] * len(text)
+    for candidate in re.finditer("[A-Za-z0-9+/_-]{20,}={0,2}", text):
+        allowed = (m for pattern in ALLOW_LIST for m in re.finditer(pattern, candidate[0]))
+        hidden = {place for match in allowed for place in range(*match.span())}
+        visible = "".join(" " if n in hidden else c for n, c in enumerate(candidate[0]))
+        for pattern, alphabet, share in CHARACTER_CLASSES:
+            for run in re.finditer(pattern, visible):
+                size, first = min(32, len(run[0])), candidate.start() + run.start()
+                if size < 20 or any(re.fullmatch(each, run[0]) for each in ALLOW_LIST):
+                    continue
+                for start in range(first, first + len(run[0]) - size + 1):
+                    shares = [n / size for n in Counter(text[start : start + size]).values()]
+                    entropy = -sum(p * math.log2(p) for p in shares)
+                    if entropy >= share * math.log2(min(alphabet, size)):
+                        random_at[start : start + size] = [True] * size
+    known = {place for _, start, end in spans for place in range(start, end)}
+    marks = re.finditer("1+", "".join("01"[flag] for flag in random_at))
+    spans += [("entropy", *m.span()) for m in marks if not known >= set(range(*m.span()))]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def test_all_spans_equal_a_plain_scan():
+    rng, kinds = random.Random(2), Counter()
+    parts = [HEX, HEX.upper(), RANDOM, RANDOM[:12], UUID, "AKIA", "Token = '", "api_key:"]
+    parts += ["example", "sha256-", "word", "LongWords", "2024", *"  //__-é"]
+    for _ in range(500):
+        text = "".join(rng.choices(parts, k=8))
+        assert [span[:3] for span in SecretScanner().scan(text)] == plain_scan(text), text
+        kinds.update(span[0] for span in plain_scan(text))
+    assert len(kinds) == 4 and min(kinds.values()) > 3
+
+
 def test_odd_rows_are_redacted_in_place(spark):
     long = "word " * 200_000
     rows = [*enumerate(ODD_TEXTS), *[(None, f'{long}token: "{HEX}.x" and {RANDOM}')] * 2]
