@@ -14,12 +14,16 @@ from panelcast.llm.frames import let
 # Common given names by script and gender. A name is replaced by another one of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Jane Jennifer Jessica "
-        "Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sofia Sophie Susan Ursula"
+        "Alice Amanda Amy Angela Anna Barbara Betty Camille Carmen Catherine Charlotte Claire "
+        "Deborah Dorothy Elena Elizabeth Emily Emma Hannah Helen Isabel Jane Jennifer Jessica "
+        "Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie Mary Michelle Nancy Olivia "
+        "Patricia Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan Ursula"
     ),
     ("latin", "male"): (
-        "Antonio Bob Carlos Charles Daniel David Hans Jacques James Javier John Joseph Juan Klaus "
-        "Louis Lukas Mark Michael Miguel Paul Peter Pierre Richard Robert Thomas William Wolfgang"
+        "Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David Donald Edward "
+        "George Hans Henry Jacques James Jason Javier John Joseph Joshua Juan Kenneth Kevin Klaus "
+        "Louis Lukas Mark Matthew Michael Miguel Paul Peter Pierre Richard Robert Ronald Stephen "
+        "Steven Thomas Timothy William Wolfgang"
     ),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
@@ -27,11 +31,12 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
-
-# Lower-case words that can stand before a surname.
-PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van der", "von", "von der")
+# Typical endings of given names, by script and gender, for the surrogates of unlisted ones.
+GIVEN_ENDINGS = {
+    "Latin": {"female": "ina", "male": "bert"},
+    "Cyrillic": {"female": "ина", "male": "ей"},
+    "Greek": {"female": "ία", "male": "ος"},
+}
 
 # Surname endings that show a gender, and are therefore kept.
 GENDERED_ENDINGS = "ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου"
@@ -63,7 +68,8 @@ STRUCTURED_KINDS = {
     # Only public addresses, in 2000::/3, can point to a person.
     "ipv6": f"[23][0-9A-Fa-f]{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
     "ipv4": rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
-    "card": "[0-9]{15,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    # A bare number needs the first digit of a card issuer, which time stamps do not have.
+    "card": "[2-6][0-9]{14,18}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": (
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
@@ -73,29 +79,15 @@ STRUCTURED_KINDS = {
 _NUMBER_KINDS = ("card", "ssn", "phone")
 _NATIONAL_DIGITS = 10
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}{0,30}+(?:-\p{Lu}\p{L}{1,30}+)?"
+# The borders of a word.
+START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 
-def mention_pattern(text: str, given_names: Iterable[str]) -> str:
-    """A regular expression for all mentions in ``text``.
-
-    A person is recognised by a title, or by a known given name before a surname. The name runs on
-    for up to four capitalised words, across initials and particles, which stay as they are. Each
-    of those words then counts wherever it stands in that text, also on its own.
-    """
-    title = rf"(?:{'|'.join(TITLES.split())})\.? "
-    given = f"(?:{'|'.join(given_names)}) "
-    part = rf"(?!{title})(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) )?{_NAME}"
-    person = rf"(?=\p{{Lu}}){_START}(?:(?:{title}){{1,3}}|(?={given})){part}(?: {part}){{0,3}}"
-    people = f"regexp_extract_all({text}, {literal(person + _END)}, 0)"
-    named = f"filter({people}, person -> size(array_distinct(split(person, ' '))) > 1)"
-    untitled = literal(f"{_START}(?!{title}){_NAME}")
-    parts = f"regexp_extract_all(array_join({named}, ' '), {untitled}, 0)"
-    names = f"nullif(array_join(reverse(array_sort(array_distinct({parts}))), '|'), '')"
+def mention_pattern(*others: str) -> str:
+    """A constant regular expression for all structured mentions, and for the words ``others``."""
     email, iban, *numbers = STRUCTURED_KINDS.values()
-    structured = literal(f"{_START}(?:{email}|{iban}|(?=[0-9+(])(?:{'|'.join(numbers)})")
-    return f"concat(concat_ws('|', {structured}, {names}), {literal(')' + _END)})"
+    kinds = [email, iban, f"(?=[0-9+(])(?:{'|'.join(numbers)})", *others]
+    return literal(f"{START}(?:{'|'.join(kinds)}){END}")
 
 
 def kind_of(mention: str) -> str:
@@ -112,12 +104,12 @@ def identity_of(kind: str, mention: str) -> str:
         WHEN {one_of(kind, _NUMBER_KINDS)} THEN {digits} ELSE lower({mention}) END"""
 
 
-def invent(kind: str, identity: str, seed: str, extra: int) -> str:
+def invent(kind: str, identity: str, gender: str, seed: str, extra: int) -> str:
     """An identity of the same kind and shape, drawn from ``seed`` and ``extra`` characters longer.
 
     Addresses keep their top-level domain, cards their first digit, bank accounts their country,
     both with valid check digits, and surnames their script, their pattern of vowels and an ending
-    that shows a gender.
+    that shows a gender. A given name whose ``gender`` is known gets an ending that shows it.
     """
 
     def scramble(template: str, alphabets: Iterable[tuple[str, str]] = ALPHABETS) -> str:
@@ -143,11 +135,18 @@ def invent(kind: str, identity: str, seed: str, extra: int) -> str:
     domestic = f"upper({scramble(f'substr({identity}, 5) || {digits}')})"
     iban = f"{country} || {_iban_check_digits(country, 'domestic')} || domestic"
     network = scramble(f"substr({identity}, 2) || {digits}", _HEX_ALPHABET)
+    given = " ".join(
+        f"WHEN {gender} = '{own}' AND {identity} RLIKE {_of_script(script)} THEN '{ending}'"
+        for script, endings in GIVEN_ENDINGS.items()
+        for own, ending in endings.items()
+    )
+    stem = scramble(f"{letters} || left({identity}, greatest(length({identity}) - 3, 3))")
+    surname = scramble_before("|".join([*GENDERED_ENDINGS.split(), ""]))
     return f"""CASE {kind}
         WHEN 'iban' THEN {let("domestic", domestic, iban)}
         WHEN 'ipv6' THEN left({identity}, 1) || {network}
         WHEN 'email' THEN {scramble_before("[.][^.]+")}
-        WHEN 'name' THEN {scramble_before("|".join([*GENDERED_ENDINGS.split(), ""]))}
+        WHEN 'name' THEN coalesce(concat({stem}, CASE {given} END), {surname})
         WHEN 'ipv4' THEN concat_ws('.', {octets}) || {scramble(digits)}
         WHEN 'card' THEN {let("account", account, f"account || {_luhn_digit('account')}")}
         ELSE {scramble(f"{identity} || {digits}")} END"""
@@ -166,6 +165,10 @@ def spell_like(kind: str, mention: str, identity: str, surrogate: str) -> str:
         WHEN {mention} <> lower({mention}) THEN initcap({surrogate}) ELSE {surrogate} END"""
 
 
+def _of_script(name: str) -> str:
+    return literal(rf"^\p{{Is{name}}}")
+
+
 def _map_characters(text: str, expression: str) -> str:
     """``text`` with each character ``c``, at index ``i``, replaced by ``expression``."""
     return f"array_join(transform(split({text}, ''), (c, i) -> {expression}), '')"

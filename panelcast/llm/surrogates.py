@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.expressions import literal, literals, one_of
 from panelcast.llm import entities
 from panelcast.llm.frames import look_up, settle
+from panelcast.llm.names import NAME_WORD, CorpusNames
 from panelcast.operators.relational import add_columns, aggregate, select, union_all
 
 # After so many collisions in a row a format counts as used up, and surrogates grow by a character.
 ATTEMPTS_PER_LENGTH = 6
 
+_ENTITY = ("kind", "identity", "gender")
 _ROW_KEY = "unhex(sha2(concat_ws(':', coalesce(STRING(doc_id), ''), text), 256))"
 
 
@@ -44,6 +46,8 @@ def assign_surrogates(
 ) -> DataFrame:
     """A distinct ``surrogate`` for each ``kind`` and ``identity`` in ``found``.
 
+    If ``found`` has a ``gender``, that must be the same in all rows of an identity.
+
     A drawn value is refused if it is a real value of the corpus or already given out. If several
     entities draw the same value, the smallest keeps it. The others draw again. Each attempt reads
     ``found`` and writes one checkpoint.
@@ -54,17 +58,18 @@ def assign_surrogates(
     first = "row_number() OVER (PARTITION BY kind, surrogate ORDER BY identity NULLS FIRST) = 1"
     won = f"{one_of('identity', swaps)} OR {first} AND NOT {one_of('surrogate', swaps)}"
 
-    pending, assigned = found.select("kind", "identity").distinct(), []
+    gender = "gender" if "gender" in found.columns else "STRING(NULL)"
+    pending, assigned = select(found, "kind", "identity", gender=gender).distinct(), []
     taken = [select(pending, "kind", surrogate="identity")]
     for attempt in itertools.count():
         inner, outer = (literal(_keyed(key, f"{part}:{attempt}")) for part in ("inner", "outer"))
         seed = f"sha2({outer} || sha2(concat_ws(':', {inner}, kind, identity), 256), 256)"
-        invented = entities.invent("kind", "identity", "seed", attempt // ATTEMPTS_PER_LENGTH)
+        invented = entities.invent(*_ENTITY, "seed", attempt // ATTEMPTS_PER_LENGTH)
         draw = f"coalesce({swapped}, {invented})"
-        drawn = select(add_columns(pending, seed=seed), "kind", "identity", surrogate=draw)
+        drawn = select(add_columns(pending, seed=seed), *_ENTITY, surrogate=draw)
         claims = add_columns(union_all([drawn, *taken]), won=won)
         tried = settle(claims.where("identity IS NOT NULL"))
-        assigned.append(tried.where("won").drop("won"))
+        assigned.append(tried.where("won").drop("won", "gender"))
         taken.append(assigned[-1].drop("identity"))
         pending = tried.where("NOT won")
         if not pending.count():
@@ -77,38 +82,50 @@ def replace_personal_data(
     """Rewrite ``text``, and add ``entities``: the ``(kind, surrogate)`` of each mention in order.
 
     Names, e-mail and IP addresses, IBANs, and phone, card and social security numbers are replaced.
+    A name that is recognised anywhere is replaced everywhere; see :mod:`~panelcast.llm.names`.
     ``given_names`` holds names separated by spaces, per script and gender. The result depends only
     on ``key`` and the corpus. Whoever has the key, or the query plans, can test guesses about the
     originals, so keep both private.
 
-    Texts of any length are rewritten whole; null texts and texts without personal data stay as
+    Texts are rewritten whole, in linear time; null texts and texts without personal data stay as
     they are. Every row is returned, also repeated ones and those without a ``doc_id``. Other
     columns pass through, except that ``entities`` replaces a column of that name.
     """
     if not key:
         raise ValueError("the surrogate key must not be empty")
-    pattern = entities.mention_pattern("text", " ".join(given_names.values()).split())
-    searched = select(docs, row_key=_ROW_KEY, found=f"regexp_extract_all(text, {pattern}, 0)")
-    # Exploding an outer list keeps Spark from repeating the search in a filter for empty lists.
-    spelled = select(searched, "row_key", "posexplode_outer(found) AS (place, mention)")
-    typed = add_columns(spelled.where("mention IS NOT NULL"), kind=entities.kind_of("mention"))
-    mentions = settle(add_columns(typed, identity=entities.identity_of("kind", "mention")))
+    names = CorpusNames(docs, " ".join(given_names.values()).split())
+    pattern = entities.mention_pattern(*[NAME_WORD] * bool(names.count))
+    found, between = f"regexp_extract_all(text, {pattern}, 0)", f"split(text, {pattern})"
+    mentions = _mentions(docs, found, between if names.count else "array('')")
+    mentions = settle(names.confirm(mentions) if names.count else mentions.drop("before"))
 
     entity = "struct(kind, identity)"
     surrogates = select(assign_surrogates(mentions, key, given_names), "surrogate", entity=entity)
     replaced = look_up(add_columns(mentions, entity=entity), surrogates, "entity", "row_key")
     spelling = entities.spell_like("kind", "mention", "identity", "surrogate")
     in_order = f"sort_array(collect_set(struct(place, kind, {spelling} AS surrogate)))"
-    listed = f"transform({in_order}, e -> struct(e.kind, e.surrogate))"
-    per_row = aggregate(replaced, ["row_key"], entities=listed)
+    per_row = aggregate(replaced, ["row_key"], entities=in_order)
 
     keyed = select(docs.drop("entities"), doc="struct(*)", row_key=_ROW_KEY)
     joined = select(keyed.join(per_row, "row_key", "left"), "doc.*", "entities")
-    between = f"split(text, {pattern})"
-    pieces = f"zip_with({between}, entities, (kept, e) -> concat_ws('', kept, e.surrogate))"
+    skipped = "array_repeat(STRING(NULL), e.place - coalesce(get(entities, n - 1).place, -1) - 1)"
+    by_place = f"flatten(transform(entities, (e, n) -> array_append({skipped}, e.surrogate)))"
+    written = f"zip_with({found}, {by_place}, (old, new) -> coalesce(new, old))"
+    pieces = f"zip_with({between}, {written}, (kept, mention) -> concat_ws('', kept, mention))"
+    listed = "transform(entities, e -> struct(e.kind, e.surrogate))"
     return joined.withColumns(
         {
             "text": F.expr(f"IF(entities IS NULL, text, array_join({pieces}, ''))"),
-            "entities": F.expr("coalesce(entities, array())"),
+            "entities": F.expr(f"coalesce({listed}, array())"),
         }
     )
+
+
+def _mentions(docs: DataFrame, found: str, between: str) -> DataFrame:
+    """A row for each of a text's ``found`` mentions, with what stands ``before`` it."""
+    searched = select(docs, row_key=_ROW_KEY, found=found, between=between)
+    # Exploding an outer list keeps Spark from repeating the search in a filter for empty lists.
+    spelled = select(searched, "row_key", "posexplode_outer(arrays_zip(found, `between`))")
+    placed = select(spelled, "row_key", place="pos", mention="col.found", before="col.between")
+    typed = add_columns(placed.where("mention IS NOT NULL"), kind=entities.kind_of("mention"))
+    return add_columns(typed, identity=entities.identity_of("kind", "mention"))

@@ -1,14 +1,16 @@
 """Surrogates for personal data. Every person, address and number here is made up for the test."""
 
 import ipaddress
+import random
 import re
+from collections import Counter
 
 import pytest
 import regex
 
 from panelcast.llm.entities import GIVEN_NAMES
 from panelcast.llm.surrogates import assign_surrogates, replace_personal_data
-from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 from tests.support import frame, values
 
 TEXTS = {
@@ -143,3 +145,56 @@ def test_ipv6_addresses_stay_valid_and_keep_their_case(long_forms):
 
 def test_lookalikes_of_long_forms_are_left_alone(long_forms):
     assert long_forms[5] == LONG_FORMS[5]
+
+
+NAMES = [
+    "Mr Jarlath Brown and Mrs Zelda Fitzwarren own a brown, brown, brown, brown dog.",
+    "Jarlath Brown left. Brown is a colour. Fitzwarren stayed.",
+    "JOHN SMITH wrote; John Smith too",
+    "Mark The Spot. The end, at 1700000000000000.",
+    "Margaret Thompson met Maria Quilla Ostrava Pellam Yarrow Vexley.",
+]
+
+
+def test_a_name_found_anywhere_is_replaced_everywhere_and_ordinary_words_stay(spark):
+    docs = documents(spark, dict(enumerate(NAMES)))
+    texts = values(replace_personal_data(docs, "key"), "text", order_by="doc_id")
+    shape = r"Mr (\w+bert \w+) and Mrs \w+ina (\w+) own a brown, brown, brown, brown dog\."
+    man, surname = re.fullmatch(shape, texts[0]).groups()
+    assert texts[1] == f"{man} left. Brown is a colour. {surname} stayed."
+    capitals, plain = re.fullmatch("(.+) wrote; (.+) too", texts[2]).groups()
+    assert capitals == plain.upper() and not re.search("Brown|John|Smith", man + plain)
+    assert texts[3] == NAMES[3]
+    assert set(texts[4].split()) & set(NAMES[4].split()) <= {"met", "Margaret", "Maria"}
+    assert [new == old for new, old in zip(texts[4].split(), NAMES[4].split())].count(True) == 1
+
+
+def name_places(texts: list[list[str]]) -> list[list[bool]]:
+    """Which words are names, for texts of plain words, the title Mr and the given name John."""
+    known, uses = set(), Counter(word for words in texts for word in words)
+    for words in texts:
+        kinds = ({"Mr": "t", "John": "g", "The": "x"}.get(w, "xn"[w.istitle()]) for w in words)
+        for person in re.finditer("t+([gn]+)|(gn[gn]*)", "".join(kinds)):
+            known.update(words[slice(*person.span(person.lastindex))])
+
+    def is_name(before: str, word: str, after: str) -> bool:
+        in_company = before == "Mr" or before in known or after in known
+        return word in known and (uses[word.lower()] <= uses[word] or in_company)
+
+    return [list(map(is_name, ["", *words], words, [*words[1:], ""])) for words in texts]
+
+
+def test_names_equal_a_plain_search_also_in_a_megabyte_of_them(spark):
+    rng = random.Random(0)
+    rare, common = ([f"q{word}" for word in prose(rng, count)] for count in (150, 30))
+    pool = [*map(str.title, rare + common), *common * 9, *["Mr", "John", "The"] * 4]
+    texts = [rng.choices(pool, k=30) for _ in range(60)]
+    staff = [f"Z{word}" for word in prose(rng, 4_000)]
+    texts.append([word for _ in range(45_000) for word in ("Mr", *rng.sample(staff, 2), "and")])
+    docs = documents(spark, {doc_id: " ".join(words) for doc_id, words in enumerate(texts)})
+    rewritten = values(replace_personal_data(docs, "key"), "text", order_by="doc_id")
+
+    pairs = [list(zip(old, new.split(), strict=True)) for old, new in zip(texts, rewritten)]
+    assert [[old != new for old, new in own] for own in pairs] == name_places(texts)
+    swaps = {(old, new) for own in pairs for old, new in own if old != new}
+    assert len(swaps) == len(dict(swaps)) == len({new for _, new in swaps})
