@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 
 from panelcast.llm import arrays
-from panelcast.llm.fuzzy_trie import FuzzyTrie
+from panelcast.llm.fuzzy_trie import MAX_EDITS, FuzzyTrie
 
 # Letters and digits, with the signs that stand in for letters inside a disguised word.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]++(?:[@$*!]{1,2}[\p{L}\p{M}\p{N}]++){0,4}"
@@ -27,25 +27,32 @@ REPORT_CUES = (
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _OPENING_QUOTES, _CLOSING_QUOTES = tuple("\"'“„‘«"), tuple("\"'”“’»")
 
-# The share of its weight that a hit keeps per edit.
-_EDIT_DISCOUNT = 0.6
+# A harmless word that only resembles a term clears all words that share so many first letters.
+_HARMLESS_LETTERS = 6
 
 # A context score doubles a hit's weight per point. Quotation marks around the hit give this score,
 # a cue right beside it gives 1 or -1, and the sum is kept within the range.
 _QUOTED_SCORE = -2.0
 _SCORE_RANGE = (-3.0, 1.0)
 
-_PLAIN = (0.0, 0, False, False)
+# A token's reading: its hits by their edits, its cue, and whether it opens and closes a quotation.
+_LEVELS = MAX_EDITS + 1
+_PLAIN = (0,) * (_LEVELS + 3)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive ``terms`` with the edits each allows, abusive ``stems``, and ``harmless`` words."""
+    """Abusive ``terms`` with the edits each allows, abusive ``stems``, and ``harmless`` words.
+
+    A harmless entry that ends in ``~`` is a beginning. A hit keeps the share ``edit_discount`` of
+    its weight per edit.
+    """
 
     terms: Mapping[str, int]
     stems: frozenset[str] = frozenset()
     harmless: frozenset[str] = frozenset()
     context_words: int = 6
+    edit_discount: float = 0.6
 
 
 class AbuseReader:
@@ -63,14 +70,24 @@ class AbuseReader:
         found = self._trie.matches(word)
         return found if word.isalpha() else found + self._trie.matches(word.translate(_LOOKALIKES))
 
-    def weight(self, word: str) -> float:
-        """What a lower-case word counts for by itself: 1 for a term, less if misspelled, or 0."""
+    def edits(self, word: str) -> int | None:
+        """How far a lower-case word is from the nearest term, or ``None`` if it is no hit."""
         found = self.matches(word)
-        harmless = not found or word in self._lexicon.harmless or word.isdigit()
-        return 0.0 if harmless else _EDIT_DISCOUNT ** min(found)[0]
+        if not found or word.isdigit() or self.clearing_entry(word) in self._lexicon.harmless:
+            return None
+        return None if word in self._lexicon.harmless else min(found)[0]
+
+    def clearing_entry(self, word: str) -> str:
+        """The harmless entry for a word: its beginning, unless that is abusive as it stands."""
+        beginning, lexicon = word[:_HARMLESS_LETTERS], self._lexicon
+        stemmed = any(word[:letters] in lexicon.stems for letters in range(_HARMLESS_LETTERS + 1))
+        return word if stemmed or word in lexicon.terms or word == beginning else f"{beginning}~"
 
     def read(self, texts: pa.Array) -> pa.StructArray:
-        """Per text: ``n_hits``, ``n_quoted`` of them, and ``evidence``, their total weight."""
+        """Per text: ``n_hits``, ``n_quoted`` of them, and ``evidence``, their total weight.
+
+        ``by_edits`` has the weights before their discount, for hits of 0, 1 and 2 edits.
+        """
         per_text = pc.utf8_split_whitespace(pc.utf8_lower(texts))
         offsets = arrays.offsets_of(arrays.cell_lengths(per_text))
         tokens = per_text.flatten().dictionary_encode()
@@ -80,29 +97,33 @@ class AbuseReader:
                 readings[number] = reading
 
         codes = tokens.indices.to_numpy()
-        hits = np.flatnonzero(readings[:, 0][codes])
+        hits = np.flatnonzero(readings[:, :_LEVELS].any(axis=1)[codes])
         text = arrays.owner_at(offsets, hits)
         scores = self._context_scores(readings, codes, hits, offsets[text], offsets[text + 1])
-        weights = readings[codes[hits], 0] * np.exp2(scores)
+        by_edits = np.zeros((len(texts), _LEVELS))
+        np.add.at(by_edits, text, readings[codes[hits], :_LEVELS] * np.exp2(scores)[:, None])
         totals = {
             "n_hits": np.bincount(text, minlength=len(texts)),
             "n_quoted": np.bincount(text[scores < 0], minlength=len(texts)),
-            "evidence": np.bincount(text, weights, len(texts)).astype(np.float64),
+            "evidence": by_edits @ self._lexicon.edit_discount ** np.arange(_LEVELS),
+            "by_edits": arrays.list_column(by_edits.ravel(), np.arange(len(texts) + 1) * _LEVELS),
         }
         return pa.StructArray.from_arrays(list(totals.values()), list(totals))
 
-    def _read_token(self, token: str) -> tuple[float, int, bool, bool] | None:
-        """A token's weight, its cue, and whether it opens and closes a quotation, if anything."""
+    def _read_token(self, token: str) -> tuple[int, ...] | None:
+        """A token's reading, if it has anything to say."""
         if token.isalpha():
-            reading = self.weight(token), self._cues.get(token, 0), False, False
+            if token not in self._cues and not self._trie.matches(token):
+                return None
+            words = [token]
         else:
             words = self._find_words(token)
-            reading = (
-                sum(map(self.weight, words)),
-                self._cues.get(words[0], 0) if words else 0,
-                token.lstrip("([").startswith(_OPENING_QUOTES),
-                token.rstrip(".,;:!?)]").endswith(_CLOSING_QUOTES),
-            )
+        reading = (
+            *map(list(map(self.edits, words)).count, range(_LEVELS)),
+            self._cues.get(words[0], 0) if words else 0,
+            token.lstrip("([").startswith(_OPENING_QUOTES),
+            token.rstrip(".,;:!?)]").endswith(_CLOSING_QUOTES),
+        )
         return None if reading == _PLAIN else reading
 
     def _context_scores(
@@ -119,7 +140,7 @@ class AbuseReader:
         opened, closed = np.zeros((2, len(hits)), dtype=bool)
         for step in range(-reach, reach + 1):
             in_text = (hits + step >= first) & (hits + step < end)
-            _, cue, opens, closes = readings[codes.take(hits + step, mode="clip")].T * in_text
+            *_, cue, opens, closes = readings[codes.take(hits + step, mode="clip")].T * in_text
             scores += cue * (1 - max(abs(step) - 1, 0) / reach)
             if step <= 0:
                 opened |= opens > 0

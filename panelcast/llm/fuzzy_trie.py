@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+MAX_EDITS = 2
+
 # The automaton forgets its states when it has built so many.
 _MAX_STATES = 100_000
 
@@ -26,16 +28,20 @@ class FuzzyTrie:
     deterministic as words are read, so that a word soon costs one lookup per letter, and usually
     stops after a few letters, however large the lexicon is.
 
-    ``terms`` gives the edits that each term allows. One of the ``stems``, spelled exactly, may be
-    followed by any ending; that matches the empty term with one edit.
+    ``terms`` gives the edits that each term allows. One of the ``stems`` may be followed by any
+    ending, which counts as an edit and matches the empty term. A long stem allows one edit more.
     """
 
     def __init__(self, terms: Mapping[str, int], stems: Iterable[str] = ()) -> None:
         self._children: list[dict[str, int]] = [{}, {}]
-        self._budget = {_ROOT: 0, _ANY_ENDING: 1}
+        self._budget = {_ROOT: 0, _ANY_ENDING: MAX_EDITS}
         self._ends = {self._insert(term, edits): (term, edits) for term, edits in terms.items()}
-        self._ends[_ANY_ENDING] = "", 1
-        self._open_ended = {(_ANY_ENDING, 1), *((self._insert(stem, 0), 0) for stem in stems)}
+        self._ends[_ANY_ENDING] = "", MAX_EDITS
+        # The positions after which any letter may follow, with the edits that this then makes.
+        self._open_ended = {(_ANY_ENDING, edits): edits for edits in range(MAX_EDITS + 1)}
+        for stem in stems:
+            spare = min(allowed_edits(stem), MAX_EDITS - 1)
+            self._open_ended |= {(self._insert(stem, spare), n): n + 1 for n in range(spare + 1)}
         self._start = self._closure([(_ROOT, 0)])
         self._moves: dict[_State, dict[str, _State]] = {}
         self._known: dict[_State, _State] = {}
@@ -71,8 +77,7 @@ class FuzzyTrie:
         reached = [(node, edits + 1) for node, edits in state]
         for node, edits in state:
             reached += [(to, edits + (own != letter)) for own, to in self._children[node].items()]
-        if state & self._open_ended:
-            reached.append((_ANY_ENDING, 1))
+        reached += [(_ANY_ENDING, self._open_ended[at]) for at in state if at in self._open_ended]
         return self._closure(reached)
 
     def _closure(self, reached: list[tuple[int, int]]) -> _State:

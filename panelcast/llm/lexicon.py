@@ -9,21 +9,21 @@ always come with the same stronger unit, so the uses that one other unit explain
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import literal
 from panelcast.llm.abuse import WORD_PATTERN, AbuseReader, Lexicon
 from panelcast.llm.frames import settle
 from panelcast.llm.fuzzy_trie import allowed_edits
-from panelcast.operators.relational import add_columns, aggregate, select
+from panelcast.operators.relational import add_columns, aggregate, broadcast_if_few, select
+from panelcast.workspace import materialize_with
 
-MAX_TERMS = 20_000
+# Every task gets a copy of the lexicon, so learning fails if a part of it would be any larger.
+MAX_ENTRIES = 200_000
 MIN_PRECISION = 0.8
 MIN_DOCS = 3
 
@@ -34,12 +34,13 @@ _STRAY_HITS_PER_DOCUMENT = 0.01
 
 
 def learn_lexicon(
-    labelled: DataFrame, seed_terms: Iterable[str] = (), max_terms: int = MAX_TERMS
+    labelled: DataFrame, seed_terms: Iterable[str] = (), max_entries: int = MAX_ENTRIES
 ) -> Lexicon:
     """The ``seed_terms``, and the abusive units of rows with ``doc_id``, ``text`` and ``toxic``.
 
-    The words under an abusive stem become terms too, if mostly toxic documents use them. Terms,
-    stems and harmless words are each limited to the ``max_terms`` most important.
+    The words under an abusive stem become terms too, if mostly toxic documents use them. The words
+    of clean documents that all these would match are listed as harmless. No entry is ever left out:
+    more than ``max_entries`` of a kind are an error.
     """
     distinct = f"array_distinct(regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0))"
     beginnings = (
@@ -50,44 +51,38 @@ def learn_lexicon(
     uses = select(add_columns(labelled, words=distinct), "doc_id", "toxic", unit=units)
     counts = settle(aggregate(uses, ["unit"], in_toxic="sum(toxic)", in_clean="sum(1 - toxic)"))
     precise = counts.where(f"in_toxic >= {MIN_PRECISION} * (in_toxic + in_clean)")
-    abusive = settle(_abusive_units(labelled, uses, precise, max_terms))
+    abusive = _counted(_abusive_units(labelled, uses, precise))
 
     words = select(counts.where("NOT endswith(unit, '~')"), "in_toxic", "in_clean", word="unit")
     own_units = ", ".join(["word", *(_stem("word", letters) for letters in _STEM_LETTERS)])
     suspects = add_columns(words.where("in_toxic > in_clean"), unit=f"explode(array({own_units}))")
-    learned = suspects.join(F.broadcast(abusive), "unit").drop("unit").distinct()
-    terms = [*map(str.lower, seed_terms), *(row.word for row in _most_used(learned, max_terms))]
-    stems = frozenset(row.unit[:-1] for row in abusive.where("endswith(unit, '~')").collect())
-    lexicon = Lexicon({term: allowed_edits(term) for term in terms}, stems)
-    innocent = _most_used(_lookalikes(words.where("in_clean > in_toxic"), lexicon), max_terms)
-    return _restrained(lexicon, innocent, labelled.count())
-
-
-def _restrained(lexicon: Lexicon, innocent: list[Row], docs: int) -> Lexicon:
-    """``lexicon``, changed so that it leaves alone the ``innocent`` words that it matches.
-
-    Those in repeated use are listed. Those used once tell how often yet others will turn up (Good,
-    1953), so a term that has too many of them at some distance must be spelled more exactly.
-    """
-    reader, terms = AbuseReader(lexicon), dict(lexicon.terms)
-    strays = Counter(m for row in innocent if row.in_clean == 1 for m in reader.matches(row.word))
-    for (edits, term), count in strays.items():
-        if term and edits and count * len(terms) > _STRAY_HITS_PER_DOCUMENT * docs:
-            terms[term] = min(terms[term], edits - 1)
-    harmless = frozenset(row.word for row in innocent if row.in_clean > 1)
-    return replace(lexicon, terms=terms, harmless=harmless)
+    learned = suspects.join(abusive, "unit").select("word")
+    terms = [*map(str.lower, seed_terms), *_listed(learned, max_entries)]
+    stems = _listed(abusive.where("endswith(unit, '~')"), max_entries)
+    lexicon = Lexicon({t: allowed_edits(t) for t in terms}, frozenset(s[:-1] for s in stems))
+    harmless = _listed(_lookalikes(words.where("in_clean > in_toxic"), lexicon), max_entries)
+    return replace(lexicon, harmless=frozenset(harmless))
 
 
 def _stem(word: str, letters: int = _STEM_LETTERS[0]) -> str:
     return f"left({word}, {letters}) || '~'"
 
 
-def _most_used(words: DataFrame, limit: int) -> list[Row]:
-    return words.orderBy(F.expr("in_toxic + in_clean").desc(), "word").take(limit)
+def _counted(units: DataFrame) -> DataFrame:
+    """``units``, computed now and marked for a broadcast if they turn out to be few."""
+    units, found = materialize_with(units, count="count(*)")
+    return broadcast_if_few(units, found["count"])
 
 
-def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the counted ``units``: those whose evidence stands on its own."""
+def _listed(entries: DataFrame, limit: int) -> list[str]:
+    found = sorted(entry for (entry,) in entries.distinct().take(limit + 1))
+    if len(found) > limit:
+        raise ValueError(f"the lexicon needs over {limit} entries of a kind; raise max_entries")
+    return found
+
+
+def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame) -> DataFrame:
+    """Those of the counted ``units`` whose evidence stands on its own."""
     size = "coalesce(octet_length(text), 0)"
     toxic_share = f"coalesce((sum(toxic * {size}) + 1) / (sum({size}) + 2), 0.5)"
     docs, share = aggregate(labelled, [], docs="count(*)", share=toxic_share).first()
@@ -100,9 +95,8 @@ def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame, limit
 
     needed = literal(math.log(docs + 1) + _EVIDENCE_MARGIN)
     strong = add_columns(units, strength=evidence("in_toxic")).where(f"strength >= {needed}")
-    strongest = F.broadcast(strong.orderBy(F.desc("strength"), "unit").limit(limit))
     leader = f"max(struct(strength, {_stem('unit')} AS stem)) OVER (PARTITION BY doc_id).stem"
-    led = add_columns(uses.where("toxic = 1").join(strongest, "unit"), leader=leader)
+    led = add_columns(uses.where("toxic = 1").join(_counted(strong), "unit"), leader=leader)
     keys = ["unit", "in_toxic", "in_clean"]
     by_leader = aggregate(led, [*keys, "leader"], uses="count(*)", docs="count(DISTINCT doc_id)")
     most = f"max(IF(leader = {_stem('unit')}, 1, uses))"
@@ -113,10 +107,13 @@ def _abusive_units(labelled: DataFrame, uses: DataFrame, units: DataFrame, limit
 
 
 def _lookalikes(words: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The harmless entries that keep ``lexicon`` from matching ``words``, other than its terms."""
+
     def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = AbuseReader(lexicon)
         for batch in batches:
-            spelled = batch["word"].to_pylist()
-            yield batch.filter([w not in lexicon.terms and reader.weight(w) > 0 for w in spelled])
+            others = (word for word in batch["word"].to_pylist() if word not in lexicon.terms)
+            entries = {reader.clearing_entry(w) for w in others if reader.edits(w) is not None}
+            yield pa.record_batch({"entry": pa.array(entries, pa.string())})
 
-    return words.mapInArrow(matching, words.schema)
+    return words.select("word").mapInArrow(matching, "entry string")

@@ -8,18 +8,18 @@ probability. The lexicon and the curve are learned from labelled documents.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import literal
 from panelcast.llm import arrays
 from panelcast.llm.abuse import AbuseReader, Lexicon
 from panelcast.llm.frames import settle
-from panelcast.llm.lexicon import learn_lexicon
+from panelcast.llm.lexicon import MAX_ENTRIES, learn_lexicon
 from panelcast.operators.relational import aggregate, select
 
 MAX_LABELS = 200_000
@@ -28,6 +28,10 @@ MAX_LABELS = 200_000
 _PRIOR_PRECISION = 0.1
 _NEWTON_STEPS = 100
 
+# The discounts per edit to choose from, and the share of abuse that is taken to be misspelled.
+_DISCOUNTS = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+_DISGUISED_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -42,23 +46,29 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, seed_terms: Iterable[str] = (), max_labels: int = MAX_LABELS
+    docs: DataFrame,
+    labels: DataFrame,
+    seed_terms: Iterable[str] = (),
+    max_labels: int = MAX_LABELS,
+    max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Of more than ``max_labels`` such ids, those with the smallest hashes are used. An id with
     conflicting labels counts as toxic. Without labels, the model knows only the ``seed_terms``.
+    Each row of a repeated id counts, though a term needs three different ids, and a null text is
+    empty. A lexicon with more than ``max_entries`` terms, stems or harmless words is an error.
     """
     usable = labels.where("doc_id IS NOT NULL AND INT(toxic) IN (0, 1)")
     per_id = aggregate(usable, ["doc_id"], toxic="max(INT(toxic))")
     sample = F.broadcast(per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     labelled = settle(docs.select("doc_id", "text").join(sample, "doc_id"))
-    untuned = ToxicityModel(learn_lexicon(labelled, seed_terms))
+    untuned = ToxicityModel(learn_lexicon(labelled, seed_terms, max_entries))
 
-    levels = select(score_toxicity(labelled, untuned), "toxic", level="round(log1p(evidence), 2)")
-    table = aggregate(levels, ["level"], docs="count(*)", toxic="sum(toxic)").collect()
-    columns = np.array(sorted(table), dtype=np.float64).reshape(-1, 3).T
-    return ToxicityModel(untuned.lexicon, *_fit_curve(*columns, [untuned.bias, untuned.slope]))
+    read = labelled.select("toxic", _read(untuned.lexicon)["by_edits"].alias("weights"))
+    levels = select(read, "toxic", levels="transform(weights, weight -> round(log1p(weight), 1))")
+    table = sorted(aggregate(levels, ["levels"], docs="count(*)", toxic="sum(toxic)").collect())
+    return _tuned(untuned, *map(np.array, zip(*table))) if table else untuned
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -68,18 +78,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored on its own, so repeated rows stay repeated. Other columns pass through, except that the
     results replace columns of their names.
     """
-    lexicon = model.lexicon
+    log_odds = f"{literal(model.bias)} + {literal(model.slope)} * log1p(evidence.evidence)"
+    results = {name: F.col(f"evidence.{name}") for name in ("n_hits", "n_quoted", "evidence")}
+    results["score"] = F.expr(f"1 / (1 + exp(-({log_odds})))")
+    return docs.withColumn("evidence", _read(model.lexicon)).withColumns(results)
 
-    @F.arrow_udf("n_hits long, n_quoted long, evidence double")
+
+def _read(lexicon: Lexicon) -> Column:
+    @F.arrow_udf("n_hits long, n_quoted long, evidence double, by_edits array<double>")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = AbuseReader(lexicon)
         for texts in batches:
             yield pa.concat_arrays([reader.read(texts[rows]) for rows in arrays.slices(texts)])
 
-    log_odds = f"{literal(model.bias)} + {literal(model.slope)} * log1p(evidence.evidence)"
-    results = {name: F.col(f"evidence.{name}") for name in ("n_hits", "n_quoted", "evidence")}
-    results["score"] = F.expr(f"1 / (1 + exp(-({log_odds})))")
-    return docs.withColumn("evidence", read(F.make_valid_utf8("text"))).withColumns(results)
+    return read(F.make_valid_utf8("text"))
+
+
+def _tuned(
+    model: ToxicityModel, levels: np.ndarray, docs: np.ndarray, toxic: np.ndarray
+) -> ToxicityModel:
+    """The discount and curve that fit grouped rows best, if some toxic ones disguised their hits.
+
+    Labelled abuse is mostly spelled plainly, so a share of it enters with one more edit per hit.
+    """
+    disguised = _DISGUISED_SHARE * toxic
+    docs, toxic = (np.concatenate([count - disguised, disguised]) for count in (docs, toxic))
+
+    def fitted(discount: float) -> tuple[float, float, list[float]]:
+        evidence = np.expm1(levels) @ discount ** np.arange(levels.shape[1])
+        level = np.log1p(np.concatenate([evidence, discount * evidence]))
+        curve = _fit_curve(level, docs, toxic, [model.bias, model.slope])
+        log_odds = curve[0] + curve[1] * level
+        return docs @ np.logaddexp(0, log_odds) - toxic @ log_odds, discount, curve
+
+    _, discount, curve = min(map(fitted, _DISCOUNTS))
+    return ToxicityModel(replace(model.lexicon, edit_discount=discount), *curve)
 
 
 def _fit_curve(

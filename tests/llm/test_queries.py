@@ -1,7 +1,9 @@
 """The ready-made reports and the pipeline, on a generated data folder."""
 
 import hashlib
+import random
 import re
+import string
 import zlib
 from collections import defaultdict
 
@@ -11,10 +13,11 @@ import pytest
 
 import corpus_pipeline
 from panelcast.llm import queries
+from panelcast.llm.toxicity import score_toxicity
 from tests.llm import brute_force, test_neighbours
-from tests.llm.support import ODD_TEXTS, by_id
+from tests.llm.support import ODD_TEXTS, by_id, documents
 from tests.llm.test_bpe import both
-from tests.llm.test_packing import assert_whole
+from tests.llm.test_packing import SCHEMA, assert_whole
 from tests.support import data_folder, frame, values
 
 
@@ -69,6 +72,23 @@ def test_toxicity_scores_on_held_out_labels(spark):
     assert unseen.predicted[unseen.toxic == 0].mean() < 0.02
 
 
+def test_held_out_abuse_is_found_with_a_wrong_letter_in_every_insult(spark):
+    model, rng = queries.toxicity_model(spark, data_folder("sf0.1")), random.Random(0)
+
+    def disguise(found: re.Match) -> str:
+        word, place = found[0], rng.randrange(len(found[0]))
+        if not word.lower().startswith(tuple(model.lexicon.stems)):
+            return word
+        wrong = rng.choice(string.ascii_lowercase.replace(word[place].lower(), ""))
+        return word[:place] + wrong + word[place + 1 :]
+
+    toxic = table("documents", "sf0.1").merge(table("labels", "sf0.1")).query("toxic == 1")
+    unseen = toxic[[zlib.crc32(b"%d" % n) % 5 == 0 for n in toxic.doc_id]]
+    texts = {n: re.sub(r"\w+", disguise, text) for n, text in zip(unseen.doc_id, unseen.text)}
+    found = values(score_toxicity(documents(spark, texts), model), "score >= 0.5")
+    assert np.mean(found) >= 0.85, (sum(found), len(found))
+
+
 def test_mixture_packing(spark, texts):
     library, covered = both(queries.TOKENIZER_FILE)[1], defaultdict(int)
     ids = {doc_id: np.array([*library(text), 0], "<u4") for doc_id, text in texts.items()}
@@ -153,6 +173,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_whole(pieces, [(n, row.text, row.source) for n, row in seen[4].items()], 1024)
 
 
+def test_each_stage_takes_repeated_rows_missing_ids_and_a_very_long_text(spark):
+    rng, folder = random.Random(0), data_folder("sf0.001")
+    short, long = (" ".join(str(rng.randrange(10**6)) for _ in range(n)) for n in (30, 60_000))
+    rows = [(None, "no id", "a"), (1, short, "a"), (1, short, "a"), (2, long, None), (3, None, "a")]
+    docs, stages = frame(spark, SCHEMA, rows), dict(corpus_pipeline.STAGES)
+    assert_whole(stages.pop("packing")(spark, docs, folder).collect(), rows, 1024)
+    for name, stage in stages.items():
+        expected = rows[2:] if name == "substring_dedup" else rows
+        assert values(stage(spark, docs, folder), *docs.columns) == expected, name
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         rows = queries.load(spark, data_folder("sf0.001"), name)

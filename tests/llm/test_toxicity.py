@@ -54,6 +54,27 @@ def test_hits_are_weighed_by_spelling_and_context(text, expected):
     assert evidence(text) == pytest.approx(expected)
 
 
+def test_a_long_stem_may_be_misspelled_unless_harmless_words_begin_so():
+    reader = AbuseReader(Lexicon({}, frozenset({"zorbl"}), frozenset({"corble~"})))
+    words = ("zorblings", "zurblings", "corblings", "corbles", "corbleness")
+    assert list(map(reader.edits, words)) == [1, 2, 2, None, None]
+
+
+@given(st.lists(st.sampled_from(["idiot", "idiots", '"idiot', "you", "said", '"a', 'b"', "c"])))
+def test_evidence_equals_weighing_each_hit_on_its_own(tokens):
+    expected = 0.0
+    for place, token in enumerate(tokens):
+        near = {n - place: word for n, word in enumerate(tokens) if abs(n - place) <= 6}
+        cues = {step: {"you": 1, "said": -1}.get(word, 0) for step, word in near.items()}
+        score = sum(cue * (7 - abs(step)) / 6 for step, cue in cues.items())
+        marks = [word for step, word in near.items() if step <= 0 and '"' in word]
+        if marks and marks[-1] != 'b"' and 'b"' in tokens[place : place + 7]:
+            score = min(score, 0) - 2
+        weight = {"idiot": 1, "idiots": 0.6}.get(token.strip('"'), 0)
+        expected += weight * 2 ** min(max(score, -3), 1)
+    assert evidence(" ".join(tokens)) == pytest.approx(expected)
+
+
 def test_a_context_ends_with_its_text():
     read = AbuseReader(LEXICON).read(pa.array(['you "', "idiot", None, '" said']))
     assert read.field("evidence").to_pylist() == [0, 1, 0, 0]
@@ -81,6 +102,8 @@ def test_the_model_learns_terms_and_generalises_to_unseen_documents(spark):
     assert "vexnod" in model.lexicon.harmless
     assert [(doc_id, toxic[doc_id]) for doc_id, _ in labels[600:]] == labels[600:]
     assert (toxic[-1], toxic[-2], toxic[-3]) == (1, 0, 0)
+    with pytest.raises(ValueError, match="max_entries"):
+        train_toxicity(docs, frame(spark, "doc_id long, toxic int", known), max_entries=3)
 
 
 def test_odd_rows_are_scored_in_place(spark):
