@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return documents, with the columns that they were given. Results are written to the folder
 in ``spark.checkpoint.dir`` and read back, so no failure costs more than one stage.
+
+Every stage reads texts of any length whole, ignores columns that it does not need whatever their
+names, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -22,32 +25,46 @@ from panelcast.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learned from the folder's labels takes for toxic."""
+    """Drop the documents that the model learned from the folder's labels takes for toxic.
+
+    Each row is judged on its own, also a repeated one or one without an id. A null text stays.
+    """
     scored = score_toxicity(_wrapped(docs), queries.toxicity_model(spark, sf_dir))
     return _unwrapped(scored.where(f"score < {literal(queries.TOXIC_FROM)}"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Rows that share an id stay or go together, judged by their greatest text. Rows without an id,
+    and null or wordless texts, link to nothing and stay.
+    """
     copies = jaccard_join(docs, count_links=False).where("doc_id <> component_id")
     return _unwrapped(_wrapped(docs).join(copies, "doc_id", "left_anti"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 20 words that occurred before, and drop documents that this empties."""
+    """Cut every run of 20 words that occurred before, and drop documents that this empties.
+
+    "Before" goes by id, so rows without one are left out here, and of rows that share one only that
+    with the greatest text goes on. A null text stays null.
+    """
     cut = remove_repeated_passages(_wrapped(docs), carry=["others", "has_text"])
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     return _unwrapped(left, docs, text="IF(has_text, text, NULL)", changed="n_removed > 0")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
+    """Replace credentials by a placeholder. Every row stays, and a null text stays null."""
     scanned = scan_secrets(_wrapped(docs))
     return _unwrapped(scanned, docs, text="redacted", changed="size(secrets) > 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences that each mirror the mixture of sources."""
+    """The pieces, with their token ids, of sequences that each mirror the mixture of sources.
+
+    Every row is packed, also a repeated one or one without an id or source. A null text is empty.
+    """
     return pack_documents(docs, load_tokenizer(queries.tokenizer_path(queries.TOKENIZER_FILE)))
 
 
