@@ -75,9 +75,13 @@ def repair_conversations(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) ->
     keys = broadcast_if_few(long.drop("size"), found["count"])
 
     short = rows.join(keys, "conversation", "left_anti") if found["count"] else rows
-    alone = _gathered(add_columns(short, segment="0L", seen_before="false"))
-    nothing = "CAST(NULL AS STRUCT<turn: BIGINT, role: STRING>)"
-    repaired = _repaired(add_columns(alone, before=nothing, is_last="true"), 1, segment_rows)
+    alone = add_columns(
+        _gathered(add_columns(short, seen_before="false"), ["conversation"]),
+        segment="0L",
+        before="CAST(NULL AS STRUCT<turn: BIGINT, role: STRING>)",
+        is_last="true",
+    )
+    repaired = _repaired(alone, 1, segment_rows)
     if not found["count"]:
         return repaired
     segments = _cut(rows.join(keys, "conversation", "left_semi"), long, segment_rows)
@@ -142,20 +146,20 @@ def _cut(rows: DataFrame, sizes: DataFrame, segment_rows: int) -> DataFrame:
     last_rows = ranked.where(f"rank % {segment_rows} = 0")
     borders = select(last_rows, "conversation", segment="segment + 1", before="struct(turn, role)")
     ends = select(sizes, "conversation", segment=f"(size - 1) DIV {segment_rows}", is_last="true")
-    segments = _gathered(add_columns(traced, seen_before="first_segment < segment"))
+    segments = _gathered(add_columns(traced, seen_before="first_segment < segment"), _SEGMENT)
     return segments.join(borders, _SEGMENT, "left").join(ends, _SEGMENT, "left")
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Per segment, its ``rows`` in order, each with its fault."""
+def _gathered(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``, its ``rows`` in order, each with its fault."""
     marked = add_columns(
-        spread(rows, *_SEGMENT),
-        nth=f"row_number() OVER (PARTITION BY {', '.join(_SEGMENT)}, role, text ORDER BY turn)",
+        spread(rows, *key),
+        nth=f"row_number() OVER (PARTITION BY {', '.join(key)}, role, text ORDER BY turn)",
         ending=f"right(trim(TRAILING {_WHITE_SPACE} FROM text), 1)",
     )
     tests = ("ending = ''", "seen_before OR nth > 1", f"NOT {one_of('ending', _SENTENCE_ENDS)}")
     row = f"struct(turn, role, text, nth, {first_match(dict(zip(FAULTS, tests)))} AS fault)"
-    return aggregate(marked, _SEGMENT, rows=f"sort_array(collect_list({row}))")
+    return aggregate(marked, key, rows=f"sort_array(collect_list({row}))")
 
 
 def _repaired(segments: DataFrame, most: int, fan_in: int) -> DataFrame:
