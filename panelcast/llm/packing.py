@@ -14,7 +14,7 @@ from panelcast.functions.expressions import lookup, quoted
 from panelcast.llm import arrays
 from panelcast.llm.frames import look_up, settle
 from panelcast.llm.pretokens import character_classes, piece_offsets
-from panelcast.llm.round_robin import CREDIT_BITS, Pieces, Rotation
+from panelcast.llm.round_robin import Rotation, Turns
 from panelcast.llm.vocabulary import Vocabulary
 from panelcast.operators.ranking import with_rank
 from panelcast.operators.relational import add_columns, aggregate, select, shuffle_partitions
@@ -24,6 +24,9 @@ WINDOW = 1024
 # A rotation serves this many queues without weights. More are served by rotations inside it.
 FAN_OUT = 64
 
+# Ids are placed so many bytes at a time, since each may need the state of all queues.
+_BYTES_AT_ONCE = 1 << 17
+
 _PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, "
     "offset long, ids binary"
@@ -75,18 +78,16 @@ def pack_documents(
 
     def cut(batches: Batches) -> Batches:
         @lru_cache(1_024)
-        def inner(totals: tuple[int, ...], window: int) -> Rotation:
-            return Rotation.plan(np.array(totals), np.array(totals), window)
+        def inner(totals: tuple[int, ...]) -> Rotation:
+            return Rotation.plan(np.array(totals), np.array(totals), 1)
 
-        for batch in arrays.small_batches(batches, "ids"):
+        for batch in batches:
             edges = arrays.run_offsets(batch["number"].to_numpy())
             for own in (batch[first:end] for first, end in zip(edges, edges[1:])):
-                route = [(outermost, own["turn"][0].as_py())]
-                for step in own["inside"][0].as_py():
-                    rotation, turn = route[-1]
-                    per_cycle = max(int(rotation.quantum[0, turn]) >> CREDIT_BITS, 1)
-                    route.append((inner(tuple(step["totals"]), per_cycle), step["turn"]))
-                yield _cut_queue(own, route, window, id_type)
+                steps = own["inside"][0].as_py()
+                inside = [(inner(tuple(step["totals"])), step["turn"]) for step in steps]
+                for rows in arrays.slices(own["ids"], _BYTES_AT_ONCE):
+                    yield _cut_queue(own[rows], outermost, inside, window, id_type)
 
     return _line_up(encoded, routes.drop("tokens")).mapInArrow(cut, _PIECE_SCHEMA)
 
@@ -135,13 +136,14 @@ def _routes(sizes: DataFrame, weighted: Sequence[str], fan_out: int) -> DataFram
     """Each source's ``number``, its ``turn`` in the outermost rotation, and the way ``inside``.
 
     That lists, from the outside in, its turn in each further rotation and the tokens of all queues
-    there. The ``weighted`` sources have the first turns to themselves.
+    there. The ``weighted`` sources have the first turns to themselves. The others are grouped by
+    size, so that no share of a group is too small to be credited.
     """
     direct = "CAST(array() AS ARRAY<STRUCT<turn: BIGINT, totals: ARRAY<BIGINT>>>)"
     first_turns = lookup("source", {source: turn for turn, source in enumerate(weighted)})
     sizes = add_columns(sizes, turn=f"BIGINT({first_turns})", inside=direct)
     others = sizes.where("turn IS NULL")
-    ranked = with_rank(add_columns(others, everything="0"), "everything", ["source"])
+    ranked = with_rank(add_columns(others, everything="0"), "everything", ["tokens", "source"])
     kept, queues = ["source", "tokens", "rank"], others.count()
     routes = select(ranked, *kept, "inside", turn="rank - 1")
     while queues > fan_out:
@@ -186,14 +188,11 @@ def _line_up(encoded: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _cut_queue(
-    docs: pa.RecordBatch, route: Sequence[tuple[Rotation, int]], window: int, id_type: np.dtype
+    docs: pa.RecordBatch, outermost: Rotation, inside: Turns, window: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     """The pieces of some documents of one queue, in the order of their tokens."""
-    lengths, numbers = docs["doc_tokens"].to_numpy(), np.arange(len(docs))
-    pieces = Pieces(numbers, np.zeros_like(lengths), lengths, docs["ahead"].to_numpy())
-    for rotation, turn in reversed(route):
-        pieces = pieces.through(rotation, turn)
-    pieces = pieces.cut_at_multiples(window)
+    waiting = docs["ahead"].to_numpy(), docs["doc_tokens"].to_numpy()
+    pieces = outermost.place(docs["turn"][0].as_py(), *waiting, window, inside)
     ids = arrays.bytes_of(docs["ids"])[0].view(id_type).astype("<u4")
     return pa.record_batch(
         {

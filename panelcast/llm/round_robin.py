@@ -7,10 +7,15 @@ tokens, in the order in which they are handed over, form one stream that is cut
 Credit grows linearly until a queue runs dry and the others divide its share. So the state of all
 queues at any cycle follows from a table with one row per such *phase*, and a task can resume the
 schedule anywhere with exactly the deficits that a single sequential pass would have there.
+
+A queue may stand for a group of queues, with a rotation *inside* that has one token per cycle. That
+decides how many tokens each member adds to a visit and window, and they then lie side by side.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,12 +35,6 @@ class Pieces(NamedTuple):
     length: np.ndarray
     position: np.ndarray
 
-    def through(self, rotation: Rotation, queue: int) -> Pieces:
-        """The same tokens after the stream that they lie in has waited in ``queue``."""
-        outer = rotation.place(queue, self.position, self.length)
-        inner = outer.document
-        return outer._replace(document=self.document[inner], start=self.start[inner] + outer.start)
-
     def cut_at_multiples(self, window: int) -> Pieces:
         """The same tokens, in pieces that cross no border between windows."""
         end = self.position + self.length
@@ -88,25 +87,64 @@ class Rotation:
         waited = (short - self.credit[phase, queue]) // self.quantum[phase, queue]
         return self.first_cycle[phase] + waited
 
-    def place(self, queue: int, starts: np.ndarray, lengths: np.ndarray) -> Pieces:
-        """Where the documents go that wait in ``queue`` from the tokens ``starts`` on."""
-        document, cycles = self._visits(queue, starts, lengths)
+    def first_served(self, counts: np.ndarray) -> np.ndarray:
+        """Of the stream's first ``counts`` tokens, those of each queue, at one token a cycle."""
+        credited, due = self.credit.sum(axis=1), counts << CREDIT_BITS
+        phase = arrays.owner_at(credited, due)
+        waited = (due - credited[phase]) // self.quantum.sum(axis=1)[phase]
+        cycles = self.first_cycle[phase] + waited
+        # Each queue's deficit is less than a token, so at most a cycle per queue is still missing.
+        for step in 1 << np.arange(len(self.totals).bit_length())[::-1]:
+            cycles += step * (self.served(cycles + step).sum(axis=1) <= counts)
+        before, after = self.served(cycles), self.served(cycles + 1)
+        begun = np.minimum((after - before).cumsum(axis=1), (counts - before.sum(axis=1))[:, None])
+        return before + np.diff(begun, axis=1, prepend=0)
+
+    def place(
+        self, queue: int, starts: np.ndarray, lengths: np.ndarray, window: int, inside: Turns = ()
+    ) -> Pieces:
+        """The pieces of documents that wait from the tokens ``starts`` on, none across windows.
+
+        They wait in ``queue``, or in the member of it that the turns ``inside`` lead to.
+        """
+        visits = self._visits(queue, *self._cycles(queue, starts, lengths, inside))
+        document, low, length, position = visits.cut_at_multiples(window)
+        high = low + length
+        for rotation, turn in inside:
+            before, after = rotation.first_served(low), rotation.first_served(high)
+            position += (after - before)[:, :turn].sum(axis=1)
+            low, high = before[:, turn], after[:, turn]
+        first = np.maximum(low, starts[document])
+        length = np.minimum(high, (starts + lengths)[document]) - first
+        pieces = document, first - starts[document], length, position + first - low
+        return Pieces(*(column[length > 0] for column in pieces))
+
+    def _visits(self, queue: int, document: np.ndarray, cycles: np.ndarray) -> Pieces:
+        """All that ``queue`` hands over in each of the ``cycles``, with its start in the queue."""
         before, after = self.served(cycles), self.served(cycles + 1)
-        visit = after[:, :queue].sum(axis=1) + before[:, queue:].sum(axis=1)
-        low = np.maximum(before[:, queue], starts[document])
-        high = np.minimum(after[:, queue], (starts + lengths)[document])
-        return Pieces(document, low - starts[document], high - low, visit + low - before[:, queue])
+        position = after[:, :queue].sum(axis=1) + before[:, queue:].sum(axis=1)
+        return Pieces(document, before[:, queue], after[:, queue] - before[:, queue], position)
 
-    def _visits(
-        self, queue: int, starts: np.ndarray, lengths: np.ndarray
+    def _cycles(
+        self, queue: int, starts: np.ndarray, lengths: np.ndarray, inside: Turns
     ) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a document and a cycle that takes tokens from it."""
-        if self.quantum[0, queue] >> CREDIT_BITS:
-            first = self.cycle_of(queue, starts)
-            visits = self.cycle_of(queue, starts + lengths - 1) - first + 1
+        """All pairs of a document and a cycle that may take tokens from it."""
+
+        def cycle_of(tokens: np.ndarray) -> np.ndarray:
+            for rotation, turn in reversed(inside):
+                visits = rotation._visits(turn, tokens, rotation.cycle_of(turn, tokens))
+                tokens = visits.position + tokens - visits.start
+            return self.cycle_of(queue, tokens)
+
+        share = math.prod(inner.totals[turn] / inner.totals.sum() for inner, turn in inside)
+        if self.quantum[0, queue] * share >= 1 << CREDIT_BITS:
+            first = cycle_of(starts)
+            visits = cycle_of(starts + lengths - 1) - first + 1
             return arrays.owners(visits), arrays.ranges(first, visits)
         # With a quantum under one token most cycles take nothing, so go by tokens instead.
-        document = arrays.owners(lengths)
-        cycles = self.cycle_of(queue, arrays.ranges(starts, lengths))
+        document, cycles = arrays.owners(lengths), cycle_of(arrays.ranges(starts, lengths))
         first = arrays.run_offsets(document, cycles)[:-1]
         return document[first], cycles[first]
+
+
+Turns = Sequence[tuple[Rotation, int]]

@@ -32,6 +32,22 @@ def serve_one_by_one(totals: np.ndarray, weights: np.ndarray, window: int) -> li
     return stream
 
 
+def serve_in_groups(groups: list[np.ndarray], window: int) -> list[tuple[int, int, int]]:
+    """Likewise ``(group, member, token)``, each member's side by side in a visit and window."""
+    sizes = np.array(list(map(sum, groups)))
+    inner = [iter(serve_one_by_one(totals, totals, 1)) for totals in groups]
+    stream, served, deficit = [], np.zeros_like(sizes), np.zeros_like(sizes)
+    while (served < sizes).any():
+        deficit += quanta(np.where(served < sizes, sizes, 0), window)
+        for group, size in enumerate(sizes):
+            while due := min(deficit[group] >> CREDIT_BITS, size - served[group]):
+                taken = min(due, window - len(stream) % window)
+                stream += sorted((group, *next(inner[group])) for _ in range(taken))
+                served[group] += taken
+                deficit[group] -= taken << CREDIT_BITS
+    return stream
+
+
 def corpus(sources: list[str | None], count: int) -> list[tuple]:
     rng = random.Random(0)
     texts = (" ".join(prose(rng, rng.randint(0, 40))) for _ in range(count))
@@ -69,12 +85,29 @@ def test_the_closed_form_is_the_sequential_schedule(queues, window):
     for queue in np.flatnonzero(totals):
         lengths = np.array(queues[queue][0])
         starts = np.cumsum(lengths) - lengths
-        pieces = rotation.place(queue, starts, lengths).cut_at_multiples(window)
+        pieces = rotation.place(queue, starts, lengths, window)
         for document, start, length, position in zip(*pieces):
             stream |= {position + n: (queue, starts[document] + start + n) for n in range(length)}
     assert stream == dict(enumerate(serve_one_by_one(totals, weights, window)))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.integers(1, 60), min_size=1, max_size=8), min_size=1, max_size=3),
+    st.integers(1, 40),
+)
+def test_the_closed_form_is_the_sequential_schedule_inside_groups(members, window):
+    groups, sizes = list(map(np.array, members)), np.array(list(map(sum, members)))
+    outer, stream = Rotation.plan(sizes, sizes, window), {}
+    for group, totals in enumerate(groups):
+        inner = Rotation.plan(totals, totals, 1)
+        for member, total in enumerate(totals):
+            pieces = outer.place(group, np.array([0]), np.array([total]), window, [(inner, member)])
+            for _, start, length, position in zip(*pieces):
+                stream |= {position + n: (group, member, start + n) for n in range(length)}
+    assert stream == dict(enumerate(serve_in_groups(groups, window)))
+
+
 @pytest.mark.parametrize("weights", [None, {"b": 0.5, "c": 0.2}])
 def test_every_sequence_holds_the_target_mixture(spark, weights):
     rows = corpus(["a"] * 6 + ["b"] * 3 + ["c"], 300)
@@ -103,12 +136,11 @@ def test_each_of_500_sources_keeps_its_share_as_in_a_sequential_pass(spark):
     in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
     stream = np.repeat([int(p.source[4:]) for p in in_order], [p.length for p in in_order])
 
+    stream = np.bincount(stream).argsort(kind="stable").argsort()[stream]
     totals = np.bincount(stream)
     groups = np.split(totals, range(FAN_OUT, 500, FAN_OUT))
-    sizes = np.array(list(map(sum, groups)))
-    inner = list(map(serve_one_by_one, groups, groups, quanta(sizes, 1024) >> CREDIT_BITS))
-    outer = serve_one_by_one(sizes, sizes, 1024)
-    assert stream.tolist() == [group * FAN_OUT + inner[group][n][0] for group, n in outer]
+    served = serve_in_groups(groups, 1024)
+    assert stream.tolist() == [group * FAN_OUT + member for group, member, _ in served]
     for source, total in enumerate(totals):
         ahead = np.cumsum((stream == source) - total / len(stream))[1023::1024]
         assert np.abs(np.diff(ahead)).max() <= 3
