@@ -6,16 +6,28 @@ of Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Ha
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 
 from panelcast.llm import arrays
 
-SUBSTRING_BITS = 16
-
 _ROTATION_STEPS = 25
 
+# A key has at least the first number of bits, and at most the second more than number the rows.
+_MIN_KEY_BITS, _MAX_SPARE_KEY_BITS = 8, 5
+
+# Checking a code that a probe has hit takes as long as this many probes.
+_PROBES_PER_HIT = 8
+
+# Queries probe together for as long as their probes and hits cannot exceed this many.
+_PROBES_AT_ONCE = 1 << 18
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class BinaryCoder:
@@ -55,49 +67,116 @@ class BinaryCoder:
         return np.packbits((points - self.centre) @ self.rotation > 0, axis=1).view(np.uint64)
 
 
-def distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """The Hamming distance of each of the ``codes`` from ``code``."""
-    differing = np.bitwise_count(codes ^ code).T
-    return sum(differing[1:], differing[0].astype(np.int32))
+def weights(codes: np.ndarray) -> np.ndarray:
+    """The number of set bits in each of the ``codes``; of ``a ^ b``, their Hamming distance."""
+    words = np.bitwise_count(codes).T
+    return sum(words[1:], words[0].astype(np.int32))
 
 
+@dataclass(frozen=True)
 class MultiIndex:
-    """One table per substring of the codes, from its value to the rows that have it."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        self._tables = codes.view(np.uint16).shape[1]
-        keys = self._keys(codes).ravel()
-        self._rows = (np.argsort(keys) // self._tables).astype(np.int32)
-        self._sizes = np.bincount(keys, minlength=self._tables << SUBSTRING_BITS).astype(np.int32)
-        self._starts = arrays.offsets_of(self._sizes).astype(np.int32)
-        self._flips: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Every row whose code differs from ``code`` in at most ``radius`` bits."""
-        flips, per_table = self._flips_for(radius)
-        probes = np.repeat(self._keys(code), per_table) ^ flips
-        probes = probes[np.flatnonzero(self._sizes[probes] > 0)]
-        reached = np.zeros(len(self._codes), dtype=bool)
-        reached[self._rows[arrays.ranges(self._starts[probes], self._sizes[probes])]] = True
-        rows = np.flatnonzero(reached)
-        return rows[distances(self._codes.take(rows, axis=0), code) <= radius]
-
-    def _keys(self, codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint16) + (np.arange(self._tables) << SUBSTRING_BITS)
-
-    def _flips_for(self, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bit patterns to probe each table with, and how many there are for each.
+    """Codes cut into substrings, each of which keys one of the ``tables``.
+
+    The first ``leading`` bits of a key name its *shard*, and the others its bucket there. A code
+    is stored in one shard of each table. A query only needs the shards that its probes fall in.
+    """
+
+    bits: int
+    tables: int
+    leading: int
+
+    @classmethod
+    def cheapest(cls, bits: int, rows: int, radius: int, shard_rows: int) -> MultiIndex:
+        """The layout for a search of ``rows``. Longer keys take more probes, but hit fewer rows."""
+        leading = ((rows - 1) // shard_rows).bit_length()
+        most = bits // _MIN_KEY_BITS
+        fewest = min(math.ceil(bits / (rows.bit_length() + _MAX_SPARE_KEY_BITS)), most)
+        layouts = (cls(bits, n, min(leading, bits // n)) for n in range(fewest, most + 1))
+        return min(layouts, key=lambda layout: layout._query_cost(rows, radius))
+
+    @property
+    def home_radius(self) -> int:
+        """The radius at which a code probes just the buckets that it would be stored in."""
+        return self.tables - 1
+
+    def reach(self, table: int, radius: int) -> int:
+        """In how many bits the probes of ``table`` differ from a query's key at most.
 
         With ``radius = q * tables + r``, a code that differs in more than ``q`` bits in each of the
         first ``r + 1`` substrings, and in ``q`` or more in the others, lies outside the radius.
         """
-        if radius not in self._flips:
-            each, spare = divmod(radius, self._tables)
-            weights = np.bitwise_count(np.arange(1 << SUBSTRING_BITS)).astype(np.int64)
-            balls = [np.flatnonzero(weights <= each - (t > spare)) for t in range(self._tables)]
-            self._flips[radius] = np.concatenate(balls), np.array([len(ball) for ball in balls])
-        return self._flips[radius]
+        each, spare = divmod(radius, self.tables)
+        return each - (table > spare)
+
+    def fan_out(self, radius: int) -> int:
+        """The number of shards that one query probes."""
+        return sum(len(_ball(self.leading, self.reach(t, radius))) for t in range(self.tables))
+
+    def shards(self, codes: np.ndarray, radius: int) -> np.ndarray:
+        """For each of the ``codes``, a row of the shards that it probes."""
+        homes = (t << self.leading | self._keys(codes, t)[0] for t in range(self.tables))
+        flips = (_ball(self.leading, self.reach(t, radius)) for t in range(self.tables))
+        return np.hstack([home[:, None] ^ flipped for home, flipped in zip(homes, flips)])
+
+    def probe(self, shard: int, stored: np.ndarray, asked: np.ndarray, radius: int) -> Pairs:
+        """The places in ``asked`` and ``stored`` of each hit in a shard, some queries at a time."""
+        table, name = divmod(shard, 1 << self.leading)
+        bucket_bits = len(self._substrings[table]) - self.leading
+        buckets = self._keys(stored, table)[1]
+        sizes = np.bincount(buckets, minlength=1 << bucket_bits)
+        starts, by_bucket = arrays.offsets_of(sizes), np.argsort(buckets)
+
+        names, own_buckets = self._keys(asked, table)
+        left = self.reach(table, radius) - np.bitwise_count(names ^ name).astype(np.int64)
+        for reach in np.unique(left).tolist():
+            flips, queries = _ball(bucket_bits, reach), np.flatnonzero(left == reach)
+            together = max(_PROBES_AT_ONCE // max(len(flips), len(stored), 1), 1)
+            for first in range(0, len(queries), together):
+                asking = queries[first : first + together]
+                probes = own_buckets[asking, None] ^ flips
+                found = sizes.take(probes)
+                hits = np.flatnonzero(found > 0)
+                places = arrays.ranges(starts.take(probes.take(hits)), found.take(hits))
+                yield asking.repeat(found.sum(axis=1)), by_bucket.take(places)
+
+    def within(self, shard: int, stored: np.ndarray, asked: np.ndarray, radius: int) -> Pairs:
+        """The hits within the ``radius``. Over all shards, each such pair comes exactly once."""
+        for queries, rows in self.probe(shard, stored, asked, radius):
+            differing = asked.take(queries, axis=0) ^ stored.take(rows, axis=0)
+            kept = np.flatnonzero(weights(differing) <= radius)
+            for earlier in range(shard >> self.leading):
+                missed = weights(differing.take(kept, axis=0) & self._masks[earlier])
+                kept = kept[missed > self.reach(earlier, radius)]
+            yield queries[kept], rows[kept]
+
+    def _query_cost(self, rows: int, radius: int) -> float:
+        """The probes of one query, and its hits if the codes of all ``rows`` were random."""
+        return sum(
+            math.comb(len(key), flipped) * (1 + _PROBES_PER_HIT * rows / 2 ** len(key))
+            for table, key in enumerate(self._substrings)
+            for flipped in range(self.reach(table, radius) + 1)
+        )
+
+    @cached_property
+    def _substrings(self) -> list[np.ndarray]:
+        return np.array_split(np.arange(self.bits), self.tables)
+
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        covered = [np.isin(np.arange(self.bits), places) for places in self._substrings]
+        return np.packbits(covered, axis=1).view(np.uint64)
+
+    def _keys(self, codes: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """The leading bits and the other bits of each code's key in ``table``."""
+        places = self._substrings[table]
+        digits = np.unpackbits(codes.view(np.uint8), axis=1)[:, places]
+        return np.divmod(digits @ (1 << np.arange(len(places))), 1 << len(places) - self.leading)
+
+
+@lru_cache(maxsize=64)
+def _ball(bits: int, radius: int) -> np.ndarray:
+    """All patterns of so many ``bits`` with at most ``radius`` of them set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)) <= radius)
 
 
 def _lifted(points: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing.
 
-The vectors are dealt to shards and the queries to blocks, both of bounded size. A task indexes the
-binary codes of one shard, retrieves for each query of one block every code within a Hamming radius,
-and reranks those by the exact inner product. Only its best few per query are shuffled on.
+The tables of the index are partitioned by the leading bits of their keys. A query is sent only to
+the shards that its probes fall in, where a task retrieves every code within a Hamming radius and
+reranks those by the exact inner product. Only its best few per query are shuffled on.
+
+The cost follows the radius. Where neighbours are much nearer than other vectors, a query visits a
+few buckets of a few shards. Where vectors point evenly in all directions, it visits most of them.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,36 +20,44 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import arrays
 from panelcast.llm.frames import settle
-from panelcast.llm.hamming import SUBSTRING_BITS, BinaryCoder, MultiIndex, distances
+from panelcast.llm.hamming import BinaryCoder, MultiIndex, weights
 from panelcast.operators.relational import (
     add_columns,
     aggregate,
+    broadcast_if_few,
     empty_table,
     select,
     shuffle_partitions,
     spread,
+    union_all,
 )
+from panelcast.workspace import materialize_with
 
 _RESULT_TYPES = {"query_id": "BIGINT", "rank": "INT", "vec_id": "BIGINT", "score": "DOUBLE"}
-_CALIBRATION_QUERIES = 512
-# Indexing a shard is not worth it for fewer queries than this.
-_MIN_BLOCK_QUERIES = 128
+_FOUND = "query_id long, vec_id long, score double"
+
+# Smaller shards would keep more tasks busy, but each costs a copy of the queries that reach it.
+_MIN_SHARD_ROWS = 16_384
+
+# Queries that find too few are repeated with this many more bits, then with twice as many more.
+_FIRST_WIDENING = 8
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The index and its tuning.
 
-    The rotation is learned on at most ``sample_rows`` vectors. Unless a ``radius`` is given, it is
-    the smallest that holds the share ``recall`` of the true neighbours within that sample. Among
-    all rows neighbours are nearer, so the recall is then rather higher. A radius of ``bits`` makes
-    the search exact. Shards and blocks hold about ``shard_bytes`` of vectors at most.
+    The rotation is learned on at most ``sample_rows`` vectors. Unless a ``radius`` is given, up to
+    ``sample_queries`` are compared with all rows, and the radius is the smallest that holds the
+    share ``recall`` of their true neighbours. It thus shrinks as the table gets denser. A radius of
+    ``bits`` makes the search exact. A task holds about ``shard_bytes`` each of vectors and queries.
     """
 
     bits: int = 128
     recall: float = 0.97
     radius: int | None = None
     sample_rows: int = 8192
+    sample_queries: int = 256
     shard_bytes: int = 32 << 20
     seed: int = 0
 
@@ -66,99 +77,202 @@ def nearest_neighbours(
 
     Rows without an id, and vectors that are null, zero or have a null or non-finite component, take
     no part. Rows that share an id count once, with their greatest vector. Shorter vectors are
-    continued with zeros.
+    continued with zeros. Without vectors or queries there are no rows.
     """
-    stored, asked = settle(_usable(vectors)), settle(_usable(queries))
-    norm = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
-    measures = {"rows": "count(*)", "width": "max(size(vector))", "scale": f"max({norm})"}
-    rows, width, scale = aggregate(stored, [], **measures).first()
-    n_queries, query_width, _ = aggregate(asked, [], **measures).first()
-    if not rows or not n_queries or k < 1:
+    search = Search.prepare(vectors, queries, k, settings)
+    if search is None:
         return empty_table(vectors.sparkSession, _RESULT_TYPES)
+    pending, radius, step, done = search.asked, search.radius(), _FIRST_WIDENING, []
+    while radius < settings.bits:
+        best = settle(search.best_within(pending, radius))
+        served = select(best.where(f"rank = {k}"), vec_id="query_id")
+        pending, left = materialize_with(pending.join(served, "vec_id", "anti"), count="count(*)")
+        if not left["count"]:
+            return union_all([*done, best])
+        done.append(best.join(select(pending, query_id="vec_id"), "query_id", "anti"))
+        radius, step = radius + step, 2 * step
+    return union_all([*done, search.best_within(pending, settings.bits)])
 
-    width = max(width, query_width)
-    sample = _matrix(_sample(stored, rows, settings.sample_rows), width)
-    coder = BinaryCoder.fit(sample, scale, settings.bits, settings.seed)
-    radius = settings.radius
-    if radius is None:
-        radius = _calibrate(coder, sample, k, settings.recall)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard.sort_by("vec_id"), block, coder, width, radius, k)
-
-    capacity = max(min(1 << SUBSTRING_BITS, settings.shard_bytes // (8 * width)), 1)
-    shards = math.ceil(rows / capacity)
-    busy = min(shuffle_partitions(stored) / shards, n_queries / _MIN_BLOCK_QUERIES)
-    blocks = math.ceil(max(n_queries / capacity, busy))
-    tiles = _tiles(stored, shard=_one_of(shards), block=_each_of(blocks)).cogroup(
-        _tiles(asked, shard=_each_of(shards), block=_one_of(blocks))
-    )
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+
+@dataclass(frozen=True)
+class Search:
+    """So many ``rows`` ``stored``, and those ``asked``; all with id, ``vector`` and ``code``."""
+
+    stored: DataFrame
+    asked: DataFrame
+    rows: int
+    width: int
+    k: int
+    settings: SearchSettings
+
+    @classmethod
+    def prepare(
+        cls, vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings
+    ) -> Search | None:
+        """Learn the rotation and encode both tables, unless there is nothing to find."""
+        # Ties go to the smaller id, so later copies of a vector can be nobody's neighbours.
+        nth = "row_number() OVER (PARTITION BY vector ORDER BY vec_id)"
+        contenders = add_columns(_usable(vectors), nth=nth).where(f"nth <= {k + 1}").drop("nth")
+        norm = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
+        measures = {"rows": "count(*)", "width": "max(size(vector))", "scale": f"max({norm})"}
+        stored, own = materialize_with(contenders, **measures)
+        asked, other = materialize_with(_usable(queries), **measures)
+        if not own["rows"] or not other["rows"] or k < 1:
+            return None
+        width = max(own["width"], other["width"])
+        sample = _matrix(_sample(stored, own["rows"], settings.sample_rows)["vector"], width)
+        coder = BinaryCoder.fit(sample, own["scale"], settings.bits, settings.seed)
+        coded = (_coded(stored, coder.stored, width), _coded(asked, coder.queries, width))
+        return cls(*map(settle, coded), own["rows"], width, k, settings)
+
+    @property
+    def capacity(self) -> int:
+        """How many vectors, and how many queries, one task should hold."""
+        return max(self.settings.shard_bytes // (8 * self.width), 1)
+
+    def index(self, radius: int) -> MultiIndex:
+        """The tables and shards that suit ``radius``."""
+        share = max(self.rows // shuffle_partitions(self.stored), _MIN_SHARD_ROWS)
+        return MultiIndex.cheapest(self.settings.bits, self.rows, radius, min(share, self.capacity))
+
+    def radius(self) -> int:
+        """The radius to start with; see :class:`SearchSettings`."""
+        settings, width, k = self.settings, self.width, self.k
+        if self.rows <= k:
+            return settings.bits
+        if settings.radius is not None:
+            return settings.radius
+        sample = _Vectors(_sample(self.asked, self.asked.count(), settings.sample_queries), width)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.small_batches(batches, "vector"):
+                yield _true_neighbours(_Vectors(batch, width), sample, k)
+
+        true = _best(self.stored.mapInArrow(compare, f"{_FOUND}, apart int"), k)
+        return int(np.quantile(true.toArrow()["apart"], settings.recall, method="higher"))
+
+    def best_within(self, queries: DataFrame, radius: int) -> DataFrame:
+        """The result for ``queries`` if only the codes within ``radius`` are reranked.
+
+        A shard that is crowded with rows or with queries is cut into parts or blocks by their ids.
+        """
+        index, width, k = self.index(radius), self.width, self.k
+        sides = {"parts": (self.stored, index.home_radius), "blocks": (queries, radius)}
+        needed = f"ceil(count(*) / {self.capacity})"
+        parts, blocks = (
+            aggregate(routed(rows.select("code"), reach, index), ["shard"], **{name: needed})
+            for name, (rows, reach) in sides.items()
+        )
+        cuts, visited = materialize_with(parts.join(blocks, "shard"), count="count(*)")
+        cuts = broadcast_if_few(cuts, visited["count"])
+
+        def tiles(side: str) -> GroupedData:
+            places = {f"in_{name}": f"explode(sequence(0L, {name} - 1))" for name in sides}
+            places[f"in_{side}"] = f"pmod(xxhash64(vec_id), {side})"
+            placed = add_columns(routed(*sides[side], index).join(cuts, "shard"), **places)
+            return spread(placed.drop(*sides), "shard", *places).groupBy("shard", *places)
+
+        def search(part: pa.Table, block: pa.Table) -> pa.Table:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            if part and block:
+                stored, asked = _Vectors(part, width), _Vectors(block, width)
+                hits = index.within(part["shard"][0].as_py(), stored.codes, asked.codes, radius)
+                found += (_rerank(stored, asked, *pairs, k) for pairs in hits)
+            return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+        found = tiles("parts").cogroup(tiles("blocks")).applyInArrow(search, _FOUND)
+        return _best(found, k).select(*_RESULT_TYPES)
+
+
+def routed(rows: DataFrame, radius: int, index: MultiIndex) -> DataFrame:
+    """``rows``, each once for every ``shard`` of ``index`` that its code probes."""
+    together = max(arrays.SLICE_ITEMS // index.fan_out(radius), 1)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(first, together) for first in range(0, len(batch), together)):
+                shards = index.shards(_codes(part["code"]), radius)
+                yield part.append_column("shards", _lists(shards))
+
+    listed = rows.mapInArrow(route, f"{rows.schema.toDDL()}, shards array<long>")
+    return select(listed, *rows.columns, shard="explode(shards)")
+
+
+class _Vectors:
+    """Encoded rows inside a task."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, width: int) -> None:
+        self.ids = rows["vec_id"].to_numpy()
+        self.matrix, self.codes = _matrix(rows["vector"], width), _codes(rows["code"])
+
+
+def _rerank(
+    stored: _Vectors, asked: _Vectors, queries: np.ndarray, rows: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Of pairs of ``queries`` and ``rows``, each query's ``k`` best: both ids and the score."""
+    others = asked.ids[queries] != stored.ids[rows]
+    queries, rows = queries[others], rows[others]
+    scores, together = np.empty(len(rows)), max(arrays.SLICE_ITEMS // stored.matrix.shape[1], 1)
+    for some in (slice(first, first + together) for first in range(0, len(rows), together)):
+        # Summed pair by pair, equal vectors get equal scores, unlike in a matrix product.
+        factors = asked.matrix.take(queries[some], axis=0), stored.matrix.take(rows[some], axis=0)
+        scores[some] = np.einsum("ij,ij->i", *factors)
+    order = np.lexsort((stored.ids[rows], -scores, queries))
+    best = order[arrays.ranges(0, np.diff(arrays.run_offsets(queries[order]))) < k]
+    return asked.ids[queries[best]], stored.ids[rows[best]], scores[best]
+
+
+def _true_neighbours(stored: _Vectors, asked: _Vectors, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` best rows at least, and how many bits ``apart`` their codes are."""
+    scores, kept = asked.matrix @ stored.matrix.T, min(k + 1, len(stored.ids))
+    rows = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+    queries, places = np.nonzero(stored.ids[rows] != asked.ids[:, None])
+    rows = rows[queries, places]
+    apart = weights(asked.codes[queries] ^ stored.codes[rows])
+    columns = [asked.ids[queries], stored.ids[rows], scores[queries, rows], apart]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "apart"])
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return add_columns(found, rank=rank).where(f"rank <= {k}").select(*_RESULT_TYPES)
+    return add_columns(found, rank=rank).where(f"rank <= {k}")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = select(vectors, vec_id="BIGINT(vec_id)", vector="CAST(embedding AS ARRAY<DOUBLE>)")
+    """One ``vector`` per id. Single precision stays so until a task computes with it."""
+    kind = "FLOAT" if dict(vectors.dtypes)["embedding"] == "array<float>" else "DOUBLE"
+    typed = select(vectors, vec_id="BIGINT(vec_id)", vector=f"CAST(embedding AS ARRAY<{kind}>)")
     finite = "forall(vector, x -> abs(x) < DOUBLE('inf'))"
     valid = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)")
     return aggregate(valid, ["vec_id"], vector="max(vector)")
 
 
-def _one_of(parts: int) -> str:
-    return f"pmod(xxhash64(vec_id), {parts})"
+def _coded(rows: DataFrame, encode: Callable[[np.ndarray], np.ndarray], width: int) -> DataFrame:
+    @F.arrow_udf("array<long>")
+    def binary_code(vectors: pa.Array) -> pa.Array:
+        return _lists(encode(_matrix(vectors, width)).view(np.int64))
 
+    return rows.withColumn("code", binary_code("vector"))
 
-def _each_of(parts: int) -> str:
-    return f"explode(sequence(0L, {parts - 1}))"
 
-
-def _tiles(rows: DataFrame, shard: str, block: str) -> GroupedData:
-    placed = add_columns(rows, shard=shard, block=block)
-    return spread(placed, "shard", "block").groupBy("shard", "block")
-
-
-def _sample(stored: DataFrame, rows: int, limit: int) -> pa.Table:
-    """At most ``limit`` rows, chosen by the hashes of their ids."""
-    thinned = stored.where(f"pmod(xxhash64(vec_id, 1), {max(rows // (2 * limit), 1)}) = 0")
+def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
+    """At most ``limit`` of ``count`` rows, chosen by the hashes of their ids."""
+    thinned = rows.where(f"pmod(xxhash64(vec_id, 1), {max(count // (2 * limit), 1)}) = 0")
     return thinned.orderBy(F.xxhash64("vec_id", F.lit(2)), "vec_id").limit(limit).toArrow()
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    values, lengths = arrays.elements_of(rows["vector"])
+def _matrix(vectors: arrays.ArrowColumn, width: int) -> np.ndarray:
+    values, lengths = arrays.elements_of(vectors)
     if (lengths == width).all():
-        return values.reshape(-1, width)
+        return values.reshape(-1, width).astype(np.float64, copy=False)
     matrix = np.zeros((len(lengths), width))
     matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
 
 
-def _calibrate(coder: BinaryCoder, sample: np.ndarray, k: int, recall: float) -> int:
-    """The radius that holds the share ``recall`` of the brute-force neighbours in ``sample``."""
-    codes, probes = coder.stored(sample), sample[:_CALIBRATION_QUERIES]
-    apart = [np.zeros(1, dtype=np.int32)]
-    for row, (scores, code) in enumerate(zip(probes @ sample.T, coder.queries(probes))):
-        best = np.argsort(-scores)[: k + 1]
-        apart.append(distances(codes[best[best != row][:k]], code))
-    return int(np.quantile(np.concatenate(apart), recall, method="higher"))
-
-
-def _search_shard(
-    shard: pa.Table, block: pa.Table, coder: BinaryCoder, width: int, radius: int, k: int
-) -> pa.Table:
-    """The ``k`` best of a shard, which is ordered by id, for each query of a block."""
-    ids, stored, asked = shard["vec_id"].to_numpy(), _matrix(shard, width), _matrix(block, width)
-    index, bits = MultiIndex(coder.stored(stored)), coder.rotation.shape[1]
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, code in zip(block["vec_id"].to_numpy(), asked, coder.queries(asked)):
-        for reach in (*range(radius, bits, bits // SUBSTRING_BITS), bits):
-            rows = index.within(code, reach)
-            if len(rows) > min(k, len(ids) - 1):
-                break
-        rows = rows[ids[rows] != query_id]
-        # Summed row by row, equal vectors get equal scores, unlike in a matrix product.
-        scores = np.einsum("ij,j->i", stored.take(rows, axis=0), query)
-        contenders = np.flatnonzero(~(scores < np.sort(scores)[-k:].min(initial=np.inf)))
-        best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+def _codes(column: arrays.ArrowColumn) -> np.ndarray:
+    return arrays.elements_of(column)[0].view(np.uint64).reshape(len(column), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return arrays.list_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

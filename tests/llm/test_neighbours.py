@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelcast.llm.hamming import MultiIndex
-from panelcast.llm.neighbours import SearchSettings, nearest_neighbours
+from panelcast.llm.neighbours import Search, SearchSettings, nearest_neighbours, routed
 from tests.support import frame, values
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -24,14 +24,69 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
     return len({(q, n) for q, _, n in found} & {(q, n) for q, _, n in expected}) / len(expected)
 
 
+def visits(index: MultiIndex, stored: np.ndarray, asked: np.ndarray, radius: int):
+    """Each shard that queries reach, with the places of its rows and of those queries."""
+    homes, probed = index.shards(stored, index.home_radius), index.shards(asked, radius)
+    for shard in np.intersect1d(homes, probed).tolist():
+        yield shard, *(np.flatnonzero((own == shard).any(axis=1)) for own in (homes, probed))
+
+
+def clustered(rows: int, cluster_rows: int = 10) -> np.ndarray:
+    rng = np.random.default_rng(rows)
+    points = rng.normal(size=(rows // cluster_rows, 64)).repeat(cluster_rows, axis=0)
+    points += 0.15 * rng.normal(size=points.shape)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("tables", "leading"), [(8, 0), (8, 3), (11, 2), (16, 8)])
 @pytest.mark.parametrize("radius", [0, 3, 7, 8, 21, 50, 128])
-def test_probing_retrieves_exactly_the_codes_within_the_radius(radius):
+def test_probing_retrieves_exactly_the_codes_within_the_radius(radius, tables, leading):
     rng = np.random.default_rng(radius)
-    query = rng.random(128) < 0.5
-    flips = rng.random((3000, 128)).argsort(axis=1) < rng.integers(0, 60, (3000, 1))
-    index = MultiIndex(np.packbits(query ^ flips, axis=1).view(np.uint64))
-    found = index.within(np.packbits(query).view(np.uint64), radius)
-    assert found.tolist() == np.flatnonzero(flips.sum(axis=1) <= radius).tolist()
+    centre = rng.random(128) < 0.5
+    bits = centre ^ (rng.random((3000, 128)).argsort(axis=1) < rng.integers(0, 60, (3000, 1)))
+    queries = np.vstack([centre, bits[:4]])
+    stored, asked = (np.packbits(own, axis=1).view(np.uint64) for own in (bits, queries))
+    index, found = MultiIndex(128, tables, leading), []
+    for shard, rows, asking in visits(index, stored, asked, radius):
+        for query, row in index.within(shard, stored[rows], asked[asking], radius):
+            found += np.column_stack([asking[query], rows[row]]).tolist()
+    assert sorted(found) == np.argwhere((queries[:, None] ^ bits).sum(axis=2) <= radius).tolist()
+
+
+def test_four_times_the_clustered_rows_and_queries_cost_far_less_than_sixteen_times(spark):
+    def cost(rows: int) -> tuple[int, int]:
+        vectors, settings = clustered(rows), SearchSettings(shard_bytes=1 << 19)
+        table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+        search = Search.prepare(table, table.where("vec_id % 20 = 0"), 5, settings)
+        index = search.index(radius := search.radius())
+        found = values(search.best_within(search.asked, radius), "query_id", "rank", "vec_id")
+        assert recall(found, brute_force(vectors, range(0, rows, 20), 5)) >= 0.9
+
+        sides = (values(side, "vec_id", "code") for side in (search.stored, search.asked))
+        stored, asked = (np.array([code for _, code in side]).view(np.uint64) for side in sides)
+        compared = sum(
+            len(hits)
+            for shard, own, asking in visits(index, stored, asked, radius)
+            for hits, _ in index.probe(shard, stored[own], asked[asking], radius)
+        )
+        return compared, rows * index.tables + routed(search.asked, radius, index).count()
+
+    (compared, shuffled), (more_compared, more_shuffled) = cost(4_000), cost(16_000)
+    assert more_compared < 5 * compared and more_shuffled < 5 * shuffled
+    assert more_compared < 0.05 * 16_000 * 800
+
+
+def test_a_third_of_the_rows_in_one_vector_or_one_bucket(spark):
+    vectors = clustered(1_500)
+    vectors[::3] = vectors[0]
+    vectors[1::3] = vectors[1] * np.linspace(1, 1.001, 500)[:, None]
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    settings = SearchSettings(recall=1, shard_bytes=1 << 16)
+    nearest = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, settings)
+    found = values(nearest, "query_id", "rank", "vec_id")
+    scores = np.einsum("qj,nj->qn", vectors[::10], vectors)
+    scores[np.arange(150), np.arange(0, 1_500, 10)] = -np.inf
+    assert [row[2] for row in found] == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
 
 
 @pytest.mark.parametrize(
