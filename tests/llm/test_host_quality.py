@@ -50,6 +50,39 @@ def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
     assert rates["symbols"] == 0
 
 
+def fails_a_rule(text: str) -> bool:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = quality_signals(text)
+    n_lines = sum(bool(line.split()) for line in text.split("\n"))
+    repetitive = n_repeat_words > 0.3 * n_words or n_dup_lines > n_lines / 2
+    garbled = n_symbols > 0.1 * n_words or not 2 * n_words <= word_chars <= 15 * n_words
+    return n_words < 20 or repetitive or garbled
+
+
+def test_rates_and_verdicts_match_plain_python_on_hosts_of_every_quality(spark):
+    rng, junk = random.Random(2), [BAD, "# " * 30, "buy it now " * 20, GOOD + "\nmenu" * 9]
+    hosts = {}
+    for host in (f"site{number}" for number in range(200)):
+        rate, size = rng.betavariate(2, 6), rng.choice([1, 2, 3, 8, 40])
+        hosts[host] = [rng.choice(junk) if rng.random() < rate else GOOD for _ in range(size)]
+
+    # The share of the variance that lies between hosts, from the spread of their raw rates.
+    sizes = np.array([len(texts) for texts in hosts.values()])
+    failed = np.array([sum(map(fails_a_rule, texts)) for texts in hosts.values()])
+    mean = failed.sum() / sizes.sum()
+    spread = (sizes * (failed / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    between = (spread - (len(hosts) - 1)) / ((sizes - 1) * (1 - sizes / sizes.sum())).sum()
+    trust = sizes * between / (sizes * between + 1 - between)
+    rates = dict(zip(hosts, trust * failed / sizes + (1 - trust) * mean))
+    assert any(raw > 0.5 >= rate for raw, rate in zip(failed / sizes, rates.values()))
+    assert any(rate > 0.5 and GOOD in hosts[host] for host, rate in rates.items())
+
+    rows = [(text, host) for host, texts in hosts.items() for text in texts]
+    judged = judge_by_host(frame(spark, SCHEMA, [(n, *row) for n, row in enumerate(rows)]))
+    found_rates, kept = zip(*values(judged, "host_rates['any']", "kept", order_by="doc_id"))
+    assert found_rates == pytest.approx([rates[host] for _, host in rows])
+    assert list(kept) == [rates[host] <= 0.5 and not fails_a_rule(text) for text, host in rows]
+
+
 def test_odd_rows_are_each_judged(spark):
     rows = [(1, GOOD, "a"), (1, GOOD, "a"), (None, GOOD, ""), (2, None, None), (3, "# " * 30, "a")]
     docs = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS host", "2 AS words", "3 AS kept")
