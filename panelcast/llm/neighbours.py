@@ -2,7 +2,8 @@
 
 The tables of the index are partitioned by the leading bits of their keys. A query is sent only to
 the shards that its probes fall in, where a task retrieves every code within a Hamming radius and
-reranks those by the exact inner product. Only its best few per query are shuffled on.
+reranks those by the exact inner product. Only scores above a *floor* are shuffled on, so a query
+yields few rows however many shards it visits. One that gets too few is repeated without a floor.
 
 The cost follows the radius. Where neighbours are much nearer than other vectors, a query visits a
 few buckets of a few shards. Where vectors point evenly in all directions, it visits most of them.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ _MIN_SHARD_ROWS = 16_384
 
 # Queries that find too few are repeated with this many more bits, then with twice as many more.
 _FIRST_WIDENING = 8
+_NO_FLOOR = -np.inf
 
 
 @dataclass(frozen=True)
@@ -82,15 +85,16 @@ def nearest_neighbours(
     search = Search.prepare(vectors, queries, k, settings)
     if search is None:
         return empty_table(vectors.sparkSession, _RESULT_TYPES)
-    pending, radius, step, done = search.asked, search.radius(), _FIRST_WIDENING, []
+    radius, floor = search.calibrate()
+    pending, step, done = search.asked, _FIRST_WIDENING, []
     while radius < settings.bits:
-        best = settle(search.best_within(pending, radius))
+        best = settle(search.best_within(pending, radius, floor))
         served = select(best.where(f"rank = {k}"), vec_id="query_id")
         pending, left = materialize_with(pending.join(served, "vec_id", "anti"), count="count(*)")
         if not left["count"]:
             return union_all([*done, best])
         done.append(best.join(select(pending, query_id="vec_id"), "query_id", "anti"))
-        radius, step = radius + step, 2 * step
+        radius, step, floor = radius + step, 2 * step, _NO_FLOOR
     return union_all([*done, search.best_within(pending, settings.bits)])
 
 
@@ -135,26 +139,27 @@ class Search:
         share = max(self.rows // shuffle_partitions(self.stored), _MIN_SHARD_ROWS)
         return MultiIndex.cheapest(self.settings.bits, self.rows, radius, min(share, self.capacity))
 
-    def radius(self) -> int:
-        """The radius to start with; see :class:`SearchSettings`."""
+    def calibrate(self) -> tuple[int, float]:
+        """The radius to start with, and a floor well under all sampled queries' last neighbours."""
         settings, width, k = self.settings, self.width, self.k
         if self.rows <= k:
-            return settings.bits
-        if settings.radius is not None:
-            return settings.radius
+            return settings.bits, _NO_FLOOR
         sample = _Vectors(_sample(self.asked, self.asked.count(), settings.sample_queries), width)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.small_batches(batches, "vector"):
                 yield _true_neighbours(_Vectors(batch, width), sample, k)
 
-        true = _best(self.stored.mapInArrow(compare, f"{_FOUND}, apart int"), k)
-        return int(np.quantile(true.toArrow()["apart"], settings.recall, method="higher"))
+        true = _best(self.stored.mapInArrow(compare, f"{_FOUND}, apart int"), k).toArrow()
+        radius = int(np.quantile(true["apart"], settings.recall, method="higher"))
+        lowest, usual = np.quantile(true["score"].filter(true["rank"].to_numpy() == k), [0, 0.5])
+        return radius if settings.radius is None else settings.radius, lowest - (usual - lowest) / 2
 
-    def best_within(self, queries: DataFrame, radius: int) -> DataFrame:
-        """The result for ``queries`` if only the codes within ``radius`` are reranked.
+    def best_within(self, queries: DataFrame, radius: int, floor: float = _NO_FLOOR) -> DataFrame:
+        """The result for ``queries`` among the codes within ``radius`` that score over ``floor``.
 
-        A shard that is crowded with rows or with queries is cut into parts or blocks by their ids.
+        That is meant for a query of length one. A shard that is crowded with rows or with queries
+        is cut into parts or blocks by their ids.
         """
         index, width, k = self.index(radius), self.width, self.k
         sides = {"parts": (self.stored, index.home_radius), "blocks": (queries, radius)}
@@ -177,7 +182,7 @@ class Search:
             if part and block:
                 stored, asked = _Vectors(part, width), _Vectors(block, width)
                 hits = index.within(part["shard"][0].as_py(), stored.codes, asked.codes, radius)
-                found += (_rerank(stored, asked, *pairs, k) for pairs in hits)
+                found += (_rerank(stored, asked, *pairs, k, floor) for pairs in hits)
             return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
         found = tiles("parts").cogroup(tiles("blocks")).applyInArrow(search, _FOUND)
@@ -205,9 +210,13 @@ class _Vectors:
         self.ids = rows["vec_id"].to_numpy()
         self.matrix, self.codes = _matrix(rows["vector"], width), _codes(rows["code"])
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.hypot.reduce(self.matrix, axis=1, initial=0)
+
 
 def _rerank(
-    stored: _Vectors, asked: _Vectors, queries: np.ndarray, rows: np.ndarray, k: int
+    stored: _Vectors, asked: _Vectors, queries: np.ndarray, rows: np.ndarray, k: int, floor: float
 ) -> tuple[np.ndarray, ...]:
     """Of pairs of ``queries`` and ``rows``, each query's ``k`` best: both ids and the score."""
     others = asked.ids[queries] != stored.ids[rows]
@@ -217,14 +226,16 @@ def _rerank(
         # Summed pair by pair, equal vectors get equal scores, unlike in a matrix product.
         factors = asked.matrix.take(queries[some], axis=0), stored.matrix.take(rows[some], axis=0)
         scores[some] = np.einsum("ij,ij->i", *factors)
-    order = np.lexsort((stored.ids[rows], -scores, queries))
+    high = np.flatnonzero(~(scores < floor * asked.lengths[queries]))
+    order = high[np.lexsort((stored.ids[rows[high]], -scores[high], queries[high]))]
     best = order[arrays.ranges(0, np.diff(arrays.run_offsets(queries[order]))) < k]
     return asked.ids[queries[best]], stored.ids[rows[best]], scores[best]
 
 
 def _true_neighbours(stored: _Vectors, asked: _Vectors, k: int) -> pa.RecordBatch:
-    """Each query's ``k`` best rows at least, and how many bits ``apart`` their codes are."""
-    scores, kept = asked.matrix @ stored.matrix.T, min(k + 1, len(stored.ids))
+    """For queries cut to length one, the ``k`` best rows at least, and how many bits ``apart``."""
+    scores = asked.matrix / asked.lengths[:, None] @ stored.matrix.T
+    kept = min(k + 1, len(stored.ids))
     rows = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
     queries, places = np.nonzero(stored.ids[rows] != asked.ids[:, None])
     rows = rows[queries, places]

@@ -58,7 +58,7 @@ def test_four_times_the_clustered_rows_and_queries_cost_far_less_than_sixteen_ti
         vectors, settings = clustered(rows), SearchSettings(shard_bytes=1 << 19)
         table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
         search = Search.prepare(table, table.where("vec_id % 20 = 0"), 5, settings)
-        index = search.index(radius := search.radius())
+        index = search.index(radius := search.calibrate()[0])
         found = values(search.best_within(search.asked, radius), "query_id", "rank", "vec_id")
         assert recall(found, brute_force(vectors, range(0, rows, 20), 5)) >= 0.9
 
@@ -76,6 +76,16 @@ def test_four_times_the_clustered_rows_and_queries_cost_far_less_than_sixteen_ti
     assert more_compared < 0.05 * 16_000 * 800
 
 
+def test_a_query_whose_neighbours_lie_under_the_floor_still_finds_them(spark):
+    vectors = clustered(1_000)
+    vectors[::200] = np.random.default_rng(0).normal(size=(5, 64)) / 80
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    asked, settings = table.where("vec_id % 10 = 0"), SearchSettings(radius=100, sample_queries=3)
+    assert Search.prepare(table, asked, 5, settings).calibrate()[1] > 0.9
+    found = values(nearest_neighbours(table, asked, 5, settings), "query_id", "rank", "vec_id")
+    assert found == brute_force(vectors, range(0, 1_000, 10), 5)
+
+
 def test_a_third_of_the_rows_in_one_vector_or_one_bucket(spark):
     vectors = clustered(1_500)
     vectors[::3] = vectors[0]
