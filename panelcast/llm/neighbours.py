@@ -115,7 +115,7 @@ class Search:
     ) -> Search | None:
         """Learn the rotation and encode both tables, unless there is nothing to find."""
         # Ties go to the smaller id, so later copies of a vector can be nobody's neighbours.
-        nth = "row_number() OVER (PARTITION BY vector ORDER BY vec_id)"
+        nth = "row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id)"
         contenders = add_columns(_usable(vectors), nth=nth).where(f"nth <= {k + 1}").drop("nth")
         norm = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
         measures = {"rows": "count(*)", "width": "max(size(vector))", "scale": f"max({norm})"}
