@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ _SCORE_RANGE = (-3.0, 1.0)
 # A token's reading: its hits by their edits, its cue, and whether it opens and closes a quotation.
 _LEVELS = MAX_EDITS + 1
 _PLAIN = (0,) * (_LEVELS + 3)
+_MAX_KNOWN_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,8 @@ class AbuseReader:
         self._trie = FuzzyTrie(lexicon.terms, lexicon.stems)
         self._cues = dict.fromkeys(ADDRESS_CUES.split(), 1) | dict.fromkeys(REPORT_CUES.split(), -1)
         self._find_words = regex.compile(WORD_PATTERN).findall
-        self._read_token = lru_cache(1 << 18)(self._read_token)
+        # A cached method would refer back to the reader, and keep it in memory after its task.
+        self._readings: dict[str, tuple[int, ...] | None] = {}
 
     def matches(self, word: str) -> list[tuple[int, str]]:
         """The terms near a lower-case word, whose digits and signs may also stand for letters."""
@@ -92,8 +93,12 @@ class AbuseReader:
         offsets = arrays.offsets_of(arrays.cell_lengths(per_text))
         tokens = per_text.flatten().dictionary_encode()
         readings = np.zeros((len(tokens.dictionary), len(_PLAIN)))
+        if len(known := self._readings) > _MAX_KNOWN_TOKENS:
+            known.clear()
         for number, token in enumerate(tokens.dictionary.to_numpy(zero_copy_only=False)):
-            if reading := self._read_token(token):
+            if token not in known:
+                known[token] = self._read_token(token)
+            if reading := known[token]:
                 readings[number] = reading
 
         codes = tokens.indices.to_numpy()
