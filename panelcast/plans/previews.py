@@ -16,8 +16,8 @@ from panelcast.plans.inputs import SNAPSHOT_DAY
 # The start of a production fit.
 CURVE = replace(PRODUCTION, rounds=20)
 
-# A few hundred rows support only small trees and cautious steps.
-QUICK_PER_SERIES = replace(QUICK, rounds=4, learning_rate=0.25, max_leaves=4, max_bins=16)
+# Where every series has models of its own, there are hundreds of times as many trees to grow.
+QUICK_PER_SERIES = replace(QUICK, rounds=4)
 
 
 def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
