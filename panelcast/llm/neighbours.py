@@ -153,7 +153,8 @@ class Search:
         true = _best(self.stored.mapInArrow(compare, f"{_FOUND}, apart int"), k).toArrow()
         radius = int(np.quantile(true["apart"], settings.recall, method="higher"))
         lowest, usual = np.quantile(true["score"].filter(true["rank"].to_numpy() == k), [0, 0.5])
-        return radius if settings.radius is None else settings.radius, lowest - (usual - lowest) / 2
+        floor = lowest - (usual - lowest) / 2
+        return (radius if settings.radius is None else settings.radius), floor
 
     def best_within(self, queries: DataFrame, radius: int, floor: float = _NO_FLOOR) -> DataFrame:
         """The result for ``queries`` among the codes within ``radius`` that score over ``floor``.
