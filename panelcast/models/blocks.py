@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -16,7 +16,7 @@ from panelcast.models.trees import Tree
 RESIDUAL_GRID = LogGrid(bits=4, min_exponent=-40, max_exponent=2)
 
 # Rows are added up so many at a time, which keeps the work inside the processor's cache.
-_CHUNK_ROWS = 2_048
+_CHUNK_ROWS = 1_024
 
 
 class Block(TrainingRows):
@@ -32,18 +32,27 @@ class Block(TrainingRows):
         super().__init__(levels, len(bins), params)
         self.bins = bins
         self.residuals = dict(zip(levels, residuals, strict=True))
+        self._size = self.width * params.max_bins
+        # Where the rows lie in the trees of the current round, until those are subtracted.
         self._members: dict[Path, np.ndarray] = {}
+        self._leaves: dict[Hashable, np.ndarray] = {}
 
-    def sums(self, nodes: Sequence[tuple[Hashable, Path]]) -> list[np.ndarray]:
-        return [self._add_up(key, *self._reaches(path).nonzero()) for key, path in nodes]
+    def sums(self, nodes: Sequence[tuple[Hashable, Path]]) -> np.ndarray:
+        sums = np.empty((len(nodes), 2, self._size))
+        for own, (key, path) in zip(sums, nodes):
+            tables = self._totals if self.levels[key] is None else self._signs
+            own[0], own[1] = tables(key, *self._reaches(path).nonzero())
+        return sums.reshape(len(nodes), 2, self.width, self.params.max_bins)
 
     def leaf_quantiles(self, trees: Round) -> dict[Hashable, np.ndarray]:
-        return {key: self._quantiles(key, tree) for key, tree in trees.items()}
+        self._leaves = {key: tree.leaves(self.bins) for key, tree in trees.items()}
+        return {key: self._quantiles(key, leaves) for key, leaves in self._leaves.items()}
 
     def subtract(self, trees: Round) -> None:
         self._members.clear()
         for key, residuals in self.residuals.items():
-            residuals -= trees[key].outputs(self.bins, residuals.dtype)
+            leaves = self._leaves.pop(key) if key in self._leaves else trees[key].leaves(self.bins)
+            residuals -= np.array(trees[key].value, residuals.dtype).take(leaves)
 
     @cached_property
     def _cells(self) -> np.ndarray:
@@ -51,22 +60,40 @@ class Block(TrainingRows):
         firsts = np.arange(self.width, dtype=np.uint16) * np.uint16(self.params.max_bins)
         return np.add(self.bins.T, firsts, order="C")
 
-    def _add_up(self, key: Hashable, rows: np.ndarray) -> np.ndarray:
-        size, banded = self.width * self.params.max_bins, self.levels[key] is not None
-        sums = np.zeros((2, size))
+    @cached_property
+    def _all_rows(self) -> np.ndarray:
+        """The counts at the root, which are the same for every model and round."""
+        return self._count(np.arange(self.bins.shape[1]))
+
+    def _totals(self, key: Hashable, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and residuals. As the parts of a complex number, they are added in one pass."""
+        both = np.zeros(self._size, np.complex128)
+        for chunk, cells in self._chunks(rows):
+            weights = 1 + 1j * self.residuals[key].take(chunk).astype(np.float64)
+            np.add.at(both, cells.astype(np.intp), weights.repeat(self.width))
+        return both.real, both.imag
+
+    def _signs(self, key: Hashable, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of all and of the positive residuals. The root only reads the rarer sign."""
+        positive = self.residuals[key].take(rows) > 0
+        above, below = rows.compress(positive), rows.compress(~positive)
+        if len(rows) < self.bins.shape[1]:
+            counted = self._count(above)
+            return counted + self._count(below), counted
+        if len(above) < len(below):
+            return self._all_rows, self._count(above)
+        return self._all_rows, self._all_rows - self._count(below)
+
+    def _count(self, rows: np.ndarray) -> np.ndarray:
+        counts = np.zeros(self._size, np.intp)
+        for _, cells in self._chunks(rows):
+            counts += np.bincount(cells, minlength=self._size)
+        return counts
+
+    def _chunks(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(rows), _CHUNK_ROWS):
             chunk = rows[first : first + _CHUNK_ROWS]
-            cells, residuals = self._cells.take(chunk, axis=0), self.residuals[key].take(chunk)
-            if banded:
-                cells += ((residuals > 0) * np.uint16(size))[:, None]
-                sums += np.bincount(cells.ravel(), minlength=2 * size).reshape(2, size)
-            else:
-                cells, weights = cells.ravel().astype(np.intp), residuals.astype(np.float64)
-                sums[0] += np.bincount(cells, minlength=size)
-                sums[1] += np.bincount(cells, weights.repeat(self.width), size)
-        if banded:
-            sums[0] += sums[1]
-        return sums.reshape(2, self.width, -1)
+            yield chunk, self._cells.take(chunk, axis=0).ravel()
 
     def _reaches(self, path: Path) -> np.ndarray:
         if not path:
@@ -77,8 +104,7 @@ class Block(TrainingRows):
             members = self._members[path] = side & self._reaches(path[:-1])
         return members
 
-    def _quantiles(self, key: Hashable, tree: Tree) -> np.ndarray:
-        leaves = tree.leaves(self.bins)
+    def _quantiles(self, key: Hashable, leaves: np.ndarray) -> np.ndarray:
         by_leaf = self.residuals[key].take(leaves.argsort(kind="stable"))
         sizes = np.bincount(leaves)
         ends = sizes.cumsum()
@@ -96,5 +122,5 @@ class PooledBlock(Block):
         cells = leaves * size + RESIDUAL_GRID.cells(self.residuals[key])
         return np.bincount(cells, minlength=len(tree.value) * size).reshape(-1, size)
 
-    def _quantiles(self, key: Hashable, tree: Tree) -> np.ndarray:
-        return RESIDUAL_GRID.values(RESIDUAL_GRID.cells(super()._quantiles(key, tree)))
+    def _quantiles(self, key: Hashable, leaves: np.ndarray) -> np.ndarray:
+        return RESIDUAL_GRID.values(RESIDUAL_GRID.cells(super()._quantiles(key, leaves)))

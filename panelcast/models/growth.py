@@ -29,19 +29,18 @@ Round = Mapping[Hashable, Tree]
 
 @dataclass(eq=False)
 class _Node:
-    """Some rows. Once their ``sums`` are known, so are the best split's gain and children."""
+    """Some rows, with their count and gradient ``up_to`` every cut, and the best of those splits.
+
+    A node is ``explored`` once its children's own best splits are known, or that they have none.
+    """
 
     path: Path = ()
     rows: float = 0.0
     gradient: float = 0.0
-    sums: np.ndarray | None = None
+    up_to: np.ndarray | None = None
     gain: float = 0.0
     children: tuple[_Node, ...] = ()
-
-    @property
-    def explored(self) -> bool:
-        """Whether the children's own best splits are known."""
-        return self.children[0].sums is not None
+    explored: bool = False
 
 
 class _Frontier:
@@ -120,8 +119,8 @@ class TrainingRows(ABC):
     def boost(self, rounds: range) -> list[Round]:
         """Add a tree to every model in each of the ``rounds``, which count from zero."""
         boosted, rate = [], self.params.learning_rate
-        for withheld in withheld_features(self.width, self.params)[rounds.start : rounds.stop]:
-            trees = self._grow(withheld)
+        for offered in offered_features(self.width, self.params)[rounds.start : rounds.stop]:
+            trees = self._grow(offered)
             if banded := {key: tree for key, tree in trees.items() if self.levels[key]}:
                 # A step never overshoots the quantile and the loss is convex, so it cannot rise.
                 for key, quantiles in self.leaf_quantiles(banded).items():
@@ -130,68 +129,81 @@ class TrainingRows(ABC):
             boosted.append(trees)
         return boosted
 
-    def _grow(self, withheld: np.ndarray) -> dict[Hashable, Tree]:
+    def _grow(self, offered: np.ndarray) -> dict[Hashable, Tree]:
         frontiers = {key: _Frontier(self.params.max_leaves) for key in self.levels}
         fresh = [(key, frontier.leaves[0]) for key, frontier in frontiers.items()]
-        for (_, root), sums in zip(fresh, self.sums([(key, ()) for key in frontiers])):
-            root.sums = sums
+        self._add_up(fresh, offered)
+        for _, root in fresh:
+            root.rows, root.gradient = root.up_to[:, -1].tolist()
         while fresh:
-            self._find_splits(fresh, withheld)
-            wanted = {key: each.advance(self.look_ahead) for key, each in frontiers.items()}
+            self._find_splits(fresh, offered)
+            wanted = {key: frontiers[key].advance(self.look_ahead) for key in dict(fresh)}
             parents = [(key, node) for key, nodes in wanted.items() for node in nodes]
-            if parents:
-                self._add_up_children(parents)
-            fresh = [(key, child) for key, parent in parents for child in parent.children]
+            fresh = self._explore(parents, offered) if parents else []
         return {key: frontier.tree(self.params) for key, frontier in frontiers.items()}
 
-    def _add_up_children(self, parents: Sequence[tuple[Hashable, _Node]]) -> None:
-        """Only the smaller child has its rows read. The other gets the rest of the parent's."""
-        pairs = [sorted(parent.children, key=attrgetter("rows")) for _, parent in parents]
-        wanted = [(key, smaller.path) for (key, _), (smaller, _) in zip(parents, pairs)]
-        for (_, parent), (smaller, larger), sums in zip(parents, pairs, self.sums(wanted)):
-            smaller.sums, larger.sums = sums, parent.sums - sums
-
-    def _find_splits(self, nodes: Sequence[tuple[Hashable, _Node]], withheld: np.ndarray) -> None:
-        """Give each of the ``nodes`` its totals and, if any split gains, the best one."""
-        up_to = np.array([node.sums for _, node in nodes]).cumsum(axis=3)
+    def _add_up(self, nodes: Sequence[tuple[Hashable, _Node]], offered: np.ndarray) -> None:
+        """Read the rows of the ``nodes``, for the cuts of the ``offered`` features."""
+        sums = np.take(self.sums([(key, node.path) for key, node in nodes]), offered, axis=2)
+        up_to = sums.cumsum(axis=3, out=sums).reshape(len(nodes), 2, -1)
         offsets = np.array([1 - (self.levels[key] or 1) for key, _ in nodes])
-        up_to[:, 1] -= offsets[:, None, None] * up_to[:, 0]
-        choices, gains = _best_cuts(up_to[:, 0], up_to[:, 1], self.params, withheld)
-        for (_, node), own, choice, gain in zip(nodes, up_to, choices.tolist(), gains.tolist()):
-            feature, cut = divmod(choice, self.params.max_bins)
-            node.rows, node.gradient = own[:, feature, -1].tolist()
-            if gain and len(node.path) != self.params.max_depth:
-                rows, gradient = own[:, feature, cut].tolist()
-                left, right = ((*node.path, (feature, cut, above)) for above in (False, True))
-                node.gain = gain
-                node.children = (
-                    _Node(left, rows, gradient),
-                    _Node(right, node.rows - rows, node.gradient - gradient),
-                )
-
-
-def withheld_features(count: int, params: BoostingParams) -> np.ndarray:
-    """For each tree of a fit, the random few of ``count`` features that it may not split on."""
+        up_to[:, 1] -= offsets[:, None] * up_to[:, 0]
+        for (_, node), own in zip(nodes, up_to):
+            node.up_to = own
+
+    def _explore(
+        self, parents: Sequence[tuple[Hashable, _Node]], offered: np.ndarray
+    ) -> list[tuple[Hashable, _Node]]:
+        """The children that may be split. Only the smaller one is read; the other gets the rest."""
+        pairs = [(key, *sorted(each.children, key=attrgetter("rows"))) for key, each in parents]
+        self._add_up([(key, smaller) for key, smaller, _ in pairs], offered)
+        for (_, parent), (_, smaller, larger) in zip(parents, pairs):
+            larger.up_to, parent.up_to, parent.explored = parent.up_to, None, True
+            larger.up_to -= smaller.up_to
+        return [(key, child) for key, *pair in pairs for child in pair if self._may_split(child)]
+
+    def _may_split(self, node: _Node) -> bool:
+        deepest = len(node.path) == self.params.max_depth
+        return node.rows >= 2 * self.params.min_leaf_rows and not deepest
+
+    def _find_splits(self, nodes: Sequence[tuple[Hashable, _Node]], offered: np.ndarray) -> None:
+        """Give each of the ``nodes`` its best split, if any gains."""
+        up_to = np.array([node.up_to for _, node in nodes])
+        choices, gains = _best_cuts(up_to, self.params)
+        places, cuts = np.divmod(choices, self.params.max_bins)
+        found = (gains, offered[places], cuts, up_to[np.arange(len(nodes)), :, choices])
+        for (_, node), gain, feature, cut, left in zip(nodes, *(each.tolist() for each in found)):
+            if gain:
+                low, high = ((*node.path, (feature, cut, above)) for above in (False, True))
+                right = node.rows - left[0], node.gradient - left[1]
+                node.gain, node.children = gain, (_Node(low, *left), _Node(high, *right))
+                node.explored = not any(map(self._may_split, node.children))
+
+
+def offered_features(count: int, params: BoostingParams) -> np.ndarray:
+    """For each tree of a fit, the random share of ``count`` features that it may split on."""
     offered = max(1, round(count * params.feature_share))
     draws = np.random.default_rng(params.seed).random((params.rounds, count))
-    return draws.argsort(axis=1)[:, offered:]
+    return np.sort(draws.argsort(axis=1)[:, :offered])
 
 
 def _step(rows: np.ndarray, gradient: np.ndarray, params: BoostingParams) -> np.ndarray:
-    return gradient / np.maximum(rows + params.l2_penalty, 1)
+    weight = np.maximum(rows, 1)
+    weight += params.l2_penalty
+    return np.divide(gradient, weight, out=weight)
 
 
-def _best_cuts(
-    left_rows: np.ndarray, left: np.ndarray, params: BoostingParams, withheld: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _best_cuts(up_to: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
     """From the rows and gradient left of every cut: each node's best cut, and its gain or zero."""
-    right_rows, right = left_rows[:, :, -1:] - left_rows, left[:, :, -1:] - left
-    fit = left * _step(left_rows, left, params) + right * _step(right_rows, right, params)
+    left_rows, left = up_to[:, 0], up_to[:, 1]
+    right_rows, right = left_rows[:, -1:] - left_rows, left[:, -1:] - left
+    fit = _step(left_rows, left, params)
+    fit *= left
+    right *= _step(right_rows, right, params)
+    fit += right
 
     # Single precision hides the rounding noise of the sums, so equal gains stay tied.
-    gains = (fit - fit[:, :, -1:]).astype(np.float32)
-    gains *= np.minimum(left_rows, right_rows) >= params.min_leaf_rows
-    gains[:, withheld] = 0
-    gains = gains.reshape(len(gains), -1)
+    gains = (fit - fit[:, -1:]).astype(np.float32)
+    gains *= (left_rows >= params.min_leaf_rows) & (right_rows >= params.min_leaf_rows)
     best = gains.max(axis=1)
-    return gains.argmax(axis=1), best * (best > _NEGLIGIBLE_GAIN * fit[:, 0, -1])
+    return gains.argmax(axis=1), best * (best > _NEGLIGIBLE_GAIN * fit[:, -1])

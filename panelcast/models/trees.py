@@ -30,9 +30,9 @@ class Tree(NamedTuple):
             np.maximum(place, moves.view(np.uint8) * np.uint8(new), out=place)
         return place
 
-    def outputs(self, columns: np.ndarray, dtype: np.dtype = np.float64) -> np.ndarray:
+    def outputs(self, columns: np.ndarray) -> np.ndarray:
         """The leaf value of each row."""
-        return np.array(self.value, dtype).take(self.leaves(columns))
+        return np.take(self.value, self.leaves(columns))
 
     def unbinned(self, edges: np.ndarray) -> Tree:
         """The same tree, cutting at feature values instead of bin numbers."""

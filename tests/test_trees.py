@@ -108,6 +108,33 @@ def test_looking_ahead_gives_the_same_trees_in_about_a_request_per_level(steep):
     assert ahead.requests <= levels < stepwise.requests
 
 
+@pytest.mark.parametrize("count", [39, 40, 79, 150, 400])
+def test_few_rows_give_the_best_splits_until_no_leaf_has_room_for_two(block, count):
+    bins, residuals = (each[:, :count] for each in block)
+    for tree, gradient in zip(grow(bins, residuals), gradients(residuals)):
+        assert list(zip(*tree[:4])) == greedy_splits(bins, gradient, 31)
+
+
+def test_children_too_small_to_split_are_never_read(block):
+    rows = rows_of(*(each[:, :59] for each in block))
+    (trees,) = rows.boost(range(1))
+    assert [len(tree.value) for tree in trees.values()] == [2, 2]
+    assert rows.requests == 1
+
+
+@pytest.mark.parametrize("shift", [-9, -1, 1, 9])
+@pytest.mark.parametrize("path", [(), ((0, 2, True),), ((0, 7, False), (1, 15, True))])
+def test_sums_equal_plain_counting_whichever_sign_is_rarer(steep, shift, path):
+    bins, residuals = steep[0], steep[1] + shift
+    inside = np.ones(bins.shape[1], bool)
+    for feature, cut, above in path:
+        inside &= (bins[feature] > cut) == above
+    cells = ((bins[:, None] == np.arange(16)[:, None]) & inside).astype(float)
+    point, band = rows_of(bins, residuals).sums([(key, path) for key in LEVELS])
+    assert point == pytest.approx(np.array([cells.sum(axis=2), cells @ residuals[0]]))
+    assert np.array_equal(band, [cells.sum(axis=2), cells @ (residuals[1] > 0)])
+
+
 def test_leaves_respect_their_limits_and_hold_penalised_means(block):
     bins, residuals = block
     point, _ = trees = grow(bins, residuals, max_leaves=6, min_leaf_rows=40)
