@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -11,6 +11,8 @@ from panelcast.jobs import daily, per_series
 from panelcast.jobs.alerts import record_alerts
 from panelcast.jobs.research import run_research
 from panelcast.models.params import BoostingParams
+from panelcast.models.per_series import train_per_series
+from panelcast.operators.relational import replace_columns
 from panelcast.operators.retraining import retrain_reason
 from panelcast.plans import logs
 from panelcast.plans.inputs import load_market, open_log
@@ -23,6 +25,7 @@ from tests.support import assert_same_rows, frame, last_written, values
 
 SETTINGS = daily.RunSettings(boosting=BoostingParams(rounds=1, learning_rate=0.5, max_leaves=2))
 MONDAY, TUESDAY = date(2025, 6, 23), date(2025, 6, 24)
+NIGHT = datetime(2025, 7, 1, 18, 5)
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +104,59 @@ def test_series_train_only_when_due_and_keep_each_others_models(
     assert_same_rows(loaded.skipped, first.skipped)
 
 
+@pytest.fixture
+def waves(monkeypatch):
+    """A list that gathers the series of each save of per-series models."""
+    saved, save = [], SeriesModels.save
+
+    def watched(store, models):
+        saved.append(set(values(save(store, models), "series_id")))
+
+    monkeypatch.setattr(SeriesModels, "save", watched)
+    return saved
+
+
+@pytest.mark.parametrize("policy", ["always", "never"])
+def test_a_per_series_run_that_stops_fits_no_series_twice(
+    market, model_dir, waves, monkeypatch, policy
+):
+    def run(folder):
+        settings = replace(SETTINGS, retrain=policy)
+        return per_series.run_per_series(market, folder, None, settings, now=NIGHT).forecasts
+
+    def stop_in_the_second_wave(*arguments):
+        if waves:
+            raise InterruptedError
+        return train_per_series(*arguments)
+
+    uninterrupted, everyone = run(f"{model_dir}/whole"), waves.pop()
+    monkeypatch.setattr(per_series, "TREES_PER_TASK", len(everyone))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(per_series, "train_per_series", stop_in_the_second_wave)
+        run(model_dir)
+    resumed = run(model_dir)
+
+    before, after = waves[0], set().union(*waves[1:])
+    assert before and after and after == everyone - before
+    assert_same_rows(resumed.drop("reason"), uninterrupted.drop("reason"), tolerance=0)
+
+
+def test_saved_fits_only_stand_for_the_same_rows_settings_and_day(market, model_dir, waves):
+    def run(market, now=NIGHT, **changes):
+        settings = daily.RunSettings("always", boosting=replace(SETTINGS.boosting, **changes))
+        per_series.run_per_series(market, model_dir, None, settings, now=now)
+
+    close = "IF(series_id = 'BUSY' AND month(date) = 5, close * 1.01, close)"
+    corrected = replace(market, deliveries=replace_columns(market.deliveries, close=close))
+    run(market)
+    run(market)
+    run(corrected)
+    run(corrected, seed=1)
+    run(corrected, NIGHT.replace(day=2), seed=1)
+    everyone = waves[0]
+    assert len(everyone) > 1 and waves == [everyone, {"BUSY"}, everyone, everyone]
+
+
 def test_the_weekly_policy_follows_the_data_and_warns_of_look_ahead(market, model_dir, log, caplog):
     weekly = replace(SETTINGS, retrain="weekly")
     assert daily.run_daily(market, model_dir, log, weekly).reason == "monday"
