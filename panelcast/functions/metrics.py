@@ -45,3 +45,9 @@ def interval_coverage(actual: str, low: str, high: str) -> str:
 def interval_width(low: str, high: str) -> str:
     """Mean signed width of the prediction interval; crossed intervals count as negative."""
     return f"avg({high} - {low})"
+
+
+def interval_loss(actual: str, low: str, high: str, levels: tuple[str, str]) -> str:
+    """Mean pinball loss of both edges. Unlike coverage, it cannot be improved by mere width."""
+    losses = (pinball_loss(actual, edge, level) for edge, level in zip((low, high), levels))
+    return f"avg(({' + '.join(losses)}) / 2)"

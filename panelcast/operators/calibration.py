@@ -7,15 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import one_of
+from panelcast.functions.expressions import literal, one_of
+from panelcast.functions.metrics import interval_coverage, interval_loss, interval_width
 from panelcast.functions.numeric import is_finite, return_to_price, usable_price
 from panelcast.operators.evaluation import PER_SERIES
-from panelcast.operators.forecast_log import LOG_KEY, log_by_horizon
+from panelcast.operators.forecast_log import LOG_KEY, log_by_horizon, settle_forecasts
 from panelcast.operators.forecasts import target_date
 from panelcast.operators.ranking import quantile_rank
 from panelcast.operators.relational import add_columns, aggregate, select
 from panelcast.settings import TARGETS, Targets
 
+# Losses that differ by less are equal but for rounding.
+_NOISE = 1e-12
+
 
 def calibrate_bands(
     log: DataFrame, predictions: DataFrame, targets: Targets = TARGETS
@@ -26,6 +30,36 @@ def calibrate_bands(
     inside. Of the ``n`` misses of the same series and horizon whose target day had come by the
     as-of date, the margin is the one that a further miss stays within as often as the band
     intends. With too few misses there is none, and the band stays as it is.
+    """
+    close = usable_price("last_close")
+    prices = {f"{side}_price": return_to_price(close, f"{side}_ret") for side in ("low", "high")}
+    calibrated = _with_margins(log, predictions, targets)
+    return select(calibrated, *LOG_KEY, "horizon", "n", "margin", "low_ret", "high_ret", **prices)
+
+
+def calibrated_coverage(
+    log: DataFrame, predictions: DataFrame, closes: DataFrame, targets: Targets = TARGETS
+) -> DataFrame:
+    """Per series and horizon, how the ``logged`` and the ``calibrated`` bands fared.
+
+    Both are judged on the same ``n`` forecasts: those that have a margin, and a finite outcome in
+    ``closes``. Wider bands always cover more, so calibration only ``pays`` where it lowers the
+    pinball ``loss`` of the edges.
+    """
+    settled = settle_forecasts(_with_margins(log, predictions, targets), closes)
+    levels = tuple(literal(targets.bands[name]) for name in targets.interval)
+    measures = {}
+    for kind, edges in {"logged": targets.interval, "calibrated": ("low_ret", "high_ret")}.items():
+        measures[f"{kind}_coverage"] = interval_coverage("actual_ret", *edges)
+        measures[f"{kind}_width"] = interval_width(*edges)
+        measures[f"{kind}_loss"] = interval_loss("actual_ret", *edges, levels)
+    judged = settled.where(is_finite("actual_ret", "margin"))
+    compared = aggregate(judged, PER_SERIES, n="count(*)", **measures)
+    return add_columns(compared, pays=f"calibrated_loss < logged_loss - {literal(_NOISE)}")
+
+
+def _with_margins(log: DataFrame, predictions: DataFrame, targets: Targets) -> DataFrame:
+    """The log's finite bands by horizon, with ``n``, ``margin``, ``low_ret`` and ``high_ret``.
 
     Both sides have at most one row per series, horizon and day by the time they meet, so a list of
     misses is bounded by the calendar. It is sorted once, and only searched for forecasts that
@@ -53,14 +87,11 @@ def calibrate_bands(
     coverage = round(targets.bands[high] - targets.bands[low], 12)
     rank = quantile_rank(coverage, "array_size(known) + 1")
     margins = add_columns(evidence, margin=f"get(known, INT({rank}) - 1).miss")
-    edges = {"low": f"{low} - coalesce(margin, 0)", "high": f"{high} + coalesce(margin, 0)"}
-    close = usable_price("last_close")
     return select(
         margins,
-        *LOG_KEY,
-        "horizon",
+        *bands.columns,
         n="BIGINT(coalesce(array_size(known), 0))",
         margin="margin",
-        **{f"{side}_ret": edge for side, edge in edges.items()},
-        **{f"{side}_price": return_to_price(close, edge) for side, edge in edges.items()},
+        low_ret=f"{low} - coalesce(margin, 0)",
+        high_ret=f"{high} + coalesce(margin, 0)",
     )

@@ -96,3 +96,12 @@ def calibrate_bands(spark: SparkSession, data_dir: str, log_path: str | None = N
     """
     predictions = load_table(spark, data_dir, "fold_predictions")
     return calibration.calibrate_bands(open_log(spark, data_dir, log_path).read(), predictions)
+
+
+def calibrated_coverage(
+    spark: SparkSession, data_dir: str, history: History = SNAPSHOT, log_path: str | None = None
+) -> DataFrame:
+    """For which series calibration pays: logged and calibrated bands against the same outcomes."""
+    log, deliveries = _log_and_deliveries(spark, data_dir, history, log_path)
+    predictions = load_table(spark, data_dir, "fold_predictions")
+    return calibration.calibrated_coverage(log, predictions, current_closes(deliveries))

@@ -122,3 +122,20 @@ SELECT series_id, as_of_close_date, horizon, n, margin,
        close * exp(low_ret) AS low_price, close * exp(high_ret) AS high_price
 FROM margins
 """
+
+_BAND_MEASURES = ", ".join(
+    f"""avg((actual BETWEEN {low} AND {high})::DOUBLE) AS {kind}_coverage,
+        avg({high} - {low}) AS {kind}_width,
+        avg(0.1 * ({high} - {low}) + greatest({low} - actual, 0) + greatest(actual - {high}, 0)) / 2
+            AS {kind}_loss"""
+    for kind, low, high in [("logged", "q10", "q90"), ("calibrated", "low_ret", "high_ret")]
+)
+
+CALIBRATED_COVERAGE_SQL = f"""
+SELECT series_id, horizon, count(*) AS n, {_BAND_MEASURES},
+       calibrated_loss < logged_loss - 1e-12 AS pays
+FROM ({CALIBRATED_BANDS_SQL})
+JOIN ({FORECAST_OUTCOMES_SQL}) USING (series_id, as_of_close_date, horizon)
+WHERE isfinite(margin) AND isfinite(actual)
+GROUP BY series_id, horizon
+"""

@@ -80,6 +80,7 @@ STATEMENTS = {
     log_audit.recent_forecast_bands: log_audit_sql.RECENT_BANDS_SQL,
     log_audit.rerun_differences: log_audit_sql.RERUN_DIFFERENCES_SQL,
     log_audit.calibrate_bands: log_audit_sql.CALIBRATED_BANDS_SQL,
+    log_audit.calibrated_coverage: log_audit_sql.CALIBRATED_COVERAGE_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -105,3 +105,25 @@ def test_reruns_are_compared_without_their_repeats(spark, folder):
     log = [first, first, second, *[logged(3, 3, 10.0, pred_ret_t1=0.5)] * 2]
     found = log_audit.rerun_differences(spark, folder(forecast_log=log))
     assert values(found, *found.columns) == [("S", date(2025, 6, 2), "t1", 2, 0.75, True, True)]
+
+
+def test_calibration_pays_only_where_the_earlier_misses_go_on(spark, folder):
+    # Every band is 1% each way, and every earlier outcome lay 2% beyond it.
+    outcomes, earlier_days = {"WILD": 0.025, "CALM": 0.0, "NEW": 0.0}, {"NEW": 3}
+    as_of, target = date(2025, 6, 23), date(2025, 6, 24)
+    forecast = {"run_seq": 1, "date_generated": evening(as_of), "as_of_close_date": as_of}
+    forecast |= {"last_close": 100.0, "pred_for_t1": target}
+    forecast |= {"q_ret_t1_0_1": -0.01, "q_ret_t1_0_9": 0.01}
+    missed = {"horizon": "t1", "fold": 0, "actual": 0.03, "q10": -0.01, "q90": 0.01}
+    data_dir = folder(
+        forecast_log=[{"series_id": name, **forecast} for name in outcomes],
+        daily_bars=[june(name, [24], [100 * math.exp(ret)])[0] for name, ret in outcomes.items()],
+        fold_predictions=[
+            {"series_id": name, "date": date(2025, 6, 2 + day), **missed}
+            for name in outcomes
+            for day in range(earlier_days.get(name, 4))
+        ],
+    )
+    calm, wild = log_audit.calibrated_coverage(spark, data_dir).orderBy("series_id").collect()
+    assert calm[2:] == pytest.approx((1, 1, 0.02, 0.001, 1, 0.06, 0.003, False))
+    assert wild[2:] == pytest.approx((1, 0, 0.02, 0.0085, 1, 0.06, 0.003, True))
