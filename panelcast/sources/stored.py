@@ -40,6 +40,7 @@ class StoredTable:
 
     The ``layout`` may only use key columns. Without one, the table is a single nameless partition.
     ``peaks`` names integer expressions whose greatest value ever written is to be remembered.
+    ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -49,9 +50,10 @@ class StoredTable:
         keys: Sequence[str] = (),
         layout: Layout | None = None,
         peaks: Mapping[str, str] | None = None,
+        options: Mapping[str, object] | None = None,
     ) -> None:
         self.spark, self.keys, self.layout, self.peaks = spark, list(keys), layout, peaks or {}
-        self.versions = Versions(spark, path)
+        self.versions, self.options = Versions(spark, path), options or {}
         self.path = self.versions.path
         self._last_read: Version | None = None
 
@@ -140,7 +142,8 @@ class StoredTable:
         # Prices and returns hardly repeat, so building a dictionary for them is wasted work.
         plain = {f"parquet.enable.dictionary#{n}": False for n, t in own.items() if t == "double"}
         path, names = f"{self.path}/{folder}", [""]
-        rows.write.options(**plain).parquet(path, partitionBy="part" if self.layout else None)
+        writer = rows.write.options(**plain, **self.options)
+        writer.parquet(path, partitionBy="part" if self.layout else None)
         if self.layout:
             found = filesystem.glob(self.spark, f"{filesystem.escape(path)}/part=*")
             names = [each.rpartition("=")[2] for each in found]

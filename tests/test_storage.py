@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,6 +27,7 @@ from panelcast.sources import filesystem, stored
 from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.layout import BUCKETS_SETTING, Layout
 from panelcast.sources.log_csv import export_log, read_export, read_log_lines
+from panelcast.sources.model_store import SeriesModels
 from panelcast.sources.reports import report
 from panelcast.sources.tables import load_table, read_table
 from tests import odd_tables
@@ -347,3 +349,13 @@ def test_a_large_log_is_read_by_several_tasks_with_the_same_line_numbers(spark,
     whole = parse_lines(split_lines(table(spark, "log_files", cells))).drop("file_path")
     assert_same_rows(in_blocks, whole, tolerance=0)
     assert set(values(accepted_rows(in_blocks), "line_no - last_close")) == {0}
+
+
+def test_large_models_are_stored_in_row_groups_that_a_task_can_decode(spark, tmp_path):
+    # Random numbers stand in for trees, at the size of a full model.
+    trees = "transform(sequence(1, 60000), n -> DOUBLE(xxhash64(id, n)))"
+    models = select(spark.range(64), series_id="STRING(id DIV 8)", trees=trees)
+    assert SeriesModels(spark, str(tmp_path)).save(models).count() == 64
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert max(group.total_byte_size for group in groups) < 10 << 20
