@@ -49,6 +49,9 @@ from panelcast.workspace import cached, materialize, materialize_with
 _BY = "request_id"
 _DETAILS = ("train_rows", "mean_label")
 
+# Spark takes models to be as small as their training rows, and might otherwise broadcast them.
+_BESIDE_MODELS = "shuffle_hash"
+
 
 def run_requests(
     requests: DataFrame,
@@ -75,7 +78,7 @@ def run_requests(
 
     results = materialize(_share_results(ready, models, metrics, targets))
     last_runs = keep_latest(ready.select(*RUN_KEY, "run_at", "fit"), ["series_id"], ["run_at", _BY])
-    owners = select(last_runs, "fit", "series_id", trained_on="date(run_at)")
+    owners = select(last_runs, "fit", "series_id", trained_on="date(run_at)").hint(_BESIDE_MODELS)
     SeriesModels(requests.sparkSession, model_dir).save(owners.join(models, "fit").drop("fit"))
     log.merge(forecast_log_rows(as_scores(results, _BY, "run_at", targets), targets))
 
@@ -160,7 +163,7 @@ def _fit_once(
 ) -> tuple[DataFrame, DataFrame]:
     """Per ``fit``, from its first request's rows: the models, and metrics if any request asks."""
     firsts = materialize(aggregate(ready, ["fit"], **{_BY: f"min({_BY})"}, cv="bool_or(cv)"))
-    training, names = rows.join(firsts.drop("fit"), _BY), firsts.drop("cv")
+    training, names = rows.join(firsts.drop("fit"), _BY), firsts.drop("cv").hint(_BESIDE_MODELS)
     models = train_per_series(training, targets, params, _BY)
     interval = targets.interval_only()
     tested = cross_validate_per_series(training.where("cv"), interval, params, by=_BY)
