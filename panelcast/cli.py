@@ -168,8 +168,11 @@ def _research(spark: SparkSession, args: argparse.Namespace) -> None:
 def _per_series(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or retrain each series' own models, forecast with them and log the forecasts."""
     market, log = _market(spark, args), ForecastLog(spark, args.log)
-    run = run_per_series(market, args.models_dir, log, _run_settings(args), args.report)
+    how = replace(_run_settings(args), evaluate=args.cv)
+    run = run_per_series(market, args.models_dir, log, how, args.report)
     print(f"Trained {run.retrained_series} series")
+    if run.metrics is not None:
+        _preview(run.metrics.select("series_id", "line"))
     _preview(run.forecasts)
 
 
@@ -233,7 +236,7 @@ _COMMANDS = {
     "daily": (_daily, (*_MARKET, *_TRAINING, "retrain", "cv", *_OUTPUTS)),
     "night": (_night, (*_FEEDS, *_TRAINING, *_SCHEDULE)),
     "requests": (_requests, (*_FEEDS, "requests", "boosting", *_MODELS_AND_LOG)),
-    "per-series": (_per_series, (*_MARKET, *_TRAINING, "retrain", *_OUTPUTS)),
+    "per-series": (_per_series, (*_MARKET, *_TRAINING, "retrain", "cv", *_OUTPUTS)),
     "alerts": (_alerts, (*_MARKET, *_TRAINING, "confidence", "store")),
     "research": (_research, (*_MARKET, "boosting")),
     "catch-up": (_catch_up, (*_MARKET, "window-years", *_MODELS_AND_LOG)),

@@ -14,7 +14,7 @@ from panelcast.models.params import BoostingParams
 from panelcast.models.per_series import train_per_series
 from panelcast.operators.relational import replace_columns
 from panelcast.operators.retraining import retrain_reason
-from panelcast.plans import logs
+from panelcast.plans import logs, models
 from panelcast.plans.inputs import load_market, open_log
 from panelcast.schemas import log_schema
 from panelcast.settings import Targets
@@ -104,13 +104,26 @@ def test_series_train_only_when_due_and_keep_each_others_models(
     assert_same_rows(loaded.skipped, first.skipped)
 
 
+def test_series_are_evaluated_on_their_own_folds_and_warn_of_look_ahead(
+    spark, odd_dir, market, model_dir, caplog
+):
+    run = per_series.run_per_series(market, model_dir, None, replace(SETTINGS, evaluate=True))
+    alone = models.per_series_evaluate_cv(spark, odd_dir, params=SETTINGS.boosting)
+    expected = alone.join(run.forecasts, "series_id", "left_semi")
+    assert "BUSY" in values(run.metrics, "series_id") and "saved models" not in caplog.text
+    assert_same_rows(run.metrics.select(expected.columns), expected)
+
+    replayed = per_series.run_per_series(market.until(date(2025, 6, 11)), model_dir, None, SETTINGS)
+    assert replayed.metrics is None and "saved models" in caplog.text
+
+
 @pytest.fixture
 def waves(monkeypatch):
     """A list that gathers the series of each save of per-series models."""
     saved, save = [], SeriesModels.save
 
-    def watched(store, models):
-        saved.append(set(values(save(store, models), "series_id")))
+    def watched(store, trained):
+        saved.append(set(values(save(store, trained), "series_id")))
 
     monkeypatch.setattr(SeriesModels, "save", watched)
     return saved
