@@ -12,26 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.expressions import literal
 from panelcast.operators.bars import BAR_KEY, current_bars
-from panelcast.operators.relational import shuffle_partitions
 from panelcast.schemas import DAILY_BARS, ddl
 from panelcast.sources import filesystem
 from panelcast.sources.versions import Version, Versions
+from panelcast.workspace import shuffles_for
+
+DELIVERIES_PER_BUCKET = 250_000
 
 
 def publish_bucketed(deliveries: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Replace the table at ``path`` with the current bars of ``deliveries``, and return it.
 
-    One task reads a bucket, so there are by default as many ``buckets`` as shuffle partitions.
+    One task reads and sorts a bucket, so by default the number of ``buckets`` grows with the
+    deliveries, from as many as there are shuffle partitions.
     """
-    spark, buckets = deliveries.sparkSession, buckets or shuffle_partitions(deliveries)
+    spark = deliveries.sparkSession
     versions = Versions(spark, path)
-    last = versions.latest()
-    folder = f"{last.next_folder()}/buckets={buckets}"
-    name, location = _table_at(versions, folder)
-    # With a task per bucket, each bucket is a single sorted file.
-    bars = current_bars(deliveries.select(*DAILY_BARS)).repartition(buckets, "series_id")
-    writer = bars.write.bucketBy(buckets, "series_id").sortBy(*BAR_KEY)
-    writer.saveAsTable(name, "parquet", path=location)
+    last, most = versions.latest(), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    with shuffles_for(deliveries, DELIVERIES_PER_BUCKET) as partitions:
+        buckets = buckets or min(partitions, most)
+        folder = f"{last.next_folder()}/buckets={buckets}"
+        name, location = _table_at(versions, folder)
+        # With a task per bucket, each bucket is a single sorted file.
+        bars = current_bars(deliveries.select(*DAILY_BARS)).repartition(buckets, "series_id")
+        writer = bars.write.bucketBy(buckets, "series_id").sortBy(*BAR_KEY)
+        writer.saveAsTable(name, "parquet", path=location)
     versions.publish(Version(last.number + 1, {"": [folder]}, dict(DAILY_BARS), {}))
     return spark.table(name)
 
