@@ -43,8 +43,9 @@ def ingest_bars(
     ledger = LatestTable(spark, f"{store}/deliveries", DELIVERY_KEY, layout=BY_BAR_DATE)
     bars = stored_bars(spark, store)
 
-    loaded = ledger.upsert(require_bars(scan_bars(deliveries, history, series)))
-    bars.put(audited_bars(ledger.read(touching=loaded.select(*BAR_KEY) if bars.exists() else None)))
+    loaded = ledger.load(require_bars(scan_bars(deliveries, history, series)))
+    touched = ledger.read(touching=loaded.select(*BAR_KEY) if bars.exists() else None)
+    bars.put(audited_bars(bars.in_ranges(touched), ["part", *BAR_KEY]).drop("part"), shuffle=False)
     return bars.read()
 
 
