@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.models.blocks import Block
+from panelcast.models.blocks import Block, PassingBlock
 from panelcast.models.params import BoostingParams
 from panelcast.models.quantiles import LogGrid, RadixSelect
 from panelcast.models.trees import to_bins
@@ -201,3 +201,18 @@ def test_grid_quantiles_lie_just_inside_the_exact_ones(numbers, level):
 def test_unworkable_settings_are_rejected(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         BoostingParams(**setting)
+
+
+@pytest.mark.parametrize("max_bins", [2, 64, 255])
+@pytest.mark.parametrize("offered", [[3], [0, 1, 3, 4], [0, 1, 2, 3, 4]])
+def test_adding_up_all_nodes_at_once_gives_the_same_sums(max_bins, offered):
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, max_bins, (5, 140_001), dtype=np.uint8)
+    rows = (bins, rng.normal(0.3, 1, (2, 140_001)), LEVELS, BoostingParams(max_bins=max_bins))
+    low, high = ((0, max_bins // 2 - 1, above) for above in (False, True))
+    few = [(high,), (low, (2, 0, False)), (low, (2, max_bins - 1, True))]
+    many = [((1, cut, True), (1, cut + 1, False)) for cut in range(min(max_bins - 1, 127))]
+    for paths in ([()], few, many):
+        nodes = [(key, path) for path in paths for key in LEVELS]
+        at_once, plain = PassingBlock(*rows, offered).sums(nodes), Block(*rows).sums(nodes)
+        np.testing.assert_allclose(at_once[:, :, offered], plain[:, :, offered], rtol=0, atol=1e-8)
