@@ -226,3 +226,32 @@ def test_a_series_own_folds_see_neither_other_series_nor_their_test_targets(rows
         "series_id", "date", "features", "IF(year(date) = 2020, 9, t1) AS t1"
     )
     assert_same_rows(predictions(last_block_changed), predictions(rows), tolerance=0)
+
+
+@pytest.fixture
+def sent(rows, monkeypatch):
+    """A list that gathers the blocks that each pass of a spread fit sends to be added up."""
+    seen, map_in_arrow = [], type(rows).mapInArrow
+
+    def watched(frame, function, schema):
+        if "bins" in frame.columns and schema is totals._PARTIAL:
+            seen.append(frame.toArrow())
+        return map_in_arrow(frame, function, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    return seen
+
+
+def test_quantile_models_are_split_by_signs_alone(rows, sent, monkeypatch):
+    banded = objectives_for(NEXT_DAY, point=False)
+    copied = pooled.fit_cohorts(rows, {0: "true"}, banded, BRIEF)[0]
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    assert pooled.fit_cohorts(rows, {0: "true"}, banded, BRIEF)[0].boosted == copied.boosted
+    beyond_bins = [blocks.nbytes // len(TRAINING) - len(FEATURES) for blocks in sent]
+    assert beyond_bins == [0, 4 * len(banded)] * BRIEF.rounds
+
+
+def test_point_models_need_no_quantile_model_beside_them(rows, monkeypatch):
+    copied = pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], BRIEF)[0]
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    assert_same_models(pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], BRIEF)[0], copied)
