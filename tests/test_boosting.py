@@ -255,3 +255,10 @@ def test_point_models_need_no_quantile_model_beside_them(rows, monkeypatch):
     copied = pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], BRIEF)[0]
     monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
     assert_same_models(pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], BRIEF)[0], copied)
+
+
+def test_a_cohort_whose_trees_are_finished_sits_out_the_deeper_passes(rows, sent, monkeypatch):
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    conditions = {1: "date < DATE '2010-01-31'", 2: "true"}
+    pooled.fit_cohorts(rows, conditions, OBJECTIVES, replace(PARAMS, rounds=1, max_leaves=3))
+    assert [set(blocks["cohort"].to_pylist()) for blocks in sent] == [{1, 2}, {2}, {1, 2}]
