@@ -6,6 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.models.blocks import Block, PassingBlock
+from panelcast.models.growth import best_cuts
+from panelcast.models.lockstep import boost_together
 from panelcast.models.params import BoostingParams
 from panelcast.models.quantiles import LogGrid, RadixSelect
 from panelcast.models.trees import to_bins
@@ -216,3 +218,30 @@ def test_adding_up_all_nodes_at_once_gives_the_same_sums(max_bins, offered):
         nodes = [(key, path) for path in paths for key in LEVELS]
         at_once, plain = PassingBlock(*rows, offered).sums(nodes), Block(*rows).sums(nodes)
         np.testing.assert_allclose(at_once[:, :, offered], plain[:, :, offered], rtol=0, atol=1e-8)
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [{}, {"max_depth": 2}, {"max_leaves": 2}, {"max_leaves": 128, "min_leaf_rows": 1}],
+)
+@pytest.mark.parametrize("levels", [(None, 0.2), (None, None), (0.5, 0.9)])
+def test_trees_grown_side_by_side_equal_those_grown_node_by_node(block, setting, levels):
+    params = BoostingParams(rounds=3, learning_rate=0.5, max_bins=8, feature_share=0.75, **setting)
+    fits = [[each[:, :count] for each in block] for count in (40, 600, 39, 150)]
+    fits += [(block[0], block[1].round()), (block[0], np.zeros((2, 600)))]
+    for (bins, residuals), found in zip(fits, boost_together(*zip(*fits), levels, params)):
+        alone = Block(bins, residuals.copy(), dict(enumerate(levels)), params).boost(range(3))
+        assert found == [list(trees.values()) for trees in alone]
+
+
+def test_more_folds_take_no_more_searches_for_splits(block, monkeypatch):
+    def counted(up_to, params):
+        searches[-1] += 1
+        return best_cuts(up_to, params)
+
+    searches, params = [], BoostingParams(rounds=1, max_bins=8)
+    monkeypatch.setattr("panelcast.models.lockstep.best_cuts", counted)
+    for folds in (1, 5):
+        searches.append(0)
+        boost_together(*zip(*[block] * folds), list(LEVELS.values()), params)
+    assert 0 < searches[0] == searches[1] <= 2 * params.max_leaves
