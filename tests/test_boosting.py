@@ -1,5 +1,6 @@
 """Distributed training, scoring and storage of models, on rows with a planted signal."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -262,3 +263,15 @@ def test_a_cohort_whose_trees_are_finished_sits_out_the_deeper_passes(rows, sent
     conditions = {1: "date < DATE '2010-01-31'", 2: "true"}
     pooled.fit_cohorts(rows, conditions, OBJECTIVES, replace(PARAMS, rounds=1, max_leaves=3))
     assert [set(blocks["cohort"].to_pylist()) for blocks in sent] == [{1, 2}, {2}, {1, 2}]
+
+
+def test_new_residuals_come_back_from_python_without_the_bins(rows, monkeypatch, capsys):
+    def watched(blocks, *others):
+        blocks.explain()
+        return totals.total_by_key(blocks, *others)
+
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    monkeypatch.setattr(residuals, "total_by_key", watched)
+    pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], replace(BRIEF, rounds=2))
+    returned = re.findall(r"repack\(.*?\)(.*)", capsys.readouterr().out)
+    assert returned and not any(re.search("bins|repack", columns) for columns in returned)
