@@ -275,3 +275,18 @@ def test_new_residuals_come_back_from_python_without_the_bins(rows, monkeypatch,
     pooled.fit_cohorts(rows, {0: "true"}, OBJECTIVES[:1], replace(BRIEF, rounds=2))
     returned = re.findall(r"repack\(.*?\)(.*)", capsys.readouterr().out)
     assert returned and not any(re.search("bins|repack", columns) for columns in returned)
+
+
+def test_small_cohorts_stay_out_of_the_passes_and_resume_with_the_large(
+    spark, rows, sent, tmp_path, monkeypatch
+):
+    conditions = {1: "date < DATE '2013-01-01'", 2: "true"}
+    fit = (rows, conditions, OBJECTIVES, replace(BRIEF, rounds=2))
+    copied = pooled.fit_cohorts(*fit)
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 2000)
+    with pytest.raises(FitPausedError):
+        pooled.fit_cohorts(*fit, Progress(spark, str(tmp_path), pause_at=1))
+    mixed = pooled.fit_cohorts(*fit, Progress(spark, str(tmp_path)))
+    assert {cohort for blocks in sent for cohort in blocks["cohort"].to_pylist()} == {2}
+    for key in conditions:
+        assert_same_models(mixed[key], copied[key])
