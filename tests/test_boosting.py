@@ -290,3 +290,15 @@ def test_small_cohorts_stay_out_of_the_passes_and_resume_with_the_large(
     assert {cohort for blocks in sent for cohort in blocks["cohort"].to_pylist()} == {2}
     for key in conditions:
         assert_same_models(mixed[key], copied[key])
+
+
+def test_a_pass_over_all_cohorts_filters_no_blocks(rows, monkeypatch, capsys):
+    def watched(blocks, tasks, needed):
+        blocks.where(needed.rows).explain()
+        return totals.total_by_key(blocks, tasks, needed)
+
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    monkeypatch.setattr(residuals, "total_by_key", watched)
+    pooled.train_models(rows, NEXT_DAY, replace(BRIEF, rounds=1))
+    plans = capsys.readouterr().out
+    assert "InMemoryTableScan" in plans and "Filter" not in plans
