@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.errors import FitPausedError, NoModelsError, NoTrainingRowsError
-from panelcast.models import cohorts, inspection, per_series, pooled, residuals, totals
+from panelcast.models import branches, cohorts, inspection, per_series, pooled, residuals, totals
 from panelcast.models.params import BoostingParams, objectives_for
 from panelcast.models.progress import Progress
 from panelcast.models.scoring import predict, staged_losses
@@ -17,6 +17,7 @@ from panelcast.settings import FEATURES, TARGETS, Targets
 from panelcast.sources import model_store
 from panelcast.sources.stored import write_snapshot
 from tests.support import assert_same_rows, to_pandas, values
+from tests.test_trees import depth
 
 NEXT_DAY = Targets(steps=(1,))
 OBJECTIVES = objectives_for(NEXT_DAY)
@@ -302,3 +303,44 @@ def test_a_pass_over_all_cohorts_filters_no_blocks(rows, monkeypatch, capsys):
     pooled.train_models(rows, NEXT_DAY, replace(BRIEF, rounds=1))
     plans = capsys.readouterr().out
     assert "InMemoryTableScan" in plans and "Filter" not in plans
+
+
+@pytest.fixture
+def dealt(monkeypatch):
+    """A list that gathers the branches that each round of a spread fit deals out to tasks."""
+    seen = []
+
+    def watched(*arguments):
+        seen.append(arguments[-2])
+        branches.exhaust_apart(*arguments)
+
+    monkeypatch.setattr(residuals, "exhaust_apart", watched)
+    return seen
+
+
+def test_deep_trees_take_fewer_passes_than_they_have_levels(rows, sent, monkeypatch):
+    fit = (rows, {0: "true"}, OBJECTIVES, BoostingParams(rounds=1))
+    (copied,) = pooled.fit_cohorts(*fit)[0].boosted
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    assert pooled.fit_cohorts(*fit)[0].boosted == [copied]
+    assert len(sent) < max(map(depth, copied))
+
+
+@pytest.mark.parametrize("max_depth", [None, 9])
+def test_only_small_branches_are_dealt_out_and_the_trees_stay_the_same(
+    rows, dealt, monkeypatch, max_depth
+):
+    conditions = {1: "date < DATE '2013-01-01'", 2: "true"}
+    params = BoostingParams(rounds=2, max_depth=max_depth)
+    copied = pooled.fit_cohorts(rows, conditions, OBJECTIVES, params)
+    monkeypatch.setattr(pooled, "MAX_COPIED_ROWS", 0)
+    monkeypatch.setattr(pooled, "MIN_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(branches, "MAX_BRANCH_ROWS", 1800)
+    spread = pooled.fit_cohorts(rows.repartition(3), conditions, OBJECTIVES, params)
+    assert all(spread[key].boosted == copied[key].boosted for key in conditions)
+    assert dealt and all(branch.node.rows <= 1800 for own in dealt for branch in own)
+
+
+def test_more_branches_get_more_tasks_instead_of_larger_ones():
+    sizes = [branches.MAX_BRANCH_ROWS // n for n in (1, 2, 3)] * 20
+    assert np.bincount(branches._deal(sizes, 2), sizes).max() <= 3 * branches.MAX_BRANCH_ROWS

@@ -245,3 +245,18 @@ def test_more_folds_take_no_more_searches_for_splits(block, monkeypatch):
         searches.append(0)
         boost_together(*zip(*[block] * folds), list(LEVELS.values()), params)
     assert 0 < searches[0] == searches[1] <= 2 * params.max_leaves
+
+
+def test_the_roots_of_many_models_share_their_counts(block, monkeypatch):
+    def counted(*arguments):
+        sweeps.append(arguments)
+        return by_group(*arguments)
+
+    sweeps, by_group = [], PassingBlock._by_group
+    monkeypatch.setattr(PassingBlock, "_by_group", counted)
+    levels = dict(enumerate([None, 0.1, 0.5, 0.9] * 3))
+    residuals = np.random.default_rng(3).normal(0, 1, (len(levels), 600))
+    rows, roots = (block[0], residuals, levels, BoostingParams()), [(key, ()) for key in levels]
+    together = PassingBlock(*rows, offered=range(4)).sums(roots)
+    np.testing.assert_allclose(together, Block(*rows).sums(roots), rtol=0, atol=1e-9)
+    assert len(sweeps) == 4
